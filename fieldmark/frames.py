@@ -1,6 +1,7 @@
 """Small DataFrame building blocks that sources, operators and models share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -35,6 +36,15 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).selectExpr(*map(quoted, kept), generator)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a ``with`` block. Lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same columns."""
     return reduce(DataFrame.unionByName, frames)

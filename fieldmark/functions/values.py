@@ -70,7 +70,10 @@ def whole_number(text: Column | str, allowed: range = INT32) -> Column:
 def tally_count(tally: Column | str) -> Column:
     """A species tally as an int. Null for ``X``, ``?``, ``3.0``, padded digits and other text."""
     tally = as_column(tally)
-    return F.when(tally.rlike(_INTEGER), tally.try_cast("int"))
+    is_integer = F.when(F.octet_length(tally) == 1, tally.between("0", "9")).otherwise(
+        tally.rlike(_INTEGER)
+    )
+    return F.when(is_integer, tally.try_cast("int"))
 
 
 def presence_label(tally: Column | str) -> Column:

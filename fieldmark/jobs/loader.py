@@ -11,6 +11,12 @@ from fieldmark.sources.dictionary import Field
 from fieldmark.sources.folders import publishing, require_path
 from fieldmark.sources.text import scan_text
 
+# Names may differ only in case, and a batch of the usual 4,096 rows would take 50 MB per task.
+_WIDE_TABLE_SETTINGS = {
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 
 def load_files(
     spark: SparkSession,
@@ -33,8 +39,7 @@ def load_lines(
     The table is published whole, never appended to, so a rerun cannot double its rows.
     """
     spark = lines.sparkSession
-    # A dictionary may hold names that differ only in case.
-    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+    with settings(spark, _WIDE_TABLE_SETTINGS):
         typed = typed_records(lines, fields)
         with publishing(spark, output, replace) as staging:
             typed.write.parquet(staging)

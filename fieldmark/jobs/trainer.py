@@ -1,12 +1,13 @@
 """Training the ensemble on wide files, and predicting new events with what was saved."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmark.frames import localize, small_table, union_all
 from fieldmark.functions.sampling import SEED
 from fieldmark.functions.votes import PREDICTION_COLUMNS
-from fieldmark.layout import DEFAULT_SPECIES, EVENT_ID, FEATURES, check_species
+from fieldmark.layout import DEFAULT_SPECIES, EVENT_ID, FEATURES, SPECIES, check_species
+from fieldmark.models.all_species import SpeciesEnsembles
 from fieldmark.models.ensemble import ALL_MEMBERS, BOOSTED, FOREST, TREE, Ensemble
 from fieldmark.models.evaluation import accuracy_by_model
 from fieldmark.models.export import node_table, weight_table
@@ -54,7 +55,7 @@ def train(
         broken.write.parquet(f"{staging}/quarantine")
 
         examples = parsed.where(records.is_kind("example")).select(
-            F.xxhash64(*records.PLACE).alias("row_key"), "label", "features", "subset", "fold"
+            _row_key(), "label", "features", "subset", "fold"
         )
         ensemble = Ensemble.fit_on_folds(examples)
         metrics = localize(_holdout_metrics(ensemble, examples))
@@ -79,6 +80,45 @@ def _holdout_metrics(ensemble: Ensemble, examples: DataFrame) -> DataFrame:
     return scores.select("model", fit_rows.alias("fit_rows"), *scores.drop("model").columns)
 
 
+def train_all_species(
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    species: range = SPECIES,
+    *,
+    form: str = "text",
+    replace: bool = False,
+    seed: int = SEED,
+) -> DataFrame:
+    """Fit the four models for every species in a run of positions; return each one's accuracy.
+
+    ``output`` gets the tables ``model_nodes``, ``model_weights`` and ``metrics``, all keyed by
+    ``species_no``, and the lines with junk features in ``quarantine``. One species' ensemble is
+    read back by ``StoredEnsemble.read``.
+    """
+    require_path(spark, input_path, "Input")
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return with_split(records.classify_requests(records.with_every_label(lines, species)), seed)
+
+    with publishing(spark, output, replace) as staging:
+        parsed = read_lines(spark, input_path, form, parse)
+        records.broken_lines(parsed).write.parquet(f"{staging}/quarantine")
+        rows = parsed.where(records.is_kind("unlabeled")).select(
+            _row_key(), "subset", "fold", "features", "present", "unknown"
+        )
+        ensembles = SpeciesEnsembles.fit(rows, species)
+        metrics = ensembles.holdout_accuracy(rows)
+        ensembles.node_table(spark).write.parquet(table_path(staging, "model_nodes"))
+        ensembles.weight_table(spark).write.parquet(table_path(staging, "model_weights"))
+        metrics.write.parquet(table_path(staging, "metrics"))
+    return metrics
+
+
+def _row_key() -> Column:
+    return F.xxhash64(*records.PLACE).alias("row_key")
+
+
 def predict(
     spark: SparkSession,
     model_path: str,

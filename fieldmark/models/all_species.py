@@ -1,0 +1,332 @@
+"""The four-model ensemble for every species at once.
+
+One species takes Spark ML about 150 passes over its examples, so 934 would take 140,000. Here all
+species share each pass: at most 45 for the trees, one per level of the longest boosted chain, and
+a few dozen for the logistic regressions. The settings are those of the single-species trainer.
+
+Rows stay in their partitions, histograms are shuffled by tree, and only the trees are gathered
+and broadcast. Their depth limits bound them to 25 million nodes, or 450 MB, whatever the data.
+
+Input rows have ``row_key``, ``subset``, ``fold``, ``features``, and the species that are
+``present`` or ``unknown`` as target numbers: places in the list of species to fit.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldmark.frames import cached, localize, small_table
+from fieldmark.functions.votes import MEMBERS
+from fieldmark.layout import FEATURES
+from fieldmark.models.arrays import to_matrix
+from fieldmark.models.classifiers import BOOSTED_SETTINGS, FOREST_SETTINGS, TREE_SETTINGS
+from fieldmark.models.ensemble import BOOSTED, FOREST, LOGISTIC, TREE
+from fieldmark.models.growth import CELL, Bins, Grower
+from fieldmark.models.newton import fit_logistic_models
+from fieldmark.operators.examples import is_test, is_train, leave_fold_out
+from fieldmark.operators.features import quantiles
+from fieldmark.session import concurrently
+from fieldmark.sources.tables import SCHEMAS
+
+ROWS_PER_TASK = 500_000
+
+_ROWS_PER_BATCH = 12
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+
+# The nodes of each target and part, as bytes.
+Trees = dict[tuple[int, int], bytes]
+
+
+@dataclass(frozen=True)
+class Part:
+    """A tree or boosted chain that every species has, and the rows that it is grown on."""
+
+    model: str
+    spare_fold: int
+    grower: Grower
+    tree_no: int = 0
+
+    def nodes(self, packed: bytes) -> np.ndarray:
+        """The node array of one species' copy of this part."""
+        return np.frombuffer(packed, self.grower.node_type)
+
+
+class _Block:
+    """The rows of one task, and the share of the species that the task serves."""
+
+    def __init__(self, batches: Sequence[pa.RecordBatch], parts: Sequence[Part]):
+        table = pa.concat_batches(batches)
+        self.targets = range(*table["targets"][0].as_py())
+        self.features = to_matrix(table["features"], len(FEATURES))
+        self.binned = {bins: bins.of(self.features) for bins in {p.grower.bins for p in parts}}
+        self._table = table
+        self._listed = {name: _rows_by_target(table[name]) for name in ("present", "unknown")}
+
+    def labels(self, target: int) -> np.ndarray:
+        """Per row, 1 if the species is present, -1 if it is absent and 0 if that is unknown."""
+        labels = np.full(len(self.features), -1, np.int8)
+        labels[self._listed["present"].get(target, [])] = 1
+        labels[self._listed["unknown"].get(target, [])] = 0
+        return labels
+
+    def sample(self, part: Part) -> np.ndarray:
+        """The rows that a part is grown on. A forest tree draws each a Poisson number of times."""
+        rows = np.flatnonzero(self._table["fold"].to_numpy() != part.spare_fold)
+        if part.model != "forest":
+            return rows
+        lots = to_matrix(self._table["lots"], -1)[rows, part.tree_no]
+        return np.repeat(rows, np.searchsorted(_POISSON_CDF, lots / 2**32 + 0.5))
+
+
+def _rows_by_target(lists: pa.Array) -> dict[int, np.ndarray]:
+    targets, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    order = np.argsort(targets)
+    listed, starts = np.unique(targets[order], return_index=True)
+    return dict(zip(listed.tolist(), np.split(rows[order], starts[1:])))
+
+
+@dataclass(frozen=True)
+class SpeciesEnsembles:
+    """One fitted ensemble per species."""
+
+    species: Sequence[int]
+    parts: Sequence[Part]
+    trees: Trees
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, rows: DataFrame, species: Sequence[int]) -> "SpeciesEnsembles":
+        """Fit each member of each species on the training rows outside the member's fold."""
+        training = rows.where(is_train())
+        parts = _parts(training)
+
+        def fit_weights() -> np.ndarray:
+            own = leave_fold_out(training, LOGISTIC.spare_fold).withColumn("group", F.lit(0))
+            return fit_logistic_models(own, [0], len(FEATURES), len(species)).weights[0, :, :-1]
+
+        def fit_trees() -> Trees:
+            return _grow(training, parts, len(species))
+
+        fitted = concurrently(rows.sparkSession, lambda fit: fit(), [fit_trees, fit_weights])
+        return cls(species, parts, *fitted.values())
+
+    def holdout_accuracy(self, rows: DataFrame) -> DataFrame:
+        """One row per species: the accuracy of its vote and of each member on the test rows."""
+        species, parts, weights = self.species, self.parts, self.weights
+        shared = rows.sparkSession.sparkContext.broadcast(self.trees)
+        counts = ["test_rows", "test_present", "correct", *MEMBERS]
+
+        def count_hits(block: _Block) -> Iterator[dict]:
+            for target in block.targets:
+                labels = block.labels(target)
+                known = np.flatnonzero(labels)
+                ballots = {"logistic": [block.features[known] @ weights[target] > 0]}
+                for part_no, part in enumerate(parts):
+                    nodes = part.nodes(shared.value[target, part_no])
+                    score = part.grower.score(nodes, block.binned[part.grower.bins], known)
+                    ballots.setdefault(part.model, []).append(score > 0)
+                votes = [np.mean(ballots[model], axis=0) > 0.5 for model in MEMBERS]
+                is_present = labels[known] > 0
+                hits = [said == is_present for said in (np.mean(votes, axis=0) >= 0.5, *votes)]
+                figures = [len(known), is_present.sum(), *np.sum(hits, axis=1)]
+                yield {"species_no": species[target], **dict(zip(counts, figures))}
+
+        schema = ", ".join(f"{name} bigint" for name in ["species_no", *counts])
+        every_species = small_table(rows.sparkSession, zip(species), "species_no bigint")
+        return localize(
+            _map_blocks(_blocks(rows.where(is_test()), len(species)), parts, count_hits, schema)
+            .unionByName(every_species, allowMissingColumns=True)
+            .groupBy(F.col("species_no").cast("int").alias("species_no"))
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+            .withColumn("accuracy", F.try_divide("correct", "test_rows"))
+            .withColumns({f"{m}_accuracy": F.try_divide(m, "test_rows") for m in MEMBERS})
+            .drop(*MEMBERS)
+        )
+
+    def weight_table(self, spark: SparkSession) -> DataFrame:
+        """The logistic regressions as ``species_no`` and the columns of ``model_weights``."""
+        rows = [
+            (species_no, LOGISTIC.name, slot, weight)
+            for species_no, weights in zip(self.species, self.weights.tolist())
+            for slot, weight in enumerate(weights)
+        ]
+        return small_table(spark, rows, f"species_no int, {SCHEMAS['model_weights']}")
+
+    def node_table(self, spark: SparkSession) -> DataFrame:
+        """The trees as ``species_no`` and the columns of ``model_nodes``."""
+        species, parts = self.species, self.parts
+        shared = spark.sparkContext.broadcast(self.trees)
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for target in (target for batch in batches for target in batch["id"].to_pylist()):
+                yield pa.concat_batches(
+                    _node_rows(species[target], part_no, part, shared.value[target, part_no])
+                    for part_no, part in enumerate(parts)
+                )
+
+        schema = f"species_no int, {SCHEMAS['model_nodes']}"
+        return spark.range(len(species)).mapInArrow(unpack, schema)
+
+
+def _parts(training: DataFrame) -> list[Part]:
+    """The twelve parts of an ensemble, with bins from the quantiles of the training rows."""
+    summary = quantiles(training, TREE_SETTINGS["maxBins"]).orderBy("edge_no").toArrow()
+    slots, values = (summary[name].to_numpy() for name in ("feature_slot", "edge_value"))
+
+    def grower(settings: dict, categorical: bool = False, **options) -> Grower:
+        edges = [_thin(values[slots == slot], settings["maxBins"]) for slot in range(len(FEATURES))]
+        return Grower(Bins(edges, categorical), settings["maxDepth"], **options)
+
+    later_trees = [BOOSTED_SETTINGS["stepSize"]] * (BOOSTED_SETTINGS["maxIter"] - 1)
+    chain = grower(BOOSTED_SETTINGS, tree_weights=(1.0, *later_trees))
+    random_tree = grower(FOREST_SETTINGS, slots_per_node=math.isqrt(len(FEATURES)))
+    return [
+        Part(TREE.name, TREE.spare_fold, grower(TREE_SETTINGS, categorical=True)),
+        Part(BOOSTED.name, BOOSTED.spare_fold, chain),
+        *(
+            Part(FOREST.name, FOREST.spare_fold, random_tree, tree_no)
+            for tree_no in range(FOREST_SETTINGS["numTrees"])
+        ),
+    ]
+
+
+def _thin(quantile_values: np.ndarray, max_bins: int) -> np.ndarray:
+    """The edges of at most ``max_bins`` bins: all distinct values, or evenly spaced quantiles."""
+    distinct = np.unique(quantile_values)
+    if len(distinct) < max_bins:
+        return distinct
+    step = (len(quantile_values) + 1) // max_bins
+    return np.unique(quantile_values[step - 1 :: step][: max_bins - 1])
+
+
+def _blocks(rows: DataFrame, target_count: int) -> DataFrame:
+    """Deal the rows into tasks of bounded size. With cores to spare, divide the species too."""
+    row_tasks = rows.count() // ROWS_PER_TASK + 1
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shares = min(target_count, math.ceil(cores / row_tasks))
+    task = F.pmod(F.hash("row_key"), F.lit(row_tasks)) * shares + F.col("share")
+    return (
+        rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        .repartitionById(row_tasks * shares, task)
+        .withColumn("targets", F.array("share", F.lit(target_count), F.lit(shares)))
+    )
+
+
+def _map_blocks(
+    blocks: DataFrame, parts: Sequence[Part], work: Callable[[_Block], Iterator[dict]], schema: str
+) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            yield from _batched(work(_Block(rows, parts)))
+
+    return blocks.mapInArrow(run, schema)
+
+
+def _batched(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _grow(training: DataFrame, parts: Sequence[Part], target_count: int) -> Trees:
+    """Grow every part of every species, all by one level per pass."""
+    lots = (
+        F.hash("row_key", F.lit(FOREST_SETTINGS["seed"] + tree_no))
+        for tree_no in range(FOREST_SETTINGS["numTrees"])
+    )
+    trees = growing = {
+        (target, part_no): part.grower.new_root().tobytes()
+        for target in range(target_count)
+        for part_no, part in enumerate(parts)
+    }
+    with cached(_blocks(training.withColumn("lots", F.array(*lots)), target_count)) as blocks:
+        while growing:
+            grown = _grow_level(blocks, parts, growing)
+            trees = trees | grown
+            growing = {
+                (target, part_no): packed
+                for (target, part_no), packed in grown.items()
+                if parts[part_no].nodes(packed)["is_open"].any()
+            }
+    return trees
+
+
+def _grow_level(blocks: DataFrame, parts: Sequence[Part], growing: Trees) -> Trees:
+    """One pass. A tree that no row reaches is left out of the result and stays as it is."""
+    context = blocks.sparkSession.sparkContext
+    shared = context.broadcast(growing)
+
+    def count(block: _Block) -> Iterator[dict]:
+        samples = [block.sample(part) for part in parts]
+        for target in block.targets:
+            labels = block.labels(target)
+            for part_no, (part, sample) in enumerate(zip(parts, samples)):
+                if packed := shared.value.get((target, part_no)):
+                    cells = part.grower.histogram(
+                        part.nodes(packed),
+                        block.binned[part.grower.bins],
+                        labels,
+                        rows=sample[labels[sample] != 0],
+                        seed=(FOREST_SETTINGS["seed"], part_no),
+                    )
+                    if len(cells):
+                        yield {"target": target, "part": part_no, "cells": cells.tobytes()}
+
+    def split(histograms: Iterator[dict]) -> Iterator[dict]:
+        for (target, part_no), pieces in groupby(histograms, itemgetter("target", "part")):
+            part = parts[part_no]
+            cells = (np.frombuffer(piece["cells"], CELL) for piece in pieces)
+            nodes = part.grower.split(part.nodes(shared.value[target, part_no]), cells)
+            yield {"target": target, "part": part_no, "nodes": nodes.tobytes()}
+
+    def split_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batched(split(row for batch in batches for row in batch.to_pylist()))
+
+    try:
+        grown = (
+            _map_blocks(blocks, parts, count, "target bigint, part bigint, cells binary")
+            .repartition(context.defaultParallelism, "target", "part")
+            .sortWithinPartitions("target", "part")
+            .mapInArrow(split_partition, "target bigint, part bigint, nodes binary")
+            .toArrow()
+        )
+    finally:
+        shared.destroy()
+    return {(row["target"], row["part"]): row["nodes"] for row in grown.to_pylist()}
+
+
+def _node_rows(species_no: int, part_no: int, part: Part, packed: bytes) -> pa.RecordBatch:
+    nodes, bins = part.nodes(packed), part.grower.bins
+    first_id = (species_no << 32) + (part_no << 16)
+    is_root, is_leaf = nodes["depth"] == 0, nodes["left"] == 0
+    place_in_chain = np.cumsum(is_root) - 1
+    slot = bins.slot[nodes["bin"]]
+    is_coded = ~is_leaf & (bins.arity[slot] > 0)
+    categories = [None] * len(nodes)
+    for place in np.flatnonzero(is_coded):
+        codes = np.unpackbits(nodes["codes"][place], bitorder="little")
+        categories[place] = np.flatnonzero(codes).astype(float)
+    left_id = first_id + nodes["left"].astype(np.int64)
+    prediction = nodes["value"] if part.model == "boosted" else nodes["value"] > 0
+    return pa.record_batch(
+        {
+            "species_no": np.full(len(nodes), species_no, np.int32),
+            "node_id": first_id + np.arange(len(nodes)),
+            "model_name": pa.repeat(part.model, len(nodes)),
+            "tree_no": (part.tree_no + place_in_chain).astype(np.int32),
+            "tree_weight": np.array(part.grower.tree_weights)[place_in_chain],
+            "is_root": is_root,
+            "feature_slot": pa.array(slot.astype(np.int32), mask=is_leaf),
+            "threshold": pa.array(bins.edge[nodes["bin"]], mask=is_leaf | is_coded),
+            "categories": pa.array(categories, pa.list_(pa.float64())),
+            "left_id": pa.array(left_id, mask=is_leaf),
+            "right_id": pa.array(left_id + 1, mask=is_leaf),
+            "prediction": prediction.astype(float),
+        }
+    )

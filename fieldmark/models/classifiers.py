@@ -7,7 +7,7 @@ defaults.
 
 import math
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmark.frames import small_table
+from fieldmark.frames import cached, small_table
 from fieldmark.functions.sampling import SEED
 from fieldmark.functions.votes import total
 from fieldmark.layout import CATEGORY_ARITY, FEATURES, SLOT
@@ -85,8 +85,8 @@ def fit_tasks(rows: DataFrame, row_count: int) -> int:
     return max(1, worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))
 
 
-def _fit_input(rows: DataFrame, vector: Column, min_rows: int = 1) -> DataFrame:
-    """Arrange rows for Spark ML so that the model depends on them and on nothing else.
+def _fit(estimator: Estimator, rows: DataFrame, vector: Column, min_rows: int = 1) -> Model:
+    """Fit so that the model depends on the rows and not on how they happen to be laid out.
 
     Bootstrap samples follow the position of a row in its partition. Fixing that position makes
     a fit repeatable, also when a partition is rebuilt after the loss of an executor.
@@ -102,36 +102,32 @@ def _fit_input(rows: DataFrame, vector: Column, min_rows: int = 1) -> DataFrame:
         copies = F.array_repeat(F.lit(0), math.ceil(min_rows / row_count))
         rows = rows.withColumn("copy", F.explode(copies))
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return (
-        rows.repartition(fit_tasks(rows, row_count), "row_key")
-        .sortWithinPartitions("row_key")
-        .select(F.col("label").cast("double").alias("label", metadata=two_classes), vector)
-        .withColumnRenamed("vector", "features")
-    )
+    label = F.col("label").cast("double").alias("label", metadata=two_classes)
+    arranged = rows.repartition(fit_tasks(rows, row_count), "row_key").sortWithinPartitions("row_key")
+    with cached(arranged.select("label", "features")) as ready:
+        return estimator.fit(ready.select(label, vector).withColumnRenamed("vector", "features"))
 
 
 def fit_tree(rows: DataFrame, **overrides) -> DecisionTreeClassificationModel:
     """Fit the single tree, which reads month, day and the region codes as unordered categories."""
+    estimator = DecisionTreeClassifier(**TREE_SETTINGS | overrides)
     # Spark refuses to fit on fewer rows than a feature has categories.
-    arranged = _fit_input(rows, categorical_vector(), min_rows=max(CATEGORY_ARITY.values()))
-    return DecisionTreeClassifier(**TREE_SETTINGS | overrides).fit(arranged)
+    return _fit(estimator, rows, categorical_vector(), min_rows=max(CATEGORY_ARITY.values()))
 
 
 def fit_forest(rows: DataFrame, **overrides) -> RandomForestClassificationModel:
     """Fit the random forest."""
-    arranged = _fit_input(rows, magnitude_vector())
-    return RandomForestClassifier(**FOREST_SETTINGS | overrides).fit(arranged)
+    return _fit(RandomForestClassifier(**FOREST_SETTINGS | overrides), rows, magnitude_vector())
 
 
 def fit_boosted(rows: DataFrame, **overrides) -> GBTClassificationModel:
     """Fit the gradient-boosted trees."""
-    return GBTClassifier(**BOOSTED_SETTINGS | overrides).fit(_fit_input(rows, magnitude_vector()))
+    return _fit(GBTClassifier(**BOOSTED_SETTINGS | overrides), rows, magnitude_vector())
 
 
 def fit_logistic(rows: DataFrame, **overrides) -> LogisticRegressionModel:
     """Fit the logistic regression. A constant feature gets weight 0."""
-    arranged = _fit_input(rows, magnitude_vector())
-    return LogisticRegression(**LOGISTIC_SETTINGS | overrides).fit(arranged)
+    return _fit(LogisticRegression(**LOGISTIC_SETTINGS | overrides), rows, magnitude_vector())
 
 
 def _apply(model: Model, vectors: DataFrame, **outputs: str) -> DataFrame:

@@ -33,7 +33,6 @@ from fieldmark.operators.examples import (
     is_test,
     is_train,
     leave_fold_out,
-    valid_codes,
     with_split,
 )
 from fieldmark.session import concurrently
@@ -213,7 +212,7 @@ def tune_depth(rows: DataFrame, depths: Sequence[int] = TREE_DEPTHS) -> tuple[Da
     fit_rows = leave_fold_out(rows, TREE.spare_fold)
     deepest = TREE.fit(fit_rows, maxDepth=max(depths))
     saved = scratch_path(spark)
-    deepest.save(f"{saved}/{TREE.folder}")
+    TREE.save(deepest, saved)
     stored = StoredTrees(node_table(spark, saved, TREE))
     (tree,) = stored.all_trees()
     paths = small_table(
@@ -230,7 +229,7 @@ def tune_depth(rows: DataFrame, depths: Sequence[int] = TREE_DEPTHS) -> tuple[Da
     is_right = F.get("predictions", cut_off) == F.col("label")
     trials = (
         rows.where(is_train())
-        .withColumns({"features": valid_codes(), "is_check": F.col("fold") == TREE.spare_fold})
+        .withColumn("is_check", F.col("fold") == TREE.spare_fold)
         .select(stored.leaf()["leaf_id"].alias("leaf_id"), "is_check", "label")
         .groupBy("leaf_id", "is_check", "label")
         .count()

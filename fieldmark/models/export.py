@@ -12,11 +12,7 @@ from fieldmark.sources.tables import SCHEMAS
 
 
 def node_table(spark: SparkSession, models: str, member: Member) -> DataFrame:
-    """The nodes of one tree model that is saved under ``models``.
-
-    A walk through the table takes values as they are. It sends an invalid category code to the
-    right, where the Spark ML tree is given code 0 instead.
-    """
+    """The nodes of one tree model that is saved under ``models``."""
     folder = f"{models}/{member.folder}"
     saved = spark.read.parquet(f"{folder}/data")
     if member is TREE:
@@ -31,6 +27,12 @@ def node_table(spark: SparkSession, models: str, member: Member) -> DataFrame:
 
     is_split, is_categorical = F.col("leftChild") >= 0, F.col("split.numCategories") > 0
     test = F.col("split.leftCategoriesOrThreshold")
+    # The fitted tree reads an invalid code as 0 and a stored one sends it right. The two agree
+    # once every split that lists code 0 is turned around.
+    is_turned = is_categorical & F.array_contains(test, 0.0)
+    all_codes = F.sequence(F.lit(0), F.col("split.numCategories") - 1).cast("array<double>")
+    categories = F.when(is_turned, F.array_except(all_codes, test)).when(is_categorical, test)
+    left, right = node_id("leftChild"), node_id("rightChild")
     return nodes.select(
         node_id("id").alias("node_id"),
         F.lit(member.name).alias("model_name"),
@@ -39,9 +41,9 @@ def node_table(spark: SparkSession, models: str, member: Member) -> DataFrame:
         (F.col("id") == 0).alias("is_root"),
         F.when(is_split, F.col("split.featureIndex")).alias("feature_slot"),
         F.when(is_split & ~is_categorical, F.get(test, 0)).alias("threshold"),
-        F.when(is_categorical, test).alias("categories"),
-        node_id("leftChild").alias("left_id"),
-        node_id("rightChild").alias("right_id"),
+        categories.alias("categories"),
+        F.when(is_turned, right).otherwise(left).alias("left_id"),
+        F.when(is_turned, left).otherwise(right).alias("right_id"),
         "prediction",
     )
 

@@ -1,0 +1,199 @@
+"""What a task computes while trees grow level by level (PLANET, Panda et al., 2009).
+
+Map tasks turn their rows into a ``histogram`` of the open nodes. A reduce task adds those up and
+``split``s the nodes. Labels are -1 and 1, for which least squares picks the same splits as Gini,
+so one rule serves the classifying and the boosted trees.
+"""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+from fieldmark.layout import CATEGORY_ARITY, FEATURES
+
+CELL = np.dtype([("index", "i4"), ("rows", "i4"), ("total", "f8")])
+
+_CODE_BYTES = max(CATEGORY_ARITY.values()) // 8 + 1
+
+# Sides whose means are closer than this differ only by rounding.
+_LEAST_CONTRAST = 1e-6
+
+
+class Bins:
+    """The bins of all features, numbered in one sequence. A bin ends at its edge, inclusive."""
+
+    def __init__(self, edges: Sequence[np.ndarray], categorical: bool):
+        self.arity = np.array([categorical * CATEGORY_ARITY.get(name, 0) for name in FEATURES])
+        ends = [np.arange(n) if n else np.r_[own, np.inf] for n, own in zip(self.arity, edges)]
+        self.edge = np.concatenate(ends)
+        self.slot = np.repeat(np.arange(len(ends)), list(map(len, ends)))
+        self.start = np.searchsorted(self.slot, np.arange(len(ends)))
+
+    def of(self, features: np.ndarray) -> np.ndarray:
+        """The bin of every value. An invalid category code shares the bin of code 0."""
+        bins = np.empty(features.shape, np.int32)
+        for slot, (values, arity) in enumerate(zip(features.T, self.arity)):
+            if arity:
+                bins[:, slot] = np.where(np.isin(values, np.arange(arity)), values, 0)
+            else:
+                bins[:, slot] = np.searchsorted(self.edge[self.slot == slot], values)
+        return bins + self.start.astype(np.int32)
+
+
+@dataclass(frozen=True)
+class Grower:
+    """Grows one tree, or one boosted chain of them, as a flat array of nodes."""
+
+    bins: Bins
+    max_depth: int
+    tree_weights: tuple[float, ...] = (1.0,)
+    slots_per_node: int = len(FEATURES)
+
+    @cached_property
+    def node_type(self) -> np.dtype:
+        """``left`` is 0 at a leaf, and the right child follows the left one."""
+        fields = {"is_open": "?", "depth": "u1", "left": "i2", "bin": "i4", "value": "f8"}
+        codes = [("codes", "u1", _CODE_BYTES)] if self.bins.arity.any() else []
+        return np.dtype([*fields.items(), *codes])
+
+    def new_root(self) -> np.ndarray:
+        """An open root, which says "absent" until it has seen rows."""
+        root = np.zeros(1, self.node_type)
+        root["is_open"], root["value"] = True, -1
+        return root
+
+    def score(self, nodes: np.ndarray, binned: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The weighted sum of the leaves that ``rows`` reach."""
+        score = np.zeros(len(rows))
+        for root, weight in zip(np.flatnonzero(nodes["depth"] == 0), self.tree_weights):
+            score += weight * nodes["value"][self._leaves(nodes, root, binned, rows)]
+        return score
+
+    def histogram(
+        self,
+        nodes: np.ndarray,
+        binned: np.ndarray,
+        labels: np.ndarray,
+        rows: np.ndarray,
+        seed: Sequence[int],
+    ) -> np.ndarray:
+        """The rows and the total of their targets per open node and bin, where there are any."""
+        root = np.flatnonzero(nodes["depth"] == 0)[-1]
+        leaves = self._leaves(nodes, root, binned, rows)
+        is_open = nodes["is_open"][leaves]
+        rows, open_no = rows[is_open], (np.cumsum(nodes["is_open"]) - 1)[leaves[is_open]]
+        target = labels[rows].astype(float)
+        if root:
+            # A later tree fits the negative gradient of the log loss of those before it.
+            target = 4 * target / (1 + np.exp(2 * target * self.score(nodes[:root], binned, rows)))
+
+        if self.slots_per_node < len(FEATURES):
+            lots = np.random.default_rng([*seed, len(nodes)])
+            order = lots.random((nodes["is_open"].sum(), len(FEATURES))).argsort()
+            bins = binned[rows[:, None], order[open_no, : self.slots_per_node]]
+        else:
+            bins = binned.take(rows, axis=0)
+        index = (bins + len(self.bins.edge) * open_no[:, None]).ravel()
+        counts = np.bincount(index)
+        filled = np.flatnonzero(counts)
+        cells = np.empty(len(filled), CELL)
+        cells["index"], cells["rows"] = filled, counts[filled]
+        cells["total"] = np.bincount(index, np.repeat(target, bins.shape[1]))[filled]
+        return cells
+
+    def split(self, nodes: np.ndarray, histograms: Iterable[np.ndarray]) -> np.ndarray:
+        """Give each open node its best split or close it. A finished tree starts the next."""
+        nodes, opened = nodes.copy(), np.flatnonzero(nodes["is_open"])
+        open_no, bin_no, sums = self._ordered_cells(len(opened), histograms)
+        left, whole, run_start = _running_sums(open_no * len(FEATURES) + self.bins.slot[bin_no], sums)
+        right = whole - left
+        means = np.array([left[1] / left[0], right[1] / np.maximum(right[0], 1)])
+        contrast = np.abs(means[0] - means[1])
+        gain = (contrast > _LEAST_CONTRAST) * contrast**2 * left[0] * right[0] / whole[0]
+        best = _first_maxima(open_no, gain)
+        best = best[gain[best] > 0]
+
+        nodes["is_open"] = False
+        nodes["value"][opened[open_no]] = whole[1] / whole[0]
+        parents, child_values = opened[open_no[best]], means[:, best].T
+        nodes["bin"][parents] = bin_no[best]
+        nodes["left"][parents] = len(nodes) + 2 * np.arange(len(best))
+        for no in np.flatnonzero(self.bins.arity[self.bins.slot[bin_no[best]]]):
+            slot = self.bins.slot[bin_no[best[no]]]
+            goes_left = np.zeros(8 * _CODE_BYTES, bool)
+            goes_left[bin_no[run_start[best[no]] : best[no] + 1] - self.bins.start[slot]] = True
+            # A stored tree sends invalid codes right, so code 0 has to be on that side.
+            if goes_left[0]:
+                goes_left[: self.bins.arity[slot]] ^= True
+                child_values[no] = child_values[no, ::-1]
+            nodes["codes"][parents[no]] = np.packbits(goes_left, bitorder="little")
+
+        children = np.zeros(2 * len(best), self.node_type)
+        children["depth"] = np.repeat(nodes["depth"][parents] + 1, 2)
+        children["value"] = child_values.ravel()
+        children["is_open"] = (children["depth"] < self.max_depth) & (abs(children["value"]) != 1)
+        if children["is_open"].any() or (nodes["depth"] == 0).sum() == len(self.tree_weights):
+            return np.concatenate([nodes, children])
+        return np.concatenate([nodes, children, self.new_root()])
+
+    def _ordered_cells(
+        self, open_count: int, histograms: Iterable[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The summed cells by node and bin. Codes are ordered by their mean, as a best split is."""
+        sums = np.zeros((2, open_count * len(self.bins.edge)))
+        for cells in histograms:
+            sums[0, cells["index"]] += cells["rows"]
+            sums[1, cells["index"]] += cells["total"]
+        index = np.flatnonzero(sums[0] > 0)
+        open_no, bin_no = np.divmod(index, len(self.bins.edge))
+        slot = self.bins.slot[bin_no]
+        coded = np.flatnonzero(self.bins.arity[slot])
+        mean = sums[1, index[coded]] / sums[0, index[coded]]
+        by_mean = coded[np.lexsort([mean, slot[coded], open_no[coded]])]
+        index[coded], bin_no[coded] = index[by_mean], bin_no[by_mean]
+        return open_no, bin_no, sums.take(index, axis=1)
+
+    def _leaves(
+        self, nodes: np.ndarray, root: int, binned: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
+        left, last_left_bin = nodes["left"].astype(np.intp), nodes["bin"].copy()
+        slot = self.bins.slot[last_left_bin]
+        leaves = np.full(len(rows), root)
+        moving = np.arange(len(rows) if left[root] else 0)
+        at, row_starts = leaves[moving], rows * binned.shape[1]
+        while len(moving):
+            bin_no = binned.take(row_starts + slot[at])
+            goes_right = bin_no > last_left_bin[at]
+            if "codes" in nodes.dtype.names:
+                coded = np.flatnonzero(self.bins.arity[slot][at])
+                code = bin_no[coded] - self.bins.start[slot[at[coded]]]
+                goes_right[coded] = nodes["codes"][at[coded], code >> 3] >> (code & 7) & 1 == 0
+            at = left[at] + goes_right
+            if not (goes_on := left[at] > 0).all():
+                leaves[moving] = at
+                moving, at, row_starts = moving[goes_on], at[goes_on], row_starts[goes_on]
+        return leaves
+
+
+def _run_starts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and its length."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return starts, np.diff(starts, append=len(keys))
+
+
+def _running_sums(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per cell: the sums of its run up to and including it, of the whole run, and the run's start."""
+    starts, lengths = _run_starts(keys)
+    running = np.cumsum(sums, axis=1)
+    running -= np.repeat(running[:, starts] - sums[:, starts], lengths, axis=1)
+    whole = np.repeat(running[:, starts + lengths - 1], lengths, axis=1)
+    return running, whole, np.repeat(starts, lengths)
+
+
+def _first_maxima(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The first place of the largest value in each run of equal keys."""
+    starts, lengths = _run_starts(keys)
+    tops = np.flatnonzero(values == np.repeat(np.maximum.reduceat(values, starts), lengths))
+    return tops[_run_starts(keys[tops])[0]]

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmark.frames import small_table, with_parsed
+from fieldmark.frames import with_parsed
 from fieldmark.functions.sampling import SEED
 from fieldmark.layout import COVER_CLASSES
 from fieldmark.models.classifiers import fit_tasks
@@ -18,15 +18,22 @@ def cluster_sites(sites: DataFrame, habitats: int = 8, seed: int = SEED) -> Data
     parsed = with_parsed(sites, cover=numbers("cover_2011"))
     is_complete = (F.size("cover") == COVER_CLASSES) & ~F.exists("cover", F.isnull)
     covers = materialize(parsed.where(is_complete).select("loc_id", "cover").distinct())
-    site_count = covers.count()
-    if site_count == 0:
-        schema = "loc_id string, habitat int, squared_distance double"
-        return small_table(sites.sparkSession, [], schema)
+    site_count, list_count = covers.agg(F.count("*"), F.count_distinct(F.xxhash64("cover"))).first()
+    if list_count < 2:
+        return covers.selectExpr("loc_id", "0 AS habitat", "0D AS squared_distance")
 
     vectors = covers.withColumn("features", array_to_vector(F.col("cover")))
     arranged = vectors.repartition(fit_tasks(covers, site_count), "loc_id")
-    # Cover is in percent, so centres that move by less than 0.05 have settled.
-    k_means = KMeans(k=habitats, seed=seed, maxIter=100, tol=0.05, predictionCol="habitat")
+    k_means = KMeans(
+        k=min(habitats, list_count),
+        # Spark fails if seeding finds fewer than k centres, which few steps risk on few lists.
+        initSteps=habitats,
+        # Cover is in percent, so centres that move by less than this have settled.
+        tol=0.05,
+        maxIter=100,
+        seed=seed,
+        predictionCol="habitat",
+    )
     placed = k_means.fit(arranged.sortWithinPartitions("loc_id")).transform(vectors)
 
     classes = range(COVER_CLASSES)

@@ -45,7 +45,9 @@ class Tree:
         listed = [np.array(node.categories or [], float) for node in nodes]
         self._codes = np.unique(np.concatenate(listed))
         self._has_codes = np.array([len(codes) > 0 for codes in listed])
-        self._lists_code = np.array([np.isin(self._codes, codes) for codes in listed])
+        self._lists_code = np.zeros((len(nodes), len(self._codes)), bool)
+        for place in np.flatnonzero(self._has_codes):
+            self._lists_code[place] = np.isin(self._codes, listed[place])
 
     def leaves(self, features: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
         """The place at which the walk ends for each row of ``features``, or each of ``rows``."""

@@ -14,10 +14,30 @@ from fieldmark.functions.values import feature_value, presence_label, whole
 from fieldmark.layout import CATEGORY_ARITY, DEFAULT_SPECIES, EVENT_ID, FEATURES, MONTHS, SLOT, check_species
 from fieldmark.frames import with_parsed
 
+# Too short to overflow, and without the letters that a cast would accept, as in "1f" or "NaN".
+_PLAIN_TEXTS = r"^[-0-9.,?]{0,300}+\z"
 
-def parse_features(texts: Column, missing: float | None = 0.0) -> Column:
-    """An array of feature texts as doubles: ``missing`` where missing and NaN where junk."""
-    return F.transform(texts, lambda text: feature_value(text, missing))
+
+def parse_features(rows: DataFrame, missing: float | None = 0.0) -> DataFrame:
+    """Add ``features`` from the array ``feature_texts``: ``missing`` if missing, NaN if junk.
+
+    Nearly all rows hold only plain decimals and ``?``. One pattern match per row finds them, and
+    compiled casts parse them in a third of the time that the field-by-field rules take.
+    """
+    blank = "double('NaN')" if missing is None else f"double({missing!r})"
+    casts = ", ".join(
+        f"if(feature_texts[{slot}] = '?', {blank}, try_cast(feature_texts[{slot}] AS double))"
+        for slot in SLOT.values()
+    )
+    is_plain = F.concat_ws(",", "feature_texts").rlike(_PLAIN_TEXTS)
+    quick = rows.withColumn("_quick", F.when(is_plain, F.expr(f"array({casts})")))
+    # A cast that failed leaves a null, which makes the search for an absent value null as well.
+    all_cast = ~F.array_contains("_quick", math.inf)
+    plain = F.col("_quick")
+    if missing is None:
+        plain = F.transform(plain, lambda value: F.nanvl(value, F.lit(None)))
+    by_the_rules = F.transform("feature_texts", lambda text: feature_value(text, missing))
+    return with_parsed(quick, features=F.when(all_cast, plain).otherwise(by_the_rules)).drop("_quick")
 
 
 def junk_slot() -> Column:
@@ -60,13 +80,14 @@ def month_or_zero() -> Column:
 def species_label(species: int = DEFAULT_SPECIES) -> Column:
     """A checklist's label for one species. Not being listed is a count of 0."""
     place = F.array_position("species_counts.species_no", check_species(species)).cast("int")
-    tally = F.get("species_counts", place - 1)["tally"]
+    tally = F.get("species_counts.tally", place - 1)
     return F.when(place == 0, 0).otherwise(presence_label(tally))
 
 
 def with_features(checklists: DataFrame, missing: float | None = 0.0) -> DataFrame:
     """All checklists with their ``features``, usable or not."""
-    return with_parsed(checklists, features=parse_features(F.array(*FEATURES), missing))
+    texts = F.expr(f"array({', '.join(FEATURES)})")
+    return parse_features(checklists.withColumn("feature_texts", texts), missing)
 
 
 def usable_rows(checklists: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def correlations(examples: DataFrame) -> DataFrame:
 
 def quantiles(examples: DataFrame, bins: int = 32) -> DataFrame:
     """The inner edges of ``bins`` equally filled bins per feature, from mergeable summaries."""
-    shares = [edge / bins for edge in range(1, bins)]
+    shares = F.expr(f"array({', '.join(f'{edge / bins}D' for edge in range(1, bins))})")
     return (
         examples.select(F.posexplode("features").alias("feature_slot", "value"))
         .groupBy("feature_slot")

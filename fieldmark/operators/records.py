@@ -55,9 +55,23 @@ def with_feature_texts(lines: DataFrame) -> DataFrame:
 
 def usable_records(lines: DataFrame, missing: float | None = 0.0) -> DataFrame:
     """The records that a model can read, with their event id and ``features``."""
-    records = with_feature_texts(records_of(lines))
-    parsed = with_parsed(records, features=parse_features(F.col("feature_texts"), missing))
-    return parsed.where(is_usable()).drop("feature_texts")
+    return parse_features(with_feature_texts(records_of(lines)), missing).where(is_usable())
+
+
+def with_every_label(lines: DataFrame, species: range = SPECIES) -> DataFrame:
+    """Add the places, within ``species``, of those that are ``present`` and ``unknown`` on a line."""
+    tallies = wide.field_range("line", check_species(species[0]), check_species(species[-1]))
+
+    def mark(tally: Column, place: Column) -> Column:
+        label = presence_label(tally)
+        return F.when(tally != "0", F.struct(place.alias("place"), label.alias("label")))
+
+    return (
+        with_parsed(lines, _marks=F.array_compact(F.transform(tallies, mark)))
+        .withColumn("present", F.filter("_marks", lambda mark: mark["label"] == 1)["place"])
+        .withColumn("unknown", F.filter("_marks", lambda mark: mark["label"].isNull())["place"])
+        .drop("_marks")
+    )
 
 
 def classify_lines(
@@ -83,13 +97,10 @@ def classify_lines(
         .when(short, "short")
         .otherwise("full")
     )
-    parsed = with_parsed(
-        with_feature_texts(
-            tallied.withColumns({EVENT_ID: wide.first_field("line"), "shape": shape})
-        ),
-        label=presence_label("tally"),
-        features=parse_features(F.col("feature_texts"), missing),
+    shaped = tallied.withColumns(
+        {EVENT_ID: wide.first_field("line"), "shape": shape, "label": presence_label("tally")}
     )
+    parsed = parse_features(with_feature_texts(shaped), missing)
     shape, reason = F.col("shape"), F.col("reason")
     judged = with_parsed(
         parsed,

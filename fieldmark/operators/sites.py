@@ -23,6 +23,8 @@ from fieldmark.sources.scratch import materialize
 NO_ELEVATION = -9999.0
 HABITAT_FEATURES = 2 + COVER_CLASSES
 
+_SEPARATORS = ",\r\n"
+
 
 def join_sites(checklists: DataFrame, sites: DataFrame, **columns: Column) -> DataFrame:
     """Add flat ``columns``, computed on each checklist's site; null for an unknown site."""
@@ -32,7 +34,8 @@ def join_sites(checklists: DataFrame, sites: DataFrame, **columns: Column) -> Da
 
 def first_entries(values: str, count: int) -> Column:
     """The first ``count`` entries of a list, with nulls where it is short or null."""
-    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda place: F.get(values, place))
+    nulls = F.array_repeat(F.lit(None).cast("string"), count)
+    return F.slice(F.coalesce(F.concat(values, nulls), nulls), 1, count)
 
 
 def numbers(texts: Column | str) -> Column:
@@ -103,34 +106,38 @@ def assemble_lines(checklists: DataFrame, sites: DataFrame) -> DataFrame:
     def of_site(name: str, field_count: int) -> Column:
         return F.coalesce(name, F.lit(",".join([UNKNOWN] * field_count)))
 
-    line = F.concat_ws(
+    after_tallies = F.concat_ws(
         ",",
-        _fields(F.array(*OUTING_COLUMNS)),
-        _tally_fields(F.col("listed")),
-        _fields(F.array(EVENT_ID, "loc_id", "pop00_sqmi")),
+        *map(_field, (EVENT_ID, "loc_id", "pop00_sqmi")),
         of_site("terrain", 4),
-        _field(F.col("bcr")),
+        _field("bcr"),
         of_site("bailey", 1),
         _fields(F.array("omernik_l3_ecoregion", *CLIMATE_FEATURES)),
         of_site("cover", len(COVER_YEARS) * COVER_CLASSES),
     )
+    line = F.concat(
+        _fields(F.array(*OUTING_COLUMNS)), _tally_fields(F.col("listed")), F.lit(","), after_tallies
+    )
     in_order = with_parsed(joined, listed=F.sort_array("species_counts"))
     return in_order.select("delivery_id", line.alias("line"))
 
 
-def _field(text: Column) -> Column:
+def _field(text: Column | str) -> Column:
     """Text that can neither shift later fields nor end the line."""
-    for separator in ",\r\n":
+    for separator in _SEPARATORS:
         text = F.replace(text, F.lit(separator), F.lit("_"))
     return F.coalesce(text, F.lit(UNKNOWN))
 
 
 def _fields(texts: Column) -> Column:
-    return F.array_join(F.transform(texts, _field), ",")
+    """Several fields in a row. They are cleaned one by one only if some field needs it."""
+    needs_cleaning = F.concat_ws("", texts).rlike(f"[{_SEPARATORS}]")
+    cleaned = F.when(needs_cleaning, F.transform(texts, _field)).otherwise(texts)
+    return F.array_join(cleaned, ",", UNKNOWN)
 
 
 def _tally_fields(listed: Column) -> Column:
-    """All 934 tallies from a sorted list. Runs of zeros are written whole, not one by one."""
+    """All 934 tallies, each after a comma, from a sorted list. Runs of zeros are written whole."""
 
     def species_before(place: Column) -> Column:
         return F.coalesce(F.get(listed, place - 1)["species_no"], F.lit(SPECIES[0] - 1))
@@ -140,5 +147,4 @@ def _tally_fields(listed: Column) -> Column:
         return F.concat(zeros, F.lit(","), _field(entry["tally"]))
 
     last_zeros = F.repeat(F.lit(",0"), SPECIES[-1] - species_before(F.size(listed)))
-    with_leading_comma = F.concat(F.array_join(F.transform(listed, up_to_entry), ""), last_zeros)
-    return F.substr(with_leading_comma, F.lit(2))
+    return F.concat_ws("", F.transform(listed, up_to_entry), last_zeros)

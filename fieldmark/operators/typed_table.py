@@ -20,16 +20,23 @@ def typed_records(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     texts = lines.where(is_record("line")).select(F.split("line", ",").alias("_texts"))
     # Four fields in five are a plain zero, which needs no pattern match.
     numbers = F.transform("_texts", lambda text: F.when(text == "0", 0.0).otherwise(number(text)))
-    return with_parsed(texts, _numbers=numbers).select(*map(_typed_column, fields))
+    parsed = with_parsed(texts, _numbers=numbers).withColumns(
+        {f"_{field.position}": _code_or_text(field) for field in fields if field.data_type != "double"}
+    )
+    # One statement builds the projection, instead of thousands of calls into the JVM.
+    columns = ", ".join(
+        (f"get(_numbers, {field.position})" if field.data_type == "double" else f"_{field.position}")
+        + f" AS {quoted(field.column)}".replace("{", "{{").replace("}", "}}")
+        for field in fields
+    )
+    return lines.sparkSession.sql(f"SELECT {columns} FROM {{parsed}}", parsed=parsed)
 
 
-def _typed_column(field: Field) -> Column:
-    if field.data_type == "double":
-        return F.expr(f"get(_numbers, {field.position}) AS {quoted(field.column)}")
+def _code_or_text(field: Field) -> Column:
     if field.data_type == "int":
-        return whole(F.get("_numbers", field.position)).alias(field.column)
+        return whole(F.get("_numbers", field.position))
     text = F.get("_texts", field.position)
-    return F.when(~is_missing(text), text).alias(field.column)
+    return F.when(~is_missing(text), text)
 
 
 def describe_columns(table: DataFrame) -> DataFrame:
@@ -39,14 +46,15 @@ def describe_columns(table: DataFrame) -> DataFrame:
         [(position, *column) for position, column in enumerate(table.dtypes)],
         "field_no int, column_name string, data_type string",
     )
+    # Text stands as its length, which is null exactly where the text is.
     cells = ", ".join(
-        f"octet_length({quoted(name)})" if data_type == "string" else quoted(name)
-        for name, data_type in table.dtypes
+        f"double(octet_length({quoted(name)}))" if kind == "string" else f"double({quoted(name)})"
+        for name, kind in table.dtypes
     )
     figures = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg}
     summary = (
-        table.selectExpr(f"CAST(array({cells}) AS array<double>) AS cells")
-        .select(F.posexplode_outer("cells").alias("field_no", "value"))
+        table.selectExpr(f"array({cells}) AS cells")
+        .select(F.posexplode("cells").alias("field_no", "value"))
         .groupBy("field_no")
         .agg(
             F.count("*").alias("row_count"),

@@ -90,11 +90,14 @@ def type_failures(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         [(f.position, f.name, f.allowed) for f in fields if f.declared_type != "string"],
         "field_no int, declared_name string, allowed array<string>",
     )
+    coded = [field.position for field in fields if field.allowed]
+    is_plain = F.concat("line", F.lit(",")).rlike(_plainly_valid(fields))
     passes = F.coalesce(F.array_contains("allowed", trimmed("text")), number("text").isNotNull())
     return (
-        records_of(lines)
-        .where(~F.concat("line", F.lit(",")).rlike(_plainly_valid(fields)))
+        with_parsed(records_of(lines), is_plain=is_plain)
+        .where(~F.col("is_plain"))
         .select(F.posexplode(F.split("line", ",")).alias("field_no", "text"))
+        .where((F.col("text") != "0") | F.col("field_no").isin(coded))
         .groupBy("field_no", "text")
         .count()
         .join(F.broadcast(rules), "field_no")
@@ -115,7 +118,7 @@ def _plainly_valid(fields: Sequence[Field]) -> str:
         if field.declared_type == "string":
             return "[^,]*+,"
         if field.declared_type == "continuous":
-            return r"(?:-?+\d{1,300}+\.?+\d{0,8}+|\?),"
+            return r"(?:0,|[ \t]*+(?:-?+\d{1,99}+(?:\.\d*+)?+(?:e[-+]\d\d)?+|[?X]?+)[ \t]*+,)"
         codes = [code for code in field.allowed if code.isalnum()]
         return rf"(?:{'|'.join(codes)}|\?),"
 

@@ -90,15 +90,16 @@ def predict_range_map(spark: SparkSession, tables: str) -> DataFrame:
 
 def effort_response_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Show how the predictions would change if every outing had lasted a given time."""
-    return inspection.effort_response(_usable(spark, tables), StoredEnsemble.read(spark, tables))
+    rows = usable_rows(read_table(spark, tables, "checklists", spread=True))
+    return inspection.effort_response(rows, StoredEnsemble.read(spark, tables))
 
 
 def missing_feature_sensitivity(
     spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Measure what "missing means zero" costs: the predictions that flip when a feature is lost."""
-    ensemble = StoredEnsemble.read(spark, tables)
-    return inspection.missing_sensitivity(_examples(spark, tables, species), ensemble)
+    examples = examples_of(read_table(spark, tables, "checklists", spread=True), species)
+    return inspection.missing_sensitivity(examples, StoredEnsemble.read(spark, tables))
 
 
 def explain_boosted_scores(spark: SparkSession, tables: str) -> DataFrame:

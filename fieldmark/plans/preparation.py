@@ -47,7 +47,7 @@ def audit_input_files(
 
 def check_dictionary_types(spark: SparkSession, tables: str) -> DataFrame:
     """Find the fields of the wide files that break the types their dictionaries declare."""
-    lines = read_table(spark, tables, "labeled_lines")
+    lines = read_table(spark, tables, "labeled_lines", spread=True)
     return validation.type_failures(lines, read_dictionary(spark, tables))
 
 
@@ -73,7 +73,7 @@ def split_and_folds(spark: SparkSession, tables: str, species: int = DEFAULT_SPE
 def load_typed_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the wide lines as a table named and typed by the dictionaries, and describe it."""
     return load_lines(
-        read_table(spark, tables, "labeled_lines"),
+        read_table(spark, tables, "labeled_lines", spread=True),
         read_dictionary(spark, tables),
         output_folder(spark, output, "typed-table"),
     )
@@ -83,7 +83,8 @@ def unpivot_species_counts(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Store the 934 species fields of the wide lines as a long table of reports."""
-    reports = reports_of(read_table(spark, tables, "labeled_lines"), read_dictionary(spark, tables))
+    lines = read_table(spark, tables, "labeled_lines", spread=True)
+    reports = reports_of(lines, read_dictionary(spark, tables))
     return publish_table(reports, output_folder(spark, output, "reports"))
 
 

@@ -49,6 +49,14 @@ def train_ensemble(
     return trainer.train(spark, table_path(tables, "labeled_lines"), output, species, form="parquet")
 
 
+def train_all_species_ensembles(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Fit and save the four-model ensemble of all 934 species together; report each accuracy."""
+    lines, output = table_path(tables, "labeled_lines"), output_folder(spark, output, "all-species")
+    return trainer.train_all_species(spark, lines, output, form="parquet")
+
+
 def predict_unlabeled(
     spark: SparkSession, tables: str, output: str | None = None, species: int = DEFAULT_SPECIES
 ) -> DataFrame:

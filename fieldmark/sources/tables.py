@@ -53,14 +53,8 @@ SCHEMAS = {
     "model_weights": "model_name string, feature_slot int, weight double",
 }
 
-# The tables that cost far more to parse than to read, with the columns that identify a row.
-_ROW_KEYS = {
-    "checklists": ("delivery_id",),
-    "labeled_lines": ("file_name", "line_no"),
-    "unlabeled_lines": ("file_name", "line_no"),
-}
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
+_BYTES_WORTH_A_TASK = 192 << 10
 
 
 def table_path(tables: str, name: str) -> str:
@@ -68,10 +62,20 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read one input table."""
+def read_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one input table.
+
+    ``spread`` is for jobs that do far more work on a row than moving it takes. It shares out a
+    lone small file that would leave most cores idle. Anything larger is never shuffled for this.
+    """
     path = table_path(tables, name)
-    return _spread(spark.read.schema(SCHEMAS[name]).parquet(path), path, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if not spread or (file := Location(spark, path)).is_folder():
+        return rows
+    size = file.size()
+    scan_tasks = min(file.row_groups(), math.ceil(size / _SMALLEST_SPLIT_BYTES))
+    wanted = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(wanted) if wanted > 2 * scan_tasks else rows
 
 
 def stream_table(
@@ -82,17 +86,4 @@ def stream_table(
     # A stream wants a folder or a pattern, so a lone file is named by a pattern.
     source = path if Location(spark, path).is_folder() else table_path(tables, f"{{{name}}}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return _spread(reader.parquet(source), path, name)
-
-
-def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Share out a lone file that would leave most cores idle. Anything else is not shuffled."""
-    if name not in _ROW_KEYS:
-        return rows
-    file = Location(rows.sparkSession, path)
-    if file.is_folder():
-        return rows
-    size = file.size()
-    scan_tasks = min(file.row_groups(), math.ceil(size / _SMALLEST_SPLIT_BYTES))
-    wanted = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(wanted, *_ROW_KEYS[name]) if wanted > 2 * scan_tasks else rows
+    return reader.parquet(source)

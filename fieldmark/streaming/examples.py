@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from fieldmark.frames import cached
 from fieldmark.layout import DEFAULT_SPECIES, EVENT_ID
 from fieldmark.operators import records
 from fieldmark.operators.examples import feature_columns, with_split
@@ -25,12 +26,9 @@ def prepare_examples(
     }
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             for name, view in views.items():
                 tables[name].commit(batch_no, view(batch))
-        finally:
-            batch.unpersist()
 
     query = start(spark, classified.writeStream.foreachBatch(store), output, interval)
     return RunningStream(query, tables["examples"].read)

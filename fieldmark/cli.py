@@ -48,7 +48,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and save the ensembles of all species in one run."""
     options = {"form": args.form, "replace": args.replace, "seed": args.seed}
-    trainer.train_all_species(spark, args.input, args.output, **options).orderBy("species_no").show()
+    metrics = trainer.train_all_species(spark, args.input, args.output, **options)
+    metrics.orderBy("species_no").show()
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:

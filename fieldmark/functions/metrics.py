@@ -34,7 +34,7 @@ def precision_and_recall() -> dict[str, Column]:
 def accuracy_report(correct: Column | str, total: Column | str) -> Column:
     """The scorer's line, such as ``Accuracy= 0.880000``; null if ``total`` is 0.
 
-    The division is decimal so that an exact half always rounds up.
+    The division is decimal so that an exact half is always rounded up.
     """
     share = F.try_divide(*(as_column(count).cast("decimal(19,0)") for count in (correct, total)))
     return F.concat(F.lit("Accuracy= "), F.round(share, 6).cast("string"))

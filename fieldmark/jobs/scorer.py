@@ -1,17 +1,19 @@
 """Scoring text files of ``id,value`` lines against a truth file."""
 
 import sys
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from fieldmark.frames import localize
+from fieldmark.frames import collect_bounded, localize
 from fieldmark.operators import scoring
 from fieldmark.operators.scoring import ResultFiles
 from fieldmark.session import concurrently
 from fieldmark.sources.folders import require_path
 from fieldmark.sources.text import read_lines
 
+MAX_PRINTED_FILES = 1_000_000
+
 _FAULTS = {"field_count": "a line lacks exactly two fields", "id_mismatch": "the event ids differ"}
 
 
@@ -25,9 +27,10 @@ def score_in_step(
     """
     results, truth = _read_sides(spark, result_path, truth_path, form)
     scores = localize(scoring.score_in_step(results, truth))
-    _print_reports(scores.where(F.col("status") == "ok"))
-    if not scores.where(F.col("status") != "ok").isEmpty():
-        for fault in scoring.offending_lines(scores, results, truth).toLocalIterator():
+    files = _one_per_file(scores)
+    _print_reports(file for file in files if file.status == "ok")
+    if any(file.status != "ok" for file in files):
+        for fault in _one_per_file(scoring.offending_lines(scores, results, truth)):
             print(
                 f"{fault.file_name}: rejected at line {fault.line_no}, {_FAULTS[fault.status]}",
                 f"  result: {fault.result_line}",
@@ -51,13 +54,14 @@ def score_by_id(
     With ``strict``, a malformed line or an id that cannot be matched raises ``ValueError``.
     """
     scores = localize(scoring.score_by_id(*_read_sides(spark, result_path, truth_path, form)))
-    flawed = scores.where((F.col("malformed_lines") > 0) | (F.col("skipped_ids") > 0))
-    if strict and (file := flawed.orderBy("file_name").first()):
-        raise ValueError(
-            f"{file.file_name} has {file.malformed_lines} malformed lines "
-            f"and {file.skipped_ids} ids that cannot be matched"
-        )
-    _print_reports(scores)
+    files = _one_per_file(scores)
+    for file in files:
+        if strict and (file.malformed_lines or file.skipped_ids):
+            raise ValueError(
+                f"{file.file_name} has {file.malformed_lines} malformed lines "
+                f"and {file.skipped_ids} ids that cannot be matched"
+            )
+    _print_reports(files)
     return scores
 
 
@@ -74,6 +78,10 @@ def _read_sides(
     return sides[result_path], sides[truth_path]
 
 
-def _print_reports(scores: DataFrame) -> None:
-    for file in scores.orderBy("file_name").toLocalIterator():
+def _one_per_file(rows: DataFrame) -> list[Row]:
+    return sorted(collect_bounded(rows, MAX_PRINTED_FILES, "report"), key=lambda row: row.file_name)
+
+
+def _print_reports(files: Iterable[Row]) -> None:
+    for file in files:
         print(f"{file.file_name}: {file.report or 'nothing to score'}")

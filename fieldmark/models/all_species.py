@@ -109,7 +109,7 @@ class SpeciesEnsembles:
 
         def fit_weights() -> np.ndarray:
             own = leave_fold_out(training, LOGISTIC.spare_fold).withColumn("group", F.lit(0))
-            return fit_logistic_models(own, [0], len(FEATURES), len(species)).weights[0, :, :-1]
+            return fit_logistic_models(own, [0], [len(FEATURES)] * len(species)).weights[0, :, :-1]
 
         def fit_trees() -> Trees:
             return _grow(training, parts, len(species))

@@ -12,7 +12,8 @@ def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list per matrix row."""
     row_count, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(row_count + 1, dtype=np.int32) * width, matrix.ravel())
+    offsets = np.arange(row_count + 1, dtype=np.int32) * width
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
 def to_indicator(lists: pa.Array, width: int) -> np.ndarray:

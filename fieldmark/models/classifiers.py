@@ -103,8 +103,8 @@ def _fit(estimator: Estimator, rows: DataFrame, vector: Column, min_rows: int =
         rows = rows.withColumn("copy", F.explode(copies))
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = F.col("label").cast("double").alias("label", metadata=two_classes)
-    arranged = rows.repartition(fit_tasks(rows, row_count), "row_key").sortWithinPartitions("row_key")
-    with cached(arranged.select("label", "features")) as ready:
+    dealt = rows.repartition(fit_tasks(rows, row_count), "row_key")
+    with cached(dealt.sortWithinPartitions("row_key").select("label", "features")) as ready:
         return estimator.fit(ready.select(label, vector).withColumnRenamed("vector", "features"))
 
 

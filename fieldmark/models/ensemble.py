@@ -83,7 +83,7 @@ class Ensemble:
 
     @classmethod
     def fit_on_folds(cls, split_rows: DataFrame) -> "Ensemble":
-        """Fit each member on the training rows outside its own fold, so that their errors differ."""
+        """Fit each member on the training rows outside its own fold, so that errors differ."""
 
         def fit(member: Member) -> Model:
             return member.fit(leave_fold_out(split_rows, member.spare_fold))
@@ -99,7 +99,8 @@ class Ensemble:
 
     def save(self, path: str) -> None:
         """Write the four model folders under ``path``."""
-        concurrently(self._spark, lambda member: member.save(self.models[member], path), ALL_MEMBERS)
+        models = self.models
+        concurrently(self._spark, lambda member: member.save(models[member], path), models)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each member's vote and the ensemble's ``prediction`` to rows with ``features``."""

@@ -89,10 +89,16 @@ def roc_auc(predicted: DataFrame) -> DataFrame:
         .groupBy("model", "score")
         .agg(F.sum("label").alias("present"), F.sum(1 - F.col("label")).alias("absent"))
     )
+    every_model = small_table(
+        predicted.sparkSession,
+        [(model, 0, 0) for model in ranked_by],
+        "model string, present bigint, absent bigint",
+    )
     outranked = F.col("absent_so_far") - F.col("absent") / 2
     pairs = F.sum("present").cast("double") * F.sum("absent")
     return (
         with_running_totals(histogram, "model", ["score"], ["absent"])
+        .unionByName(every_model, allowMissingColumns=True)
         .groupBy("model")
         .agg(
             F.sum("present").alias("present"),

@@ -16,25 +16,11 @@ from fieldmark.functions.sampling import FOLDS
 from fieldmark.functions.values import outing_date, whole
 from fieldmark.layout import FEATURES, REGIONS
 from fieldmark.models.classifiers import magnitude_vector
-from fieldmark.models.ensemble import (
-    ALL_MEMBERS,
-    BOOSTED,
-    FOREST,
-    LOGISTIC,
-    TREE,
-    Ensemble,
-    Member,
-)
+from fieldmark.models.ensemble import ALL_MEMBERS, BOOSTED, FOREST, LOGISTIC, TREE, Ensemble, Member
 from fieldmark.models.evaluation import accuracy_by_model
 from fieldmark.models.export import node_table
 from fieldmark.models.stored import StoredTrees
-from fieldmark.operators.examples import (
-    feature,
-    is_test,
-    is_train,
-    leave_fold_out,
-    with_split,
-)
+from fieldmark.operators.examples import feature, is_test, is_train, leave_fold_out, with_split
 from fieldmark.session import concurrently
 from fieldmark.sources.scratch import materialize, scratch_path
 
@@ -117,7 +103,7 @@ def backtest(examples: DataFrame) -> DataFrame:
 
 
 def _forest_trial(fit_rows: DataFrame, test_rows: DataFrame) -> DataFrame:
-    """One row: how a forest fitted on some rows does on others. No rows to fit give no verdict."""
+    """One row: how a forest fitted on some rows does on others. An empty side gives no verdict."""
     fit_count = fit_rows.count()
     hits = F.count_if(F.col("forest_vote") == F.col("label"))
     return (
@@ -126,7 +112,7 @@ def _forest_trial(fit_rows: DataFrame, test_rows: DataFrame) -> DataFrame:
             F.lit(fit_count).cast("bigint").alias("fit_rows"),
             F.count("*").alias("test_rows"),
             F.count_if(F.col("label") == 1).alias("test_present"),
-            F.when(F.lit(fit_count > 0), hits).alias("correct"),
+            F.when((F.count("*") > 0) & (fit_count > 0), hits).alias("correct"),
         )
         .withColumn("accuracy", F.try_divide("correct", "test_rows"))
     )

@@ -18,8 +18,8 @@ def node_table(spark: SparkSession, models: str, member: Member) -> DataFrame:
     if member is TREE:
         nodes = saved.withColumns({"treeID": F.lit(0), "weights": F.lit(1.0)})
     else:
-        weights = spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "settings", "weights")
-        nodes = saved.select("treeID", "nodeData.*").join(weights, "treeID")
+        trees = spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "settings", "weights")
+        nodes = saved.select("treeID", "nodeData.*").join(trees, "treeID")
 
     def node_id(local_id: str) -> Column:
         tree = F.col("treeID").cast("bigint") * len(ALL_MEMBERS) + ALL_MEMBERS.index(member)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldmark.frames import small_table, with_parsed
 from fieldmark.functions.values import whole
 from fieldmark.layout import FEATURES, REGIONS, SPECIES
-from fieldmark.models.newton import LogisticModels, fit_logistic_models, single_target
+from fieldmark.models.newton import LogisticModels, fit_logistic_models, shared_label
 from fieldmark.operators.examples import feature, is_test, is_train, with_split
 from fieldmark.operators.sites import HABITAT_FEATURES, with_habitat_features
 from fieldmark.operators.species import present_species, uncounted_species
@@ -19,7 +19,7 @@ from fieldmark.sources.scratch import materialize
 
 COMMON_PERCENT = 5
 MIN_ROWS_PER_LABEL = 20
-FEATURE_SETS = ("base", "habitat")
+FEATURE_SETS = {"base": len(FEATURES), "habitat": len(FEATURES) + HABITAT_FEATURES}
 
 
 def _report(models: LogisticModels, rows: DataFrame) -> DataFrame:
@@ -43,9 +43,10 @@ def _report(models: LogisticModels, rows: DataFrame) -> DataFrame:
     )
 
 
-def as_targets(species_list: str, chosen: Sequence[int]) -> Column:
+def _as_targets(species_list: str, chosen: Sequence[int]) -> Column:
     """A list of species as their places in ``chosen``, without the others."""
-    places = ", ".join(str(chosen.index(no)) if no in chosen else "-1" for no in range(SPECIES.stop))
+    place_of = {species: place for place, species in enumerate(chosen)}
+    places = ", ".join(str(place_of.get(species, -1)) for species in range(SPECIES.stop))
     return F.expr(f"array_remove(transform({species_list}, no -> array({places})[no]), -1)")
 
 
@@ -65,8 +66,8 @@ def per_common_species(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_common = F.col("count") * 100 >= stored.count() * COMMON_PERCENT
     common = sorted(row.species_no for row in reports.where(is_common).collect())
 
-    rows = stored.withColumns({name: as_targets(name, common) for name in ("present", "unknown")})
-    models = fit_logistic_models(rows.where(is_train()), [0], len(FEATURES), len(common))
+    rows = stored.withColumns({name: _as_targets(name, common) for name in ("present", "unknown")})
+    models = fit_logistic_models(rows.where(is_train()), [0], [len(FEATURES)] * len(common))
     report = _report(models, rows).select(
         F.get(F.lit(common).cast("array<int>"), "target").alias("species_no"),
         "fit_rows",
@@ -85,7 +86,7 @@ def per_region(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     in_region = with_parsed(with_split(examples), group=whole(feature("bcr"), REGIONS))
     rows = materialize(
         in_region.where(F.isnotnull("group")).select("group", "subset", "label", "features")
-    ).select("*", *single_target(F.col("label")))
+    ).select("*", *shared_label(F.col("label")))
     counts = rows.groupBy("group").agg(
         F.count_if(is_train()).alias("fit_rows"),
         F.count_if(is_train() & (F.col("label") == 1)).alias("fit_present"),
@@ -98,31 +99,24 @@ def per_region(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
         if min(region.fit_present, region.fit_rows - region.fit_present) >= MIN_ROWS_PER_LABEL
     ]
 
-    models = fit_logistic_models(rows.where(is_train()), modeled, len(FEATURES), intercept=True)
+    models = fit_logistic_models(rows.where(is_train()), modeled, [len(FEATURES)], intercept=True)
     report = (
         small_table(spark, regions, counts.schema)
         .join(_report(models, rows).select("group", "log_loss", "accuracy"), "group", "left")
         .withColumnRenamed("group", "region")
     )
     weights = [(region, intercept, slopes) for region, _, intercept, slopes in models.table()]
-    return report, small_table(spark, weights, "region int, intercept double, weights array<double>")
+    schema = "region int, intercept double, weights array<double>"
+    return report, small_table(spark, weights, schema)
 
 
 def habitat_gain(examples: DataFrame, sites: DataFrame) -> DataFrame:
     """Models without intercept on the 16 features, and on those plus the site's habitat."""
     narrow = with_split(examples).select("delivery_id", "loc_id", "subset", "label", "features")
     stored = materialize(with_habitat_features(narrow, sites).drop("delivery_id", "loc_id"))
-    # The base model sees the habitat slots as constants, which a fit leaves out.
-    base = F.concat(
-        F.slice("features", 1, len(FEATURES)), F.array_repeat(F.lit(0.0), HABITAT_FEATURES)
-    )
     rows = stored.select(
-        "subset",
-        *single_target(F.col("label")),
-        F.posexplode(F.array(base, "features")).alias("group", "features"),
-    )
-    models = fit_logistic_models(
-        rows.where(is_train()), range(len(FEATURE_SETS)), len(FEATURES) + HABITAT_FEATURES
+        "*", F.lit(0).alias("group"), *shared_label(F.col("label"), len(FEATURE_SETS))
     )
-    name = F.get(F.lit(list(FEATURE_SETS)), "group").alias("feature_set")
+    models = fit_logistic_models(rows.where(is_train()), [0], list(FEATURE_SETS.values()))
+    name = F.get(F.lit(list(FEATURE_SETS)), "target").alias("feature_set")
     return _report(models, rows).select(name, "fit_rows", "test_rows", "log_loss", "accuracy")

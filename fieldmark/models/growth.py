@@ -107,7 +107,8 @@ class Grower:
         """Give each open node its best split or close it. A finished tree starts the next."""
         nodes, opened = nodes.copy(), np.flatnonzero(nodes["is_open"])
         open_no, bin_no, sums = self._ordered_cells(len(opened), histograms)
-        left, whole, run_start = _running_sums(open_no * len(FEATURES) + self.bins.slot[bin_no], sums)
+        node_and_slot = open_no * len(FEATURES) + self.bins.slot[bin_no]
+        left, whole, run_start = _running_sums(node_and_slot, sums)
         right = whole - left
         means = np.array([left[1] / left[0], right[1] / np.maximum(right[0], 1)])
         contrast = np.abs(means[0] - means[1])
@@ -184,7 +185,7 @@ def _run_starts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _running_sums(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per cell: the sums of its run up to and including it, of the whole run, and the run's start."""
+    """Per cell: the sums of its run of equal keys so far and in all, and where that run starts."""
     starts, lengths = _run_starts(keys)
     running = np.cumsum(sums, axis=1)
     running -= np.repeat(running[:, starts] - sums[:, starts], lengths, axis=1)

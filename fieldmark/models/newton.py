@@ -29,14 +29,15 @@ MAX_PASSES = 60
 TOLERANCE = 1e-5
 
 _ROWS_PER_STEP = 2048
+_FEW_TARGETS = 8
 _FIGURES = ("rows", "present", "correct", "loss")
 
 
-def single_target(label: Column) -> list[Column]:
-    """The ``present`` and ``unknown`` columns for rows with one 0/1 label."""
+def shared_label(label: Column, targets: int = 1) -> list[Column]:
+    """The ``present`` and ``unknown`` columns for rows whose 0/1 label holds for every target."""
     none = F.array().cast("array<int>")
     return [
-        F.when(label == 1, F.array(F.lit(0))).otherwise(none).alias("present"),
+        F.when(label == 1, F.lit(list(range(targets)))).otherwise(none).alias("present"),
         none.alias("unknown"),
     ]
 
@@ -49,7 +50,7 @@ class LogisticModels:
     weights: np.ndarray
 
     def measure(self, rows: DataFrame) -> DataFrame:
-        """Per ``group`` and ``target``: its ``rows``, those ``present`` and ``correct``, the ``loss``."""
+        """Per model: its ``rows``, those ``present`` and ``correct``, and the summed ``loss``."""
 
         def figure(name: str) -> Column:
             value = F.sum(F.when(F.col("term") == _FIGURES.index(name), F.col("value")))
@@ -96,7 +97,7 @@ class LogisticModels:
                 design = np.c_[to_matrix(batch["features"], width - 1), np.ones(batch.num_rows)]
                 present = to_indicator(batch["present"], targets)
                 known = ~to_indicator(batch["unknown"], targets)
-                for group in weights_of.keys() & np.unique(group_of).tolist():
+                for group in np.unique(group_of).tolist():
                     members = np.flatnonzero(group_of == group)
                     for part in np.array_split(members, len(members) // _ROWS_PER_STEP + 1):
                         totals[group] = totals.get(group, 0) + _sums(
@@ -107,7 +108,8 @@ class LogisticModels:
                 columns = [np.full(sums.size, group, np.int32), target, term, sums.ravel()]
                 yield pa.record_batch(columns, ["group", "target", "term", "value"])
 
-        return rows.select("group", "features", "present", "unknown").mapInArrow(
+        modeled = rows.where(F.col("group").isin(self.groups if targets else []))
+        return modeled.select("group", "features", "present", "unknown").mapInArrow(
             sum_partition, "group int, target int, term int, value double"
         )
 
@@ -126,8 +128,8 @@ def _sums(
         residual = (np.where(score > 0, 1 - doubt, doubt) - present) * known
         curvature = doubt * (1 - doubt) * known
         first, second = np.triu_indices(design.shape[1])
-        if len(weights) == 1:
-            hessians = ((design * curvature).T @ design)[None, first, second]
+        if len(weights) <= _FEW_TARGETS:
+            hessians = np.array([(design.T * own @ design)[first, second] for own in curvature.T])
         else:
             hessians = curvature.T @ (design[:, first] * design[:, second])
         sums += [residual.T @ design, hessians]
@@ -135,19 +137,22 @@ def _sums(
 
 
 def fit_logistic_models(
-    rows: DataFrame, groups: Sequence[int], width: int, targets: int = 1, intercept: bool = False
+    rows: DataFrame, groups: Sequence[int], widths: Sequence[int], intercept: bool = False
 ) -> LogisticModels:
-    """Fit unpenalised models on ``width`` features. One that is constant in a group gets weight 0.
+    """Fit unpenalised models. ``widths`` says for each target how many leading features it uses.
 
-    ``rows`` is read once per pass, so it should be a stored table.
+    A feature that is constant in a group gets weight 0. ``rows`` is read once per pass, so it
+    should be a stored table.
     """
-    groups = sorted(groups)
+    groups, targets, width = sorted(groups), len(widths), max(widths, default=0)
     if len(groups) * targets > MAX_MODELS:
         raise ValueError(f"At most {MAX_MODELS:,} models can be fitted together")
     best = np.zeros((len(groups), targets, width + 1))
     if best.size == 0:
         return LogisticModels(groups, best)
-    is_free = np.c_[_varying_slots(rows, groups, width), np.full(len(groups), intercept)]
+    is_free = np.full(best.shape, intercept)
+    is_used = np.arange(width) < np.array(widths)[:, None]
+    is_free[..., :-1] = _varying_slots(rows, groups, width)[:, None] & is_used
 
     step = np.zeros_like(best)
     best_loss = np.full(best.shape[:2], np.inf)
@@ -158,7 +163,7 @@ def fit_logistic_models(
         improved = loss <= best_loss
         best[improved] += step[improved]
         best_loss[improved] = loss[improved]
-        newton = _newton_steps(gradient, hessian, is_free[:, None, :])
+        newton = _newton_steps(gradient, hessian, is_free)
         step = np.where(improved[..., None], newton, step / 2)
         promise = np.where(improved, -(gradient * newton).sum(axis=-1), promise / 2)
         if np.all(promise <= TOLERANCE * row_count):

@@ -68,12 +68,14 @@ class StoredTrees:
     def votes_if(self, changes: Sequence[tuple[int, float]]) -> Column:
         """Per ``(slot, value)``, how many tree models vote 1 once that slot holds that value.
 
-        A tree is walked again only for the rows whose path through it looked at the slot.
+        A row's usual leaf tells whether and where the new value takes it off its path, so only
+        those few rows walk again, and only from there.
         """
         self._require(TREE_MODELS)
-        tested = {
-            model: [tree.tested_slots().T.copy() for tree in self.models[model]]
+        detours = {
+            (model, change): [tree.detours(*change) for tree in self.models[model]]
             for model in TREE_MODELS
+            for change in changes
         }
 
         def kernel(features: np.ndarray) -> pa.Array:
@@ -84,11 +86,10 @@ class StoredTrees:
                 usual = [tree.leaves(features) for tree in trees]
                 for change_no, (slot, value) in enumerate(changes):
                     changed[:, slot] = value
-                    differs = features[:, slot] != value
                     leaves = [ends.copy() for ends in usual]
-                    for tree, looks_at, ends in zip(trees, tested[model], leaves):
-                        rows = np.flatnonzero(differs & looks_at[slot][ends])
-                        ends[rows] = tree.leaves(changed, rows)
+                    for tree, detour, ends in zip(trees, detours[model, (slot, value)], leaves):
+                        rows = np.flatnonzero(detour[ends] >= 0)
+                        ends[rows] = tree.walk(changed, rows, detour[ends[rows]])
                     votes[:, change_no] += self._judge(model, leaves)[1]
                     changed[:, slot] = features[:, slot]
             return to_lists(votes)
@@ -115,7 +116,8 @@ class StoredTrees:
         trees = self.all_trees()
 
         def kernel(features: np.ndarray) -> pa.Array:
-            return to_lists(np.column_stack([tree.node_id[tree.leaves(features)] for tree in trees]))
+            ids = [tree.node_id[tree.leaves(features)] for tree in trees]
+            return to_lists(np.column_stack(ids))
 
         return _on_features(kernel, "array<bigint>")
 
@@ -181,7 +183,8 @@ class StoredEnsemble:
             rows.withColumns(
                 {"trees": self.trees.outputs(*TREE_MODELS), "logistic_score": self.logistic.score()}
             )
-            .select("*", "trees.*", (F.col("logistic_score") > 0).cast("int").alias("logistic_vote"))
+            .select("*", "trees.*")
+            .withColumn("logistic_vote", (F.col("logistic_score") > 0).cast("int"))
             .withColumn("votes", total(VOTE_COLUMNS))
             .withColumn("prediction", ensemble_prediction("votes"))
             .drop("trees")

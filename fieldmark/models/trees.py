@@ -49,20 +49,25 @@ class Tree:
         for place in np.flatnonzero(self._has_codes):
             self._lists_code[place] = np.isin(self._codes, listed[place])
 
-    def leaves(self, features: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
-        """The place at which the walk ends for each row of ``features``, or each of ``rows``."""
-        row_starts = (np.arange(len(features)) if rows is None else rows) * features.shape[1]
-        values = features.reshape(-1)
-        at = np.zeros(len(row_starts), np.intp)
-        for _ in range(self.depth[-1]):
-            value = values[row_starts + self.slot[at]]
-            goes_left = value <= self._threshold[at]
-            if len(self._codes):
-                coded = np.flatnonzero(self._has_codes[at])
-                goes_left[coded] = self._is_listed(at[coded], value[coded])
-            at = self._moves[2 * at + goes_left]
+    def leaves(self, features: np.ndarray) -> np.ndarray:
+        """The place at which the walk of each row of ``features`` ends."""
+        return self.walk(features, np.arange(len(features)), np.zeros(len(features), np.intp))
+
+    def walk(self, features: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where the walks of some ``rows`` end if they go on from the places ``at``."""
+        values, row_starts = features.reshape(-1), rows * features.shape[1]
+        deepest = self.depth[-1]
+        for _ in range(deepest - self.depth[at].min(initial=deepest)):
+            at = self._step(at, values[row_starts + self.slot[at]])
         return at
 
+    def _step(self, at: np.ndarray, value: np.ndarray) -> np.ndarray:
+        goes_left = value <= self._threshold[at]
+        if len(self._codes):
+            coded = np.flatnonzero(self._has_codes[at])
+            goes_left[coded] = self._is_listed(at[coded], value[coded])
+        return self._moves[2 * at + goes_left]
+
     def _is_listed(self, at: np.ndarray, value: np.ndarray) -> np.ndarray:
         code = np.searchsorted(self._codes[:-1], value)
         return (self._codes[code] == value) & self._lists_code[at, code]
@@ -71,17 +76,20 @@ class Tree:
         """The places from the root down to ``place``."""
         return [*self.path(self.parent[place]), place] if place >= 0 else []
 
-    def tested_slots(self) -> np.ndarray:
-        """Per place and slot, whether a walk that ends there may have looked at the slot."""
-        tested = np.zeros((len(self.slot), len(FEATURES)), bool)
-        parents = self.parent[1:]
-        tested[parents, self.slot[parents]] = True
-        for place, parent in enumerate(parents, 1):
-            tested[place] |= tested[parent]
-        return tested
+    def detours(self, slot: int, value: float) -> np.ndarray:
+        """Per place, where the walk to it turns off once ``slot`` holds ``value``; else -1."""
+        places = np.arange(len(self.slot))
+        turn = np.where(self.slot == slot, self._step(places, np.full(len(places), value)), -1)
+        detour = np.full(len(places), -1)
+        for depth in range(1, self.depth[-1] + 1):
+            level = places[self.depth == depth]
+            earlier, here = detour[self.parent[level]], turn[self.parent[level]]
+            detour[level] = np.where((earlier >= 0) | (here == level), earlier, here)
+        # A walk that stopped for lack of a child may now go on to the other one.
+        return np.where((detour >= 0) | (turn == places), detour, turn)
 
     def credits(self) -> np.ndarray:
-        """Per place and slot, how far tests of the slot moved the weighted prediction on the way."""
+        """Per place and slot, how far its tests moved the weighted prediction on the way there."""
         credits = np.zeros((len(self.slot), len(FEATURES)))
         for place, parent in enumerate(self.parent[1:], 1):
             credits[place] = credits[parent]

@@ -120,7 +120,8 @@ def _draw_block(block: dict, block_count: int, resamples: int, seed: int) -> pa.
     for other in block["sizes"]:
         sizes[other["block"]] = other["sites"]
     file_seed = [seed, zlib.crc32(block["file_name"].encode())]
-    shares = np.random.default_rng(file_seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+    common_draws = np.random.default_rng(file_seed)
+    shares = common_draws.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
 
     sites, total, correct = np.array(block["kinds"]).T
     own_draws = np.random.default_rng([*file_seed, block["block"] + 1])

@@ -93,18 +93,19 @@ def select_members(results: ResultFiles, truth: ResultFiles, team_size: int = 4)
     Events on which all files vote alike are folded into one pattern first. Each addition is one
     pass over the patterns that weighs all candidates at once.
     """
+    ballot = F.struct("file_name", _vote().alias("vote"))
     ballots = (
         results.claims()
         .where(_vote().isNotNull())
         .groupBy(EVENT_ID)
-        .agg(F.sort_array(F.collect_list(F.struct("file_name", _vote().alias("vote")))).alias("all"))
+        .agg(F.sort_array(F.collect_list(ballot)).alias("ballots"))
     )
     patterns = materialize(
         truth.claims()
         .select(EVENT_ID, _vote().alias("truth"))
         .where(F.isnotnull("truth"))
         .join(ballots, EVENT_ID, "left")
-        .groupBy("truth", "all")
+        .groupBy("truth", "ballots")
         .agg(F.count("*").alias("events"))
     )
     # A team without members predicts "absent" throughout.
@@ -126,13 +127,13 @@ def select_members(results: ResultFiles, truth: ResultFiles, team_size: int = 4)
 
 def _gains(patterns: DataFrame, files: DataFrame, team: list[str]) -> DataFrame:
     """How many more events the team gets right with each file that is not yet in it."""
-    cast = F.filter("all", lambda ballot: ballot["file_name"].isin(team))["vote"]
+    cast = F.filter("ballots", lambda ballot: ballot["file_name"].isin(team))["vote"]
     yes, voters = F.col("yes"), F.col("voters")
     right_before = (majority(yes, voters) == F.col("truth")).cast("int")
     right_after = (majority(yes + F.col("vote"), voters + 1) == F.col("truth")).cast("int")
     return (
         patterns.withColumns({"voters": F.size(cast), "yes": F.size(F.array_remove(cast, 0))})
-        .select("truth", "events", "voters", "yes", F.inline("all"))
+        .select("truth", "events", "voters", "yes", F.inline("ballots"))
         .select("file_name", ((right_after - right_before) * F.col("events")).alias("gain"))
         .unionByName(files.withColumn("gain", F.lit(0)))
         .where(~F.col("file_name").isin(team))

@@ -9,10 +9,19 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldmark.frames import with_parsed
 from fieldmark.functions import sampling
 from fieldmark.functions.values import feature_value, presence_label, whole
-from fieldmark.layout import CATEGORY_ARITY, DEFAULT_SPECIES, EVENT_ID, FEATURES, MONTHS, SLOT, check_species
-from fieldmark.frames import with_parsed
+from fieldmark.layout import (
+    CATEGORY_ARITY,
+    DEFAULT_SPECIES,
+    EVENT_ID,
+    FEATURES,
+    MONTHS,
+    SLOT,
+    UNKNOWN,
+    check_species,
+)
 
 # Too short to overflow, and without the letters that a cast would accept, as in "1f" or "NaN".
 _PLAIN_TEXTS = r"^[-0-9.,?]{0,300}+\z"
@@ -22,22 +31,22 @@ def parse_features(rows: DataFrame, missing: float | None = 0.0) -> DataFrame:
     """Add ``features`` from the array ``feature_texts``: ``missing`` if missing, NaN if junk.
 
     Nearly all rows hold only plain decimals and ``?``. One pattern match per row finds them, and
-    compiled casts parse them in a third of the time that the field-by-field rules take.
+    one compiled cast parses them in half the time that the field-by-field rules take.
     """
-    blank = "double('NaN')" if missing is None else f"double({missing!r})"
-    casts = ", ".join(
-        f"if(feature_texts[{slot}] = '?', {blank}, try_cast(feature_texts[{slot}] AS double))"
-        for slot in SLOT.values()
-    )
+    stand_in = "NaN" if missing is None else repr(missing)
+    filled = F.transform("feature_texts", lambda t: F.when(t == UNKNOWN, stand_in).otherwise(t))
     is_plain = F.concat_ws(",", "feature_texts").rlike(_PLAIN_TEXTS)
-    quick = rows.withColumn("_quick", F.when(is_plain, F.expr(f"array({casts})")))
+    cast = rows.withColumn("_cast", F.when(is_plain, filled.try_cast("array<double>")))
     # A cast that failed leaves a null, which makes the search for an absent value null as well.
-    all_cast = ~F.array_contains("_quick", math.inf)
-    plain = F.col("_quick")
-    if missing is None:
-        plain = F.transform(plain, lambda value: F.nanvl(value, F.lit(None)))
+    all_cast = ~F.array_contains("_cast", math.inf)
+    plain = without_nans("_cast") if missing is None else F.col("_cast")
     by_the_rules = F.transform("feature_texts", lambda text: feature_value(text, missing))
-    return with_parsed(quick, features=F.when(all_cast, plain).otherwise(by_the_rules)).drop("_quick")
+    return with_parsed(cast, features=F.when(all_cast, plain).otherwise(by_the_rules)).drop("_cast")
+
+
+def without_nans(values: str) -> Column:
+    """An array of doubles with null in place of NaN."""
+    return F.transform(values, lambda value: F.nanvl(value, F.lit(None)))
 
 
 def junk_slot() -> Column:

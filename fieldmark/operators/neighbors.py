@@ -23,7 +23,7 @@ from fieldmark.operators.joins import join_lookup
 from fieldmark.sources.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
-SPARSE_CELL_POINTS = 256
+SPARSE_CELL_POINTS = 128
 SLICES_PER_AXIS = 4
 
 _AXES = "xyz"
@@ -44,31 +44,33 @@ def sum_within(
     cube = _cube_name(layer, [_cube_index(F.col(axis), chord) for axis in _AXES])
     points = points.select(cube.alias("parent"), cube.alias("cell"), *_AXES, *amounts)
 
-    is_crowded = F.col("points") > SPARSE_CELL_POINTS
+    nearest, farthest = _squared_distances_to_box()
     in_reach = total((F.col(axis) - F.col(f"at_{axis}")) ** 2 for axis in _AXES) <= chord**2
+    is_crowded, is_inside = F.col("points") > SPARSE_CELL_POINTS, F.col("is_inside")
+    probe_columns = [*probes.drop("parent").columns, "cell"]
     found = []
     while True:
         points = materialize(points)
         cells = materialize(_summarize_cells(points, amounts))
-        met = join_lookup(probes, cells, ["parent"], target, "inner")
-        nearest, farthest = _squared_distances_to_box()
-        found.append(met.where(farthest <= chord**2))
+        met = materialize(
+            join_lookup(probes, cells, ["parent"], target, "inner")
+            .where(nearest <= chord**2)
+            .select(*probe_columns, "points", *amounts, (farthest <= chord**2).alias("is_inside"))
+            .repartition(*target)
+        )
+        found.append(met.where(is_inside))
 
-        on_rim = met.where((nearest <= chord**2) & (farthest > chord**2))
-        probe_columns = [*probes.drop("parent").columns, "cell"]
         boxes = cells.drop("parent", *amounts)
         boxed_points = join_lookup(points.drop("parent"), boxes, ["cell"], _AXES, "inner")
-        sparse_probes = on_rim.where(~is_crowded).select(*probe_columns)
         sparse_points = boxed_points.where(~is_crowded).select("cell", *_AXES, *amounts)
+        sparse_probes = met.where(~is_inside & ~is_crowded).select(*probe_columns)
         candidates = join_lookup(sparse_probes, sparse_points, ["cell"], target, "inner")
         found.append(candidates.where(in_reach))
 
-        if cells.where(is_crowded).isEmpty():
-            break
-        crowded_probes = on_rim.where(is_crowded).select(*probe_columns)
-        probes = materialize(crowded_probes.withColumnRenamed("cell", "parent"))
-        if probes.isEmpty():
+        crowded_probes = met.where(~is_inside & is_crowded).select(*probe_columns)
+        if crowded_probes.isEmpty():
             break
+        probes = crowded_probes.withColumnRenamed("cell", "parent")
         points = boxed_points.where(is_crowded).select(
             F.col("cell").alias("parent"), _slice_name().alias("cell"), *_AXES, *amounts
         )

@@ -19,6 +19,8 @@ ITERATIONS = 20
 # Units with this many different numbers of visits would take two trillion checklists.
 MAX_VISIT_COUNTS = 2_000_000
 
+_SCHEMA = "species_no int, units bigint, detected_units bigint, occupancy double, detection double"
+
 
 def fit_occupancy(checklists: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """One row per species that was ever detected, with its ``occupancy`` and ``detection``.
@@ -40,10 +42,7 @@ def fit_occupancy(checklists: DataFrame, iterations: int = ITERATIONS) -> DataFr
         histograms.where(~is_overall)
         .repartition(checklists.sparkSession.sparkContext.defaultParallelism, "species_no")
         .groupBy("species_no")
-        .applyInArrow(
-            fit,
-            "species_no int, units bigint, detected_units bigint, occupancy double, detection double",
-        )
+        .applyInArrow(fit, _SCHEMA)
         .where(F.col("detected_units") > 0)
     )
 

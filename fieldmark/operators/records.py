@@ -7,6 +7,7 @@ target species is ``?`` or ``X``), an ``example``, or ``broken``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldmark.frames import with_parsed
 from fieldmark.functions import lines as wide
 from fieldmark.functions.values import presence_label
 from fieldmark.layout import (
@@ -19,7 +20,6 @@ from fieldmark.layout import (
     check_species,
 )
 from fieldmark.operators.examples import is_usable, junk_slot, parse_features
-from fieldmark.frames import with_parsed
 
 PLACE = ("file_name", "line_no")
 FAULT_COLUMNS = ("reason", "field_no", "raw_value")
@@ -59,7 +59,7 @@ def usable_records(lines: DataFrame, missing: float | None = 0.0) -> DataFrame:
 
 
 def with_every_label(lines: DataFrame, species: range = SPECIES) -> DataFrame:
-    """Add the places, within ``species``, of those that are ``present`` and ``unknown`` on a line."""
+    """Add the lists ``present`` and ``unknown``, of places within ``species``."""
     tallies = wide.field_range("line", check_species(species[0]), check_species(species[-1]))
 
     def mark(tally: Column, place: Column) -> Column:

@@ -170,7 +170,7 @@ def cooccurrence(checklists: DataFrame, min_together: int = 5) -> DataFrame:
         .withColumn("present_b", alone.over(Window.partitionBy(b)))
         .where(a < b)
         .withColumn("jaccard", together / (present_a + present_b - together))
-        .withColumn("lift", together.cast("double") * all_rows / (present_a.cast("double") * present_b))
+        .withColumn("lift", together / present_a * all_rows / present_b)
     )
 
 

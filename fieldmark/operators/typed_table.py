@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldmark.frames import quoted, small_table, with_parsed
 from fieldmark.functions.lines import is_record
 from fieldmark.functions.values import is_missing, number, whole
-from fieldmark.frames import quoted, small_table, with_parsed
 from fieldmark.sources.dictionary import Field
 
 
@@ -20,15 +20,15 @@ def typed_records(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     texts = lines.where(is_record("line")).select(F.split("line", ",").alias("_texts"))
     # Four fields in five are a plain zero, which needs no pattern match.
     numbers = F.transform("_texts", lambda text: F.when(text == "0", 0.0).otherwise(number(text)))
-    parsed = with_parsed(texts, _numbers=numbers).withColumns(
-        {f"_{field.position}": _code_or_text(field) for field in fields if field.data_type != "double"}
-    )
+    others = {f"_{f.position}": _code_or_text(f) for f in fields if f.data_type != "double"}
+    parsed = with_parsed(texts, _numbers=numbers).withColumns(others)
+
+    def selection(field: Field) -> str:
+        source = "get(_numbers, {})" if field.data_type == "double" else "_{}"
+        return f"{source.format(field.position)} AS {quoted(field.column)}"
+
     # One statement builds the projection, instead of thousands of calls into the JVM.
-    columns = ", ".join(
-        (f"get(_numbers, {field.position})" if field.data_type == "double" else f"_{field.position}")
-        + f" AS {quoted(field.column)}".replace("{", "{{").replace("}", "}}")
-        for field in fields
-    )
+    columns = ", ".join(map(selection, fields)).replace("{", "{{").replace("}", "}}")
     return lines.sparkSession.sql(f"SELECT {columns} FROM {{parsed}}", parsed=parsed)
 
 

@@ -6,18 +6,12 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldmark.frames import named_struct, small_table, with_parsed
 from fieldmark.functions import lines as wide
 from fieldmark.functions.metrics import sum_if
 from fieldmark.functions.values import is_missing, number, trimmed, whole
-from fieldmark.layout import (
-    BLOCK_STARTS,
-    CATEGORY_ARITY,
-    DEFAULT_SPECIES,
-    EVENT_ID,
-    RECORD_WIDTH,
-)
+from fieldmark.layout import BLOCK_STARTS, CATEGORY_ARITY, DEFAULT_SPECIES, EVENT_ID, RECORD_WIDTH
 from fieldmark.operators.examples import feature
-from fieldmark.frames import named_struct, small_table, with_parsed
 from fieldmark.operators.records import PLACE, classify_lines, is_kind, records_of
 from fieldmark.sources.dictionary import Field
 
@@ -128,7 +122,8 @@ def _plainly_valid(fields: Sequence[Field]) -> str:
 
 def categorical_ranges(examples: DataFrame) -> DataFrame:
     """Compare the values of each categorical feature with the arity that the tree declares."""
-    declared = small_table(examples.sparkSession, CATEGORY_ARITY.items(), "feature string, arity int")
+    spark = examples.sparkSession
+    declared = small_table(spark, CATEGORY_ARITY.items(), "feature string, arity int")
     values = F.array(
         *(
             named_struct(feature=name, value=feature(name), code=whole(feature(name), range(arity)))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldmark.layout import DEFAULT_SPECIES
 from fieldmark.operators import baselines, features, records
-from fieldmark.operators.examples import examples_of, labeled_rows, with_features, with_split
+from fieldmark.operators.examples import labeled_rows, with_features, with_split
 from fieldmark.operators.species import cooccurrence, presence_grid, prevalence, reach
+from fieldmark.plans.inputs import read_examples
 from fieldmark.sources.dictionary import read_dictionary
 from fieldmark.sources.tables import read_table
 
@@ -40,14 +41,14 @@ def feature_correlations(
     spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Correlate the features with each other and the label, to spot redundant and useless ones."""
-    return features.correlations(examples_of(read_table(spark, tables, "checklists"), species))
+    return features.correlations(read_examples(spark, tables, species))
 
 
 def feature_quantiles(
     spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Estimate the edges of 32 equal bins per feature: the detail that the forest can resolve."""
-    return features.quantiles(examples_of(read_table(spark, tables, "checklists"), species))
+    return features.quantiles(read_examples(spark, tables, species))
 
 
 def feature_drift(spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES) -> DataFrame:
@@ -63,12 +64,12 @@ def site_history_baseline(
     spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Predict each checklist from what was reported at its site in the previous 30 days."""
-    return baselines.site_history(examples_of(read_table(spark, tables, "checklists"), species))
+    return baselines.site_history(read_examples(spark, tables, species))
 
 
 def nearby_presence_baseline(
     spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Predict each test checklist from the training checklists within 25 km in the same month."""
-    examples = examples_of(read_table(spark, tables, "checklists"), species)
+    examples = read_examples(spark, tables, species)
     return baselines.nearby_presence(with_split(examples))

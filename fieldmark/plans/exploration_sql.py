@@ -102,7 +102,8 @@ cells AS (
 shares AS (
     SELECT *,
            {ratio('sum(is_new::INT) OVER up_to', 'sum(is_new::INT) OVER whole')} AS new_share,
-           {ratio('sum(1 - is_new::INT) OVER up_to', 'sum(1 - is_new::INT) OVER whole')} AS old_share
+           {ratio('sum(1 - is_new::INT) OVER up_to', 'sum(1 - is_new::INT) OVER whole')}
+               AS old_share
     FROM cells
     WINDOW whole AS (PARTITION BY slot), up_to AS (PARTITION BY slot ORDER BY value))
 SELECT slot::INT AS feature_slot, count(*) FILTER (NOT is_new) AS old_rows,

@@ -9,21 +9,13 @@ from fieldmark.jobs.trainer import write_predictions
 from fieldmark.layout import DEFAULT_SPECIES
 from fieldmark.models import evaluation, inspection
 from fieldmark.models.stored import StoredEnsemble, StoredLogistic, StoredTrees
-from fieldmark.operators.examples import examples_of, usable_rows
 from fieldmark.operators.records import classify_requests
+from fieldmark.plans.inputs import read_examples, read_usable
 from fieldmark.sources.folders import publishing
 from fieldmark.sources.scratch import materialize, output_folder
 from fieldmark.sources.tables import read_table
 
 
-def _usable(spark: SparkSession, tables: str) -> DataFrame:
-    return usable_rows(read_table(spark, tables, "checklists"))
-
-
-def _examples(spark: SparkSession, tables: str, species: int) -> DataFrame:
-    return examples_of(read_table(spark, tables, "checklists"), species)
-
-
 def _trees(spark: SparkSession, tables: str) -> StoredTrees:
     return StoredTrees(read_table(spark, tables, "model_nodes"))
 
@@ -34,18 +26,19 @@ def _with_logistic_score(rows: DataFrame, tables: str) -> DataFrame:
 
 
 def _predicted_examples(spark: SparkSession, tables: str, species: int) -> DataFrame:
-    return StoredEnsemble.read(spark, tables).predict(_examples(spark, tables, species))
+    return StoredEnsemble.read(spark, tables).predict(read_examples(spark, tables, species))
 
 
 def predict_decision_tree(spark: SparkSession, tables: str) -> DataFrame:
     """Walk every usable checklist through the stored decision tree."""
     leaf = _trees(spark, tables).leaf()
-    return _usable(spark, tables).withColumn("leaf", leaf).select("delivery_id", "leaf.*")
+    return read_usable(spark, tables).withColumn("leaf", leaf).select("delivery_id", "leaf.*")
 
 
 def predict_random_forest(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the stored forest to every usable checklist, by hard majority of its trees."""
-    walked = _usable(spark, tables).withColumn("forest", _trees(spark, tables).outputs("forest"))
+    outputs = _trees(spark, tables).outputs("forest")
+    walked = read_usable(spark, tables).withColumn("forest", outputs)
     return walked.select(
         "delivery_id",
         F.col("forest.forest_score").cast("int").alias("votes"),
@@ -55,7 +48,8 @@ def predict_random_forest(spark: SparkSession, tables: str) -> DataFrame:
 
 def predict_boosted_trees(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the stored boosted trees to every usable checklist."""
-    walked = _usable(spark, tables).withColumn("boosted", _trees(spark, tables).outputs("boosted"))
+    outputs = _trees(spark, tables).outputs("boosted")
+    walked = read_usable(spark, tables).withColumn("boosted", outputs)
     return walked.select(
         "delivery_id",
         F.col("boosted.boosted_score").alias("score"),
@@ -65,7 +59,7 @@ def predict_boosted_trees(spark: SparkSession, tables: str) -> DataFrame:
 
 def predict_logistic(spark: SparkSession, tables: str) -> DataFrame:
     """Give every usable checklist the stored logistic regression's probability of presence."""
-    return _with_logistic_score(_usable(spark, tables), tables).select(
+    return _with_logistic_score(read_usable(spark, tables), tables).select(
         "delivery_id",
         "score",
         probability("score").alias("probability"),
@@ -90,7 +84,7 @@ def predict_range_map(spark: SparkSession, tables: str) -> DataFrame:
 
 def effort_response_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Show how the predictions would change if every outing had lasted a given time."""
-    rows = usable_rows(read_table(spark, tables, "checklists", spread=True))
+    rows = read_usable(spark, tables, spread=True)
     return inspection.effort_response(rows, StoredEnsemble.read(spark, tables))
 
 
@@ -98,13 +92,13 @@ def missing_feature_sensitivity(
     spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Measure what "missing means zero" costs: the predictions that flip when a feature is lost."""
-    examples = examples_of(read_table(spark, tables, "checklists", spread=True), species)
+    examples = read_examples(spark, tables, species, spread=True)
     return inspection.missing_sensitivity(examples, StoredEnsemble.read(spark, tables))
 
 
 def explain_boosted_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Show which features push the stored boosted model's score up or down in each month."""
-    return inspection.explain_scores(_usable(spark, tables), _trees(spark, tables))
+    return inspection.explain_scores(read_usable(spark, tables), _trees(spark, tables))
 
 
 def tree_node_coverage(
@@ -112,7 +106,7 @@ def tree_node_coverage(
 ) -> DataFrame:
     """Count the examples that reach each stored node, to find dead branches and stale leaves."""
     nodes = read_table(spark, tables, "model_nodes")
-    return inspection.node_coverage(_examples(spark, tables, species), nodes)
+    return inspection.node_coverage(read_examples(spark, tables, species), nodes)
 
 
 def ensemble_accuracy_by_segment(
@@ -134,7 +128,7 @@ def model_roc_auc(spark: SparkSession, tables: str, species: int = DEFAULT_SPECI
 
 def threshold_sweep(spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES) -> DataFrame:
     """Show the stored logistic model's precision, recall and accuracy at every cut-off."""
-    scored = _with_logistic_score(_examples(spark, tables, species), tables)
+    scored = _with_logistic_score(read_examples(spark, tables, species), tables)
     return evaluation.threshold_sweep(scored)
 
 
@@ -142,4 +136,5 @@ def calibration_by_decile(
     spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Check the stored logistic model's probabilities against presence, in ten equal groups."""
-    return evaluation.calibration(_with_logistic_score(_examples(spark, tables, species), tables))
+    scored = _with_logistic_score(read_examples(spark, tables, species), tables)
+    return evaluation.calibration(scored)

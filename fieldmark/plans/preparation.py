@@ -9,8 +9,9 @@ from fieldmark.jobs.loader import load_lines
 from fieldmark.layout import DEFAULT_SPECIES, EVENT_ID
 from fieldmark.operators import records, sites, validation
 from fieldmark.operators.deliveries import CurrentDeliveries
-from fieldmark.operators.examples import examples_of, feature_columns, with_split
+from fieldmark.operators.examples import feature_columns, with_split
 from fieldmark.operators.species import merge_groups, reports_of
+from fieldmark.plans.inputs import read_examples
 from fieldmark.sources.dictionary import read_dictionary
 from fieldmark.sources.folders import publish_table, publishing
 from fieldmark.sources.scratch import output_folder
@@ -18,14 +19,16 @@ from fieldmark.sources.tables import read_table
 
 
 def prepare_labeled_examples(
-    spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES
+    spark: SparkSession, tables: str, output: str | None = None, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Turn raw wide lines into examples: a presence label and 16 numeric features.
 
-    Broken lines are set aside; ``quarantine_broken_lines`` lists and stores them.
+    One pass stores the examples in ``kind=example`` and sets broken lines aside in ``kind=broken``.
     """
     classified = records.classify_lines(read_table(spark, tables, "labeled_lines"), species)
-    examples = records.example_lines(classified)
+    kept = records.without_sound_text(classified).where(F.col("kind").isin("example", "broken"))
+    stored = publish_table(kept, output_folder(spark, output, "examples"), partition_by="kind")
+    examples = records.example_lines(stored)
     return examples.select(*records.PLACE, EVENT_ID, "label", *feature_columns())
 
 
@@ -60,13 +63,13 @@ def check_categorical_ranges(
     spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Check the four categorical features against the arities that the decision tree declares."""
-    examples = examples_of(read_table(spark, tables, "checklists"), species)
+    examples = read_examples(spark, tables, species)
     return validation.categorical_ranges(examples)
 
 
 def split_and_folds(spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES) -> DataFrame:
     """Divide the examples 80/20 and deal the training rows into four folds, repeatably."""
-    examples = examples_of(read_table(spark, tables, "checklists"), species)
+    examples = read_examples(spark, tables, species)
     return with_split(examples).select("delivery_id", EVENT_ID, "label", "subset", "fold")
 
 

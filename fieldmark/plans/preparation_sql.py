@@ -136,7 +136,8 @@ FROM tallies LEFT JOIN dictionary ON field_no = species_no
 WHERE tally = 'X' OR individuals > 0
 """
 
-_WITH_SITES = "checklists c LEFT JOIN (SELECT DISTINCT * FROM site_covariates) s ON c.loc_id = s.loc_id"
+_WITH_SITES = """checklists c
+    LEFT JOIN (SELECT DISTINCT * FROM site_covariates) s ON c.loc_id = s.loc_id"""
 
 SITE_COVARIATES = f"""
 WITH joined AS (

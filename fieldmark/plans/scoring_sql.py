@@ -4,7 +4,8 @@ from fieldmark.plans.shared_sql import RESULTS, filled, number, ratio, whole, wi
 
 _ACCURACY = f"{ratio('correct', 'total')} AS accuracy"
 _MILLIONTHS = "(2000000 * correct + total) // nullif(2 * total, 0)"
-_REPORT = f"printf('Accuracy= %d.%06d', {_MILLIONTHS} // 1000000, {_MILLIONTHS} % 1000000) AS report"
+_REPORT = f"""
+    printf('Accuracy= %d.%06d', {_MILLIONTHS} // 1000000, {_MILLIONTHS} % 1000000) AS report"""
 _COUNTS = "count(truth) AS total, count(*) FILTER (value = truth) AS correct"
 
 SCORES_IN_STEP = f"""

@@ -34,7 +34,8 @@ def whole(value: str, low: int = -(2**31), high: int = 2**31 - 1) -> str:
 
 def count(tally: str) -> str:
     """A tally as an int, or null if it is no count."""
-    return f"(CASE WHEN regexp_full_match({tally}, '[+-]?[0-9]+') THEN try_cast({tally} AS INT) END)"
+    is_integer = f"regexp_full_match({tally}, '[+-]?[0-9]+')"
+    return f"(CASE WHEN {is_integer} THEN try_cast({tally} AS INT) END)"
 
 
 def ratio(part: str, total: str) -> str:

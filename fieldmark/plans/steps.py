@@ -18,6 +18,7 @@ from fieldmark.models.experiments import training_table
 from fieldmark.models.stored import StoredEnsemble
 from fieldmark.operators import examples, records
 from fieldmark.operators.records import PLACE
+from fieldmark.plans.inputs import read_examples, read_usable
 from fieldmark.plans.scoring import score_results_by_id
 from fieldmark.sources.folders import publishing
 from fieldmark.sources.scratch import output_folder
@@ -29,12 +30,8 @@ def _labeled_records(spark: SparkSession, tables: str, species: int) -> DataFram
     return records.with_tally(records.records_of(lines), species).where(~records.is_unlabeled())
 
 
-def _examples(spark: SparkSession, tables: str, species: int) -> DataFrame:
-    return examples.examples_of(read_table(spark, tables, "checklists"), species)
-
-
 def _stored_votes(spark: SparkSession, tables: str) -> DataFrame:
-    usable = examples.usable_rows(read_table(spark, tables, "checklists"))
+    usable = read_usable(spark, tables)
     return StoredEnsemble.read(spark, tables).predict(usable)
 
 
@@ -73,13 +70,13 @@ def impute_sentinels(spark: SparkSession, tables: str) -> DataFrame:
 def cast_features(spark: SparkSession, tables: str) -> DataFrame:
     """Show each checklist's features as doubles, with null for the junk that makes it unusable."""
     parsed = examples.with_features(read_table(spark, tables, "checklists"))
-    sound = F.transform("features", lambda value: F.when(~F.isnan(value), value))
+    sound = examples.without_nans("features")
     return with_parsed(parsed, features=sound).select("delivery_id", *examples.feature_columns())
 
 
 def prepare_labeled(spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES) -> DataFrame:
     """Turn the feed of checklists into examples: a presence label and 16 numeric features."""
-    return _examples(spark, tables, species).select(
+    return read_examples(spark, tables, species).select(
         "delivery_id", EVENT_ID, "label", *examples.feature_columns()
     )
 
@@ -88,7 +85,7 @@ def assemble_features(
     spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Pack each example into the Spark ML vector that the models read, and list its slots."""
-    vectors = _examples(spark, tables, species).select("delivery_id", "label", magnitude_vector())
+    vectors = read_examples(spark, tables, species).select("*", magnitude_vector())
     slots = (F.col("slots")[slot].alias(f"slot_{slot}") for slot in SLOT.values())
     unpacked = with_parsed(vectors, slots=vector_to_array(F.col("vector")))
     return unpacked.select("delivery_id", "label", *slots)
@@ -98,20 +95,21 @@ def declare_categoricals(
     spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Show each example's four category codes as the decision tree's vector holds them."""
-    vectors = _examples(spark, tables, species).select("delivery_id", categorical_vector())
+    vectors = read_examples(spark, tables, species).select("delivery_id", categorical_vector())
     codes = (F.col("slots")[SLOT[name]].cast("int").alias(name) for name in CATEGORY_ARITY)
-    return with_parsed(vectors, slots=vector_to_array(F.col("vector"))).select("delivery_id", *codes)
+    unpacked = with_parsed(vectors, slots=vector_to_array(F.col("vector")))
+    return unpacked.select("delivery_id", *codes)
 
 
 def train_test_split(spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES) -> DataFrame:
     """Give each example its hash bucket, and with it its side of the 80/20 split."""
-    split = examples.with_split(_examples(spark, tables, species))
+    split = examples.with_split(read_examples(spark, tables, species))
     return split.select("delivery_id", "bucket", "subset")
 
 
 def assign_folds(spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES) -> DataFrame:
     """Give each training example its fold, from 0 to 3."""
-    split = examples.with_split(_examples(spark, tables, species))
+    split = examples.with_split(read_examples(spark, tables, species))
     return split.where(examples.is_train()).select("delivery_id", "fold")
 
 
@@ -139,7 +137,7 @@ def ensemble_vote(spark: SparkSession, tables: str) -> DataFrame:
 
 def holdout_accuracy(spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES) -> DataFrame:
     """Measure the stored models and their vote on the held-out fifth of the examples."""
-    held_out = examples.with_split(_examples(spark, tables, species)).where(examples.is_test())
+    held_out = examples.with_split(read_examples(spark, tables, species)).where(examples.is_test())
     return accuracy_by_model(StoredEnsemble.read(spark, tables).predict(held_out))
 
 
@@ -158,7 +156,7 @@ def save_models(
     """Fit the ensemble on the feed and save it; count the examples on which its copy agrees."""
     output = output_folder(spark, output, "models")
     with publishing(spark, output) as staging:
-        rows = training_table(_examples(spark, tables, species))
+        rows = training_table(read_examples(spark, tables, species))
         fitted = Ensemble.fit_on_folds(rows)
         fitted.save(staging)
     before = fitted.predict(rows).select("features", F.struct(*votes.VOTE_COLUMNS).alias("before"))
@@ -177,7 +175,8 @@ def save_models(
 
 def strip_whitespace(spark: SparkSession, tables: str) -> DataFrame:
     """Show each result line as the scorer sees it, without any ASCII white space."""
-    return read_table(spark, tables, "result_lines").withColumn("line", text.strip_whitespace("line"))
+    lines = read_table(spark, tables, "result_lines")
+    return lines.withColumn("line", text.strip_whitespace("line"))
 
 
 def split_fields(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,24 +10,22 @@ from fieldmark.models import experiments, families
 from fieldmark.models.ensemble import BOOSTED, FOREST, LOGISTIC, TREE, Member
 from fieldmark.models.habitats import cluster_sites
 from fieldmark.operators import occupancy
-from fieldmark.operators.examples import examples_of, leave_fold_out, usable_rows, used_as
+from fieldmark.operators.examples import leave_fold_out, used_as
+from fieldmark.plans.inputs import read_examples, read_usable
 from fieldmark.sources.folders import publish_table, publishing
 from fieldmark.sources.scratch import output_folder
 from fieldmark.sources.tables import read_table, table_path
 
 
-def _examples(spark: SparkSession, tables: str, species: int) -> DataFrame:
-    return examples_of(read_table(spark, tables, "checklists"), species)
-
-
 def _training_table(spark: SparkSession, tables: str, species: int) -> DataFrame:
-    return experiments.training_table(_examples(spark, tables, species))
+    return experiments.training_table(read_examples(spark, tables, species))
 
 
 def _fit_and_save(member: Member, rows: DataFrame, output: str | None) -> Model:
-    with publishing(rows.sparkSession, output_folder(rows.sparkSession, output, member.name)) as new:
+    spark = rows.sparkSession
+    with publishing(spark, output_folder(spark, output, member.name)) as staging:
         model = member.fit(leave_fold_out(rows, member.spare_fold))
-        member.save(model, new)
+        member.save(model, staging)
     return model
 
 
@@ -45,8 +43,8 @@ def train_ensemble(
     spark: SparkSession, tables: str, output: str | None = None, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Fit four classifiers on the wide lines, save them and report their hold-out accuracy."""
-    output = output_folder(spark, output, "models")
-    return trainer.train(spark, table_path(tables, "labeled_lines"), output, species, form="parquet")
+    lines, output = table_path(tables, "labeled_lines"), output_folder(spark, output, "models")
+    return trainer.train(spark, lines, output, species, form="parquet")
 
 
 def train_all_species_ensembles(
@@ -140,7 +138,7 @@ def backtest_latest_year(
     spark: SparkSession, tables: str, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Test how the ensemble predicts the future: fit on earlier years, check on the latest."""
-    return experiments.backtest(_examples(spark, tables, species))
+    return experiments.backtest(read_examples(spark, tables, species))
 
 
 def validate_across_regions(
@@ -159,9 +157,7 @@ def rank_feature_importance(
 
 def train_common_species(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fit and save a logistic regression for every commonly reported species, all in one run."""
-    report, weights = families.per_common_species(
-        usable_rows(read_table(spark, tables, "checklists"))
-    )
+    report, weights = families.per_common_species(read_usable(spark, tables))
     publish_table(weights, output_folder(spark, output, "species-weights"))
     return report
 
@@ -170,7 +166,7 @@ def train_regional_models(
     spark: SparkSession, tables: str, output: str | None = None, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
     """Fit and save a logistic regression per region, since season and effort act differently."""
-    report, weights = families.per_region(_examples(spark, tables, species))
+    report, weights = families.per_region(read_examples(spark, tables, species))
     publish_table(weights, output_folder(spark, output, "regional-weights"))
     return report
 
@@ -180,7 +176,7 @@ def habitat_feature_gain(
 ) -> DataFrame:
     """Measure whether the site covariates that the ensemble ignores would improve a model."""
     sites = read_table(spark, tables, "site_covariates")
-    return families.habitat_gain(_examples(spark, tables, species), sites)
+    return families.habitat_gain(read_examples(spark, tables, species), sites)
 
 
 def fit_occupancy(spark: SparkSession, tables: str) -> DataFrame:

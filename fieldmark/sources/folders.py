@@ -129,9 +129,11 @@ def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterato
         staging._remove()
 
 
-def publish_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+def publish_table(
+    rows: DataFrame, path: str, replace: bool = False, partition_by: str | None = None
+) -> DataFrame:
     """Publish ``rows`` as a Parquet table and return that table."""
     spark = rows.sparkSession
     with publishing(spark, path, replace) as staging:
-        rows.write.parquet(staging)
+        rows.write.parquet(staging, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(str(path))

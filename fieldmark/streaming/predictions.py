@@ -8,7 +8,7 @@ from fieldmark.layout import DEFAULT_SPECIES, EVENT_ID
 from fieldmark.models.stored import StoredEnsemble
 from fieldmark.operators.examples import examples_of, is_usable, species_label, with_features
 from fieldmark.sources.versions import VersionedTable
-from fieldmark.streaming.runner import RunningStream, drain, start
+from fieldmark.streaming.runner import SMALL_STATE, RunningStream, drain, start
 
 
 def predict_checklists(
@@ -73,4 +73,4 @@ def monitor_accuracy(
         table.commit(batch_no, batch)
 
     writer = periods.writeStream.outputMode("complete").foreachBatch(store)
-    return RunningStream(start(spark, writer, output, interval), table.latest)
+    return RunningStream(start(spark, writer, output, interval, SMALL_STATE), table.latest)

@@ -1,6 +1,6 @@
 """What all streaming jobs share: how they start, where they keep progress and how they end."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fieldmark.session import settings
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# For an aggregate of bounded size, whose rows are summed before they reach the state.
+SMALL_STATE = {_PARTITIONS: "1"}
+
+
+def growing_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the input: on disk, in the session's partitions.
+
+    A single machine gains nothing from more state stores than it has cores.
+    """
+    state = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        partitions = int(spark.conf.get(_PARTITIONS))
+        state[_PARTITIONS] = str(min(partitions, spark.sparkContext.defaultParallelism))
+    return state
+
 
 @dataclass(frozen=True)
 class RunningStream:
@@ -29,17 +45,17 @@ def start(
     writer: DataStreamWriter,
     output: str,
     interval: str | None,
-    large_state: bool = False,
+    state: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a job, or resume it from ``<output>/checkpoint``.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped. Without, it works off what
-    has arrived and ends. ``large_state`` keeps its state on disk instead of on the heap.
+    has arrived and ends. The settings for its ``state`` are fixed at the first start.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    state = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB} if large_state else {}
-    with settings(spark, state):
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    with settings(spark, state or {}):
+        return writer.start()
 
 
 def drain(batch: DataFrame) -> None:

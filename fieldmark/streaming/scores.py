@@ -8,7 +8,7 @@ from fieldmark.functions.metrics import sum_if
 from fieldmark.layout import EVENT_ID
 from fieldmark.operators.scoring import is_correct, parse_entries, with_accuracy
 from fieldmark.sources.versions import VersionedTable
-from fieldmark.streaming.runner import RunningStream, drain, start
+from fieldmark.streaming.runner import RunningStream, drain, growing_state, start
 
 _LEDGER_SCHEMA = "file_name string, outcome string, lines bigint, first_line_no bigint"
 
@@ -58,7 +58,8 @@ def score_results(
         scores.commit(batch_no, _scores(ledger.read([batch_no])))
 
     writer = sightings.writeStream.foreachBatch(update)
-    return RunningStream(start(spark, writer, output, interval, large_state=True), scores.latest)
+    query = start(spark, writer, output, interval, growing_state(spark))
+    return RunningStream(query, scores.latest)
 
 
 def _scores(ledger: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def checklist(delivery_id: int, tallies: dict | None = None, **changes) -> dict:
 def wide_line(event_id: str = "S1", changes: dict | None = None, width: int = RECORD_WIDTH) -> str:
     """A plain wide line with the fields at some positions changed."""
     fields = dict.fromkeys(range(max(width, RECORD_WIDTH)), "0")
-    fields |= {position: PLAIN_OUTING.get(name, "?") for position, name in enumerate(OUTING_COLUMNS)}
+    fields |= dict(enumerate(PLAIN_OUTING.get(name, "?") for name in OUTING_COLUMNS))
     fields |= {position: PLAIN_OUTING[name] for name, position in FEATURE_FIELDS.items()}
     for start in (0, *BLOCK_STARTS.values()):
         fields |= {start: event_id, start + 1: PLAIN_OUTING["loc_id"]}
@@ -75,7 +75,7 @@ def line_table(spark, files: dict[str, list[str | None]]):
 def frame(spark, name: str, rows: list[dict]):
     """Rows as a DataFrame with the schema of an input table. Columns not given are null."""
     columns = small_table(spark, [], SCHEMAS[name]).columns
-    return small_table(spark, [[row.get(column) for column in columns] for row in rows], SCHEMAS[name])
+    return small_table(spark, [list(map(row.get, columns)) for row in rows], SCHEMAS[name])
 
 
 def read_arrow(tables: str, name: str) -> pa.Table:
@@ -92,4 +92,5 @@ def deliver(tables: Path, name: str, rows: pa.Table) -> None:
 
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder of part files, in order."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]

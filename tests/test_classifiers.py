@@ -32,7 +32,8 @@ def outside_fold(examples, fold):
 
 def checked_predictions(result, examples, spare_fold, least_accuracy):
     found = result.toPandas().sort_values("delivery_id", ignore_index=True)
-    roles = np.select([examples.bucket >= 80, examples.fold == spare_fold], ["test", "spare"], "fit")
+    is_test, is_spare = examples.bucket >= 80, examples.fold == spare_fold
+    roles = np.select([is_test, is_spare], ["test", "spare"], "fit")
     assert found.delivery_id.tolist() == examples.delivery_id.tolist()
     assert found.label.tolist() == examples.label.tolist()
     assert found.used_as.tolist() == roles.tolist()
@@ -49,7 +50,7 @@ def rows_by_month(spark, labels_of_month):
     return small_table(spark, rows, "row_key bigint, label int, features array<double>")
 
 
-def test_the_tree_predicts_the_commoner_label_of_each_leaf(spark, medium_tables, examples, tmp_path):
+def test_each_leaf_predicts_its_commoner_label(spark, medium_tables, examples, tmp_path):
     result = training.train_decision_tree(spark, medium_tables, tmp_path / "out")
     found = checked_predictions(result, examples, spare_fold=0, least_accuracy=0.74)
     leaves = found[found.used_as == "fit"].groupby("leaf_no")[["label", "prediction"]].mean()
@@ -191,7 +192,8 @@ def test_boosting_losses_are_those_of_the_shorter_models(awkward_rows):
     shorter = BOOSTED.fit(leave_fold_out(awkward_rows, 2), maxIter=2)
     check = BOOSTED.apply(shorter, awkward_rows.where("fold = 2")).toPandas()
     assert losses[1].check_rows == len(check)
-    assert losses[1].check_loss == pytest.approx(mean_log_loss(2 * check.boosted_score, check.label))
+    expected = mean_log_loss(2 * check.boosted_score, check.label)
+    assert losses[1].check_loss == pytest.approx(expected)
 
 
 def test_truncated_trees_score_like_trees_fitted_to_that_depth(awkward_rows):

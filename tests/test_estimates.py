@@ -28,7 +28,7 @@ def test_occupancy_matches_a_unit_by_unit_fit(spark):
     rows = [
         checklist(
             no,
-            {s: lots.choice(texts) for s, texts in tallies.items() if s == 21 or lots.random() < 0.6},
+            {s: lots.choice(tallies[s]) for s in tallies if s == 21 or lots.random() < 0.6},
             loc_id=lots.choice(["hot", "hot", f"L{lots.integers(300)}", " ? "]),
             obs_year=lots.choice(["2012", "2012.0", "2013", "?"]),
         )

@@ -11,7 +11,7 @@ from fieldmark.layout import SLOT
 from fieldmark.models import all_species, classifiers
 from fieldmark.models.evaluation import accuracy_by_model
 from fieldmark.models.growth import Bins, Grower
-from fieldmark.models.newton import fit_logistic_models, single_target
+from fieldmark.models.newton import fit_logistic_models, shared_label
 from fieldmark.models.stored import StoredEnsemble
 from fieldmark.operators import records
 from fieldmark.operators.examples import is_test, with_split
@@ -26,14 +26,14 @@ def test_newton_copes_with_constant_repeated_and_separating_features(spark):
     base = lots.normal(size=(900, 2)) * (1, 1e6)
     features = np.c_[base, base[:, 0], np.full(900, 3.0)]
     groups = np.arange(900) % 3
-    labels = np.select([groups == 0, groups == 1], [base[:, 0] > lots.logistic(size=900), base[:, 0] > 0])
+    labels = base[:, 0] > np.where(groups == 0, lots.logistic(size=900), 0)
     rows = small_table(
         spark,
         zip((groups * 10).tolist(), features.tolist(), labels.astype(int).tolist()),
         "group int, features array<double>, label int",
-    ).select("*", *single_target(F.col("label")))
+    ).select("*", *shared_label(F.col("label")))
 
-    models = fit_logistic_models(rows, [0, 10, 99], width=4)
+    models = fit_logistic_models(rows, [0, 10, 99], widths=[4])
     noisy, separable = sorted(models.measure(rows).collect())
     lowest = lowest_log_loss(features[groups == 0], labels[groups == 0])
     assert noisy.loss / noisy.rows == pytest.approx(lowest, abs=1e-4)
@@ -48,7 +48,8 @@ def test_every_common_species_gets_its_best_model(spark, awkward_tables, tmp_pat
     weights = dict(spark.read.parquet(str(tmp_path / "out")).collect())
     rows = parsed_checklists(awkward_tables, "usable")
     listed = f"""
-        SELECT delivery_id, e.species_no, coalesce(({shared_sql.count("e.tally")} > 0)::INT, -1) AS y
+        SELECT delivery_id, e.species_no,
+               coalesce(({shared_sql.count("e.tally")} > 0)::INT, -1) AS y
         FROM (SELECT delivery_id, unnest(species_counts) AS e FROM checklists)"""
     labels = run_sql(listed, awkward_tables).to_pandas().set_index(["delivery_id", "species_no"])
     labels = labels.y.unstack().reindex(rows.delivery_id).fillna(0)
@@ -144,8 +145,9 @@ def test_all_species_are_saved_as_they_were_measured(spark, medium_tables, tmp_p
     assert metrics[26].tree_accuracy >= 0.66
     assert min(metrics[26][f"{m}_accuracy"] for m in ("forest", "boosted", "logistic")) >= 0.72
 
+    table = read_table(spark, medium_tables, "labeled_lines")
     for species in (25, 26):
-        classified = records.classify_lines(read_table(spark, medium_tables, "labeled_lines"), species)
+        classified = records.classify_lines(table, species)
         held_out = with_split(records.example_lines(classified)).where(is_test())
         saved = StoredEnsemble.read(spark, output, species)
         assert {model: len(trees) for model, trees in saved.trees.models.items()} == {
@@ -155,13 +157,15 @@ def test_all_species_are_saved_as_they_were_measured(spark, medium_tables, tmp_p
         }
         for row in accuracy_by_model(saved.predict(held_out)).collect():
             column = "accuracy" if row.model == "ensemble" else f"{row.model}_accuracy"
-            assert (row.test_rows, row.accuracy) == (metrics[species].test_rows, metrics[species][column])
+            assert row.test_rows == metrics[species].test_rows
+            assert row.accuracy == metrics[species][column]
 
 
 def test_species_that_are_always_never_or_not_counted(spark, tmp_path):
     lines = [wide_line(f"S{no}", {2: str(no), 19: "1", 21: "X"}) for no in range(1, 60)]
-    (tmp_path / "wide.csv").write_text("\n".join([*lines, "", wide_line(changes={2: "junk"})]))
-    report = trainer.train_all_species(spark, tmp_path / "wide.csv", tmp_path / "out", range(19, 22))
+    wide = tmp_path / "wide.csv"
+    wide.write_text("\n".join([*lines, "", wide_line(changes={2: "junk"})]))
+    report = trainer.train_all_species(spark, wide, tmp_path / "out", range(19, 22))
     always, never, uncounted = sorted(report.collect())
     assert always.test_present == always.test_rows == never.test_rows > 0
     assert (always.accuracy, never.accuracy, uncounted.accuracy) == (1, 1, None)

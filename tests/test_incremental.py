@@ -1,4 +1,4 @@
-"""Streams and merges: results must not depend on batches, their order, or a stop at a bad moment."""
+"""Streams and merges: results must not depend on batches, their order or a stop."""
 
 from datetime import UTC, datetime
 

@@ -82,7 +82,7 @@ def test_bad_input_ends_with_status_one(spark, raw, trained, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    "arguments", ["", "train in out", "train in out 5", "train in out x", "score a", "run nothing x"]
+    "arguments", ["", "train in out", "train in out 5", "train in out x", "score a", "run what x"]
 )
 def test_wrong_arguments_end_with_status_two(arguments):
     with pytest.raises(SystemExit) as ending:

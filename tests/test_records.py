@@ -75,7 +75,7 @@ def test_assembled_files_give_the_trainer_the_examples_of_the_feed(spark, small_
     from_files = records.example_lines(records.classify_lines(read_lines(spark, tmp_path / "wide")))
     from_feed = examples_of(read_table(spark, small_tables, "checklists"))
     columns = ["sampling_event_id", "label", "features"]
-    assert sorted(from_files.select(columns).collect()) == sorted(from_feed.select(columns).collect())
+    assert sorted(from_files[columns].collect()) == sorted(from_feed[columns].collect())
 
 
 def test_an_assembled_line_cannot_be_shifted_by_its_values(spark):
@@ -83,13 +83,12 @@ def test_an_assembled_line_cannot_be_shifted_by_its_values(spark):
     (row,) = sites.assemble_lines(feed, frame(spark, "site_covariates", [])).collect()
     fields = row.line.split(",")
     assert len(fields) == 1016
-    assert (fields[10], fields[19], fields[20], fields[952], fields[1015]) == ("A__B", "2_5", "0", "?", "?")
+    assert [fields[no] for no in (10, 19, 20, 952, 1015)] == ["A__B", "2_5", "0", "?", "?"]
 
 
 def test_dictionary_names_and_types(spark):
-    fields = dictionary(
-        spark, "ID: string.", " ", " X :\tcontinuous . \r", "ID: 01,2.0.", "ID: P21,P22.", "Y: 1,1.5."
-    )
+    lines = ["ID: string.", " ", " X :\tcontinuous . \r", "ID: 01,2.0.", "ID: P1,P2.", "Y: 1,1.5."]
+    fields = dictionary(spark, *lines)
     assert [(field.position, field.column, field.data_type) for field in fields] == [
         (0, "ID", "string"),
         (1, "X", "double"),
@@ -101,7 +100,8 @@ def test_dictionary_names_and_types(spark):
 
 def test_the_typed_table_takes_any_name_and_is_never_doubled(spark, tmp_path):
     fields = dictionary(spark, "id: string.", "ID: continuous.", "a.b `{c}`: 1,2.", "line: string.")
-    lines = line_table(spark, {"a": ["SAMPLING_EVENT_ID,x", "S1,1.5,7.0, as is ,more", "", "?,x,1.5"]})
+    texts = ["SAMPLING_EVENT_ID,x", "S1,1.5,7.0, as is ,more", "", "?,x,1.5"]
+    lines = line_table(spark, {"a.csv": texts})
     output = tmp_path / "typed"
     load_lines(lines, fields, output)
     with pytest.raises(FileExistsError):

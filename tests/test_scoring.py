@@ -93,7 +93,9 @@ def test_id_checks_hold_with_more_files_than_fit_a_broadcast(spark, awkward_tabl
 
 
 def test_members_are_selected_as_by_trying_every_file(spark, awkward_tables):
-    sql = f"WITH {shared_sql.RESULTS} SELECT * FROM claims WHERE entries = 1 AND value IN ('0', '1')"
+    sql = f"""
+        WITH {shared_sql.RESULTS}
+        SELECT * FROM claims WHERE entries = 1 AND value IN ('0', '1')"""
     votes = defaultdict(dict)
     for claim in run_sql(sql, awkward_tables).to_pylist():
         votes[claim["file_name"]][claim["sampling_event_id"]] = int(claim["value"])

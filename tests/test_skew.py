@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldmark.frames import small_table
-from fieldmark.operators import joins, neighbors
+from fieldmark.operators import joins, neighbors, records
 from fieldmark.operators.deliveries import latest_deliveries
 from fieldmark.operators.ordering import with_running_totals
 from fieldmark.operators.pair_counts import count_pairs
@@ -74,7 +74,9 @@ def test_pairs_are_counted_for_short_and_long_sets(spark):
 def test_sums_within_a_distance_are_exact_in_crowded_places(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "SPARSE_CELL_POINTS", 12)
     lots = np.random.default_rng(8)
-    towns = [(40, -80, 0.15, 900), (40.1, -80.1, 1e-7, 100), (0, 180, 0.2, 150), (89.8, 0, 0.03, 50)]
+    # A city with one very tight spot, a town on longitude 180 and a ring around the pole.
+    towns = [(40, -80, 0.15, 900), (40.1, -80.1, 1e-7, 100)]
+    towns += [(0, 180, 0.2, 150), (89.8, 0, 0.03, 50)]
     places = np.concatenate([lots.normal((lat, lon), size, (n, 2)) for lat, lon, size, n in towns])
     places[-50:, 1] = lots.uniform(-180, 180, 50)
     places[:, 1] = (places[:, 1] + 180) % 360 - 180
@@ -83,7 +85,8 @@ def test_sums_within_a_distance_are_exact_in_crowded_places(spark, monkeypatch):
     points = small_table(spark, rows, "layer int, lat double, lon double, n bigint")
 
     lat, lon = np.radians(places).T[:, :, None]
-    spans = np.sin((lat - lat.T) / 2) ** 2 + np.cos(lat) * np.cos(lat.T) * np.sin((lon - lon.T) / 2) ** 2
+    spans = np.sin((lat - lat.T) / 2) ** 2
+    spans += np.cos(lat) * np.cos(lat.T) * np.sin((lon - lon.T) / 2) ** 2
     is_near = (2 * 6371 * np.arcsin(np.sqrt(spans)) <= 25) & (layers[:, None] == layers)
     found = neighbors.sum_within(points, points, 25, "layer", ["n"]).collect()
     assert {(row.lat, row.lon): row.n for row in found} == dict(
@@ -97,7 +100,8 @@ def test_resends_are_reduced_before_the_shuffle(spark, small_tables):
 
 
 def test_preparing_examples_is_one_narrow_pass_that_parses_once(spark, small_tables):
-    plan = plan_of(preparation.prepare_labeled_examples(spark, small_tables))
+    lines = read_table(spark, small_tables, "labeled_lines")
+    plan = plan_of(records.example_lines(records.classify_lines(lines)))
     assert "Exchange" not in plan
     assert "Python" not in plan
     assert plan.count("transform(") == 1

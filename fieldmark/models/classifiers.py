@@ -56,7 +56,7 @@ LOGISTIC_SETTINGS = {
 }
 
 # Every task of a fit sends a full set of statistics on every pass, so small tasks are wasteful.
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 

@@ -97,7 +97,7 @@ class Grower:
             bins = binned.take(rows, axis=0)
         index = (bins + len(self.bins.edge) * open_no[:, None]).ravel()
         counts = np.bincount(index)
-        filled = np.flatnonzero(counts)
+        filled = np.flatnonzero(counts > 0)
         cells = np.empty(len(filled), CELL)
         cells["index"], cells["rows"] = filled, counts[filled]
         cells["total"] = np.bincount(index, np.repeat(target, bins.shape[1]))[filled]
@@ -159,29 +159,29 @@ class Grower:
     def _leaves(
         self, nodes: np.ndarray, root: int, binned: np.ndarray, rows: np.ndarray
     ) -> np.ndarray:
-        left, last_left_bin = nodes["left"].astype(np.intp), nodes["bin"].copy()
-        slot = self.bins.slot[last_left_bin]
-        leaves = np.full(len(rows), root)
-        moving = np.arange(len(rows) if left[root] else 0)
-        at, row_starts = leaves[moving], rows * binned.shape[1]
-        while len(moving):
-            bin_no = binned.take(row_starts + slot[at])
-            goes_right = bin_no > last_left_bin[at]
+        # A leaf leads to itself, since no bin lies beyond its test.
+        is_leaf = nodes["left"] == 0
+        left = np.where(is_leaf, np.arange(len(nodes)), nodes["left"])
+        last_left_bin = np.where(is_leaf, len(self.bins.edge), nodes["bin"])
+        slot = self.bins.slot[nodes["bin"]]
+        is_coded = ~is_leaf & (self.bins.arity[slot] > 0)
+
+        at, row_starts = np.full(len(rows), root), rows * binned.shape[1]
+        for _ in range(nodes["depth"][root:].max()):
+            bin_no = binned.take(row_starts + slot.take(at))
+            goes_right = bin_no > last_left_bin.take(at)
             if "codes" in nodes.dtype.names:
-                coded = np.flatnonzero(self.bins.arity[slot][at])
+                coded = np.flatnonzero(is_coded[at])
                 code = bin_no[coded] - self.bins.start[slot[at[coded]]]
                 goes_right[coded] = nodes["codes"][at[coded], code >> 3] >> (code & 7) & 1 == 0
-            at = left[at] + goes_right
-            if not (goes_on := left[at] > 0).all():
-                leaves[moving] = at
-                moving, at, row_starts = moving[goes_on], at[goes_on], row_starts[goes_on]
-        return leaves
+            at = left.take(at) + goes_right
+        return at
 
 
 def _run_starts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal keys starts, and its length."""
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    return starts, np.diff(starts, append=len(keys))
+    borders = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    return borders[:-1], borders[1:] - borders[:-1]
 
 
 def _running_sums(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

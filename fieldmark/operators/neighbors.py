@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmark.frames import union_all
+from fieldmark.functions.metrics import sum_if
 from fieldmark.functions.votes import total
 from fieldmark.operators.joins import join_lookup
 from fieldmark.sources.scratch import materialize
@@ -26,6 +27,9 @@ EARTH_RADIUS_KM = 6371.0
 SPARSE_CELL_POINTS = 128
 SLICES_PER_AXIS = 4
 
+# Measuring this many distances in all is quicker than starting the jobs of another level.
+DISTANCES_PER_LEVEL = 20_000_000
+
 _AXES = "xyz"
 
 
@@ -48,8 +52,8 @@ def sum_within(
     in_reach = total((F.col(axis) - F.col(f"at_{axis}")) ** 2 for axis in _AXES) <= chord**2
     is_crowded, is_inside = F.col("points") > SPARSE_CELL_POINTS, F.col("is_inside")
     probe_columns = [*probes.drop("parent").columns, "cell"]
-    found = []
-    while True:
+    found, goes_deeper = [], True
+    while goes_deeper:
         points = materialize(points)
         cells = materialize(_summarize_cells(points, amounts))
         met = materialize(
@@ -60,18 +64,24 @@ def sum_within(
         )
         found.append(met.where(is_inside))
 
+        on_rim = met.where(~is_inside)
+        crowded_distances = on_rim.agg(sum_if("points", is_crowded)).first()[0]
+        goes_deeper = crowded_distances > DISTANCES_PER_LEVEL
+        is_divided = is_crowded & goes_deeper
+
         boxes = cells.drop("parent", *amounts)
         boxed_points = join_lookup(points.drop("parent"), boxes, ["cell"], _AXES, "inner")
-        sparse_points = boxed_points.where(~is_crowded).select("cell", *_AXES, *amounts)
-        sparse_probes = met.where(~is_inside & ~is_crowded).select(*probe_columns)
-        candidates = join_lookup(sparse_probes, sparse_points, ["cell"], target, "inner")
+        candidates = join_lookup(
+            on_rim.where(~is_divided).select(*probe_columns),
+            boxed_points.where(~is_divided).select("cell", *_AXES, *amounts),
+            ["cell"],
+            target,
+            "inner",
+        )
         found.append(candidates.where(in_reach))
 
-        crowded_probes = met.where(~is_inside & is_crowded).select(*probe_columns)
-        if crowded_probes.isEmpty():
-            break
-        probes = crowded_probes.withColumnRenamed("cell", "parent")
-        points = boxed_points.where(is_crowded).select(
+        probes = on_rim.where(is_divided).select(*probe_columns).withColumnRenamed("cell", "parent")
+        points = boxed_points.where(is_divided).select(
             F.col("cell").alias("parent"), _slice_name().alias("cell"), *_AXES, *amounts
         )
 

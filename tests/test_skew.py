@@ -73,6 +73,7 @@ def test_pairs_are_counted_for_short_and_long_sets(spark):
 
 def test_sums_within_a_distance_are_exact_in_crowded_places(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "SPARSE_CELL_POINTS", 12)
+    monkeypatch.setattr(neighbors, "DISTANCES_PER_LEVEL", 0)
     lots = np.random.default_rng(8)
     # A city with one very tight spot, a town on longitude 180 and a ring around the pole.
     towns = [(40, -80, 0.15, 900), (40.1, -80.1, 1e-7, 100)]

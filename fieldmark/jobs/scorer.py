@@ -65,17 +65,26 @@ def score_by_id(
     return scores
 
 
+def read_results(spark: SparkSession, path: str, form: str = "text") -> ResultFiles:
+    """Read a result file or a folder of them."""
+    return ResultFiles(read_lines(spark, path, form))
+
+
+def read_truth(spark: SparkSession, path: str, form: str = "text") -> ResultFiles:
+    """Read the truth, which must be a single file."""
+    truth = read_results(spark, path, form)
+    if len(truth.names().take(2)) > 1:
+        raise ValueError(f"The truth must be one file, but there are several in {path}")
+    return truth
+
+
 def _read_sides(
     spark: SparkSession, result_path: str, truth_path: str, form: str
 ) -> tuple[ResultFiles, ResultFiles]:
     require_path(spark, result_path, "Result path")
     require_path(spark, truth_path, "Truth path")
-    sides = concurrently(
-        spark, lambda path: ResultFiles(read_lines(spark, path, form)), {result_path, truth_path}
-    )
-    if len(sides[truth_path].names().take(2)) > 1:
-        raise ValueError(f"The truth must be one file, but there are several in {truth_path}")
-    return sides[result_path], sides[truth_path]
+    paths = {read_results: result_path, read_truth: truth_path}
+    return tuple(concurrently(spark, lambda read: read(spark, paths[read], form), paths).values())
 
 
 def _one_per_file(rows: DataFrame) -> list[Row]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldmark.frames import localize, small_table, union_all
 from fieldmark.functions.sampling import SEED
 from fieldmark.functions.votes import PREDICTION_COLUMNS
+from fieldmark.jobs.scorer import read_results, read_truth
 from fieldmark.layout import DEFAULT_SPECIES, EVENT_ID, FEATURES, SPECIES, check_species
 from fieldmark.models.all_species import SpeciesEnsembles
 from fieldmark.models.ensemble import ALL_MEMBERS, BOOSTED, FOREST, TREE, Ensemble
@@ -14,7 +15,7 @@ from fieldmark.models.export import node_table, weight_table
 from fieldmark.models.stored import StoredEnsemble
 from fieldmark.operators import records
 from fieldmark.operators.examples import is_test, is_train, with_split
-from fieldmark.operators.scoring import ResultFiles, score_by_id
+from fieldmark.operators.scoring import score_by_id
 from fieldmark.session import concurrently
 from fieldmark.sources.folders import is_published, publish_table, publishing, require_path
 from fieldmark.sources.scratch import materialize
@@ -184,8 +185,8 @@ def train_predict_score(
         predict(spark, models, unlabeled_path, predictions, form=form, every_model=True)
 
     scores = score_by_id(
-        ResultFiles(read_lines(spark, f"{predictions}/results")),
-        ResultFiles.truth(read_lines(spark, truth_path, form)),
+        read_results(spark, f"{predictions}/results"),
+        read_truth(spark, truth_path, form),
         F.zeroifnull(F.sum("entries")).alias("written"),
         F.count_if(F.isnotnull("value") & (F.col("truth") == "1")).alias("truth_present"),
     )

@@ -36,6 +36,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def has_matches(self) -> bool:
+        """Whether this path, which may be a pattern such as ``*.csv``, names anything."""
+        return bool(self._files.globStatus(self._path))
+
     def is_folder(self) -> bool:
         """Whether there is a folder here."""
         return self._files.isDirectory(self._path)
@@ -75,8 +79,8 @@ class Location:
 
 
 def require_path(spark: SparkSession, path: str, role: str) -> None:
-    """Raise ``FileNotFoundError`` unless ``path`` exists."""
-    if not Location(spark, path).exists():
+    """Raise ``FileNotFoundError`` unless the path or pattern names something."""
+    if not Location(spark, path).has_matches():
         raise FileNotFoundError(f"{role} does not exist: {path}")
 
 

@@ -40,17 +40,18 @@ def read_lines(
     * ``text``: plain lines, counted from 1.
     * ``numbered``: each line starts with its number and a tab, as ``cat -n`` writes it. An
       excerpt of a file keeps its places that way.
-    * ``parquet``: a table that has the three columns already.
+    * ``parquet``: a table of ``line_no``, ``line`` and, unless it is one file, ``file_name``.
 
     ``parse`` may replace ``line`` by what the caller needs of it, so that less is stored. It must
     keep every row and all other columns.
     """
     if form not in FORMS:
         raise ValueError(f"The input form must be one of {', '.join(FORMS)}, not {form!r}")
+    root = Location(spark, path)
     if form == "parquet":
-        return materialize(parse(spark.read.schema(LINES_SCHEMA).parquet(str(path))))
+        table = spark.read.schema(LINES_SCHEMA).parquet(str(path))
+        return materialize(parse(table.fillna({"file_name": root.name})))
     lines = scan_text(spark, path)
-    root = Location(spark, path)
     if form == "numbered":
         parts = F.split("line", "\t", 2)
         numbered = lines.select(

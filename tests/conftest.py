@@ -16,6 +16,10 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # On tiny inputs, most time would go into clearing buffers and compiling the same code.
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.broadcast.blockSize", "256k")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from fieldmark.session import settings
-from fieldmark.sources.folders import is_published, published_entries, publishing
+from fieldmark.sources.folders import is_published, published_entries, publishing, require_path
 from fieldmark.sources.scratch import materialize, shared_folder
 from fieldmark.sources.text import RESULT_HEADER, read_lines, write_lines, write_result_file
 from tests.builders import line_rows, line_table, text_lines
@@ -46,6 +46,16 @@ def test_part_files_make_one_file_in_the_order_of_their_numbers(spark, tmp_path)
         assert_same_rows(rows_of(read_lines(spark, path)), line_rows({"run": ["a", "b", "c"]}))
 
 
+def test_a_pattern_picks_some_files(spark, tmp_path):
+    for name in ("a.csv", "b.csv", "notes.txt"):
+        (tmp_path / name).write_text(name)
+    require_path(spark, tmp_path / "*.csv", "Input")
+    with pytest.raises(FileNotFoundError):
+        require_path(spark, tmp_path / "*.tsv", "Input")
+    expected = line_rows({str(tmp_path / name): [name] for name in ("a.csv", "b.csv")})
+    assert_same_rows(rows_of(read_lines(spark, tmp_path / "*.csv")), expected)
+
+
 @pytest.mark.parametrize("form", ["text", "numbered"])
 def test_written_lines_read_back(spark, tmp_path, form):
     files = {"007": [f"S{no},\t1" for no in range(500)], "a/b=c d+%.csv": ["", '"quoted', "é"]}

@@ -10,7 +10,9 @@ from fieldmark.jobs import scorer
 from fieldmark.operators import breakdown, comparison
 from fieldmark.operators.scoring import ResultFiles
 from fieldmark.plans import scoring, scoring_sql, shared_sql
-from tests.builders import line_table
+from fieldmark.sources.tables import table_path
+from fieldmark.sources.text import RESULT_HEADER
+from tests.builders import line_table, text_lines
 from tests.comparing import assert_matches_sql, run_sql
 
 # Result files for the truth below; several are malformed on purpose, for the test.
@@ -85,6 +87,18 @@ def test_the_scorer_checks_its_paths(spark, files):
         scorer.score_in_step(spark, truth, results)
 
 
+def test_the_scorer_also_reads_tables_of_lines(spark, awkward_tables):
+    paths = (table_path(awkward_tables, name) for name in ("result_lines", "observed_lines"))
+    scores = scorer.score_by_id(spark, *paths, form="parquet")
+    assert_matches_sql(scores, scoring_sql.SCORES_BY_ID, awkward_tables)
+
+
+def test_the_vote_of_all_files_is_written_as_a_result_file(spark, small_tables, tmp_path):
+    voted = sorted(scoring.vote_result_files(spark, small_tables, tmp_path / "out").collect())
+    lines = [f"{row.sampling_event_id},{row.prediction}" for row in voted]
+    assert text_lines(tmp_path / "out") == [RESULT_HEADER, *lines]
+
+
 def test_id_checks_hold_with_more_files_than_fit_a_broadcast(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr("fieldmark.frames.SMALL_TABLE_ROWS", 2)
     monkeypatch.setattr("fieldmark.operators.scoring.FILES_PER_ROSTER", 4)

@@ -105,7 +105,8 @@ def test_preparing_examples_is_one_narrow_pass_that_parses_once(spark, small_tab
     plan = plan_of(records.example_lines(records.classify_lines(lines)))
     assert "Exchange" not in plan
     assert "Python" not in plan
-    assert plan.count("transform(") == 1
+    quick_path, full_rules = "as array<double>)", "[eE]"
+    assert plan.count(quick_path) == plan.count(full_rules) == 1
 
 
 def test_stored_models_read_only_their_columns_and_walk_once(spark, small_tables):

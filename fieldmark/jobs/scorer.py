@@ -28,7 +28,7 @@ def score_in_step(
     results, truth = _read_sides(spark, result_path, truth_path, form)
     scores = localize(scoring.score_in_step(results, truth))
     files = _one_per_file(scores)
-    _print_reports(file for file in files if file.status == "ok")
+    _print_reports((file for file in files if file.status == "ok"), named=len(files) > 1)
     if any(file.status != "ok" for file in files):
         for fault in _one_per_file(scoring.offending_lines(scores, results, truth)):
             print(
@@ -61,7 +61,7 @@ def score_by_id(
                 f"{file.file_name} has {file.malformed_lines} malformed lines "
                 f"and {file.skipped_ids} ids that cannot be matched"
             )
-    _print_reports(files)
+    _print_reports(files, named=len(files) > 1)
     return scores
 
 
@@ -91,6 +91,7 @@ def _one_per_file(rows: DataFrame) -> list[Row]:
     return sorted(collect_bounded(rows, MAX_PRINTED_FILES, "report"), key=lambda row: row.file_name)
 
 
-def _print_reports(files: Iterable[Row]) -> None:
+def _print_reports(files: Iterable[Row], named: bool) -> None:
     for file in files:
-        print(f"{file.file_name}: {file.report or 'nothing to score'}")
+        report = file.report or "Nothing to score"
+        print(f"{file.file_name}: {report}" if named else report)

@@ -145,5 +145,9 @@ def example_lines(classified: DataFrame) -> DataFrame:
 
 
 def broken_lines(classified: DataFrame) -> DataFrame:
-    """The broken lines among classified lines, whole and with their faults."""
-    return classified.where(F.isnotnull("reason")).select(*PLACE, *FAULT_COLUMNS, "line")
+    """The broken lines among classified lines, whole and with their faults.
+
+    They are rebalanced, since writing the few of each task would make a great many tiny files.
+    """
+    broken = classified.where(F.isnotnull("reason"))
+    return broken.select(*PLACE, *FAULT_COLUMNS, "line").hint("rebalance")

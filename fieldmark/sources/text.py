@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldmark.frames import broadcast_if_small
+from fieldmark.frames import broadcast_if_small, localize
 from fieldmark.layout import EVENT_ID, HEADER_TOKEN
 from fieldmark.sources.folders import Location
 from fieldmark.sources.scratch import materialize
@@ -74,18 +74,20 @@ def _count_lines(placed: DataFrame, root: Location) -> DataFrame:
     part_no = F.regexp_extract("_path", r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
     up_to_here = Window.partitionBy("file_name").orderBy(part_no, "_path", "_start")
     lines_before = F.sum("lines").over(up_to_here) - F.col("lines")
-    splits = (
+    splits = localize(
         placed.groupBy("_path", "_start")
         .agg(F.count("*").alias("lines"), F.min("_row").alias("first_row"))
         .withColumn("file_name", _file_name(F.col("_path"), root))
         .withColumn("_shift", lines_before + 1 - F.col("first_row"))
         .drop("lines", "first_row")
     )
-    return placed.join(broadcast_if_small(splits), ["_path", "_start"]).select(
+    numbered = placed.join(broadcast_if_small(splits), ["_path", "_start"]).select(
         "file_name",
         (F.col("_row") + F.col("_shift")).alias("line_no"),
         *placed.drop("_path", "_start", "_row").columns,
     )
+    # With too many splits to broadcast the join is a shuffle, which should be paid only once.
+    return numbered if splits.isLocal() else materialize(numbered)
 
 
 def _file_name(uri: Column, root: Location) -> Column:

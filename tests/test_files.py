@@ -27,7 +27,9 @@ def publish_text(spark, path, text, **options):
         (folder / "data").write_text(text)
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+@pytest.mark.parametrize("room", [1000, 2], ids=["few splits", "many splits"])
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, monkeypatch, room):
+    monkeypatch.setattr("fieldmark.frames.SMALL_TABLE_ROWS", room)
     files = {"a b+%.csv": [f"line {no}" for no in range(3000)], "deeper/a.csv": ["", "x", ""]}
     (tmp_path / "deeper").mkdir()
     for name, lines in files.items():

@@ -94,9 +94,9 @@ def test_predictions_go_straight_into_the_scorer(spark, raw, trained, tmp_path,
     assert run("predict", trained[0], raw / "unlabeled", tmp_path / "out") == 0
     results = tmp_path / "out" / "results"
     assert run("score-by-id", results, raw / "observed") == 0
-    assert float(capsys.readouterr().out.removeprefix("ensemble: Accuracy= ")) >= 0.75
+    assert float(capsys.readouterr().out.removeprefix("Accuracy= ")) >= 0.75
     assert run("score", results, results) == 0
-    assert capsys.readouterr().out == "ensemble: Accuracy= 1.000000\n"
+    assert capsys.readouterr().out == "Accuracy= 1.000000\n"
 
 
 def test_exported_tables_vote_like_the_saved_models(spark, awkward_tables, trained, tmp_path):

@@ -85,7 +85,9 @@ def per_region(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     spark = examples.sparkSession
     in_region = with_parsed(with_split(examples), group=whole(feature("bcr"), REGIONS))
     rows = materialize(
-        in_region.where(F.isnotnull("group")).select("group", "subset", "label", "features")
+        in_region.where(F.isnotnull("group"))
+        .select("group", "subset", "label", "features")
+        .sortWithinPartitions("group")
     ).select("*", *shared_label(F.col("label")))
     counts = rows.groupBy("group").agg(
         F.count_if(is_train()).alias("fit_rows"),

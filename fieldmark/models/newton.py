@@ -12,6 +12,7 @@ target.
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -157,16 +158,21 @@ def fit_logistic_models(
     step = np.zeros_like(best)
     best_loss = np.full(best.shape[:2], np.inf)
     promise = np.zeros_like(best_loss)
+    is_open = np.ones(best_loss.shape, bool)
     for _ in range(MAX_PASSES):
-        row_count, loss, gradient, hessian = LogisticModels(groups, best + step).derivatives(rows)
+        # Small, nearly separable groups take longest, and their passes skip all other rows.
+        open_rows = rows.where(F.col("group").isin(list(compress(groups, is_open.any(axis=1)))))
+        trial = LogisticModels(groups, best + step)
+        row_count, loss, gradient, hessian = trial.derivatives(open_rows)
         # A model whose step overshot stays where it was and tries half of it.
-        improved = loss <= best_loss
+        improved = is_open & (loss <= best_loss)
         best[improved] += step[improved]
         best_loss[improved] = loss[improved]
         newton = _newton_steps(gradient, hessian, is_free)
         step = np.where(improved[..., None], newton, step / 2)
         promise = np.where(improved, -(gradient * newton).sum(axis=-1), promise / 2)
-        if np.all(promise <= TOLERANCE * row_count):
+        is_open &= promise > TOLERANCE * row_count
+        if not is_open.any():
             break
     else:
         log.warning("Some logistic regressions had not converged after %d passes", MAX_PASSES)

@@ -6,7 +6,8 @@ into cells with a bounding box and totals. For a target, a cell is
 * out of reach, and ignored;
 * wholly in reach, and counted by its totals;
 * cut by the circle and sparse, and then its few points are measured one by one; or
-* cut by the circle and crowded, and then divided and looked at again.
+* cut by the circle and crowded, and then divided and looked at again, unless the whole job has
+  so few distances left that measuring them is quicker.
 
 Only the rim of a circle is ever opened, so a city of n places costs about n * sqrt(n) and not n^2.
 """

@@ -63,14 +63,20 @@ def table_path(tables: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one input table.
-
-    ``spread`` is for jobs that do far more work on a row than moving it takes. It shares out a
-    lone small file that would leave most cores idle. Anything larger is never shuffled for this.
-    """
+    """Read one input table. ``spread`` applies ``spread_small_file``."""
     path = table_path(tables, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if not spread or (file := Location(spark, path)).is_folder():
+    return spread_small_file(rows, path) if spread else rows
+
+
+def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+    """Share out the rows of a lone small Parquet file that would leave most cores idle.
+
+    This is for jobs that do far more work on a row than moving it takes. Anything larger is never
+    shuffled for this.
+    """
+    spark = rows.sparkSession
+    if (file := Location(spark, path)).is_folder():
         return rows
     size = file.size()
     scan_tasks = min(file.row_groups(), math.ceil(size / _SMALLEST_SPLIT_BYTES))

@@ -13,6 +13,13 @@ import numpy as np
 STEPS = 400
 LEARNING_RATE = 0.15
 
+# The margin of a row without any feature, which scores 0.05.
+BIAS = -3.0
+
+# Each step sees only this share of the features. Otherwise features that usually come together
+# split the weight among them, and a row that has just one of them is missed.
+KEPT_FEATURES = 0.25
+
 # The usual decay rates of Adam's two running means.
 _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
 
@@ -43,21 +50,24 @@ def fit_weights(
     unlabelled: np.ndarray,
     prior: float,
     penalty: float,
-) -> tuple[np.ndarray, float]:
-    """Weights and bias for a 0/1 matrix whose ones are at ``rows`` and ``columns``.
+    seed: int,
+) -> np.ndarray:
+    """The weights of a 0/1 matrix whose ones are at ``rows`` and ``columns``.
 
-    The bias is the prior's log odds, and weights are never negative: a feature can only raise a
-    score, so that harmless text cannot dilute an insult. ``penalty`` is the cost of a unit weight.
+    Weights are never negative: a feature can only raise a score, so that harmless text cannot
+    dilute an insult. ``penalty`` is the cost of a unit of weight.
     """
-    bias = float(np.log(min(prior, 0.25) / (1 - min(prior, 0.25))))
+    draw = np.random.default_rng(seed)
     weights = np.zeros(columns.max(initial=-1) + 1)
     mean, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        margins = bias + np.bincount(rows, weights[columns], len(positive))
+        kept = (draw.random(len(weights)) < KEPT_FEATURES)[columns]
+        kept_rows, kept_columns = rows[kept], columns[kept]
+        margins = BIAS + np.bincount(kept_rows, weights[kept_columns], len(positive))
         by_margin = risk_gradient(margins, positive, unlabelled, prior)
-        gradient = np.bincount(columns, by_margin[rows], len(weights)) + penalty
+        gradient = np.bincount(kept_columns, by_margin[kept_rows], len(weights)) + penalty
         mean += (1 - _MOMENTUM) * (gradient - mean)
         scale += (1 - _SCALE_MOMENTUM) * (gradient**2 - scale)
         typical = np.sqrt(scale / (1 - _SCALE_MOMENTUM**step)) + penalty
         weights = np.maximum(weights - LEARNING_RATE * mean / typical, 0)
-    return weights, bias
+    return weights

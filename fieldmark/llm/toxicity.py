@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmark.llm.positive_unlabelled import fit_weights, sigmoid
+from fieldmark.llm.positive_unlabelled import BIAS, fit_weights, sigmoid
 from fieldmark.llm.sampling import uniform
 from fieldmark.llm.word_features import FEATURE_BITS, feature_mask, features_present
 from fieldmark.sources.scratch import materialize
@@ -66,15 +66,16 @@ class ToxicityModel:
         is_confirmed = np.arange(len(both)) < len(samples[0])
         positive, rest = counts * is_confirmed, counts * ~is_confirmed
         features, columns = np.unique(pc.list_flatten(both["features"]), return_inverse=True)
-        weights, bias = fit_weights(
+        weights = fit_weights(
             pc.list_parent_indices(both["features"]).to_numpy(),
             columns,
             positive / max(positive.sum(), 1),
             rest / max(rest.sum(), 1),
             prior,
             penalty=0.02 * prior / max(positive.sum(), 1),
+            seed=seed,
         )
-        return cls(features[weights > 0], weights[weights > 0], bias)
+        return cls(features[weights > 0], weights[weights > 0], BIAS)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add each whole text's ``score``, from 0 to 1, and ``predicted``: 1 from a score of 0.5.

@@ -1,4 +1,4 @@
-"""Hashed features of the words of texts: each word, and the stems and endings that it has."""
+"""Hashed features of the words of texts: each word, and its shorter stems and endings."""
 
 from collections.abc import Iterator
 
@@ -61,8 +61,8 @@ def _word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     yield rows, hashed(0, scramble(head << foreign_bits) + (tail >> foreign_bits))
     for size in STEM_BYTES:
-        fits = np.flatnonzero(lengths >= size)
+        fits = np.flatnonzero(lengths > size)
         yield rows[fits], hashed(1, head[fits] << 64 - 8 * size)
     for size in ENDING_BYTES:
-        fits = np.flatnonzero(lengths >= size)
+        fits = np.flatnonzero(lengths > size)
         yield rows[fits], hashed(2, tail[fits] >> 64 - 8 * size)

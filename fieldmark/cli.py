@@ -46,7 +46,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _train_all(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fit and save the ensembles of all species in one run."""
+    """Fit and save the ensemble of every species that does not have one yet."""
     options = {"form": args.form, "replace": args.replace, "seed": args.seed}
     metrics = trainer.train_all_species(spark, args.input, args.output, **options)
     metrics.orderBy("species_no").show()

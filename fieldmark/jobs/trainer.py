@@ -3,26 +3,36 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmark.frames import localize, small_table, union_all
+from fieldmark.frames import localize, small_table
 from fieldmark.functions.sampling import SEED
 from fieldmark.functions.votes import PREDICTION_COLUMNS
 from fieldmark.jobs.scorer import read_results, read_truth
 from fieldmark.layout import DEFAULT_SPECIES, EVENT_ID, FEATURES, SPECIES, check_species
-from fieldmark.models.all_species import SpeciesEnsembles
-from fieldmark.models.ensemble import ALL_MEMBERS, BOOSTED, FOREST, TREE, Ensemble
+from fieldmark.models.ensemble import ALL_MEMBERS, Ensemble
 from fieldmark.models.evaluation import accuracy_by_model
-from fieldmark.models.export import node_table, weight_table
-from fieldmark.models.stored import StoredEnsemble
+from fieldmark.models.export import model_tables
+from fieldmark.models.stored import MODEL_TABLES, StoredEnsemble
 from fieldmark.operators import records
 from fieldmark.operators.examples import is_test, is_train, with_split
 from fieldmark.operators.scoring import score_by_id
 from fieldmark.session import concurrently
-from fieldmark.sources.folders import is_published, publish_table, publishing, require_path
+from fieldmark.sources.folders import (
+    is_published,
+    publish_table,
+    published_entries,
+    publishing,
+    require_path,
+)
 from fieldmark.sources.scratch import materialize
 from fieldmark.sources.tables import table_path
 from fieldmark.sources.text import read_lines, write_result_file
 
-_SETTINGS_SCHEMA = "species int, seed bigint, features array<string>"
+# ``unfitted`` names the members that had no rows to learn from, and always say "absent".
+_SETTINGS_SCHEMA = "species int, seed bigint, features array<string>, unfitted array<string>"
+_METRICS_SCHEMA = (
+    "model string, fit_rows bigint, test_rows bigint, test_present bigint, correct bigint, "
+    "accuracy double"
+)
 
 
 def train(
@@ -55,21 +65,26 @@ def train(
             raise ValueError(f"Line {first.line_no} of {first.file_name} is broken: {first.reason}")
         broken.write.parquet(f"{staging}/quarantine")
 
-        examples = parsed.where(records.is_kind("example")).select(
-            _row_key(), "label", "features", "subset", "fold"
-        )
-        ensemble = Ensemble.fit_on_folds(examples)
-        metrics = localize(_holdout_metrics(ensemble, examples))
-        ensemble.save(staging)
-        metrics.coalesce(1).write.json(f"{staging}/metrics")
-        settings = small_table(spark, [(species, seed, FEATURES)], _SETTINGS_SCHEMA)
-        settings.write.json(f"{staging}/settings")
+        metrics = _fit_and_save(parsed.where(records.is_kind("example")), staging, species, seed)
 
     accuracy = metrics.where(F.col("model") == "ensemble").first().accuracy
     print(f"Accuracy = {'NaN' if accuracy is None else accuracy}")
     return metrics
 
 
+def _fit_and_save(labeled: DataFrame, folder: str, species: int, seed: int) -> DataFrame:
+    row_key = F.xxhash64(*records.PLACE).alias("row_key")
+    examples = labeled.select(row_key, "label", "features", "subset", "fold")
+    ensemble = Ensemble.fit_on_folds(examples)
+    metrics = localize(_holdout_metrics(ensemble, examples))
+    ensemble.save(folder)
+    metrics.coalesce(1).write.json(f"{folder}/metrics")
+    fit_rows = {row.model: row.fit_rows for row in metrics.collect()}
+    settings = species, seed, FEATURES, [m.name for m in ALL_MEMBERS if not fit_rows[m.name]]
+    small_table(labeled.sparkSession, [settings], _SETTINGS_SCHEMA).write.json(f"{folder}/settings")
+    return metrics
+
+
 def _holdout_metrics(ensemble: Ensemble, examples: DataFrame) -> DataFrame:
     in_fold = dict(examples.where(is_train()).groupBy("fold").count().collect())
     left_out = F.coalesce(
@@ -91,33 +106,34 @@ def train_all_species(
     replace: bool = False,
     seed: int = SEED,
 ) -> DataFrame:
-    """Fit the four models for every species in a run of positions; return each one's accuracy.
+    """Do what ``train`` does for every species in a run of positions; return all their metrics.
 
-    ``output`` gets the tables ``model_nodes``, ``model_weights`` and ``metrics``, all keyed by
-    ``species_no``, and the lines with junk features in ``quarantine``. One species' ensemble is
-    read back by ``StoredEnsemble.read``.
+    The input is parsed once. Each species is published as ``output/<position>`` when it is done,
+    and a rerun skips those that are there, unless ``replace`` is set. The lines with junk features
+    go to ``output/quarantine``.
     """
     require_path(spark, input_path, "Input")
 
     def parse(lines: DataFrame) -> DataFrame:
         return with_split(records.classify_requests(records.with_every_label(lines, species)), seed)
 
-    with publishing(spark, output, replace) as staging:
-        parsed = read_lines(spark, input_path, form, parse)
-        records.broken_lines(parsed).write.parquet(f"{staging}/quarantine")
-        rows = parsed.where(records.is_kind("unlabeled")).select(
-            _row_key(), "subset", "fold", "features", "present", "unknown"
-        )
-        ensembles = SpeciesEnsembles.fit(rows, species)
-        metrics = ensembles.holdout_accuracy(rows)
-        ensembles.node_table(spark).write.parquet(table_path(staging, "model_nodes"))
-        ensembles.weight_table(spark).write.parquet(table_path(staging, "model_weights"))
-        metrics.write.parquet(table_path(staging, "metrics"))
-    return metrics
+    def train_one(position: int) -> None:
+        place = species.index(position)
+        counted = parsed.where(records.is_kind("unlabeled") & ~F.array_contains("unknown", place))
+        labeled = counted.withColumn("label", F.array_contains("present", place).cast("int"))
+        with publishing(spark, f"{output}/{position}", replace) as staging:
+            _fit_and_save(labeled, staging, position, seed)
 
+    done = set() if replace else set(published_entries(spark, output))
+    if pending := [position for position in species if str(position) not in done]:
+        parsed = read_lines(spark, input_path, form, parse)
+        if "quarantine" not in done:
+            publish_table(records.broken_lines(parsed), f"{output}/quarantine", replace)
+        concurrently(spark, train_one, pending)
 
-def _row_key() -> Column:
-    return F.xxhash64(*records.PLACE).alias("row_key")
+    metrics = spark.read.json([f"{output}/{no}/metrics" for no in species], _METRICS_SCHEMA)
+    position = F.regexp_extract("_metadata.file_path", r"(\d+)/metrics/[^/]+$", 1).cast("int")
+    return metrics.select(position.alias("species_no"), "*")
 
 
 def predict(
@@ -175,6 +191,7 @@ def train_predict_score(
     Each stage is published under ``output`` when it is complete. A rerun after a stop skips the
     stages that are there.
     """
+    require_path(spark, unlabeled_path, "Input to predict")
     require_path(spark, truth_path, "Truth")
     models, predictions = f"{output}/models", f"{output}/predictions"
     if not is_published(spark, models):
@@ -202,6 +219,5 @@ def trained_species(spark: SparkSession, model_path: str) -> int:
 def export_tables(spark: SparkSession, model_path: str, tables: str, replace: bool = False) -> None:
     """Store saved models as ``model_nodes`` and ``model_weights`` in a folder of tables."""
     require_path(spark, model_path, "Model folder")
-    nodes = union_all(node_table(spark, model_path, member) for member in (TREE, FOREST, BOOSTED))
-    publish_table(nodes, table_path(tables, "model_nodes"), replace)
-    publish_table(weight_table(spark, model_path), table_path(tables, "model_weights"), replace)
+    for name, rows in zip(MODEL_TABLES, model_tables(spark, model_path)):
+        publish_table(rows, table_path(tables, name), replace)

@@ -5,8 +5,13 @@ takes rows with ``features``. Every setting is spelled out, so that none can dri
 defaults.
 """
 
+import logging
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -18,15 +23,20 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.common import _py2java
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmark.frames import cached, small_table
 from fieldmark.functions.sampling import SEED
 from fieldmark.functions.votes import total
 from fieldmark.layout import CATEGORY_ARITY, FEATURES, SLOT
-from fieldmark.operators.examples import valid_codes
+from fieldmark.models.newton import fit_logistic_models, shared_label
+from fieldmark.operators.examples import leave_fold_out, valid_codes
+
+log = logging.getLogger(__name__)
 
 TREE_SETTINGS = {"impurity": "gini", "maxDepth": 9, "maxBins": 4000, "seed": SEED}
 FOREST_SETTINGS = {
@@ -55,8 +65,7 @@ LOGISTIC_SETTINGS = {
     "tol": 1e-6,
 }
 
-# Every task of a fit sends a full set of statistics on every pass, so small tasks are wasteful.
-MIN_ROWS_PER_TASK = 10_000
+ROWS_OF_A_LONE_TASK = 2_500
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -78,56 +87,109 @@ def categorical_vector() -> Column:
     return array_to_vector(valid_codes()).alias("vector", metadata=metadata)
 
 
-def fit_tasks(rows: DataFrame, row_count: int) -> int:
-    """The number of partitions for an iterative fit on this many rows."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(row_count / MIN_ROWS_PER_TASK))
-    return max(1, worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))
+def fit_tasks(row_count: int) -> int:
+    """The number of partitions for an iterative fit on this many rows.
+
+    Random draws follow the partitions, so this must not depend on the cluster. Every task sends a
+    full set of statistics on every pass, so tasks grow in size as fast as they grow in number.
+    """
+    balanced = math.sqrt(row_count / ROWS_OF_A_LONE_TASK)
+    return math.ceil(max(1, balanced, row_count / MAX_ROWS_PER_TASK))
+
+
+@dataclass(frozen=True)
+class FitRows:
+    """Rows as ``laid_out`` caches them, and how many of them each fold has."""
 
+    rows: DataFrame
+    in_fold: Mapping[int | None, int]
 
-def _fit(estimator: Estimator, rows: DataFrame, vector: Column, min_rows: int = 1) -> Model:
-    """Fit so that the model depends on the rows and not on how they happen to be laid out.
+    def count(self) -> int:
+        """The number of rows, without a pass over them."""
+        return sum(self.in_fold.values())
+
+    def without_fold(self, fold: int) -> "FitRows":
+        """The rows of the other folds, in the same places and the same cache."""
+        others = {other: count for other, count in self.in_fold.items() if other != fold}
+        return FitRows(leave_fold_out(self.rows, fold), others)
+
+
+@contextmanager
+def laid_out(rows: DataFrame | FitRows) -> Iterator[FitRows]:
+    """Shuffle, sort and cache rows once for any number of fits, unless that has been done.
 
     Bootstrap samples follow the position of a row in its partition. Fixing that position makes
     a fit repeatable, also when a partition is rebuilt after the loss of an executor.
     """
-    row_count = rows.count()
-    if row_count == 0:
-        # With nothing to learn from, a model says "absent".
-        nothing = [(0, 0, [0.0] * len(FEATURES))]
-        schema = "row_key bigint, label int, features array<double>"
-        rows, row_count = small_table(rows.sparkSession, nothing, schema), 1
-    if row_count < min_rows:
-        # Equal copies of every row change no impurity and so no split.
-        copies = F.array_repeat(F.lit(0), math.ceil(min_rows / row_count))
-        rows = rows.withColumn("copy", F.explode(copies))
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    label = F.col("label").cast("double").alias("label", metadata=two_classes)
-    dealt = rows.repartition(fit_tasks(rows, row_count), "row_key")
-    with cached(dealt.sortWithinPartitions("row_key").select("label", "features")) as ready:
-        return estimator.fit(ready.select(label, vector).withColumnRenamed("vector", "features"))
-
-
-def fit_tree(rows: DataFrame, **overrides) -> DecisionTreeClassificationModel:
+    if isinstance(rows, FitRows):
+        yield rows
+        return
+    if "fold" not in rows.columns:
+        rows = rows.withColumn("fold", F.lit(0))
+    in_fold = dict(rows.groupBy("fold").count().collect())
+    dealt = rows.repartition(fit_tasks(sum(in_fold.values())), "row_key")
+    with cached(dealt.sortWithinPartitions("row_key").select("fold", "label", "features")) as ready:
+        yield FitRows(ready, in_fold)
+
+
+def _fit(
+    estimator: Estimator, given: DataFrame | FitRows, vector: Column, min_rows: int = 1
+) -> Model:
+    with laid_out(given) as ready:
+        rows, row_count = ready.rows, ready.count()
+        if row_count == 0:
+            kind = type(estimator).__name__
+            log.warning('There are no rows to fit the %s on; it will always say "absent"', kind)
+            absence, schema = (0, [0.0] * len(FEATURES)), "label int, features array<double>"
+            rows, row_count = small_table(rows.sparkSession, [absence], schema), 1
+        if row_count < min_rows:
+            # Equal copies of every row change no impurity and so no split.
+            copies = F.array_repeat(F.lit(0), math.ceil(min_rows / row_count))
+            rows = rows.withColumn("copy", F.explode(copies))
+        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        label = F.col("label").cast("double").alias("label", metadata=two_classes)
+        return estimator.fit(rows.select(label, vector).withColumnRenamed("vector", "features"))
+
+
+def fit_tree(rows: DataFrame | FitRows, **overrides) -> DecisionTreeClassificationModel:
     """Fit the single tree, which reads month, day and the region codes as unordered categories."""
     estimator = DecisionTreeClassifier(**TREE_SETTINGS | overrides)
     # Spark refuses to fit on fewer rows than a feature has categories.
     return _fit(estimator, rows, categorical_vector(), min_rows=max(CATEGORY_ARITY.values()))
 
 
-def fit_forest(rows: DataFrame, **overrides) -> RandomForestClassificationModel:
+def fit_forest(rows: DataFrame | FitRows, **overrides) -> RandomForestClassificationModel:
     """Fit the random forest."""
     return _fit(RandomForestClassifier(**FOREST_SETTINGS | overrides), rows, magnitude_vector())
 
 
-def fit_boosted(rows: DataFrame, **overrides) -> GBTClassificationModel:
+def fit_boosted(rows: DataFrame | FitRows, **overrides) -> GBTClassificationModel:
     """Fit the gradient-boosted trees."""
     return _fit(GBTClassifier(**BOOSTED_SETTINGS | overrides), rows, magnitude_vector())
 
 
-def fit_logistic(rows: DataFrame, **overrides) -> LogisticRegressionModel:
-    """Fit the logistic regression. A constant feature gets weight 0."""
-    return _fit(LogisticRegression(**LOGISTIC_SETTINGS | overrides), rows, magnitude_vector())
+def fit_logistic(rows: DataFrame | FitRows) -> LogisticRegressionModel:
+    """Fit the logistic regression. A constant feature gets weight 0.
+
+    Spark scales a feature by its standard deviation, so one extreme value hides all the others and
+    the fit stops early. Newton's method confirms the optimum, or goes the rest of the way.
+    """
+    with laid_out(rows) as ready:
+        model = _fit(LogisticRegression(**LOGISTIC_SETTINGS), ready, magnitude_vector())
+        start = np.r_[model.coefficients.toArray(), 0]
+        one_group = ready.rows.select("*", F.lit(0).alias("group"), *shared_label(F.col("label")))
+        weights = fit_logistic_models(one_group, [0], [len(FEATURES)], start=start).weights[0, 0]
+    if np.array_equal(weights, start):
+        return model
+    return _logistic_model(ready.rows.sparkSession, model.uid, weights[:-1])
+
+
+def _logistic_model(spark: SparkSession, uid: str, weights: np.ndarray) -> LogisticRegressionModel:
+    """A model with given weights, for which only the JVM class has a constructor."""
+    coefficients = _py2java(spark.sparkContext, Vectors.dense(weights))
+    jvm_class = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
+    model = LogisticRegressionModel(jvm_class(uid, coefficients, 0.0))
+    return model.copy({model.getParam(name): value for name, value in LOGISTIC_SETTINGS.items()})
 
 
 def _apply(model: Model, vectors: DataFrame, **outputs: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldmark.functions.votes import VOTE_COLUMNS, ensemble_prediction, total
 from fieldmark.models import classifiers
-from fieldmark.operators.examples import leave_fold_out
+from fieldmark.operators.examples import is_train
 from fieldmark.session import concurrently
 from fieldmark.sources.folders import is_published
 
@@ -79,16 +79,19 @@ class Ensemble:
     def fit(cls, rows: DataFrame) -> "Ensemble":
         """Fit all members, side by side, on the same rows."""
         spark = rows.sparkSession
-        return cls(spark, concurrently(spark, lambda member: member.fit(rows), ALL_MEMBERS))
+        with classifiers.laid_out(rows) as ready:
+            return cls(spark, concurrently(spark, lambda member: member.fit(ready), ALL_MEMBERS))
 
     @classmethod
     def fit_on_folds(cls, split_rows: DataFrame) -> "Ensemble":
         """Fit each member on the training rows outside its own fold, so that errors differ."""
 
         def fit(member: Member) -> Model:
-            return member.fit(leave_fold_out(split_rows, member.spare_fold))
+            return member.fit(training.without_fold(member.spare_fold))
 
-        return cls(split_rows.sparkSession, concurrently(split_rows.sparkSession, fit, ALL_MEMBERS))
+        spark = split_rows.sparkSession
+        with classifiers.laid_out(split_rows.where(is_train())) as training:
+            return cls(spark, concurrently(spark, fit, ALL_MEMBERS))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Ensemble":

@@ -15,7 +15,7 @@ from fieldmark.functions.metrics import log_loss, sum_if
 from fieldmark.functions.sampling import FOLDS
 from fieldmark.functions.values import outing_date, whole
 from fieldmark.layout import FEATURES, REGIONS
-from fieldmark.models.classifiers import magnitude_vector
+from fieldmark.models.classifiers import laid_out, magnitude_vector
 from fieldmark.models.ensemble import ALL_MEMBERS, BOOSTED, FOREST, LOGISTIC, TREE, Ensemble, Member
 from fieldmark.models.evaluation import accuracy_by_model
 from fieldmark.models.export import node_table
@@ -61,14 +61,14 @@ def cross_validate(rows: DataFrame) -> DataFrame:
 
     def fit(task: tuple[Member, int]) -> Model:
         member, fold = task
-        return member.fit(leave_fold_out(rows, fold))
+        return member.fit(training.without_fold(fold))
 
     def check(fold: int) -> DataFrame:
         ensemble = Ensemble(spark, {member: models[member, fold] for member in ALL_MEMBERS})
         return accuracy_by_model(ensemble.predict(rows.where(F.col("fold") == fold))).select(
             F.lit(fold).alias("fold"),
             "model",
-            F.lit(leave_fold_out(rows, fold).count()).cast("bigint").alias("fit_rows"),
+            F.lit(training.without_fold(fold).count()).cast("bigint").alias("fit_rows"),
             F.col("test_rows").alias("check_rows"),
             F.col("test_present").alias("check_present"),
             "correct",
@@ -77,7 +77,8 @@ def cross_validate(rows: DataFrame) -> DataFrame:
 
     spark = rows.sparkSession
     longest_first = (BOOSTED, LOGISTIC, FOREST, TREE)
-    models = concurrently(spark, fit, product(longest_first, range(FOLDS)))
+    with laid_out(rows.where(is_train())) as training:
+        models = concurrently(spark, fit, product(longest_first, range(FOLDS)))
     return union_all(concurrently(spark, check, range(FOLDS)).values())
 
 

@@ -6,11 +6,17 @@ In that form a freshly trained ensemble can go through every report on stored mo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmark.frames import small_table
-from fieldmark.models.ensemble import ALL_MEMBERS, LOGISTIC, TREE, Member
+from fieldmark.frames import small_table, union_all
+from fieldmark.models.ensemble import ALL_MEMBERS, BOOSTED, FOREST, LOGISTIC, TREE, Member
 from fieldmark.sources.tables import SCHEMAS
 
 
+def model_tables(spark: SparkSession, models: str) -> tuple[DataFrame, DataFrame]:
+    """The nodes and the weights of the four models that are saved under ``models``."""
+    nodes = union_all(node_table(spark, models, member) for member in (TREE, FOREST, BOOSTED))
+    return nodes, weight_table(spark, models)
+
+
 def node_table(spark: SparkSession, models: str, member: Member) -> DataFrame:
     """The nodes of one tree model that is saved under ``models``."""
     folder = f"{models}/{member.folder}"

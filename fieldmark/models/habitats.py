@@ -23,7 +23,7 @@ def cluster_sites(sites: DataFrame, habitats: int = 8, seed: int = SEED) -> Data
         return covers.selectExpr("loc_id", "0 AS habitat", "0D AS squared_distance")
 
     vectors = covers.withColumn("features", array_to_vector(F.col("cover")))
-    arranged = vectors.repartition(fit_tasks(covers, site_count), "loc_id")
+    arranged = vectors.repartition(fit_tasks(site_count), "loc_id")
     k_means = KMeans(
         k=min(habitats, list_count),
         # Spark fails if seeding finds fewer than k centres, which few steps risk on few lists.

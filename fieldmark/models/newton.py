@@ -9,7 +9,6 @@ which the row's label is 1, and ``unknown``, for which it has none. Each group g
 target.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
@@ -21,13 +20,18 @@ from pyspark.sql import functions as F
 
 from fieldmark.models.arrays import to_indicator, to_matrix
 
-log = logging.getLogger(__name__)
-
 MAX_MODELS = 5000
-MAX_PASSES = 60
+MAX_PASSES = 500
 
-# A model is done when a Newton step promises less than this gain in mean log loss.
+# A model is done when a Newton step promises less than this gain in mean log loss, and the slope
+# of that loss is this flat per typical value of each feature. The promise alone would mislead: one
+# extreme value gives its feature so much curvature that every step looks futile.
 TOLERANCE = 1e-5
+SLOPE_TOLERANCE = 2e-4
+
+# Beyond this many times its feature's typical size, a value acts on the best weights only by its
+# sign. The solver goes no further, so that squares stay finite.
+_WIDEST_RANGE = 1e15
 
 _ROWS_PER_STEP = 2048
 _FEW_TARGETS = 8
@@ -57,7 +61,7 @@ class LogisticModels:
             value = F.sum(F.when(F.col("term") == _FIGURES.index(name), F.col("value")))
             return value.cast("double" if name == "loss" else "bigint").alias(name)
 
-        sums = self._partial_sums(rows, derivatives=False)
+        sums = self._partial_sums(rows, np.full(len(self.groups), np.inf), derivatives=False)
         return sums.groupBy("group", "target").agg(*map(figure, _FIGURES))
 
     def table(self) -> list[tuple[int, int, float, list[float]]]:
@@ -68,11 +72,11 @@ class LogisticModels:
             for target, weights in enumerate(of_group)
         ]
 
-    def derivatives(self, rows: DataFrame) -> tuple[np.ndarray, ...]:
-        """One pass: each model's number of rows, loss, gradient and Hessian."""
+    def derivatives(self, rows: DataFrame, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """One pass: each model's rows, loss, gradient and Hessian, with values within ``limits``."""
         *model_shape, width = self.weights.shape
         sums = (
-            self._partial_sums(rows, derivatives=True)
+            self._partial_sums(rows, limits, derivatives=True)
             .groupBy("group", "target", "term")
             .agg(F.sum("value").alias("value"))
             .toArrow()
@@ -87,8 +91,9 @@ class LogisticModels:
         row_count, loss = (figures[..., _FIGURES.index(name)] for name in ("rows", "loss"))
         return row_count, loss, gradient, hessian
 
-    def _partial_sums(self, rows: DataFrame, derivatives: bool) -> DataFrame:
+    def _partial_sums(self, rows: DataFrame, limits: np.ndarray, derivatives: bool) -> DataFrame:
         weights_of = dict(zip(self.groups, self.weights))
+        limits_of = dict(zip(self.groups, limits))
         _, targets, width = self.weights.shape
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +106,9 @@ class LogisticModels:
                 for group in np.unique(group_of).tolist():
                     members = np.flatnonzero(group_of == group)
                     for part in np.array_split(members, len(members) // _ROWS_PER_STEP + 1):
+                        values = design[part].clip(-limits_of[group], limits_of[group])
                         totals[group] = totals.get(group, 0) + _sums(
-                            weights_of[group], design[part], present[part], known[part], derivatives
+                            weights_of[group], values, present[part], known[part], derivatives
                         )
             for group, sums in totals.items():
                 target, term = np.indices(sums.shape, np.int32).reshape(2, -1)
@@ -126,7 +132,7 @@ def _sums(
     sums = [np.sum(figure, axis=0, where=known) for figure in (known, present, is_right, loss)]
     if derive:
         doubt = odds_against / (1 + odds_against)
-        residual = (np.where(score > 0, 1 - doubt, doubt) - present) * known
+        residual = np.where(is_right, doubt, 1 - doubt) * np.where(present, -1, 1) * known
         curvature = doubt * (1 - doubt) * known
         first, second = np.triu_indices(design.shape[1])
         if len(weights) <= _FEW_TARGETS:
@@ -138,58 +144,64 @@ def _sums(
 
 
 def fit_logistic_models(
-    rows: DataFrame, groups: Sequence[int], widths: Sequence[int], intercept: bool = False
+    rows: DataFrame,
+    groups: Sequence[int],
+    widths: Sequence[int],
+    intercept: bool = False,
+    start: np.ndarray | float = 0.0,
 ) -> LogisticModels:
     """Fit unpenalised models. ``widths`` says for each target how many leading features it uses.
 
     A feature that is constant in a group gets weight 0. ``rows`` is read once per pass, so it
-    should be a stored table.
+    should be a stored table. A fit that does not converge raises ``ArithmeticError``.
     """
     groups, targets, width = sorted(groups), len(widths), max(widths, default=0)
     if len(groups) * targets > MAX_MODELS:
         raise ValueError(f"At most {MAX_MODELS:,} models can be fitted together")
-    best = np.zeros((len(groups), targets, width + 1))
-    if best.size == 0:
-        return LogisticModels(groups, best)
-    is_free = np.full(best.shape, intercept)
-    is_used = np.arange(width) < np.array(widths)[:, None]
-    is_free[..., :-1] = _varying_slots(rows, groups, width)[:, None] & is_used
-
-    step = np.zeros_like(best)
+    is_free = np.full((len(groups), targets, width + 1), intercept)
+    if is_free.size == 0:
+        return LogisticModels(groups, np.zeros(is_free.shape))
+    varies, typical = _feature_scales(rows, groups, width)
+    is_free[..., :-1] = varies[:, None] & (np.arange(width) < np.array(widths)[:, None])
+
+    best, step = np.zeros(is_free.shape), is_free * start
     best_loss = np.full(best.shape[:2], np.inf)
-    promise = np.zeros_like(best_loss)
     is_open = np.ones(best_loss.shape, bool)
     for _ in range(MAX_PASSES):
         # Small, nearly separable groups take longest, and their passes skip all other rows.
         open_rows = rows.where(F.col("group").isin(list(compress(groups, is_open.any(axis=1)))))
         trial = LogisticModels(groups, best + step)
-        row_count, loss, gradient, hessian = trial.derivatives(open_rows)
-        # A model whose step overshot stays where it was and tries half of it.
-        improved = is_open & (loss <= best_loss)
+        row_count, loss, gradient, hessian = trial.derivatives(open_rows, typical * _WIDEST_RANGE)
+        # A model whose step overshot, by more than rounding, stays put and tries half of it.
+        improved = is_open & (loss <= best_loss * (1 + 1e-12))
         best[improved] += step[improved]
         best_loss[improved] = loss[improved]
         newton = _newton_steps(gradient, hessian, is_free)
         step = np.where(improved[..., None], newton, step / 2)
-        promise = np.where(improved, -(gradient * newton).sum(axis=-1), promise / 2)
-        is_open &= promise > TOLERANCE * row_count
+
+        promise = -(gradient * newton).sum(axis=-1)
+        slope = (np.abs(gradient) * is_free / typical[:, None]).max(axis=-1)
+        is_flat = (promise <= TOLERANCE * row_count) & (slope <= SLOPE_TOLERANCE * row_count)
+        is_open &= ~(improved & (is_flat | (loss <= TOLERANCE * row_count)))
         if not is_open.any():
-            break
-    else:
-        log.warning("Some logistic regressions had not converged after %d passes", MAX_PASSES)
-    return LogisticModels(groups, best)
+            return LogisticModels(groups, best)
+    raise ArithmeticError(f"{is_open.sum()} regressions did not converge in {MAX_PASSES} passes")
 
 
-def _varying_slots(rows: DataFrame, groups: list[int], width: int) -> np.ndarray:
-    varying = (
+def _feature_scales(rows: DataFrame, groups: list[int], width: int) -> tuple[np.ndarray, ...]:
+    """Per group and slot: whether it varies, and the median size of its values other than 0."""
+    size = F.nullif(F.abs("value"), F.lit(0.0))
+    scales = (
         rows.where(F.col("group").isin(groups))
         .select("group", F.posexplode("features").alias("slot", "value"))
         .groupBy("group", "slot")
-        .agg((F.min("value") < F.max("value")).alias("varies"))
+        .agg(F.min("value") < F.max("value"), F.percentile_approx(size, 0.5, 20))
     )
-    varies = np.zeros((len(groups), width), bool)
-    for row in varying.collect():
-        varies[groups.index(row.group), row.slot] = row.varies
-    return varies
+    varies, typical = np.zeros((len(groups), width), bool), np.ones((len(groups), width + 1))
+    for group, slot, is_varying, median in scales.collect():
+        place = groups.index(group), slot
+        varies[place], typical[place] = is_varying, median or 1
+    return varies, typical
 
 
 def _newton_steps(gradient: np.ndarray, hessian: np.ndarray, is_free: np.ndarray) -> np.ndarray:

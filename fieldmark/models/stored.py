@@ -16,7 +16,7 @@ from fieldmark.functions.votes import VOTE_COLUMNS, ensemble_prediction, total
 from fieldmark.layout import FEATURES
 from fieldmark.models.arrays import to_lists, to_matrix
 from fieldmark.models.trees import Tree
-from fieldmark.sources.tables import read_table, table_path
+from fieldmark.sources.tables import read_table
 
 MAX_NODES = 500_000
 MODEL_TABLES = ("model_nodes", "model_weights")
@@ -169,13 +169,9 @@ class StoredEnsemble:
         self.logistic = StoredLogistic(weights)
 
     @classmethod
-    def read(cls, spark: SparkSession, tables: str, species: int | None = None) -> "StoredEnsemble":
-        """The ensemble in a folder of tables. Name the ``species`` if they hold one for each."""
-        stored = [read_table(spark, tables, name) for name in MODEL_TABLES]
-        if species is not None:
-            keyed = (spark.read.parquet(table_path(tables, name)) for name in MODEL_TABLES)
-            stored = [table.where(F.col("species_no") == species) for table in keyed]
-        return cls(*stored)
+    def read(cls, spark: SparkSession, tables: str) -> "StoredEnsemble":
+        """The ensemble in a folder of tables."""
+        return cls(*(read_table(spark, tables, name) for name in MODEL_TABLES))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each model's score and vote, the number of 1-``votes`` and the ``prediction``."""

@@ -5,12 +5,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmark.jobs import trainer
-from fieldmark.layout import DEFAULT_SPECIES
+from fieldmark.layout import DEFAULT_SPECIES, EVENT_ID, FEATURES
 from fieldmark.models import experiments, families
 from fieldmark.models.ensemble import BOOSTED, FOREST, LOGISTIC, TREE, Member
 from fieldmark.models.habitats import cluster_sites
+from fieldmark.models.store import ModelStore, refresh
+from fieldmark.models.stored import MODEL_TABLES
 from fieldmark.operators import occupancy
-from fieldmark.operators.examples import leave_fold_out, used_as
+from fieldmark.operators.deliveries import RECENCY, latest_deliveries
+from fieldmark.operators.examples import leave_fold_out, species_label, usable_rows, used_as
 from fieldmark.plans.inputs import read_examples, read_usable
 from fieldmark.sources.folders import publish_table, publishing
 from fieldmark.sources.scratch import output_folder
@@ -47,14 +50,6 @@ def train_ensemble(
     return trainer.train(spark, lines, output, species, form="parquet")
 
 
-def train_all_species_ensembles(
-    spark: SparkSession, tables: str, output: str | None = None
-) -> DataFrame:
-    """Fit and save the four-model ensemble of all 934 species together; report each accuracy."""
-    lines, output = table_path(tables, "labeled_lines"), output_folder(spark, output, "all-species")
-    return trainer.train_all_species(spark, lines, output, form="parquet")
-
-
 def predict_unlabeled(
     spark: SparkSession, tables: str, output: str | None = None, species: int = DEFAULT_SPECIES
 ) -> DataFrame:
@@ -74,6 +69,23 @@ def train_predict_score(
     return trainer.train_predict_score(spark, *paths, output, species, form="parquet")
 
 
+def refresh_stored_models(
+    spark: SparkSession, tables: str, output: str | None = None, species: int = DEFAULT_SPECIES
+) -> DataFrame:
+    """Retrain on the current checklists, and replace the stored models if the new ones are better.
+
+    ``output`` is a model store. A new one starts with a copy of the models in ``tables``.
+    """
+    store = ModelStore(spark, output_folder(spark, output, "model-store"))
+    if store.current() is None:
+        given = (read_table(spark, tables, name) for name in MODEL_TABLES)
+        store.promote(store.add("given", *given))
+    feed = read_table(spark, tables, "checklists")
+    narrow = feed.select(EVENT_ID, *RECENCY, *FEATURES, species_label(species).alias("label"))
+    examples = usable_rows(latest_deliveries(narrow).where(F.isnotnull("label")))
+    return refresh(store, experiments.training_table(examples))
+
+
 def train_decision_tree(
     spark: SparkSession, tables: str, output: str | None = None, species: int = DEFAULT_SPECIES
 ) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fieldmark.frames import small_table
 from fieldmark.layout import SLOT
 from fieldmark.models import experiments
+from fieldmark.models.classifiers import laid_out
 from fieldmark.models.ensemble import BOOSTED, FOREST, LOGISTIC, TREE, Ensemble
 from fieldmark.operators.examples import examples_of, leave_fold_out
 from fieldmark.plans import steps, training
@@ -104,6 +106,42 @@ def test_the_logistic_regression_reaches_the_lowest_loss(spark, awkward_tables,
     assert LOGISTIC.load(tmp_path / "out").intercept == 0
 
 
+def test_an_extreme_value_costs_the_saved_regression_nothing(spark, tmp_path):
+    lots = np.random.default_rng(3)
+    features = lots.normal(size=(500, len(SLOT)))
+    labels = (2 * features[:, 0] - features[:, 1] > lots.logistic(size=500)).astype(int)
+    lowest = lowest_log_loss(features[1:], labels[1:])
+    features[0, 0], labels[0] = -999999, 0
+    table = zip(range(500), labels.tolist(), features.tolist())
+    model = LOGISTIC.fit(small_table(spark, table, "row_key long, label int, features array<double>"))
+    LOGISTIC.save(model, tmp_path)
+    saved = LOGISTIC.load(tmp_path)
+    assert mean_log_loss(features @ saved.coefficients.toArray(), labels) <= lowest
+    assert not saved.getFitIntercept()
+
+
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    def forest_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = spark.range(0, 60_000, 1, cores).selectExpr(
+            "id AS row_key",
+            "transform(sequence(1, 16), slot -> double(hash(id, slot))) AS features",
+            "int(features[0] + features[1] > hash(id)) AS label",
+        )
+        return FOREST.fit(rows, maxDepth=2).toDebugString.partition("\n")[2]
+
+    assert forest_on(2) == forest_on(16)
+
+
+def test_members_share_one_layout_of_the_rows(awkward_rows):
+    with laid_out(awkward_rows.where("subset = 'train'")) as training:
+        for fold in range(4):
+            with laid_out(training.without_fold(fold)) as own:
+                plan = own.rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+                assert plan[0].startswith("Filter") and "InMemoryRelation" in plan[1]
+                assert own.count() == leave_fold_out(awkward_rows, fold).count()
+
+
 def test_a_model_depends_only_on_its_fit_rows(awkward_rows):
     others_flipped = awkward_rows.withColumn(
         "label", F.when(F.col("fold") != 1, F.col("label")).otherwise(1 - F.col("label"))
@@ -157,6 +195,7 @@ def test_the_learning_curve(spark, medium_tables, examples):
     sizes = [(percent, (examples.bucket < percent).sum()) for percent in (5, 10, 20, 40, 80)]
     assert [(row.data_percent, row.fit_rows) for row in curve] == sizes
     assert 0.75 <= curve[0].accuracy < curve[-1].accuracy
+    assert min(row.accuracy for row in curve) >= 0.75 and curve[-1].accuracy >= 0.81
 
 
 def test_regions_are_held_out_in_groups(spark, medium_tables, examples):
@@ -186,6 +225,22 @@ def test_season_and_climate_matter_most(spark, medium_tables):
     assert share[[6, 7]].sum() < 0.05
 
 
+def test_twenty_trees_keep_lowering_the_loss(spark, medium_tables):
+    losses = sorted(training.boosting_round_losses(spark, medium_tables).collect())
+    assert [row.round_no for row in losses] == list(range(1, 21))
+    assert (np.diff([row.fit_loss for row in losses]) < 0).all()
+    assert losses[-1].fit_loss < losses[-1].check_loss < 0.48
+
+
+def test_the_tree_of_the_best_depth_is_saved(spark, medium_tables, tmp_path):
+    trials = training.tune_tree_depth(spark, medium_tables, tmp_path / "out").toPandas()
+    trials = trials.sort_values("max_depth")
+    assert trials.max_depth.tolist() == [3, 5, 7, 9, 11, 13]
+    assert (trials.check_correct >= 0.73 * trials.check_rows).all()
+    assert trials.fit_correct.is_monotonic_increasing and trials.fit_correct.nunique() > 1
+    assert [TREE.load(tmp_path / "out").getMaxDepth()] == trials.max_depth[trials.chosen].tolist()
+
+
 def test_boosting_losses_are_those_of_the_shorter_models(awkward_rows):
     losses = sorted(experiments.boosting_losses(awkward_rows, trees=3).collect())
     assert losses[0].fit_loss > losses[1].fit_loss > losses[2].fit_loss

@@ -6,9 +6,8 @@ import numpy as np
 import pytest
 
 from fieldmark.models.habitats import cluster_sites
-from fieldmark.operators.occupancy import fit_occupancy
 from fieldmark.plans import exploration, shared_sql, training
-from tests.builders import checklist, frame, read_arrow
+from tests.builders import checklist, deliver, frame, read_arrow
 from tests.comparing import assert_same_rows, parsed_checklists, run_sql
 
 
@@ -22,7 +21,7 @@ def occupancy_by_hand(units: list[tuple[int, int]]) -> tuple[float, float]:
     return occupancy, detection
 
 
-def test_occupancy_matches_a_unit_by_unit_fit(spark):
+def test_occupancy_matches_a_unit_by_unit_fit(spark, tmp_path):
     lots = np.random.default_rng(2)
     tallies = {20: ["2", "0", "X", "-1", None], 21: ["1"], 22: ["X", "0"], 23: ["1", *"0" * 60]}
     rows = [
@@ -45,7 +44,8 @@ def test_occupancy_matches_a_unit_by_unit_fit(spark):
         detected = sum(k > 0 for _, k in units)
         expected.append((species, len(units), detected, *occupancy_by_hand(units)))
 
-    fitted = fit_occupancy(frame(spark, "checklists", rows))
+    deliver(tmp_path, "checklists", frame(spark, "checklists", rows).toArrow())
+    fitted = training.fit_occupancy(spark, tmp_path)
     assert_same_rows(
         fitted.toArrow().to_pylist(), [dict(zip(fitted.columns, row)) for row in expected]
     )

@@ -2,21 +2,14 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from fieldmark.frames import small_table
 from fieldmark.jobs import trainer
 from fieldmark.layout import SLOT
-from fieldmark.models import all_species, classifiers
-from fieldmark.models.evaluation import accuracy_by_model
-from fieldmark.models.growth import Bins, Grower
+from fieldmark.models import newton
 from fieldmark.models.newton import fit_logistic_models, shared_label
-from fieldmark.models.stored import StoredEnsemble
-from fieldmark.operators import records
-from fieldmark.operators.examples import is_test, with_split
 from fieldmark.plans import shared_sql, training
-from fieldmark.sources.tables import read_table, table_path
 from tests.builders import wide_line
 from tests.comparing import lowest_log_loss, mean_log_loss, parsed_checklists, run_sql
 
@@ -43,6 +36,29 @@ def test_newton_copes_with_constant_repeated_and_separating_features(spark):
     assert not models.weights[2].any()
 
 
+def test_one_extreme_value_does_not_stop_newton_early(spark, monkeypatch):
+    """An extreme row costs nothing if it agrees with the others, and else it cancels its feature."""
+    lots = np.random.default_rng(8)
+    features = lots.normal(size=(400, 3)) + 1
+    labels = (features @ (2, -1, -1) > lots.logistic(size=400)).astype(int)
+    cases = [(value, label) for value in (-999999.0, 1e9, -1e9, 1e200) for label in (0, 1)]
+    table = [
+        (group, *row)
+        for group, (value, label) in enumerate(cases)
+        for row in [([value, 1.0, 1.0], label), *zip(features.tolist(), labels.tolist())]
+    ]
+    rows = small_table(spark, table, "group int, features array<double>, label int").coalesce(1)
+    rows = rows.select("*", *shared_label(F.col("label")))
+
+    report = sorted(fit_logistic_models(rows, range(len(cases)), [3]).measure(rows).collect())
+    for (value, label), row in zip(cases, report, strict=True):
+        usable = features if (value > 0) == label else features[:, 1:]
+        assert row.loss / 400 == pytest.approx(lowest_log_loss(usable, labels), abs=1e-4)
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_logistic_models(rows, [0], [3])
+
+
 def test_every_common_species_gets_its_best_model(spark, awkward_tables, tmp_path):
     report = training.train_common_species(spark, awkward_tables, tmp_path / "out").collect()
     weights = dict(spark.read.parquet(str(tmp_path / "out")).collect())
@@ -84,6 +100,9 @@ def test_regions_with_enough_rows_get_their_best_model(spark, awkward_tables, tm
         scores = features[fit] @ saved[row.region].weights + saved[row.region].intercept
         assert row.log_loss == pytest.approx(mean_log_loss(scores, labels[fit]), abs=1e-9)
         assert row.log_loss <= lowest_log_loss(features[fit], labels[fit], intercept=True) + 1e-3
+        test = (regions == row.region) & (examples.bucket >= 80)
+        said = features[test] @ saved[row.region].weights + saved[row.region].intercept > 0
+        assert row.accuracy == pytest.approx((said == labels[test]).mean())
 
 
 def test_habitat_features_are_joined_and_fitted(spark, awkward_tables):
@@ -100,73 +119,22 @@ def test_habitat_features_are_joined_and_fitted(spark, awkward_tables):
     assert [row[:2] for row in report] == [("base", len(fit)), ("habitat", len(fit))]
     for row, features in zip(report, (base, habitat)):
         assert row.log_loss == pytest.approx(lowest_log_loss(features, fit.label.values), abs=1e-3)
+        assert row.accuracy >= 0.72
 
 
-def test_level_wise_growth_gives_the_trees_of_spark_ml(spark):
-    lots = np.random.default_rng(6)
-    features = lots.integers(0, 12, (4000, len(SLOT))).astype(float)
-    signal = np.sin(features[:, SLOT["bcr"]] * 2) + (features[:, 0] - features[:, 12]) / 6
-    labels = (signal > lots.logistic(size=4000) / 2).astype(int)
-    rows = small_table(
-        spark,
-        zip(range(4000), labels.tolist(), features.tolist()),
-        "row_key bigint, label int, features array<double>",
-    )
-
-    def grown_scores(categorical, tree_weights):
-        grower = Grower(Bins([np.arange(11.0)] * len(SLOT), categorical), 3, tree_weights)
-        binned, nodes, every_row = grower.bins.of(features), grower.new_root(), np.arange(4000)
-        while nodes["is_open"].any():
-            tasks = np.array_split(every_row, 3)
-            nodes = grower.split(
-                nodes, [grower.histogram(nodes, binned, 2 * labels - 1, own, [0]) for own in tasks]
-            )
-        return grower.score(nodes, binned, every_row)
-
-    tree = classifiers.apply_tree(classifiers.fit_tree(rows, maxDepth=3), rows)
-    boosted = classifiers.apply_boosted(classifiers.fit_boosted(rows, maxDepth=3, maxIter=3), tree)
-    expected = boosted.toPandas().sort_values("row_key")
-    # The classifier merges sibling leaves of one class; the regressor shows every leaf's mean.
-    vectors = rows.select("label", classifiers.categorical_vector())
-    regressor = DecisionTreeRegressor(featuresCol="vector", maxDepth=3, maxBins=4000).fit(vectors)
-    leaf_means = regressor.transform(vectors).select("prediction").toArrow()[0].to_numpy()
-    assert grown_scores(True, (1.0,)) == pytest.approx(2 * leaf_means - 1)
-    assert ((grown_scores(True, (1.0,)) > 0) == expected.tree_vote).all()
-    assert grown_scores(False, (1.0, 0.1, 0.1)) == pytest.approx(expected.boosted_score.to_numpy())
-
-
-def test_all_species_are_saved_as_they_were_measured(spark, medium_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(all_species, "ROWS_PER_TASK", 1000)
-    lines, output = table_path(medium_tables, "labeled_lines"), tmp_path / "out"
-    report = trainer.train_all_species(spark, lines, output, range(25, 28), form="parquet")
-    metrics = {row.species_no: row for row in report.collect()}
-    assert set(metrics) == {25, 26, 27}
-    assert metrics[26].accuracy >= 0.77
-    assert metrics[26].tree_accuracy >= 0.66
-    assert min(metrics[26][f"{m}_accuracy"] for m in ("forest", "boosted", "logistic")) >= 0.72
-
-    table = read_table(spark, medium_tables, "labeled_lines")
-    for species in (25, 26):
-        classified = records.classify_lines(table, species)
-        held_out = with_split(records.example_lines(classified)).where(is_test())
-        saved = StoredEnsemble.read(spark, output, species)
-        assert {model: len(trees) for model, trees in saved.trees.models.items()} == {
-            "tree": 1,
-            "forest": 10,
-            "boosted": 5,
-        }
-        for row in accuracy_by_model(saved.predict(held_out)).collect():
-            column = "accuracy" if row.model == "ensemble" else f"{row.model}_accuracy"
-            assert row.test_rows == metrics[species].test_rows
-            assert row.accuracy == metrics[species][column]
-
-
-def test_species_that_are_always_never_or_not_counted(spark, tmp_path):
+def test_each_species_is_published_on_its_own(spark, tmp_path):
+    """One species is always present, one never, and one never counted."""
     lines = [wide_line(f"S{no}", {2: str(no), 19: "1", 21: "X"}) for no in range(1, 60)]
-    wide = tmp_path / "wide.csv"
+    wide, output = tmp_path / "wide.csv", tmp_path / "out"
     wide.write_text("\n".join([*lines, "", wide_line(changes={2: "junk"})]))
-    report = trainer.train_all_species(spark, wide, tmp_path / "out", range(19, 22))
-    always, never, uncounted = sorted(report.collect())
+    trainer.train_all_species(spark, wide, output, range(19, 20))
+    finished = set((output / "19").rglob("*"))
+
+    report = trainer.train_all_species(spark, wide, output, range(19, 22))
+    always, never, uncounted = sorted(report.where("model = 'ensemble'").collect())
+    assert set((output / "19").rglob("*")) == finished
     assert always.test_present == always.test_rows == never.test_rows > 0
     assert (always.accuracy, never.accuracy, uncounted.accuracy) == (1, 1, None)
-    assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).count() == 2
+    assert spark.read.parquet(str(output / "quarantine")).count() == 2
+    saved = spark.read.json(f"{output}/*/settings").select("species", F.size("unfitted"))
+    assert dict(saved.collect()) == {19: 0, 20: 0, 21: 4}

@@ -123,6 +123,19 @@ def test_the_chain_resumes_from_saved_models(spark, raw, trained, tmp_path, monk
         trainer.train_predict_score(spark, *paths, species=27)
 
 
+def test_the_chain_runs_on_tables_of_lines(spark, medium_tables, trained, tmp_path):
+    shutil.copytree(trained[0], tmp_path / "models")
+    scores = training.train_predict_score(spark, medium_tables, tmp_path).collect()
+    assert len(scores) == 5
+    assert all(row.accuracy >= {"tree": 0.61, "ensemble": 0.75}.get(row.model, 0.7) for row in scores)
+
+
+def test_the_chain_checks_all_paths_before_it_trains(spark, raw, tmp_path):
+    with pytest.raises(FileNotFoundError, match="Input to predict"):
+        trainer.train_predict_score(spark, raw / "labeled", raw / "absent", raw / "observed", tmp_path)
+    assert list(tmp_path.iterdir()) == []
+
+
 @pytest.mark.parametrize(
     ("job", "folder"),
     [(prediction.predict_ensemble, "."), (training.predict_unlabeled, "predictions")],

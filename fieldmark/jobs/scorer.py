@@ -2,17 +2,17 @@
 
 import sys
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from fieldmark.frames import collect_bounded, localize
+from fieldmark.frames import localize
 from fieldmark.operators import scoring
 from fieldmark.operators.scoring import ResultFiles
 from fieldmark.session import concurrently
 from fieldmark.sources.folders import require_path
-from fieldmark.sources.text import read_lines
-
-MAX_PRINTED_FILES = 1_000_000
+from fieldmark.sources.text import files_without_lines, read_lines
 
 _FAULTS = {"field_count": "a line lacks exactly two fields", "id_mismatch": "the event ids differ"}
 
@@ -26,11 +26,13 @@ def score_in_step(
     to standard error.
     """
     results, truth = _read_sides(spark, result_path, truth_path, form)
+    if form == "parquet":
+        results, truth = results.renumbered(), truth.renumbered()
     scores = localize(scoring.score_in_step(results, truth))
-    files = _one_per_file(scores)
-    _print_reports((file for file in files if file.status == "ok"), named=len(files) > 1)
-    if any(file.status != "ok" for file in files):
-        for fault in _one_per_file(scoring.offending_lines(scores, results, truth)):
+    is_accepted = F.col("status") == "ok"
+    _print_reports(localize(scores.where(is_accepted)), named=len(scores.take(2)) > 1)
+    if not scores.where(~is_accepted).isEmpty():
+        for fault in _by_name(scoring.offending_lines(scores, results, truth)):
             print(
                 f"{fault.file_name}: rejected at line {fault.line_no}, {_FAULTS[fault.status]}",
                 f"  result: {fault.result_line}",
@@ -51,23 +53,35 @@ def score_by_id(
 ) -> DataFrame:
     """Score each file under ``result_path`` by event id, print its report and return its row.
 
-    With ``strict``, a malformed line or an id that cannot be matched raises ``ValueError``.
+    With ``strict``, a malformed line, an id that cannot be matched or a file that cannot be read
+    raises ``ValueError``.
     """
-    scores = localize(scoring.score_by_id(*_read_sides(spark, result_path, truth_path, form)))
-    files = _one_per_file(scores)
-    for file in files:
-        if strict and (file.malformed_lines or file.skipped_ids):
-            raise ValueError(
-                f"{file.file_name} has {file.malformed_lines} malformed lines "
-                f"and {file.skipped_ids} ids that cannot be matched"
-            )
-    _print_reports(files, named=len(files) > 1)
+    sides = _read_sides(spark, result_path, truth_path, form, strict)
+    scores = localize(scoring.score_by_id(*sides))
+    flawed = scores.where((F.col("malformed_lines") > 0) | (F.col("skipped_ids") > 0))
+    if strict and (file := flawed.orderBy("file_name").first()):
+        raise ValueError(
+            f"{file.file_name} has {file.malformed_lines} malformed lines "
+            f"and {file.skipped_ids} ids that cannot be matched"
+        )
+    _print_reports(scores, named=len(scores.take(2)) > 1)
     return scores
 
 
-def read_results(spark: SparkSession, path: str, form: str = "text") -> ResultFiles:
-    """Read a result file or a folder of them."""
-    return ResultFiles(read_lines(spark, path, form))
+def read_results(
+    spark: SparkSession, path: str, form: str = "text", strict: bool = False
+) -> ResultFiles:
+    """Read a result file or a folder of them, empty files included.
+
+    Files that Spark skips for their names are reported on standard error, or refused if ``strict``.
+    """
+    empty, hidden = files_without_lines(spark, path) if form == "text" else (None, [])
+    for uri in hidden:
+        message = f"{uri} cannot be read, because its name starts with '_' or '.'"
+        if strict:
+            raise ValueError(message)
+        print(message, file=sys.stderr)
+    return ResultFiles(read_lines(spark, path, form), empty)
 
 
 def read_truth(spark: SparkSession, path: str, form: str = "text") -> ResultFiles:
@@ -79,19 +93,25 @@ def read_truth(spark: SparkSession, path: str, form: str = "text") -> ResultFile
 
 
 def _read_sides(
-    spark: SparkSession, result_path: str, truth_path: str, form: str
+    spark: SparkSession, result_path: str, truth_path: str, form: str, strict: bool = False
 ) -> tuple[ResultFiles, ResultFiles]:
     require_path(spark, result_path, "Result path")
     require_path(spark, truth_path, "Truth path")
-    paths = {read_results: result_path, read_truth: truth_path}
-    return tuple(concurrently(spark, lambda read: read(spark, paths[read], form), paths).values())
+    reads = (
+        partial(read_results, spark, result_path, form, strict),
+        partial(read_truth, spark, truth_path, form),
+    )
+    return tuple(concurrently(spark, lambda read: read(), reads).values())
 
 
-def _one_per_file(rows: DataFrame) -> list[Row]:
-    return sorted(collect_bounded(rows, MAX_PRINTED_FILES, "report"), key=lambda row: row.file_name)
+def _by_name(files: DataFrame) -> Iterable[Row]:
+    """Rows in the order of ``file_name``. Many are fetched a partition at a time."""
+    if files.isLocal():
+        return sorted(files.collect(), key=lambda file: file.file_name)
+    return files.orderBy("file_name").toLocalIterator()
 
 
-def _print_reports(files: Iterable[Row], named: bool) -> None:
-    for file in files:
+def _print_reports(scores: DataFrame, named: bool) -> None:
+    for file in _by_name(scores):
         report = file.report or "Nothing to score"
         print(f"{file.file_name}: {report}" if named else report)

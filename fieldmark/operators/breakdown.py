@@ -90,23 +90,24 @@ def _resampled_accuracies(kinds: DataFrame, resamples: int, seed: int) -> DataFr
     of the draws among blocks from a shared seed, and each then divides its own share. Together
     that is exactly a multinomial draw.
     """
-    block_count = kinds.count() // KINDS_PER_BLOCK + 1
-    sizes = F.collect_list(F.struct("block", "sites")).over(Window.partitionBy("file_name"))
+    of_file = Window.partitionBy("file_name")
+    sizes = F.collect_list(F.struct("block", "sites")).over(of_file)
     blocks = (
-        kinds.withColumn("block", F.pmod(F.hash("total", "correct"), F.lit(block_count)))
-        .groupBy("file_name", "block")
+        kinds.withColumn("blocks", F.ceil(F.count("*").over(of_file) / KINDS_PER_BLOCK))
+        .withColumn("block", F.pmod(F.hash("total", "correct"), "blocks"))
+        .groupBy("file_name", "blocks", "block")
         .agg(
             F.sort_array(F.collect_list(F.array("sites", "total", "correct"))).alias("kinds"),
             F.sum("sites").alias("sites"),
         )
         .withColumn("sizes", sizes)
-        .repartition(block_count, "file_name", "block")
+        .repartition(kinds.count() // KINDS_PER_BLOCK + 1, "file_name", "block")
     )
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
-                yield _draw_block(block, block_count, resamples, seed)
+                yield _draw_block(block, resamples, seed)
 
     return with_accuracy(
         blocks.mapInArrow(draw, "file_name string, resample bigint, total bigint, correct bigint")
@@ -115,8 +116,8 @@ def _resampled_accuracies(kinds: DataFrame, resamples: int, seed: int) -> DataFr
     )
 
 
-def _draw_block(block: dict, block_count: int, resamples: int, seed: int) -> pa.RecordBatch:
-    sizes = np.zeros(block_count, np.int64)
+def _draw_block(block: dict, resamples: int, seed: int) -> pa.RecordBatch:
+    sizes = np.zeros(block["blocks"], np.int64)
     for other in block["sizes"]:
         sizes[other["block"]] = other["sites"]
     file_seed = [seed, zlib.crc32(block["file_name"].encode())]

@@ -1,18 +1,19 @@
 """Several result files at once: comparing them, letting them vote and picking the best team."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldmark.frames import collect_bounded, named_struct, small_table
+from fieldmark.frames import broadcast_if_small, named_struct, small_table
 from fieldmark.functions.metrics import sum_if
 from fieldmark.functions.votes import majority, mean_vote
 from fieldmark.layout import EVENT_ID
-from fieldmark.operators.pair_counts import count_pairs
+from fieldmark.operators.pair_counts import count_pairs_by_tile
 from fieldmark.operators.scoring import ResultFiles, is_correct, matched_ids, with_accuracy
 from fieldmark.sources.scratch import materialize
 
-# The comparison has a row for every two files: half a million at this size.
-MAX_COMPARED_FILES = 1000
+FILES_PER_BLOCK = 256
 
 
 def _vote() -> Column:
@@ -40,15 +41,20 @@ def compare_files(results: ResultFiles, truth: ResultFiles) -> DataFrame:
 
     Each file is three items: "is right", "is wrong" and "gave this wrong value". An id makes one
     set of the first two kinds and one set of the third per wrong value. Every figure is then a
-    count of item pairs, so the entries are never joined with themselves.
+    count of item pairs, so the entries are never joined with themselves. Many files are cut into
+    blocks, and every two blocks make a tile that is counted on its own.
     """
-    listed = collect_bounded(results.names(), MAX_COMPARED_FILES, "list of files to compare")
-    names = sorted(row.file_name for row in listed)
-    files = F.broadcast(
-        small_table(results.lines.sparkSession, enumerate(names), "file_no int, file_name string")
-    )
+    file_count = max(results.names().count(), 1)
+    block_size, blocks = min(file_count, FILES_PER_BLOCK), math.ceil(file_count / FILES_PER_BLOCK)
+    # The window numbers one row per file.
+    file_no = F.row_number().over(Window.orderBy("file_name")) - 1
+    files = broadcast_if_small(results.names().select(file_no.alias("file_no"), "file_name"))
+
     right, wrong, wrong_alike = kinds = range(3)
-    first_item = F.col("file_no") * len(kinds)
+    own, other = F.floor(F.col("file_no") / block_size), F.col("other_block")
+    tile = F.least(own, other) * blocks + F.greatest(own, other)
+    place_in_tile = F.col("file_no") % block_size + (own > other).cast("int") * block_size
+    first_item = place_in_tile * len(kinds)
     outcome = named_struct(
         wrong_value=F.lit(None).cast("string"),
         item=first_item + F.when(is_correct(), right).otherwise(wrong),
@@ -58,11 +64,17 @@ def compare_files(results: ResultFiles, truth: ResultFiles) -> DataFrame:
     sets = (
         matched_ids(results, truth)
         .join(files, "file_name")
-        .select(EVENT_ID, F.inline(items))
-        .groupBy(EVENT_ID, "wrong_value")
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select(EVENT_ID, tile.alias("tile"), F.inline(items))
+        .groupBy(EVENT_ID, "tile", "wrong_value")
         .agg(F.collect_list("item").alias("items"))
+        .sortWithinPartitions("tile")
     )
 
+    low, high = F.floor(F.col("tile") / blocks), F.col("tile") % blocks
+    place_a, place_b = (F.floor(F.col(item) / len(kinds)) for item in ("item_a", "item_b"))
+    spans_its_tile = (low == high) | ((place_a < block_size) & (place_b >= block_size))
+
     def ids_with(kind_a: int, kind_b: int) -> Column:
         a, b = F.col("item_a") % len(kinds), F.col("item_b") % len(kinds)
         return sum_if("together", (a == kind_a) & (b == kind_b))
@@ -76,8 +88,10 @@ def compare_files(results: ResultFiles, truth: ResultFiles) -> DataFrame:
         "mcnemar": F.try_divide(F.pow(only_a - only_b, 2), only_a + only_b),
     }
     return (
-        count_pairs(sets, len(names) * len(kinds))
-        .withColumns({side: (F.col(f"item_{side}") / len(kinds)).cast("int") for side in "ab"})
+        count_pairs_by_tile(sets, min(blocks, 2) * block_size * len(kinds))
+        .where(spans_its_tile)
+        .withColumn("a", low * block_size + place_a)
+        .withColumn("b", high * block_size + place_b % block_size)
         .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")
         .agg(*(figure.alias(name) for name, figure in figures.items()))

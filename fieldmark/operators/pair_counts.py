@@ -1,6 +1,8 @@
 """How often two items share a set, without ever turning the pairs of a set into rows."""
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +21,32 @@ def count_pairs(sets: DataFrame, universe: int) -> DataFrame:
     items count the sets that hold that item. Each task adds its sets into one square matrix, so
     what it shuffles is bounded by the universe, however many and however long the sets are.
     """
+    return count_pairs_by_tile(sets.withColumn("tile", F.lit(0)), universe).drop("tile")
 
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((universe, universe), np.int64)
+
+def count_pairs_by_tile(sets: DataFrame, universe: int) -> DataFrame:
+    """``count_pairs`` for each ``tile`` apart. Sort by it: each run of a tile takes a matrix."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.ListArray]]:
         for batch in batches:
             for start in range(0, batch.num_rows, _SETS_PER_STEP):
-                _add_sets(together, batch["items"].slice(start, _SETS_PER_STEP))
-        a, b = np.nonzero(np.triu(together))
-        yield pa.record_batch(
-            {"item_a": a.astype(np.int32), "item_b": b.astype(np.int32), "together": together[a, b]}
-        )
+                tiles, items = batch.slice(start, _SETS_PER_STEP).columns
+                for tile in tiles.unique().to_pylist():
+                    yield tile, items.filter(tiles.to_numpy() == tile)
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile, run in groupby(runs(batches), itemgetter(0)):
+            together = np.zeros((universe, universe), np.int64)
+            for _, items in run:
+                _add_sets(together, items)
+            a, b = np.nonzero(np.triu(together))
+            columns = np.full(len(a), tile), a.astype(np.int32), b.astype(np.int32), together[a, b]
+            yield pa.record_batch(list(columns), ["tile", "item_a", "item_b", "together"])
 
     return (
-        sets.select("items")
-        .mapInArrow(count_partition, "item_a int, item_b int, together bigint")
-        .groupBy("item_a", "item_b")
+        sets.select("tile", "items")
+        .mapInArrow(count_partition, "tile bigint, item_a int, item_b int, together bigint")
+        .groupBy("tile", "item_a", "item_b")
         .agg(F.sum("together").alias("together"))
     )
 

@@ -12,6 +12,8 @@ from fieldmark.frames import broadcast_if_small, localize, with_parsed
 from fieldmark.functions.lines import result_fields
 from fieldmark.functions.metrics import accuracy_report, precision_and_recall, sum_if
 from fieldmark.layout import EVENT_ID
+from fieldmark.operators.ordering import with_running_totals
+from fieldmark.sources.scratch import materialize
 
 TRUTH_FILE = "truth"
 FILES_PER_ROSTER = 1000
@@ -29,11 +31,18 @@ def parse_entries(lines: DataFrame) -> DataFrame:
 
 
 class ResultFiles:
-    """Any number of ``id,value`` files, given as ``(file_name, line_no, line)`` rows."""
+    """Any number of ``id,value`` files, given as ``(file_name, line_no, line)`` rows.
 
-    def __init__(self, lines: DataFrame):
+    ``empty_files`` holds the ``file_name`` of further files, which may have no line at all.
+    """
+
+    def __init__(self, lines: DataFrame, empty_files: DataFrame | None = None):
         self.lines = lines
-        self._headers = localize(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+        places = lines.select("file_name", "line_no")
+        if empty_files is not None:
+            places = places.unionByName(empty_files, allowMissingColumns=True)
+        headers = localize(places.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+        self._headers = headers if headers.isLocal() else materialize(headers)
 
     @classmethod
     def truth(cls, lines: DataFrame) -> "ResultFiles":
@@ -46,9 +55,15 @@ class ResultFiles:
 
     def body(self) -> DataFrame:
         """All lines but the first of each file."""
-        return self.lines.join(
-            broadcast_if_small(self._headers), ["file_name", "line_no"], "left_anti"
-        )
+        headers = F.broadcast(self._headers) if self._headers.isLocal() else self._headers
+        return self.lines.join(headers, ["file_name", "line_no"], "left_anti")
+
+    def renumbered(self) -> "ResultFiles":
+        """The same files with their lines counted from 1, whatever gaps their numbers had."""
+        ones = self.lines.withColumn("lines", F.lit(1))
+        counted = with_running_totals(ones, "file_name", ["line_no"], ["lines"])
+        lines = counted.select("file_name", F.col("lines_so_far").alias("line_no"), "line")
+        return ResultFiles(materialize(lines), self.names())
 
     def parsed(self) -> DataFrame:
         """The body as ``parse_entries`` gives it."""

@@ -20,7 +20,7 @@ def _sides(spark: SparkSession, tables: str) -> tuple[ResultFiles, ResultFiles]:
 
 def score_results(spark: SparkSession, tables: str) -> DataFrame:
     """Walk each result file and the truth in step, reject faulty files and report accuracy."""
-    return scoring.score_in_step(*_sides(spark, tables))
+    return scoring.score_in_step(*(side.renumbered() for side in _sides(spark, tables)))
 
 
 def score_results_by_id(spark: SparkSession, tables: str) -> DataFrame:

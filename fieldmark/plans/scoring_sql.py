@@ -1,6 +1,6 @@
 """What the jobs of ``scoring`` return, in DuckDB SQL."""
 
-from fieldmark.plans.shared_sql import RESULTS, filled, number, ratio, whole, wide_lines
+from fieldmark.plans.shared_sql import RESULTS, filled, line_pairs, number, ratio, whole, wide_lines
 
 _ACCURACY = f"{ratio('correct', 'total')} AS accuracy"
 _MILLIONTHS = "(2000000 * correct + total) // nullif(2 * total, 0)"
@@ -9,11 +9,11 @@ _REPORT = f"""
 _COUNTS = "count(truth) AS total, count(*) FILTER (value = truth) AS correct"
 
 SCORES_IN_STEP = f"""
-WITH {RESULTS},
+WITH {RESULTS}, {line_pairs('place')},
 judged AS (
-    SELECT file_name, coalesce(arg_min(fault, line_no), 'ok') AS status,
-           min(line_no) FILTER (fault IS NOT NULL) AS fault_line_no,
-           CASE WHEN count(fault) = 0 THEN count(line_no) END AS total,
+    SELECT file_name, coalesce(arg_min(fault, place), 'ok') AS status,
+           min(place) FILTER (fault IS NOT NULL) AS fault_line_no,
+           CASE WHEN count(fault) = 0 THEN count(place) END AS total,
            CASE WHEN count(fault) = 0 THEN count(*) FILTER (is_correct) END AS correct
     FROM files LEFT JOIN pairs USING (file_name) GROUP BY file_name)
 SELECT *, {_ACCURACY}, {_REPORT} FROM judged

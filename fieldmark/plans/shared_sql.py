@@ -163,7 +163,8 @@ stripped AS (
                 ELSE [] END AS f
     FROM both_sides),
 body AS (
-    SELECT * FROM stripped QUALIFY line_no > min(line_no) OVER (PARTITION BY side, file_name)),
+    SELECT *, row_number() OVER (PARTITION BY side, file_name ORDER BY line_no) AS place
+    FROM stripped QUALIFY place > 1),
 files AS (SELECT DISTINCT file_name FROM result_lines),
 claims AS (
     SELECT side, file_name, f[1] AS sampling_event_id, count(*) AS entries, min(f[2]) AS value
@@ -174,9 +175,14 @@ seen AS (
     FROM claims WHERE side = 'truth'),
 matched AS (
     SELECT file_name, sampling_event_id, value, truth
-    FROM said JOIN seen USING (sampling_event_id) WHERE entries = 1 AND truth_entries = 1),
+    FROM said JOIN seen USING (sampling_event_id) WHERE entries = 1 AND truth_entries = 1)"""
+
+
+def line_pairs(position: str) -> str:
+    """``pairs``: the result and truth lines that have the same ``line_no``, or the same ``place``."""
+    return f"""
 pairs AS (
-    SELECT r.file_name, r.line_no, r.f[2] = t.f[2] AS is_correct,
+    SELECT r.file_name, r.place, r.f[2] = t.f[2] AS is_correct,
            CASE WHEN len(r.f) <> 2 OR len(t.f) <> 2 THEN 'field_count'
                 WHEN r.f[1] <> t.f[1] THEN 'id_mismatch' END AS fault
-    FROM body r JOIN body t ON r.line_no = t.line_no AND r.side = 'result' AND t.side = 'truth')"""
+    FROM body r JOIN body t USING ({position}) WHERE r.side = 'result' AND t.side = 'truth')"""

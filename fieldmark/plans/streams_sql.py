@@ -10,6 +10,7 @@ from fieldmark.plans.shared_sql import (
     SUBSET,
     VOTED_EXAMPLES,
     VOTED_ROWS,
+    line_pairs,
     number,
     ratio,
     whole,
@@ -52,7 +53,7 @@ WHERE obs_date IS NOT NULL AND label IS NOT NULL GROUP BY ALL
 """
 
 RUNNING_SCORES = f"""
-WITH {RESULTS}
+WITH {RESULTS}, {line_pairs('line_no')}
 SELECT file_name, count(*) FILTER (fault = 'field_count') AS field_faults,
        count(*) FILTER (fault = 'id_mismatch') AS id_faults,
        count(*) FILTER (fault IS NULL) AS total,

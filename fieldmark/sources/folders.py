@@ -59,6 +59,21 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def walk(self) -> Iterator[tuple[str, int | None]]:
+        """The URI and size of each file under this path or pattern.
+
+        An entry that Spark's readers skip for its name has the size None, and is not entered.
+        """
+        pending = list(self._files.globStatus(self._path) or [])
+        named = len(pending)
+        for place, status in enumerate(pending):
+            path, is_folder = status.getPath(), status.isDirectory()
+            is_hidden = path.getName().startswith(("_", "."))
+            if is_folder and (place < named or not is_hidden):
+                pending.extend(self._files.listStatus(path))
+            else:
+                yield path.toUri().toString(), None if is_hidden else status.getLen()
+
     def create_folder(self, temporary: bool = False) -> None:
         """Make this folder, which must be new. A temporary one goes when the application ends."""
         if self.exists():
@@ -74,7 +89,8 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
-    def _remove(self) -> None:
+    def remove(self) -> None:
+        """Delete what is here. Only for a file or folder that this very run has made."""
         self._files.delete(self._path, True)
 
 
@@ -128,9 +144,9 @@ def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterato
         flag = target.sibling(_moving_flag(target.name))
         flag._touch()
         Location(spark, content)._move_to(target)
-        flag._remove()
+        flag.remove()
     finally:
-        staging._remove()
+        staging.remove()
 
 
 def publish_table(

@@ -3,6 +3,7 @@
 import logging
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +16,18 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    return _usable_folder(folder, context.master)
+
+
+@cache
+def _usable_folder(folder: str | None, master: str) -> str:
+    if master.startswith("local"):
+        return (folder or tempfile.mkdtemp(prefix="fieldmark-")).rstrip("/")
+    if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldmark-"))
-    return context.getCheckpointDir()
+    if folder.startswith("file:"):
+        log.warning("Every machine of the cluster must have %s mounted", folder)
+    return folder.rstrip("/")
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:

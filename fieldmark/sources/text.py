@@ -4,23 +4,27 @@ A cluster writes one logical file as a folder of ordered ``part-*`` files. The r
 folder for a single file, so nothing ever has to pass through one task to be written or scored.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldmark.frames import broadcast_if_small, localize
+from fieldmark.frames import broadcast_if_small, localize, small_table
 from fieldmark.layout import EVENT_ID, HEADER_TOKEN
 from fieldmark.sources.folders import Location
 from fieldmark.sources.scratch import materialize
 from fieldmark.sources.tables import LINES_SCHEMA
 
-FORMS = ("text", "numbered", "parquet")
+FORMS = ("text", "parquet")
 RESULT_HEADER = f"{HEADER_TOKEN},PREDICTION"
 
 _NAME_PREFIX = "file_name="
 _SCHEME_AND_HOST = r"^[\w+.-]+:(//[^/]*)?"
 
+# What writers leave beside their output.
+_BOOKKEEPING = re.compile(r"(/_SUCCESS|/_temporary|\.crc|\.moving|\.(staging|replaced)-\w+)$")
+
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """The column ``line`` of all text files under ``path``, compressed or not."""
@@ -38,8 +42,6 @@ def read_lines(
     ``form`` is one of:
 
     * ``text``: plain lines, counted from 1.
-    * ``numbered``: each line starts with its number and a tab, as ``cat -n`` writes it. An
-      excerpt of a file keeps its places that way.
     * ``parquet``: a table of ``line_no``, ``line`` and, unless it is one file, ``file_name``.
 
     ``parse`` may replace ``line`` by what the caller needs of it, so that less is stored. It must
@@ -51,16 +53,7 @@ def read_lines(
     if form == "parquet":
         table = spark.read.schema(LINES_SCHEMA).parquet(str(path))
         return materialize(parse(table.fillna({"file_name": root.name})))
-    lines = scan_text(spark, path)
-    if form == "numbered":
-        parts = F.split("line", "\t", 2)
-        numbered = lines.select(
-            _file_name(F.col("_metadata.file_path"), root).alias("file_name"),
-            F.trim(parts[0]).cast("bigint").alias("line_no"),
-            F.get(parts, 1).alias("line"),
-        )
-        return materialize(parse(numbered))
-    placed = lines.select(
+    placed = scan_text(spark, path).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_row"),
@@ -69,6 +62,18 @@ def read_lines(
     return _count_lines(materialize(parse(placed)), root)
 
 
+def files_without_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """What ``read_lines`` gives no sign of: each empty ``file_name``, and the hidden paths.
+
+    Spark reads no file whose name starts with ``_`` or a dot.
+    """
+    root = Location(spark, path)
+    unread = [(uri, size) for uri, size in root.walk() if not size]
+    empty = small_table(spark, [(uri,) for uri, size in unread if size == 0], "uri string")
+    hidden = [uri for uri, size in unread if size is None and not _BOOKKEEPING.search(uri)]
+    return empty.select(_file_name(F.col("uri"), root).alias("file_name")), hidden
+
+
 def _count_lines(placed: DataFrame, root: Location) -> DataFrame:
     """Number the lines by adding up the sizes of the splits before theirs. No line is sorted."""
     part_no = F.regexp_extract("_path", r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
@@ -120,14 +125,13 @@ def write_text(lines: DataFrame, path: str, compression: str = "none") -> None:
     lines.select(_on_one_line()).write.text(str(path), compression)
 
 
-def write_lines(lines: DataFrame, path: str, numbered: bool = False) -> None:
-    """Write a table of lines as one logical text file per ``file_name``, for ``read_lines``."""
-    text = _on_one_line()
-    if numbered:
-        text = F.concat_ws("\t", "line_no", text)
-    else:
-        lines = lines.orderBy("file_name", "line_no")
-    lines.select("file_name", text.alias("line")).write.partitionBy("file_name").text(str(path))
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a table of lines as one logical text file per ``file_name``, for ``read_lines``.
+
+    The names become those of folders, so they must be neither empty nor very long.
+    """
+    in_order = lines.orderBy("file_name", "line_no").select("file_name", _on_one_line())
+    in_order.write.partitionBy("file_name").text(str(path))
 
 
 def write_result_file(

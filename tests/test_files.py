@@ -58,12 +58,11 @@ def test_a_pattern_picks_some_files(spark, tmp_path):
     assert_same_rows(rows_of(read_lines(spark, tmp_path / "*.csv")), expected)
 
 
-@pytest.mark.parametrize("form", ["text", "numbered"])
-def test_written_lines_read_back(spark, tmp_path, form):
+def test_written_lines_read_back(spark, tmp_path):
     files = {"007": [f"S{no},\t1" for no in range(500)], "a/b=c d+%.csv": ["", '"quoted', "é"]}
     with settings(spark, MANY_PARTS):
-        write_lines(line_table(spark, files).repartition(5), tmp_path / "out", form == "numbered")
-    assert_same_rows(rows_of(read_lines(spark, tmp_path / "out", form)), line_rows(files))
+        write_lines(line_table(spark, files).repartition(5), tmp_path / "out")
+    assert_same_rows(rows_of(read_lines(spark, tmp_path / "out")), line_rows(files))
 
 
 @pytest.mark.parametrize("row_count", [0, 2000])
@@ -106,6 +105,7 @@ def test_output_that_was_only_half_moved_counts_as_absent(spark, tmp_path):
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     stored = materialize(spark.range(3))
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+    assert spark.sparkContext.getCheckpointDir() is None
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -77,6 +77,42 @@ def test_strict_scoring_accepts_only_complete_files(spark, files):
         scorer.score_by_id(spark, results / "short", truth, strict=True)
 
 
+def test_empty_files_are_scored_and_hidden_ones_reported(spark, files, tmp_path, capsys):
+    _, truth = files
+    for name, text in {"a.csv": truth.read_text(), "empty ü%.csv": "", "_SUCCESS": ""}.items():
+        (tmp_path / name).write_text(text)
+    with pytest.raises(ValueError, match="empty ü%.csv has 0 malformed lines and 2 ids"):
+        scorer.score_by_id(spark, tmp_path, truth, strict=True)
+
+    (tmp_path / "_b.csv").write_text(truth.read_text())
+    scores = scorer.score_in_step(spark, tmp_path, truth).select("file_name", "total")
+    assert dict(scores.collect()) == {"a.csv": 2, "empty ü%.csv": 0}
+    complaints = capsys.readouterr().err
+    assert "_b.csv cannot be read" in complaints and "_SUCCESS" not in complaints
+    with pytest.raises(ValueError, match="_b.csv cannot be read"):
+        scorer.score_by_id(spark, tmp_path, truth, strict=True)
+
+
+def test_any_number_of_reports_is_printed(spark, files, capsys, monkeypatch):
+    monkeypatch.setattr("fieldmark.frames.SMALL_TABLE_ROWS", 2)
+    scorer.score_by_id(spark, *files)
+    assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == sorted(RESULTS)
+
+
+def test_over_a_thousand_files_are_compared(spark):
+    guesses = np.array(["1", "0", "?"])[np.arange(1001) % 3]
+    files = {f"{no:04d}": ["h", f"S1,{guess}", "S2,0"] for no, guess in enumerate(guesses)}
+    truth = ResultFiles.truth(line_table(spark, {"t": ["h", *TRUTH]}))
+    found = comparison.compare_files(ResultFiles(line_table(spark, files)), truth).toArrow()
+    found = found.sort_by([("file_a", "ascending"), ("file_b", "ascending")]).to_pandas()
+    a, b = np.triu_indices(1001, 1)
+    right = guesses == "1"
+    assert (found.file_a.astype(int) == a).all() and (found.file_b.astype(int) == b).all()
+    assert (found.shared == 2).all() and (found.same_value == 1 + (guesses[a] == guesses[b])).all()
+    assert (found.only_a == (right[a] & ~right[b])).all()
+    assert (found.only_b == (~right[a] & right[b])).all()
+
+
 def test_the_scorer_checks_its_paths(spark, files):
     results, truth = files
     with pytest.raises(FileNotFoundError, match="Result path"):
@@ -88,7 +124,9 @@ def test_the_scorer_checks_its_paths(spark, files):
 
 
 def test_the_scorer_also_reads_tables_of_lines(spark, awkward_tables):
-    paths = (table_path(awkward_tables, name) for name in ("result_lines", "observed_lines"))
+    paths = [table_path(awkward_tables, name) for name in ("result_lines", "observed_lines")]
+    scores = scorer.score_in_step(spark, *paths, form="parquet")
+    assert_matches_sql(scores, scoring_sql.SCORES_IN_STEP, awkward_tables)
     scores = scorer.score_by_id(spark, *paths, form="parquet")
     assert_matches_sql(scores, scoring_sql.SCORES_BY_ID, awkward_tables)
 
@@ -158,3 +196,13 @@ def test_bootstrap_intervals_match_plain_resampling(spark, monkeypatch, kinds_pe
     assert edges[2] <= many.high <= edges[3]
     again = breakdown.bootstrap_by_site(inputs[0].repartition(3), inputs[1])
     assert min(again.collect()) == many
+    alone = breakdown.bootstrap_by_site(inputs[0].where("file_name = 'many'"), inputs[1])
+    twin = inputs[0].replace("many", "twin")
+    crowded = breakdown.bootstrap_by_site(inputs[0].union(twin), inputs[1])
+    assert alone.first() == min(crowded.collect()) == many
+
+
+def test_every_sample_file_lies_within_its_interval(spark, medium_tables):
+    intervals = scoring.bootstrap_accuracy(spark, medium_tables).collect()
+    assert len(intervals) == 10
+    assert all(row.low <= row.accuracy <= row.high < row.low + 0.3 for row in intervals)

@@ -3,17 +3,23 @@
 The delivery received last wins, then the one with the highest delivery id.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from fieldmark.frames import cached, collect_bounded, small_table
 from fieldmark.layout import EVENT_ID
-from fieldmark.sources.versions import VersionedTable
+from fieldmark.sources.versions import KEPT_VERSIONS, VersionedTable
 
 RECENCY = ("received_at", "delivery_id")
-BATCHES_PER_SNAPSHOT = 50
+BATCHES_PER_COMPACTION = 8
+MAX_SORTED_FILES = 2_000_000
+
+_MANIFEST_SCHEMA = "version int, name string, first_id string, last_id string"
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -30,8 +36,11 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 class CurrentDeliveries:
     """A stored table with one row per event, into which batches of deliveries are merged.
 
-    A merge writes only the rows that win, each with a note of the row it ``replaces``, and reads
-    only the key columns of what is stored. Now and then the changes are folded into a snapshot.
+    A merge writes only the rows that win, each with a note of the row it ``replaces``. Every few
+    batches those changes are compacted into files that are sorted by event id, and a manifest lists
+    the range of ids in each. Merging and compacting read only the recent changes and the files
+    whose range holds an id in question, so they cost what their batches touch.
+
     ``tracked`` names further columns to note, for callers that must undo the replaced row.
     One writer at a time is assumed.
     """
@@ -42,42 +51,77 @@ class CurrentDeliveries:
         self._noted = [*RECENCY, *tracked]
         note = StructField("replaces", StructType([schema[name] for name in self._noted]))
         self._changes = VersionedTable(spark, f"{path}/changes", StructType([*schema, note]))
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
+        self._sorted = VersionedTable(spark, f"{path}/sorted", schema)
+        self._manifests = VersionedTable(spark, f"{path}/manifests", _MANIFEST_SCHEMA)
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        changes = self._changes.read(self._since_snapshot())
-        replaced = changes.select("replaces.delivery_id").where(F.isnotnull("delivery_id"))
-        rows = self._snapshots.latest().unionByName(changes.drop("replaces"))
-        return rows.join(replaced, "delivery_id", "left_anti").select(*rows.columns)
+        return self._current_rows(self._manifests.latest().select("version", "name").collect())
 
     def merge(self, deliveries: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Insert new events and replace outdated ones. Returns the rows that changed the table.
 
-        Repeating a ``batch_no`` writes nothing and returns the same changes again.
+        Repeating the last ``batch_no`` writes nothing and returns the same changes again.
         """
         if batch_no is None:
             batch_no = max(self._changes.versions(), default=-1) + 1
         if not self._changes.has(batch_no):
-            self._changes.commit(batch_no, self._winners(deliveries))
-        pending = self._since_snapshot()
-        if len(pending) >= BATCHES_PER_SNAPSHOT:
-            self._snapshots.commit(pending[-1], self.read())
+            with cached(latest_deliveries(deliveries)) as newest:
+                self._changes.commit(batch_no, self._winners(newest))
+        if len(self._recent_batches()) >= BATCHES_PER_COMPACTION:
+            self.compact()
         return self._changes.read([batch_no])
 
-    def _winners(self, deliveries: DataFrame) -> DataFrame:
-        stored = (
-            self.read()
-            .join(deliveries.select(EVENT_ID).distinct(), EVENT_ID, "left_semi")
-            .select(EVENT_ID, F.struct(*self._noted).alias("replaces"))
+    def compact(self) -> None:
+        """Rewrite the recent changes, with the files that they touch, and retire what is outdated."""
+        if not (recent := self._recent_batches()):
+            return
+        version, touched = recent[-1], self._files_holding(self._changes.read(recent))
+        self._sorted.commit(version, self._current_rows(touched).orderBy(EVENT_ID))
+        added = (
+            self._sorted.read([version])
+            .groupBy(F.lit(version).alias("version"), F.col("_metadata.file_name").alias("name"))
+            .agg(F.min(EVENT_ID).alias("first_id"), F.max(EVENT_ID).alias("last_id"))
         )
+        rewritten = small_table(added.sparkSession, touched, "version int, name string")
+        kept = self._manifests.latest().join(rewritten, rewritten.columns, "left_anti")
+        self._manifests.supersede(version, kept.unionByName(added))
+
+        readable = self._manifests.versions()[-KEPT_VERSIONS:]
+        in_use = self._manifests.read(readable).select("version").distinct().collect()
+        self._sorted.retire_all_but(row.version for row in in_use)
+        self._changes.retire_all_but(recent)
+
+    def _winners(self, newest: DataFrame) -> DataFrame:
+        stored = self._current_rows(self._files_holding(newest))
+        notes = stored.select(EVENT_ID, F.struct(*self._noted).alias("replaces"))
         is_newer = F.struct(*RECENCY) > F.struct(*(f"replaces.{name}" for name in RECENCY))
-        return (
-            latest_deliveries(deliveries)
-            .join(stored, EVENT_ID, "left")
-            .where(F.isnull("replaces") | is_newer)
-        )
+        return newest.join(notes, EVENT_ID, "left").where(F.isnull("replaces") | is_newer)
+
+    def _current_rows(self, files: Sequence[tuple[int, str]]) -> DataFrame:
+        """The rows of some sorted files and of the recent changes that nothing has replaced."""
+        changes = self._changes.read(self._recent_batches())
+        replaced = changes.select("replaces.delivery_id").where(F.isnotnull("delivery_id"))
+        rows = self._sorted.read_files(files).unionByName(changes.drop("replaces"))
+        return rows.join(replaced, "delivery_id", "left_anti").select(*rows.columns)
 
-    def _since_snapshot(self) -> list[int]:
-        folded = max(self._snapshots.versions(), default=-1)
-        return [version for version in self._changes.versions() if version > folded]
+    def _files_holding(self, events: DataFrame) -> list[tuple[int, str]]:
+        """The sorted files whose range has one of these events' ids."""
+        files = collect_bounded(self._manifests.latest(), MAX_SORTED_FILES, "manifest")
+        if not files:
+            return []
+        ranges = np.array([(file.first_id, file.last_id) for file in files], object)
+
+        def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            is_touched = np.zeros(len(ranges), bool)
+            for batch in batches:
+                ids = batch[0].sort().to_numpy(zero_copy_only=False)
+                is_touched |= ids.searchsorted(ranges[:, 0]) < ids.searchsorted(ranges[:, 1], "right")
+            yield pa.record_batch({"place": np.flatnonzero(is_touched)})
+
+        places = events.select(EVENT_ID).mapInArrow(touched, "place long").distinct().collect()
+        return [files[place][:2] for (place,) in places]
+
+    def _recent_batches(self) -> list[int]:
+        compacted = max(self._manifests.versions(), default=-1)
+        return [version for version in self._changes.versions() if version > compacted]

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldmark.frames import small_table
-from fieldmark.sources.folders import is_published, published_entries, publishing
+from fieldmark.sources.folders import Location, is_published, published_entries, publishing
 
 _PREFIX = "version-"
 
+# The version before the last serves a replayed batch, and readers who are still at work.
+KEPT_VERSIONS = 2
+
 
 class VersionedTable:
     """Numbered by batch, these make a write safe to repeat and a stop safe at any moment."""
@@ -18,6 +21,7 @@ class VersionedTable:
         self._spark = spark
         self._path = str(path)
         self._schema = schema
+        self._written: set[int] = set()
 
     def versions(self, before: int | None = None) -> list[int]:
         """The numbers of the complete versions, optionally only those below ``before``."""
@@ -34,17 +38,35 @@ class VersionedTable:
         if not self.has(version):
             with publishing(self._spark, self._folder(version)) as staging:
                 rows.write.parquet(staging)
+            self._written.add(version)
+
+    def supersede(self, version: int, rows: DataFrame) -> None:
+        """Commit a version that replaces those before it, and retire the outdated ones."""
+        self.commit(version, rows)
+        self.retire_all_but(sorted(self._written)[-KEPT_VERSIONS:])
+
+    def retire_all_but(self, kept: Iterable[int]) -> None:
+        """Remove the other versions that this object wrote. Those of earlier runs always stay."""
+        for version in self._written.difference(kept):
+            Location(self._spark, self._folder(version)).remove()
+            self._written.remove(version)
 
     def read(self, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows of these versions together; by default of all, for a table that only grows."""
-        folders = list(map(self._folder, self.versions() if versions is None else versions))
-        if not folders:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._scan(list(map(self._folder, self.versions() if versions is None else versions)))
+
+    def read_files(self, files: Iterable[tuple[int, str]]) -> DataFrame:
+        """The rows of single files, each given by its version and its name."""
+        return self._scan([f"{self._folder(version)}/{name}" for version, name in files])
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The last version, for a table in which each replaces the one before it."""
         return self.read(self.versions(before)[-1:])
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
     def _folder(self, version: int) -> str:
         return f"{self._path}/{_PREFIX}{version:010d}"

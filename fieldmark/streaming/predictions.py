@@ -70,7 +70,7 @@ def monitor_accuracy(
     def store(batch: DataFrame, batch_no: int) -> None:
         if table.has(batch_no):
             drain(batch)
-        table.commit(batch_no, batch)
+        table.supersede(batch_no, batch)
 
     writer = periods.writeStream.outputMode("complete").foreachBatch(store)
     return RunningStream(start(spark, writer, output, interval, SMALL_STATE), table.latest)

@@ -39,7 +39,7 @@ def daily_presence(
 
     def update(batch: DataFrame, batch_no: int) -> None:
         changes = _count_changes(events.merge(batch, batch_no))
-        counts.commit(
+        counts.supersede(
             batch_no,
             counts.latest(before=batch_no)
             .unionByName(changes)

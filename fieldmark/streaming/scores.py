@@ -1,67 +1,93 @@
 """A running score of each result file while its lines and the truth's are still arriving."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fieldmark.frames import union_all
 from fieldmark.functions.metrics import sum_if
 from fieldmark.layout import EVENT_ID
-from fieldmark.operators.scoring import is_correct, parse_entries, with_accuracy
+from fieldmark.operators.scoring import parse_entries, with_accuracy
 from fieldmark.sources.versions import VersionedTable
 from fieldmark.streaming.runner import RunningStream, drain, growing_state, start
 
+# Neighbouring line numbers share an entry of the state, and with it one call into Python.
+LINES_PER_STATE = 256
+
 _LEDGER_SCHEMA = "file_name string, outcome string, lines bigint, first_line_no bigint"
 
+# A line of the truth has no file name, and a malformed line has neither id nor value.
+_LINE = {"file_name": "string", "line_no": "bigint", EVENT_ID: "string", "value": "string"}
+
 
 def score_results(
     result_lines: DataFrame, truth_lines: DataFrame, output: str, interval: str | None = None
 ) -> RunningStream:
     """Pair the two streams by line number and keep each file's score in ``<output>/scores``.
 
-    A partner may come after any delay, so the join keeps every line. Which line is a header is
-    not known until the end, since a lower number may still come. A small ledger therefore counts
-    all pairs per file and outcome and notes the lowest line of each; scores leave the header out.
+    A new result file may come after any delay, so the state keeps the truth. It keeps a result
+    line only until its partner has come. Which line is a header is not known until the end, since
+    a lower number may still come. A small ledger therefore counts all pairs per file and outcome
+    and notes the lowest line of each; scores leave the header out.
     """
     spark = result_lines.sparkSession
-    truth = parse_entries(truth_lines).select(
-        "line_no", F.col(EVENT_ID).alias("truth_id"), F.col("value").alias("truth")
-    )
-    results = parse_entries(result_lines).select("file_name", "line_no", EVENT_ID, "value")
-    same_id = F.col(EVENT_ID) == F.col("truth_id")
-    outcome = (
-        F.when(same_id.isNull(), "field_fault")
-        .when(~same_id, "id_fault")
-        .when(is_correct(), "correct")
-        .otherwise("wrong")
-    )
-    sightings = union_all(
-        stream.toDF("file_name", "outcome", "first_line_no")
-        for stream in (
-            results.join(truth, "line_no").select("file_name", outcome, "line_no"),
-            result_lines.select("file_name", F.lit("result_line"), "line_no"),
-            truth_lines.select(F.lit(None).cast("string"), F.lit("truth_line"), "line_no"),
+    sightings = (
+        parse_entries(result_lines.unionByName(truth_lines, allowMissingColumns=True))
+        .select(F.expr(f"line_no div {LINES_PER_STATE} AS stretch"), *_LINE)
+        .groupBy("stretch")
+        .applyInPandasWithState(
+            _pair_lines,
+            _LEDGER_SCHEMA,
+            ", ".join(f"{name} array<{kind}>" for name, kind in _LINE.items()),
+            "append",
+            GroupStateTimeout.NoTimeout,
         )
-    ).withColumn("lines", F.lit(1))
-
+    )
     ledger = VersionedTable(spark, f"{output}/ledger", _LEDGER_SCHEMA)
     scores = VersionedTable(spark, f"{output}/scores", _scores(ledger.read([])).schema)
 
     def update(batch: DataFrame, batch_no: int) -> None:
         if ledger.has(batch_no):
             drain(batch)
-        ledger.commit(
+        ledger.supersede(
             batch_no,
             batch.unionByName(ledger.latest(before=batch_no))
             .groupBy("file_name", "outcome")
             .agg(F.sum("lines").alias("lines"), F.min("first_line_no").alias("first_line_no")),
         )
-        scores.commit(batch_no, _scores(ledger.read([batch_no])))
+        scores.supersede(batch_no, _scores(ledger.read([batch_no])))
 
     writer = sightings.writeStream.foreachBatch(update)
     query = start(spark, writer, output, interval, growing_state(spark))
     return RunningStream(query, scores.latest)
 
 
+def _pair_lines(
+    stretch: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Ledger rows for the lines that arrive in one stretch, and for the pairs that they complete."""
+    new = pd.concat([chunk[list(_LINE)] for chunk in arrivals])
+    lines = pd.concat([new, pd.DataFrame(dict(zip(_LINE, state.get)))]) if state.exists else new
+    truth = lines[lines.file_name.isna()]
+    is_paired = lines.file_name.notna() & lines.line_no.isin(truth.line_no)
+    state.update(tuple(lines[name][~is_paired].tolist() for name in _LINE))
+
+    pairs = lines[is_paired].merge(truth, on="line_no", suffixes=("", "_truth"))
+    own_id, truth_id = pairs[EVENT_ID], pairs[f"{EVENT_ID}_truth"]
+    outcome = np.select(
+        [own_id.isna() | truth_id.isna(), own_id != truth_id, pairs.value == pairs.value_truth],
+        ["field_fault", "id_fault", "correct"],
+        "wrong",
+    )
+    side = np.where(new.file_name.isna(), "truth_line", "result_line")
+    seen = pd.concat([new.assign(outcome=side), pairs.assign(outcome=outcome)])
+    by_outcome = seen.groupby(["file_name", "outcome"], dropna=False, as_index=False)
+    yield by_outcome.agg(lines=("line_no", "size"), first_line_no=("line_no", "min"))
+
+
 def _scores(ledger: DataFrame) -> DataFrame:
     """A pair with a header on either side is the lowest of its outcome, and is taken off there."""
     outcome, first = F.col("outcome"), F.col("first_line_no")

@@ -1,10 +1,12 @@
 """Streams and merges: results must not depend on batches, their order or a stop."""
 
+from collections import Counter
 from datetime import UTC, datetime
 
 import numpy as np
 import pytest
 
+from fieldmark.frames import small_table
 from fieldmark.operators import deliveries
 from fieldmark.operators.deliveries import CurrentDeliveries, latest_deliveries
 from fieldmark.plans import preparation_sql, streams, streams_sql
@@ -12,7 +14,7 @@ from fieldmark.session import settings
 from fieldmark.sources.tables import read_table, stream_table
 from fieldmark.sources.versions import VersionedTable
 from fieldmark.streaming.presence import daily_presence
-from tests.builders import checklist, deliver, frame, read_arrow
+from tests.builders import checklist, deliver, frame, line_rows, read_arrow
 from tests.comparing import assert_matches_sql
 
 STREAMS = {
@@ -88,14 +90,67 @@ def test_a_correction_withdraws_a_day_from_a_running_stream(spark, tmp_path):
         running.query.stop()
 
 
-def test_merging_ignores_order_repeats_and_snapshots(spark, awkward_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "BATCHES_PER_SNAPSHOT", 2)
+def test_paired_result_lines_leave_the_state(spark, tmp_path):
+    def waiting_after(name, rows):
+        deliver(tmp_path, name, frame(spark, name, rows).toArrow())
+        streams.stream_score_results(spark, tmp_path, tmp_path / "out")
+        state = spark.read.format("statestore").load(str(tmp_path / "out" / "checkpoint"))
+        return Counter(name for row in state.collect() for name in row.value.groupState.file_name)
+
+    lines = [f"S{no},1" for no in range(600)]
+    truth = line_rows({"truth": lines})
+    deliver(tmp_path, "observed_lines", frame(spark, "observed_lines", truth[:400]).toArrow())
+    assert waiting_after("result_lines", line_rows({"a": lines, "b": lines[:9]})) == {
+        None: 400,
+        "a": 200,
+    }
+    assert waiting_after("observed_lines", truth[400:]) == {None: 600}
+
+
+def test_merging_ignores_order_repeats_and_compaction(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "BATCHES_PER_COMPACTION", 2)
     feed = read_table(spark, awkward_tables, "checklists")
     table = CurrentDeliveries(spark, tmp_path, feed.schema)
     for batch in (2, 0, 2, 1, 0):
         table.merge(feed.where(f"pmod(hash(delivery_id), 3) = {batch}"))
     assert sorted(table.read().collect()) == sorted(latest_deliveries(feed).collect())
-    assert len(list((tmp_path / "snapshots").iterdir())) == 2
+    assert len(list((tmp_path / "manifests").iterdir())) == 2
+    assert len(list((tmp_path / "changes").iterdir())) == 3
+
+
+def test_a_small_batch_reads_only_the_files_that_it_touches(spark, tmp_path):
+    def feed(events, version):
+        return small_table(spark, zip(events), "no long").selectExpr(
+            "format_string('S%05d', no) AS sampling_event_id",
+            f"timestamp_seconds({version}) AS received_at",
+            f"no * 10 + {version} AS delivery_id",
+        )
+
+    table = CurrentDeliveries(spark, tmp_path, feed([], 0).schema)
+    table.merge(feed(range(5000), 0))
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "500"}):
+        table.compact()
+    _, *others = sorted(tmp_path.glob("sorted/*/*.parquet"))
+    assert len(others) == 9
+    # Made unreadable for the length of the merge, which would fail if it opened them.
+    contents = {path: path.read_bytes() for path in others}
+    for path in others:
+        path.write_bytes(b"unreadable")
+    changes = table.merge(feed([7, 6000], 1)).select("delivery_id", "replaces.delivery_id")
+    assert sorted(changes.collect()) == [(71, 70), (60001, None)]
+    table.compact()
+    for path, content in contents.items():
+        path.write_bytes(content)
+    expected = {*range(0, 50_000, 10), 71, 60001} - {70}
+    assert sorted(row.delivery_id for row in table.read().collect()) == sorted(expected)
+
+
+def test_a_run_retires_only_the_versions_that_it_wrote(spark, tmp_path):
+    VersionedTable(spark, tmp_path, "id bigint").supersede(0, spark.range(1))
+    table = VersionedTable(spark, tmp_path, "id bigint")
+    for version in range(4):
+        table.supersede(version, spark.range(1))
+    assert table.versions() == [0, 2, 3]
 
 
 def test_a_batch_that_fails_leaves_the_last_table_readable(spark, tmp_path):

@@ -1,8 +1,10 @@
-"""Statistics of the 16 features. Each takes a single pass, whatever the number of features."""
+"""Statistics of the 16 features. The features share each pass over the rows."""
 
+import math
+from collections.abc import Callable
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmark.frames import small_table
@@ -12,6 +14,9 @@ from fieldmark.operators.ordering import with_running_totals
 # Quantiles may be off by one part in this many of the rows.
 QUANTILE_ACCURACY = 10_000
 
+# Moments of values beyond this size are taken in this larger unit, or their squares would overflow.
+_HUGE, _HUGE_UNIT = 1e100, 2.0**600
+
 
 def feature_slots(spark: SparkSession) -> DataFrame:
     """One row per ``feature_slot``, for reports that list every feature even without data."""
@@ -24,6 +29,11 @@ def profile(rows: DataFrame) -> DataFrame:
     In ``features``, missing values must be null and junk NaN.
     """
     parsed, value = F.col("parsed"), F.col("value")
+
+    def moment(aggregate: Callable[[Column], Column]) -> Column:
+        rescaled = aggregate(value / _HUGE_UNIT) * _HUGE_UNIT
+        return F.when(F.max(F.abs(value)) > _HUGE, rescaled).otherwise(aggregate(value))
+
     return (
         rows.select("label", F.posexplode("features").alias("slot", "parsed"))
         .withColumn("value", F.when(~F.isnan(parsed), parsed))
@@ -35,8 +45,8 @@ def profile(rows: DataFrame) -> DataFrame:
             F.count_if(value == 0).alias("zeros"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.avg(value).alias("mean_value"),
-            F.stddev_pop(value).alias("std_value"),
+            moment(F.avg).alias("mean_value"),
+            moment(F.stddev_pop).alias("std_value"),
         )
         .select(F.get(F.lit(list(FEATURES)), "slot").alias("feature"), "*")
         .drop("slot")
@@ -46,9 +56,11 @@ def profile(rows: DataFrame) -> DataFrame:
 def correlations(examples: DataFrame) -> DataFrame:
     """Pearson correlations among the features and the label, which takes the last slot."""
     slots = range(len(FEATURES) + 1)
-    variables = examples.select(
-        F.array_append("features", F.col("label").cast("double")).alias("variables")
-    )
+    values = [F.col("features")[slot] for slot in slots[:-1]]
+    # Units do not matter here. A power of two near the largest value keeps all products finite.
+    peaks = examples.agg(*(F.max(F.abs(value)) for value in values)).first()
+    scaled = (value / 2.0 ** (math.frexp(peak or 1)[1] - 1) for value, peak in zip(values, peaks))
+    variables = examples.select(F.array(*scaled, F.col("label").cast("double")).alias("variables"))
     # Rounding can leave a constant a tiny variance, so constants are told by their range.
     deviation = F.when(F.min("value") < F.max("value"), F.stddev_pop("value"))
     covariances = F.array(*(F.expr(f"covar_pop(value, variables[{slot}])") for slot in slots))

@@ -73,6 +73,23 @@ CLIMATE_FEATURES = tuple(name for name in FEATURES if name.startswith("caus_"))
 COVER_YEARS = (2001, 2006, 2011)
 COVER_CLASSES = 16
 
+# The first and last field of each run that makes a site's row, in the order of its columns: id and
+# position, core covariates, district, land cover, four monthly climate series, and snow before and
+# after the months for which the files have no field.
+SITE_FIELD_RUNS = (
+    (1, 3),
+    (955, 962),
+    (1018, 1018),
+    (968, 1015),
+    (1019, 1030),
+    (1032, 1043),
+    (1045, 1056),
+    (1058, 1069),
+    (1071, 1074),
+    (1075, 1077),
+)
+SNOWLESS_MONTHS = range(5, 10)
+
 
 def check_species(species: int) -> int:
     """Return ``species`` if it is the position of a tally, and raise ``ValueError`` if not."""

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from fieldmark.jobs.loader import load_lines
 from fieldmark.layout import DEFAULT_SPECIES, EVENT_ID
-from fieldmark.operators import records, sites, validation
+from fieldmark.operators import records, sites, validation, wide_import
 from fieldmark.operators.deliveries import CurrentDeliveries
 from fieldmark.operators.examples import feature_columns, with_split
 from fieldmark.operators.species import merge_groups, reports_of
 from fieldmark.plans.inputs import read_examples
 from fieldmark.sources.dictionary import read_dictionary
 from fieldmark.sources.folders import publish_table, publishing
-from fieldmark.sources.scratch import output_folder
-from fieldmark.sources.tables import read_table
+from fieldmark.sources.scratch import materialize, output_folder
+from fieldmark.sources.tables import read_table, table_path
 
 
 def prepare_labeled_examples(
@@ -91,6 +91,22 @@ def unpivot_species_counts(
     return publish_table(reports, output_folder(spark, output, "reports"))
 
 
+def import_wide_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store the wide lines as compact ``checklists`` and ``site_covariates``, and list conflicts.
+
+    Both tables and the ``quarantine`` appear together. A rerun sets the earlier output aside.
+    """
+    output = output_folder(spark, output, "imported")
+    with publishing(spark, output, replace=True) as staging:
+        lines = read_table(spark, tables, "labeled_lines", spread=True)
+        parts = materialize(wide_import.take_apart(lines))
+        wide_import.checklists_of(parts).write.parquet(table_path(staging, "checklists"))
+        wide_import.sites_of(parts).write.parquet(table_path(staging, "site_covariates"))
+        wide_import.set_aside(parts).write.parquet(f"{staging}/quarantine")
+    checklists = spark.read.parquet(table_path(output, "checklists"))
+    return wide_import.import_report(checklists, read_table(spark, output, "site_covariates"))
+
+
 def attach_site_covariates(spark: SparkSession, tables: str) -> DataFrame:
     """Give each checklist its site's elevation and the land cover in the year of the outing."""
     return sites.attach_covariates(
@@ -102,10 +118,9 @@ def assemble_trainer_input(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Write checklists and their sites as wide text files; return each line's length and MD5."""
-    lines = sites.assemble_lines(
-        read_table(spark, tables, "checklists"), read_table(spark, tables, "site_covariates")
-    )
+    inputs = (read_table(spark, tables, name) for name in ("checklists", "site_covariates"))
     with publishing(spark, output_folder(spark, output, "trainer-input")) as staging:
+        lines = materialize(sites.assemble_lines(*inputs))
         lines.select("line").write.text(staging)
     return lines.select(
         "delivery_id", F.length("line").alias("line_chars"), F.md5("line").alias("line_md5")

@@ -194,3 +194,22 @@ SELECT sampling_event_id, delivery_id, received_at, loc_id, effort_hrs,
        len(species_counts)::INT AS species_listed
 FROM checklists QUALIFY {IS_CURRENT}
 """
+
+IMPORTED_CHECKLISTS = f"""
+WITH {LABELED},
+sound AS (
+    SELECT *, f[2] AS loc_id, array_to_string(
+        f[2:4] || f[956:963] || [f[1019]] || f[969:1016] || f[1020:1031] || f[1033:1044]
+        || f[1046:1057] || f[1059:1070] || f[1072:1075] || repeat(['?'], 5) || f[1076:1078],
+        ',') AS site_text
+    FROM labeled_records WHERE len(f) = 1657 AND f[954:955] = f[1:2] AND f[1017:1018] = f[1:2]),
+settled AS (
+    SELECT loc_id, site_text AS stored_text FROM sound WHERE NOT {missing('loc_id')}
+    GROUP BY loc_id, site_text
+    QUALIFY row_number() OVER (PARTITION BY loc_id ORDER BY count(*) DESC, site_text) = 1)
+SELECT file_name, line_no, sampling_event_id, loc_id,
+       coalesce(array_to_string(
+           [n || ':' || f[n + 1] FOR n IN range(19, 953) IF f[n + 1] <> '0'], ','), '') AS tallies,
+       md5(stored_text) AS site_md5, site_text <> stored_text AS site_conflict
+FROM sound LEFT JOIN settled USING (loc_id)
+"""

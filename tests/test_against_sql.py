@@ -26,6 +26,7 @@ SQL_OF = {
     preparation.check_categorical_ranges: preparation_sql.CATEGORICAL_RANGES,
     preparation.split_and_folds: preparation_sql.SPLIT_EXAMPLES,
     preparation.unpivot_species_counts: preparation_sql.SPECIES_REPORTS,
+    preparation.import_wide_files: preparation_sql.IMPORTED_CHECKLISTS,
     preparation.attach_site_covariates: preparation_sql.SITE_COVARIATES,
     preparation.assemble_trainer_input: preparation_sql.ASSEMBLED_LINE_DIGESTS,
     preparation.merge_group_checklists: preparation_sql.GROUP_SPECIES_LISTS,

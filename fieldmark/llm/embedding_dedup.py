@@ -2,22 +2,26 @@
 
 Pairs never become rows. A pair may meet in many leaves and is counted in the one with the lowest
 id, which a task can work out from the two vectors alone. So a task emits only a count per vector,
-and enough links to connect what it has verified. Equal vectors enter the forest once, and a leaf
-that no split could thin out is cut into blocks that are compared two at a time.
+and enough links to connect what it has verified.
+
+Equal vectors enter the forest once. A leaf that no split could thin out is cut into blocks that
+are compared two at a time. The links within a large clique are counted and not computed, so such a
+group costs time in proportion to its size.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmark.llm.batches import as_matrix, run_starts, whole_groups
+from fieldmark.llm.batches import run_starts, whole_groups
+from fieldmark.llm.cliques import NO_CLIQUE, with_cliques
 from fieldmark.llm.components import label_components, lowest_reachable
 from fieldmark.llm.lookups import attach
 from fieldmark.llm.projection_forest import ProjectionForest
-from fieldmark.llm.vectors import is_finite
+from fieldmark.llm.vectors import by_length, is_finite, unit_vectors
 from fieldmark.sources.scratch import materialize
 
 _COMPONENTS_ROUTED_AT_ONCE = 1 << 15
@@ -58,7 +62,9 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     forest = ProjectionForest.sized_for(distinct.count(), threshold, recall, leaf_size, spill, seed)
-    found = materialize(_compare_within_leaves(distinct, forest, threshold, block_rows))
+    members = with_cliques(distinct.select("node", "copies", "vector"), threshold)
+    in_leaves = _links_in_leaves(members, forest, threshold, block_rows)
+    found = materialize(in_leaves.unionByName(_links_in_cliques(members)))
     links = found.where(F.col("node") != F.col("parent")).select("node", "parent")
 
     own = distinct.select("node", "label", "digest", (F.col("copies") - 1).alias("links"))
@@ -81,20 +87,28 @@ def near_duplicate_vectors(
     )
 
 
-def _compare_within_leaves(
-    distinct: DataFrame, forest: ProjectionForest, threshold: float, block_rows: int
+def _links_in_cliques(members: DataFrame) -> DataFrame:
+    """Each ``node`` of a clique, a common ``parent``, and the rows that it ``links`` to there."""
+    inside = members.where(F.col("clique") != NO_CLIQUE)
+    cliques = inside.groupBy("clique").agg(
+        F.min("node").alias("parent"), F.sum("copies").alias("rows")
+    )
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return inside.join(F.broadcast(cliques), "clique").select("node", "parent", links)
+
+
+def _links_in_leaves(
+    members: DataFrame, forest: ProjectionForest, threshold: float, block_rows: int
 ) -> DataFrame:
-    """Per leaf or pair of blocks: each linked ``node``, a ``parent``, and the rows it ``links`` to."""
+    """Per tile: each linked ``node``, a ``parent``, and the rows that it ``links`` to there."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = batch["vector"].value_lengths().to_numpy()
-            for length in np.unique(lengths):
-                alike = batch.filter(lengths == length)
-                step = max(1, _COMPONENTS_ROUTED_AT_ONCE // length)
+            for alike in map(batch.take, by_length(batch["vector"])):
+                step = max(1, _COMPONENTS_ROUTED_AT_ONCE // len(alike["vector"][0]))
                 for some in (alike[start : start + step] for start in range(0, len(alike), step)):
-                    members, leaves = forest.leaves(_units(some["vector"]))
-                    yield some.take(members).append_column("leaf", pa.array(leaves))
+                    rows, leaves = forest.leaves(unit_vectors(some["vector"]))
+                    yield some.take(rows).append_column("leaf", pa.array(leaves))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in whole_groups(batches, "tile"):
@@ -102,29 +116,56 @@ def _compare_within_leaves(
             tiles = (held[start:end] for start, end in zip(starts, [*starts[1:], len(held)]))
             yield pa.concat_batches([_links_in_tile(tile, forest, threshold) for tile in tiles])
 
-    members = distinct.select("node", "copies", "vector")
     routed = members.mapInArrow(route, members.withColumn("leaf", F.col("node")).schema)
-    block_count = F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
-    crowded = materialize(routed.groupBy("leaf").agg(block_count).where(F.col("blocks") > 1))
-
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), blocks).cast("int"), F.col("other")
-    tiled = (
-        attach(routed, crowded, leaf=F.col("leaf"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("tile", F.xxhash64("leaf", F.least(own, other), F.greatest(own, other)))
-        .withColumn("side", F.signum(own - other).cast("byte"))
-        .drop("blocks", "other")
-    )
-    by_tile = tiled.repartition("tile").sortWithinPartitions("tile", "node")
+    by_tile = _tiled(routed, block_rows).repartition("tile").sortWithinPartitions("tile", "node")
     return by_tile.mapInArrow(compare, "node long, parent long, links long")
 
 
+def _tiled(routed: DataFrame, block_rows: int) -> DataFrame:
+    """Add ``tile`` and ``side``. A tile is a whole leaf, or one or two blocks of a crowded leaf.
+
+    The largest clique in a crowded leaf is its core. That has blocks of its own, which meet all the
+    others but never each other.
+    """
+
+    def blocks_for(rows: Column) -> Column:
+        return F.ceil(rows / block_rows).cast("int")
+
+    largest = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
+    core_rows = F.zeroifnull(largest["count"])
+    crowded = (
+        routed.groupBy("leaf", "clique")
+        .count()
+        .groupBy("leaf")
+        .agg(
+            F.sum("count").alias("rows"),
+            largest["clique"].alias("core"),
+            blocks_for(core_rows).alias("core_blocks"),
+            blocks_for(F.sum("count") - core_rows).alias("other_blocks"),
+        )
+        .where(F.col("rows") > block_rows)
+    )
+
+    cores, others = F.zeroifnull("core_blocks"), F.greatest("other_blocks", F.lit(1))
+    in_core, draw = F.col("clique") == F.col("core"), F.hash("node")
+    own = F.when(in_core, others + F.pmod(draw, cores)).otherwise(F.pmod(draw, others))
+    partners, partner = F.when(in_core, others).otherwise(others + cores), F.col("partner")
+    return (
+        attach(routed, materialize(crowded), leaf=F.col("leaf"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select(
+            *routed.columns,
+            F.xxhash64("leaf", F.least(own, partner), F.greatest(own, partner)).alias("tile"),
+            F.signum(own - partner).cast("byte").alias("side"),
+        )
+    )
+
+
 def _links_in_tile(tile: pa.Table, forest: ProjectionForest, threshold: float) -> pa.RecordBatch:
-    """Verify the pairs of one block, whose ``side`` is 0, or those between two. Nodes are sorted."""
-    nodes, copies, side = (tile[name].to_numpy() for name in ("node", "copies", "side"))
-    units = _units(tile["vector"])
-    close = units @ units.T >= threshold
+    """Verify the pairs in a block, whose ``side`` is 0, or between two. The nodes are sorted."""
+    nodes, copies, clique, side = map(np.array, tile.select(["node", "copies", "clique", "side"]))
+    units = unit_vectors(tile["vector"])
+    close = (units @ units.T >= threshold) & ((clique[:, None] != clique) | (clique == NO_CLIQUE))
     np.fill_diagonal(close, False)
     if side[0]:
         close &= side[:, None] != side
@@ -142,10 +183,3 @@ def _links_in_tile(tile: pa.Table, forest: ProjectionForest, threshold: float) -
     links = close @ copies
     parents = nodes[lowest_reachable(len(active), *np.nonzero(np.triu(close)))]
     return pa.record_batch({"node": nodes, "parent": parents, "links": links}).filter(links > 0)
-
-
-def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors at length 1. Scaling them first keeps the squares of extreme components in range."""
-    matrix = as_matrix(vectors).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

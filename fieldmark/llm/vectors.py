@@ -1,8 +1,12 @@
-"""Column expressions on embeddings."""
+"""Embeddings, as columns and within tasks."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldmark.llm.batches import as_matrix
+
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and has no null, NaN or infinite component. Never null."""
@@ -14,3 +18,16 @@ def quantized(vector: Column, scale: int) -> Column:
     """Each component as ``floor(scale * x)``, which saturates as a long. Null unless finite."""
     whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
     return F.when(is_finite(vector), whole)
+
+
+def by_length(vectors: pa.Array) -> list[np.ndarray]:
+    """The places of the vectors of each length."""
+    lengths = vectors.value_lengths().to_numpy()
+    return [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
+
+
+def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors with the norm 1. Scaling them first keeps the squares of extreme values in range."""
+    matrix = as_matrix(vectors).astype(np.float64)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

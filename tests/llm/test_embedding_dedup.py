@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 
 from fieldmark.frames import small_table
+from fieldmark.llm.cliques import NO_CLIQUE, with_cliques
 from fieldmark.llm.embedding_dedup import near_duplicate_vectors
 from fieldmark.llm.projection_forest import ProjectionForest
 from fieldmark.llm.queries import embedding_duplicates
@@ -16,11 +17,11 @@ def units(vectors):
 
 
 def test_links_and_components_match_all_pairs(spark):
-    """A third of the rows are one loose cluster, which has to be cut into blocks."""
+    """A third of the rows are one cluster with a tight core, which has to be cut into blocks."""
     draw = np.random.default_rng(1)
     lone = draw.normal(size=(500, 32))
     near = lone[:150] + draw.normal(size=(150, 32)) * 0.25
-    cluster = lone[200] + draw.normal(size=(330, 32)) * 0.2
+    cluster = lone[200] + draw.normal(size=(330, 32)) * draw.uniform(0.02, 0.3, (330, 1))
     vectors = np.concatenate([lone, near, cluster, lone[:5], cluster[:5] * 3])
     ids = draw.permutation(len(vectors)).tolist()
     close = units(vectors) @ units(vectors).T >= 0.95
@@ -33,6 +34,15 @@ def test_links_and_components_match_all_pairs(spark):
     assert sorted(map(tuple, result.collect())) == sorted(expected)
 
 
+def test_a_tight_group_becomes_one_clique(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(9000, 32))
+    vectors[:3000] = vectors[0] + vectors[:3000] * 0.05
+    table = small_table(spark, enumerate(vectors.tolist()), "id int, vector array<double>")
+    cliques = dict(with_cliques(table, 0.95).select("id", "clique").collect())
+    assert cliques == {row: 0 if row < 3000 else NO_CLIQUE for row in range(9000)}
+
+
 def test_a_deep_forest_reaches_its_recall_at_the_threshold():
     draw = np.random.default_rng(2)
     first, noise = units(draw.normal(size=(400, 64))), draw.normal(size=(400, 64))

@@ -3,13 +3,15 @@
 Words score above zero and tags below, so the best run is long where text is dense and stops where
 markup takes over (Pasternack and Roth, 2009). The weights are learned from labelled pages. If a
 share ``s`` of a feature's tokens lies in the main text, its words score ``-log(1 - s)`` and its
-tags ``log(s)``.
+tags ``log(s)``. That share is refined by the token's surroundings, as far as they have been seen.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cache
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +31,10 @@ PROSE_TAGS = frozenset(
 # The shares assumed of a feature before any page is seen, and how many tokens that belief is worth.
 _PRIOR_SHARES = {"word": 0.8, "link word": 0.1, "prose tag": 0.75, "other tag": 0.1}
 _PRIOR_TOKENS = 20
-_SHARE_LIMITS = 0.01, 0.9
+_SHARE_LIMITS = 0.001, 0.9
+
+# A token's feature, its section, and how it lies to the text that its page marks, if any.
+Traits = tuple[str, str, str]
 
 
 @dataclass(frozen=True)
@@ -51,10 +56,11 @@ class TokenWeights:
                 inside, total = Counter(), Counter()
                 for page, main_text in zip(*batch.columns):
                     tokens = tokenize(page.as_py())
-                    if region := _labelled_region(tokens, main_text.as_py() or ""):
-                        for counter, counted in ((inside, region), (total, tokens)):
-                            for token in counted:
-                                counter[token.feature] += _size(token)
+                    region = _labelled_region(tokens, main_text.as_py() or "")
+                    for at, traits in enumerate(_traits(tokens) if region else ()):
+                        sizes = dict.fromkeys(_features(traits), _size(tokens[at]))
+                        total.update(sizes)
+                        inside.update(sizes if at in region else ())
                 if total:
                     columns = list(total), [inside[name] for name in total], list(total.values())
                     yield pa.record_batch(dict(zip(("feature", "inside", "total"), columns)))
@@ -69,19 +75,22 @@ class TokenWeights:
         )
         return cls({feature: (inside, total) for feature, inside, total in counts.collect()})
 
-    def weight(self, feature: str) -> float:
+    def weight(self, traits: Traits) -> float:
         """The score of one word, above zero, or of one tag, below zero."""
-        if is_tag := feature.startswith("<"):
-            prior = _PRIOR_SHARES["prose tag" if feature.strip("</>") in PROSE_TAGS else "other tag"]
+        name = traits[0]
+        if is_tag := name.startswith("<"):
+            share = _PRIOR_SHARES["prose tag" if name.strip("</>") in PROSE_TAGS else "other tag"]
         else:
-            prior = _PRIOR_SHARES["link word" if feature.endswith(" a") else "word"]
-        inside, total = self.counts.get(feature, (0, 0))
+            share = _PRIOR_SHARES["link word" if name.endswith(" a") else "word"]
+        for feature in _features(traits):
+            inside, total = self.counts.get(feature, (0, 0))
+            share = (inside + share * _PRIOR_TOKENS) / (total + _PRIOR_TOKENS)
         lowest, highest = _SHARE_LIMITS
-        share = min(max((inside + prior * _PRIOR_TOKENS) / (total + _PRIOR_TOKENS), lowest), highest)
+        share = min(max(share, lowest), highest)
         return math.log(share) if is_tag else -math.log(1 - share)
 
     def extract(self, pages: DataFrame, html: str = "html") -> DataFrame:
-        """Add each page's main ``text``: its blocks in page order, one per line. Nothing is shuffled.
+        """Add each page's main ``text``, one line per block, in page order. Nothing is shuffled.
 
         Character references are decoded and white space is collapsed. A page that is null, or has
         no words outside its furniture, gets the empty text. Of equally good runs the first wins.
@@ -89,12 +98,10 @@ class TokenWeights:
 
         @F.arrow_udf("string")
         def main_text(batch: pa.Array) -> pa.Array:
-            texts, weights = [], {}
+            texts, weight = [], cache(self.weight)
             for page in batch:
                 tokens = tokenize(page.as_py())
-                for feature in {token.feature for token in tokens}.difference(weights):
-                    weights[feature] = self.weight(feature)
-                region = best_run(weights[token.feature] * _size(token) for token in tokens)
+                region = best_run(map(mul, map(weight, _traits(tokens)), map(_size, tokens)))
                 texts.append(_whole_blocks(tokens, region))
             return pa.array(texts, pa.string())
 
@@ -111,8 +118,7 @@ def label_by_markup(
 
     @F.arrow_udf("string")
     def marked_text(batch: pa.Array) -> pa.Array:
-        marked = ((token for token in tokenize(page.as_py()) if token.in_article) for page in batch)
-        return pa.array(["\n".join(block_texts(tokens).values()) for tokens in marked], pa.string())
+        return pa.array([_marked_text(tokenize(page.as_py())) for page in batch], pa.string())
 
     pages = pages.select(F.col(html).alias("html"))
     sample = pages.where(uniform(seed, F.col("html")) * pages.count() < max_pages).distinct()
@@ -131,6 +137,28 @@ def best_run(scores: Iterable[float]) -> range:
     return best
 
 
+def _best_mark(tokens: list[Token]) -> int:
+    return max((token.mark for token in tokens if token.text), default=0)
+
+
+def _marked_text(tokens: list[Token]) -> str:
+    mark = max(_best_mark(tokens), 1)
+    return "\n".join(block_texts(token for token in tokens if token.mark == mark).values())
+
+
+def _traits(tokens: list[Token]) -> list[Traits]:
+    mark = _best_mark(tokens)
+    sides = ("unmarked", "marked") if mark else ("", "")
+    return [(token.feature, token.section, sides[token.mark == mark]) for token in tokens]
+
+
+def _features(traits: Traits) -> list[str]:
+    """What a token's share is counted under, from the most general to the most telling."""
+    feature, section, side = traits
+    details = [f".{section}"] * bool(section) + [f":{side}"] * bool(side)
+    return [feature, *(feature + detail for detail in details)]
+
+
 def _size(token: Token) -> int:
     """1 for a tag, else the number of words. In scripts without spaces, ten characters make one."""
     if token.text is None:
@@ -144,12 +172,12 @@ def _whole_blocks(tokens: list[Token], region: range) -> str:
     if not region:
         return ""
     first, last = tokens[region[0]].block, tokens[region[-1]].block
-    return "\n".join(block_texts(token for token in tokens if first <= token.block <= last).values())
+    touched = (token for token in tokens if first <= token.block <= last)
+    return "\n".join(block_texts(touched).values())
 
 
-def _labelled_region(tokens: list[Token], main_text: str) -> list[Token]:
+def _labelled_region(tokens: list[Token], main_text: str) -> range:
     """The run of tokens that agrees best with the lines of a page's known main text."""
     lines = set(main_text.split("\n"))
     sign = {block: 1 if text in lines else -1 for block, text in block_texts(tokens).items()}
-    region = best_run(sign.get(token.block, 0) * len(token.text or "") for token in tokens)
-    return tokens[region.start : region.stop]
+    return best_run(sign.get(token.block, 0) * len(token.text or "") for token in tokens)

@@ -19,9 +19,11 @@ INLINE = frozenset(
     var wbr""".split()
 )
 CLOSED_BY_A_SIBLING = frozenset("dd dt li option p td th tr".split())
-ARTICLE = frozenset({"article", "main"})
 FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
 
+# Elements by which a page marks its main text, the more exactly the higher the number.
+MARKS = {"main": 1, "article": 2}
+
 # Words in an element's class, id or role that mark it as furniture around the article.
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
@@ -36,23 +38,31 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_TOPIC = re.compile(r"\b(?:tag|category)-[\w-]+")
+_LAYOUT_WORDS = frozenset({"has", "no", "with"})
 _HIDDEN = re.compile(r"""\A(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|display:\s*none""")
 
 
 class Token(NamedTuple):
-    """A tag, whose ``text`` is None, or a run of words. Tokens of one block share its number."""
+    """A tag, whose ``text`` is None, or a run of words.
+
+    Tokens of one block share its number. ``section`` is the class or id of the nearest element
+    around the token that has one, and ``mark`` the highest of ``MARKS`` around it, or 0.
+    """
 
     feature: str
     text: str | None
     block: int
-    in_article: bool
+    section: str
+    mark: int
 
 
 class _Element(NamedTuple):
     name: str = ""
     block_name: str = "body"
     in_link: bool = False
-    in_article: bool = False
+    section: str = ""
+    mark: int = 0
     furniture: bool = False
 
 
@@ -73,7 +83,8 @@ def tokenize(page: str | None) -> list[Token]:
         if not name:
             if not outer.furniture:
                 feature = f"{outer.block_name} a" if outer.in_link else outer.block_name
-                tokens.append(Token(feature, html.unescape(content), block, outer.in_article))
+                text = html.unescape(content)
+                tokens.append(Token(feature, text, block, outer.section, outer.mark))
             continue
         feature = f"<{closing}{name}>"
         if closing:
@@ -84,7 +95,7 @@ def tokenize(page: str | None) -> list[Token]:
             feature = "<furniture>" if stack[-1].furniture else feature
         block += name not in INLINE
         if not outer.furniture:
-            tokens.append(Token(feature, None, block, outer.in_article and stack[-1].in_article))
+            tokens.append(Token(feature, None, block, outer.section, outer.mark))
     return tokens
 
 
@@ -116,20 +127,24 @@ def _scan(page: str) -> Iterator[tuple[str, str, str]]:
 
 
 def _element(name: str, attributes: str, outer: _Element) -> _Element:
-    words = set(re.findall("[a-z]+", " ".join(_NAMING.findall(attributes)))) if attributes else set()
+    naming = _TOPIC.sub("", " ".join(_NAMING.findall(attributes))) if attributes else ""
+    words = re.findall("[a-z]+", naming) if naming else []
     # A class such as "has-sidebar" describes the layout that an element holds, not the element.
-    is_wrapper = name in ("html", "body", "main") or not words.isdisjoint(("has", "no", "with"))
-    furniture = (
+    is_wrapper = name in ("html", "body") or not _LAYOUT_WORDS.isdisjoint(words)
+    telling = [] if is_wrapper else words
+    furniture = name != "main" and (
         outer.furniture
         or name in FURNITURE
-        or (not outer.in_article and (name == "header" or "header" in words and not is_wrapper))
-        or (not is_wrapper and not words.isdisjoint(FURNITURE_WORDS))
+        or (not outer.mark and "header" in (name, *telling))
+        or not FURNITURE_WORDS.isdisjoint(telling)
         or bool(attributes and _HIDDEN.search(attributes))
     )
+    is_inline = name in INLINE
     return _Element(
         name,
-        outer.block_name if name in INLINE else name,
+        outer.block_name if is_inline else name,
         outer.in_link or name == "a",
-        outer.in_article or name in ARTICLE,
+        "-".join(telling[:2]) if telling and not is_inline else outer.section,
+        max(outer.mark, MARKS.get(name, 0)),
         furniture,
     )

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from fieldmark.frames import small_table
-from fieldmark.llm.main_text import TokenWeights, best_run
+from fieldmark.llm.main_text import TokenWeights, best_run, label_by_markup
 from fieldmark.llm.queries import page_texts
 from tests.llm.corpus import prose, read_rows, write_table
 
@@ -72,7 +72,17 @@ def test_labelled_pages_decide_where_the_text_ends(spark):
     assert TokenWeights().extract(unseen).first().text.count("\n") == 1
 
 
+def test_marked_pages_teach_the_sections_of_unmarked_ones(spark):
+    def page(number, element):
+        return f"<{element}>{BODY}</{element}><div class='rail-{number}'><p>{NOISE}</p></div>"
+
+    given = [page(number, "article" if number else "div") for number in range(40)]
+    pages = small_table(spark, zip(given), "html string")
+    extracted = TokenWeights.fit(label_by_markup(pages)).extract(pages)
+    assert {row.text for row in extracted.collect()} == {TEXT}
+
+
 @pytest.mark.parametrize("counts", [(0, 0), (0, 10**9), (10**9, 10**9)])
 def test_words_always_gain_and_tags_always_cost(counts):
     weights = TokenWeights({"p": counts, "<p>": counts})
-    assert weights.weight("p") > 0 > weights.weight("<p>")
+    assert weights.weight(("p", "", "")) > 0 > weights.weight(("<p>", "", ""))

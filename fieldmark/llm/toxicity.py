@@ -37,6 +37,7 @@ class ToxicityModel:
         confirmed: DataFrame,
         unlabelled: DataFrame,
         prior: float,
+        key: str = "doc_id",
         text: str = "text",
         max_features: int = 20_000,
         max_fit_rows: int = 50_000,
@@ -44,21 +45,21 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Fit on ``confirmed`` toxic texts and ``unlabelled`` ones, of which ``prior`` are toxic.
 
-        Features are chosen on all rows. The weights are fitted on hash samples of about
-        ``max_fit_rows`` rows of each table. Null texts count as empty, and repeated rows as often
-        as they occur. If either table is empty or the prior is 0, every score is 0.
+        Features are chosen on all rows. The weights are fitted on about ``max_fit_rows`` rows of
+        each table, drawn by a hash of ``key`` and text. Null texts count as empty, and repeated
+        rows as often as they occur. If either table is empty or the prior is 0, every score is 0.
         """
         if not 0 <= prior <= 1:
             raise ValueError("The class prior must be from 0 to 1")
-        confirmed = materialize(confirmed.select(F.col(text).alias("text")))
-        unlabelled = unlabelled.select(F.col(text).alias("text"))
+        columns = F.col(text).alias("text"), uniform(seed, F.col(key), F.col(text)).alias("draw")
+        confirmed, unlabelled = materialize(confirmed.select(*columns)), unlabelled.select(*columns)
         sizes = confirmed.count(), unlabelled.count()
         if not prior or 0 in sizes:
             return cls(np.zeros(0, np.int32), np.zeros(0), -np.inf)
 
         wanted = feature_mask(_typical_features(confirmed, unlabelled, *sizes, prior, max_features))
         samples = [
-            _feature_sets(texts.where(uniform(seed, F.col("text")) * size < max_fit_rows), wanted)
+            _feature_sets(texts.where(F.col("draw") * size < max_fit_rows), wanted)
             for texts, size in zip((confirmed, unlabelled), sizes)
         ]
         both = pa.concat_tables(samples).combine_chunks()
@@ -138,7 +139,7 @@ def _text_counts(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFram
         features = np.flatnonzero(counts).astype(np.int32)
         yield pa.record_batch({"feature": features, "texts": counts[features]})
 
-    partial = texts.mapInArrow(count, "feature int, texts int")
+    partial = texts.select("text").mapInArrow(count, "feature int, texts int")
     return partial.groupBy("feature").agg(F.sum("texts").alias("texts"))
 
 
@@ -147,7 +148,8 @@ def _feature_sets(sample: DataFrame, wanted: np.ndarray) -> pa.Table:
 
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array(features_present(texts, wanted), pa.list_(pa.int32())).combine_chunks()
+        slices = pa.chunked_array(features_present(texts, wanted), pa.list_(pa.int32()))
+        return slices.combine_chunks()
 
     sets = sample.select(features("text").alias("features")).groupBy("features").count()
     return sets.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")

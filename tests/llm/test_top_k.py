@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from fieldmark.frames import small_table
+from fieldmark.llm import queries_sql
 from fieldmark.llm.cover_tree import BASE, CoverTree, DualTreeSearch
 from fieldmark.llm.queries import nearest_embeddings
 from fieldmark.llm.top_k import top_k_by_inner_product
+from tests.comparing import assert_matches_sql
 from tests.llm.corpus import read_rows, write_table
 
 
@@ -60,6 +62,11 @@ def test_blocks_merge_to_the_exact_answer(spark):
     assert sorted(map(tuple, result.collect())) == ranked_by_hand(data[:250], data, 4)
 
 
+def test_the_query_matches_its_sql(spark, large_tables):
+    result = nearest_embeddings(spark, large_tables)
+    assert_matches_sql(result, queries_sql.NEAREST_EMBEDDINGS, large_tables)
+
+
 def test_the_query_with_odd_vectors(spark, small_tables, tmp_path):
     rows = [(row["vec_id"], row["embedding"]) for row in read_rows(small_tables, "embeddings")]
     rows += [rows[100], rows[7], (1000, [0.0] * 64), (-100, rows[0][1]), (1001, [2.0**40] * 64)]

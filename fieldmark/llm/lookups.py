@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 << 20
+FILTER_WORDS = 1 << 20
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -35,3 +36,22 @@ def attach(rows: DataFrame, lookup: DataFrame, **keys: Column) -> DataFrame:
     same_key = [value.eqNullSafe(F.col(match)[name]) for name, value in keys.items()]
     added = {name: F.col(match)[name] for name in lookup.columns if name not in keys}
     return rows.join(packed, same_key, "left").withColumns(added).drop(match)
+
+
+def maybe_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``keys``, and a few others, without a shuffle of the rows.
+
+    This is a Bloom filter with two bits per key. It is broadcast as at most ``FILTER_WORDS`` longs,
+    however many keys there are.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(FILTER_WORDS))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bits, F.lit(64)).cast("int"))
+        for bits in (hashed, F.shiftright(hashed, 6))
+    )
+    own = first.bitwiseOR(second)
+    number, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    words = keys.groupBy(word.alias(number)).agg(F.bit_or(own).alias(bits))
+    is_set = (word == F.col(number)) & (F.col(bits).bitwiseAND(own) == own)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

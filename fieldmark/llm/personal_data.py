@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmark.llm import identifiers
-from fieldmark.llm.lookups import attach, measured, unused_name
+from fieldmark.llm.lookups import attach, maybe_among, unused_name
 from fieldmark.llm.spans import let, replace_spans, running
 from fieldmark.sources.scratch import materialize
 
@@ -42,16 +42,16 @@ class Bootstrap:
 def find_personal_data(
     docs: DataFrame, text: str = "text", bootstrap: Bootstrap = Bootstrap()
 ) -> DataFrame:
-    """Add ``spans``: the ``kind``, ``start`` and ``end`` of each find, and if it was ``discovered``.
+    """Add ``spans``: each find's ``start``, ``end`` and ``kind``, and if it was ``discovered``.
 
     Spans are sorted by kind, as in ``KINDS``, and then by start. All seeds stay, even if seeds of
     different kinds overlap. A discovered span overlaps no seed, and has the kind of its best
     pattern; ties go to the last kind by name. Null and empty texts have no spans, equal texts have
     equal spans, and every input row gives one output row.
     """
-    mentions = materialize(_mentions(docs.select(F.col(text).alias("text"))))
-    graph = _pattern_graph(mentions, docs.select(F.col(text).alias("text")), bootstrap)
-    discovered, _ = spread_trust(graph, bootstrap)
+    texts = docs.select(F.col(text).alias("text"))
+    mentions = materialize(_mentions(texts))
+    discovered = spread_trust(_pattern_graph(mentions, texts, bootstrap), bootstrap)
 
     def span(found: Column, is_discovered: bool) -> Column:
         return F.struct(
@@ -82,8 +82,8 @@ def redacted(text: Column, spans: Column) -> Column:
     return replace_spans(text, spans, lambda span: F.format_string("[%s]", F.upper(span["kind"])))
 
 
-def spread_trust(graph: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, DataFrame]:
-    """Score patterns and instances in turn. Return the discovered instances and the patterns.
+def spread_trust(graph: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Score patterns and instances in turn, and return the instances that are discovered.
 
     ``graph`` has a row for each ``pattern`` and ``instance`` that follows it, with the instance's
     ``kind`` if it is a seed, and the pattern's numbers of ``instances`` and of ``misses``.
@@ -114,10 +114,10 @@ def spread_trust(graph: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, Dat
                 F.max(F.struct("confidence", "kind"))["kind"].alias("kind"),
             )
         )
-        if known == (known := discovered.count()):
+        if (count := discovered.count()) == known:
             break
-        trusted = seeds.unionByName(unknown.join(discovered, "instance"))
-    return discovered, patterns
+        trusted, known = seeds.unionByName(unknown.join(discovered, "instance")), count
+    return discovered
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
@@ -166,14 +166,12 @@ def _pattern_graph(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap)
         .agg(F.count("*").alias("instances"), F.sum("mentions").alias("mentions"))
         .where(F.col("instances") >= bootstrap.min_support)
     )
-    uses = (
+    phrases = (
         texts.select(_words(F.col("text")).alias("words"))
         .select("words", F.posexplode_outer("words"))
         .select(F.explode(_patterns(F.col("words"), F.col("pos"))).alias("pattern"))
-        .join(measured(supported.select("pattern")), "pattern", "left_semi")
-        .groupBy("pattern")
-        .count()
     )
+    uses = maybe_among(phrases, supported, "pattern").groupBy("pattern").count()
     misses = F.greatest(F.col("count") - F.col("mentions"), F.lit(0))
     at_best = F.col("instances") / (F.col("instances") + F.col("misses") + 1)
     promising = (

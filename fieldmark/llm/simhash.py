@@ -56,7 +56,8 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([of_text(data.as_py()) for data in texts.cast(pa.large_binary())], pa.int64())
+        encoded = texts.cast(pa.large_binary())
+        return pa.array([of_text(data.as_py()) for data in encoded], pa.int64())
 
     return simhash(text)
 
@@ -68,7 +69,7 @@ def near_duplicate_classes(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """For each row: its ``key``, its ``fingerprint`` and ``component_id``, the lowest key reachable.
+    """Each row's ``key``, ``fingerprint`` and ``component_id``, the lowest key reachable.
 
     Fingerprints link at ``max_distance`` or fewer differing bits. Null and empty texts have the
     fingerprint 0 and link like any other. Repeated rows each stay a row. A shared key is no link,
@@ -123,7 +124,7 @@ def drop_near_duplicates(
 def close_links(
     fingerprints: DataFrame, max_distance: int, max_shard_rows: int = MAX_SHARD_ROWS
 ) -> DataFrame:
-    """Links that connect the same distinct fingerprints, given as ``node``, as all close pairs do."""
+    """Links that connect distinct fingerprints, given as ``node``, as all close pairs would."""
     if not 0 <= max_distance < BYTES:
         raise ValueError(f"Only distances from 0 to {BYTES - 1} guarantee a shared byte")
 
@@ -156,22 +157,12 @@ def _index_shards(fingerprints: DataFrame, max_distance: int, max_rows: int) ->
     dealt into ``max_distance + 1`` blocks, of which the pair shares one. Members are distinct, so
     a shard runs out of them as it runs out of free bits.
     """
-    blocks = _deal([0xFF << 8 * position for position in range(BYTES)], max_distance + 2)
-    everything = sum(blocks)
-    narrower = {everything: [everything - one - other for one, other in combinations(blocks, 2)]}
-    crowd = fingerprints.select("node", _as_long(everything).alias("free"))
-    settled = []
+    byte_masks = [0xFF << 8 * position for position in range(BYTES)]
+    blocks = [sum(byte_masks[block :: max_distance + 2]) for block in range(max_distance + 2)]
+    masks = np.array([sum(blocks) - sum(shared) for shared in combinations(blocks, 2)], np.uint64)
+    free = F.explode(F.lit(masks.view(np.int64).tolist()).cast("array<long>"))
+    rows, settled = fingerprints.select("node", free.alias("free")), []
     while True:
-        options = F.create_map(
-            *(
-                entry
-                for free, masks in narrower.items()
-                for entry in (_as_long(free), F.array(*map(_as_long, masks)))
-            )
-        )
-        rows = crowd.select("node", F.explode(options[F.col("free")]).alias("free"))
-        # Different crowded shards may share a narrower one.
-        rows = materialize(rows.distinct()) if settled else rows
         rows = rows.withColumn("shard", F.xxhash64("free", F.col("node").bitwiseOR(F.col("free"))))
         sizes = rows.where(F.bit_count("free") > max_distance).groupBy("shard").count()
         crowded = materialize(sizes.where(F.col("count") > max_rows).select("shard"))
@@ -179,12 +170,22 @@ def _index_shards(fingerprints: DataFrame, max_distance: int, max_rows: int) ->
             return union_all([*settled, rows])
         crowded = measured(crowded)
         settled.append(rows.join(crowded, "shard", "left_anti"))
+        narrower = F.explode(_without_one_block(F.col("free"), max_distance + 1)).alias("free")
+        # Different crowded shards may share a narrower one.
         crowd = rows.join(crowded, "shard", "left_semi")
-        narrower = {
-            free: [free - block for block in _deal(_single_bits(free), max_distance + 1)]
-            for masks in narrower.values()
-            for free in masks
-        }
+        rows = materialize(crowd.select("node", narrower).distinct())
+
+
+def _without_one_block(mask: Column, blocks: int) -> Column:
+    """Deal the bits of a mask into blocks, and list the mask without each of them."""
+    every_bit = F.lit(np.left_shift(1, np.arange(BITS)).tolist())
+    own_bits = F.filter(every_bit, lambda bit: mask.bitwiseAND(bit) != 0)
+
+    def without(block: int) -> Column:
+        dealt = F.filter(own_bits, lambda _, place: place % blocks == block)
+        return F.aggregate(dealt, mask, lambda rest, bit: rest.bitwiseXOR(bit))
+
+    return F.array(*map(without, range(blocks)))
 
 
 def _verified_pairs(
@@ -211,15 +212,3 @@ def _verified_pairs(
     left, right = prints[left[retained]], prints[right[retained]]
     close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
     return left[close], right[close]
-
-
-def _deal(masks: list[int], blocks: int) -> list[int]:
-    return [sum(masks[block::blocks]) for block in range(blocks)]
-
-
-def _single_bits(mask: int) -> list[int]:
-    return [1 << bit for bit in range(BITS) if mask >> bit & 1]
-
-
-def _as_long(mask: int) -> Column:
-    return F.lit(int.from_bytes(mask.to_bytes(BYTES), signed=True)).cast("long")

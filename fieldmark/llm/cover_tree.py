@@ -92,7 +92,7 @@ class DualTreeSearch:
         self._descend(0, np.array([0]))
 
     def _seed_floors(self) -> None:
-        """Score each group of queries against a few likely leaves, so pruning starts at the root."""
+        """Score each leaf of queries against a few likely leaves, so pruning can start early."""
         leaves = np.flatnonzero(self.data.children == 0)
         centres = self.data.real[self.data.centre[leaves]]
         for node in np.flatnonzero(self.queries.children == 0):
@@ -101,7 +101,7 @@ class DualTreeSearch:
             self._score(rows, self.data.members(leaves[likely[: self.k + 1]]))
 
     def _descend(self, node: int, frontier: np.ndarray) -> None:
-        """Search the data nodes of ``frontier`` for one node's queries, splitting the wider side."""
+        """Search the data nodes of ``frontier`` for a query node, splitting the wider side."""
         rows = self.queries.members(np.array([node]))
         children = self.queries.children_of(np.array([node]))
         radius = self.queries.radius[node] if len(children) else -1

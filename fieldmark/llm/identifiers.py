@@ -66,7 +66,7 @@ def seeds(text: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """The ``matches`` that might identify someone, to judge by their form. Their ``kind`` is null."""
+    """The ``matches`` whose form suggests that they identify someone. Their ``kind`` is null."""
 
     def plausible(match: Column) -> Column:
         value = match["value"]

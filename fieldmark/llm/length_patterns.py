@@ -69,7 +69,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray
 
 
 def best_fit(histogram: np.ndarray) -> Counter[Pattern]:
-    """Put each piece, longest first, in the fullest sequence that has room. Like ones go together."""
+    """Put each piece, longest first, in the fullest sequence that has room, many at a time."""
     capacity = len(histogram) - 1
     by_room: defaultdict[int, Counter[Pattern]] = defaultdict(Counter)
     for length in map(int, np.flatnonzero(histogram)[::-1]):

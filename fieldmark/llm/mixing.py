@@ -42,7 +42,8 @@ def repetition_rates(sources: DataFrame, budget: float = 1.0, max_rate: float =
     ``max_rate`` times its source's size, and the excess is shared among the others. A source of
     size 0, or without a positive weight, gets target and rate 0.
     """
-    weight, ceiling = F.greatest(F.col("weight"), F.lit(0.0)), F.col("source_size") * float(max_rate)
+    weight = F.greatest(F.col("weight"), F.lit(0.0))
+    ceiling = F.col("source_size") * float(max_rate)
     # In this order the sources fill up as the share per unit of weight rises. If all before a
     # given one were full, the rest would get a certain share; the true share is the highest.
     filled = with_prefix_sums(

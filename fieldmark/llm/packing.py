@@ -66,12 +66,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: str = "doc_id") -> DataFr
 def assemble_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per sequence: its ``ids`` end to end, and the ``pieces`` that they come from."""
     members = F.array_sort(F.collect_list(F.struct("offset", key, "piece", "length", "ids")))
+    joined = F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"]))
     return (
         packed.groupBy("sequence_id")
         .agg(members.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces", F.lit(b""), lambda ids, own: F.concat(ids, own["ids"])).alias("ids"),
+            joined.alias("ids"),
             F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
         )
     )

@@ -114,11 +114,16 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Extract each page's main text, with weights from the pages that mark theirs."""
     pages = read_corpus_table(spark, tables, "pages")
     extracted = TokenWeights.fit(label_by_markup(pages)).extract(pages)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    length = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", length.alias("n_chars"))
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """Cut the documents into 40 shards of nearly equal bytes, in an order that joins equal texts."""
+    """Cut the documents into 40 shards of nearly equal bytes.
+
+    They are ordered by a hash of their text, so equal texts lie together and are parted only where
+    a shard ends. A null text counts as empty.
+    """
     text = F.coalesce("text", F.lit(""))
     records = read_corpus_table(spark, tables, "documents").select(
         "doc_id",
@@ -143,7 +148,7 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def draw_mix(docs: DataFrame, size: Column) -> DataFrame:
-    """The documents with their ``copies`` in a mix, as large as the corpus, at the usual weights."""
+    """The documents with their ``copies`` in a mix of the same size, at the usual weights."""
     weighted = mixing.with_cyclic_weights(mixing.source_sizes(docs, size), SOURCE_WEIGHTS)
     return mixing.draw_copies(docs, mixing.repetition_rates(weighted, max_rate=MAX_REPEATS))
 

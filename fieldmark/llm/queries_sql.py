@@ -6,7 +6,8 @@ WITH sized AS (
     SELECT doc_id, strlen(coalesce(text, '')) + 16 AS size, md5(coalesce(text, '')) AS text_hash
     FROM documents
 ), laid_out AS (
-    SELECT *, sum(size) OVER (ORDER BY text_hash, doc_id NULLS FIRST ROWS UNBOUNDED PRECEDING) AS stop
+    SELECT *,
+        sum(size) OVER (ORDER BY text_hash, doc_id NULLS FIRST ROWS UNBOUNDED PRECEDING) AS stop
     FROM sized
 ), placed AS (
     SELECT *, ((2 * stop - size) * 40 // (2 * sum(size) OVER ()))::INTEGER AS shard FROM laid_out

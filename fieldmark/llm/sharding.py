@@ -42,7 +42,8 @@ def assign_shards(
 
     # In halves of bytes, and as a decimal: bytes times shards may not fit in a long.
     midpoint = (2 * F.col(offset)["before"] + F.col(own)).cast("decimal(20, 0)")
-    shard = F.call_function("div", midpoint * shards, F.greatest(2 * F.col(offset)["total"], F.lit(1)))
+    end = F.greatest(2 * F.col(offset)["total"], F.lit(1))
+    shard = F.call_function("div", midpoint * shards, end)
     placed = laid_out.withColumns(
         {"shard": F.least(shard, F.lit(shards - 1)).cast("int"), "slot": F.col(index)["before"]}
     )

@@ -97,7 +97,8 @@ def token_pieces(
 
     given = docs.select(F.col(key), F.col(text))
     key_type = given.schema[0].dataType.simpleString()
-    return given.mapInArrow(cut, f"`{key}` {key_type}, piece int, start long, length long, ids binary")
+    schema = f"`{key}` {key_type}, piece int, start long, length long, ids binary"
+    return given.mapInArrow(cut, schema)
 
 
 def _byte_level_ranks(settings: dict) -> dict[bytes, int] | None:
@@ -119,8 +120,8 @@ def _byte_level_ranks(settings: dict) -> dict[bytes, int] | None:
     # The file writes a visible byte as that character, and the others as U+0100 and up.
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
     hidden = [byte for byte in range(256) if byte not in visible]
-    to_bytes = dict(enumerate(hidden, 256))
-    return {token.translate(to_bytes).encode("latin-1"): id_ for token, id_ in model["vocab"].items()}
+    to_bytes, entries = dict(enumerate(hidden, 256)), model["vocab"].items()
+    return {token.translate(to_bytes).encode("latin-1"): rank for token, rank in entries}
 
 
 def _has_long_run(text: str) -> bool:

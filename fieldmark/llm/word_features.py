@@ -45,7 +45,8 @@ def _word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature: the row and the feature of every word that has it."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " ")
     blank, space = (pa.scalar(value, texts.type) for value in ("", " " * 8))
-    data, offsets = text_bytes(pc.binary_join_element_wise(blank, plain.fill_null(""), blank, space))
+    padded = pc.binary_join_element_wise(blank, plain.fill_null(""), blank, space)
+    data, offsets = text_bytes(padded)
     starts, ends = (np.flatnonzero(np.diff(_IS_WORD_BYTE[data])) + 1).reshape(-1, 2).T
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
     lengths = ends - starts

@@ -60,4 +60,4 @@ def lowest_connected(ids: list, links) -> list:
             merged = group[one] | group[other]
             for place in merged:
                 group[place] = merged
-    return [min((ids[at] for at in places if ids[at] is not None), default=None) for places in group]
+    return [min({ids[at] for at in places} - {None}, default=None) for places in group]

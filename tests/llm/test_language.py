@@ -48,4 +48,5 @@ def test_the_sample_does_not_depend_on_partitions_or_copies(spark):
     docs = small_table(spark, [(prose(n), "aa") for n in range(50)], "text string, lang string")
     once = LanguageDictionaries.fit(docs, documents_per_language=5)
     assert len(once.content["aa"].split()) <= 5 * 60
-    assert once == LanguageDictionaries.fit(docs.union(docs).repartition(7), documents_per_language=5)
+    twice = docs.union(docs).repartition(7)
+    assert once == LanguageDictionaries.fit(twice, documents_per_language=5)

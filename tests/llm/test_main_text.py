@@ -44,7 +44,7 @@ def test_the_scan_finds_the_best_run():
     draw = random.Random(1)
     for _ in range(300):
         scores = [draw.randint(-4, 3) for _ in range(draw.randint(0, 15))]
-        sums = (sum(scores[start:end]) for end in range(len(scores) + 1) for start in range(end + 1))
+        sums = (sum(scores[start:end]) for end in range(16) for start in range(end + 1))
         assert sum(scores[at] for at in best_run(scores)) == max(sums)
     assert best_run([2, -5, 2]) == range(1)
 
@@ -63,9 +63,11 @@ def test_sample_pages_and_other_layouts(spark, medium_tables, tmp_path):
 def test_labelled_pages_decide_where_the_text_ends(spark):
     """On this made-up site, the closing quotation is no part of the article."""
     pages = [
-        (f"<p>{prose(n)}</p><blockquote>{prose(-n, 20)}</blockquote>", prose(n)) for n in range(1, 99)
+        (f"<p>{prose(n)}</p><blockquote>{prose(-n, 20)}</blockquote>", prose(n))
+        for n in range(1, 99)
     ]
-    labelled = small_table(spark, [*pages[1:], (None, "x"), ("x", None)], "html string, text string")
+    pages += [(None, "x"), ("x", None)]
+    labelled = small_table(spark, pages[1:], "html string, text string")
     unseen = small_table(spark, [pages[0][:1]], "html string")
     learned = TokenWeights.fit(labelled)
     assert learned.extract(unseen).first().text == pages[0][1]

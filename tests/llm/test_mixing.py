@@ -29,8 +29,8 @@ def test_sources_reach_their_capped_targets(spark, tmp_path):
     counts = {"Z": 30, "a": 9000, "b": 2000, "c": 1900, "￿": 900, "😀": 3000, None: 2500}
     sources = [name for name, count in counts.items() for _ in range(count)]
     docs = [(n, "word\t" * (1 + n % 7), None, name) for n, name in enumerate(sources)]
-    docs += [(-1, None, None, "empty"), (-2, " \n", None, "empty"), (-3, "a\xa0b " * 20_000, None, "a")]
-    docs += [(None, "two words", None, "b"), docs[0]]
+    docs += [(-1, None, None, "empty"), (-2, " \n", None, "empty")]
+    docs += [(-3, "a\xa0b " * 20_000, None, "a"), (None, "two words", None, "b"), docs[0]]
     tables = write_table(tmp_path, "documents", docs, ("rate", "size", "copies", "weight"))
     size = {doc[0]: len(re.findall(r"[^\x20\x09-\x0D]+", doc[1] or "")) for doc in docs}
     source, sizes, taken = {doc[0]: doc[3] for doc in docs}, Counter(), Counter()
@@ -44,7 +44,8 @@ def test_sources_reach_their_capped_targets(spark, tmp_path):
         own = source[row.doc_id]
         assert (row.size, row.source_size) == (size[row.doc_id], sizes[own])
         assert row.target == pytest.approx(targets[own])
-        assert row.taken == row.copies * row.size and abs(row.copies - row.target / (sizes[own] or 1)) < 1
+        assert row.taken == row.copies * row.size
+        assert abs(row.copies - row.target / (sizes[own] or 1)) < 1
         taken[own] += row.taken
     assert taken["Z"] == 3 * sizes["Z"]
     for name in set(sizes) - {"a"}:

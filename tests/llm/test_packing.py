@@ -87,7 +87,8 @@ def test_assembled_sequences_hold_the_documents(spark, ids_of, capacity):
     for sequence in assemble_sequences(packed).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         assert len(ids) <= capacity
-        pieces += [(p.doc_id, p.piece, ids[p.offset : p.offset + p.length]) for p in sequence.pieces]
+        for offset, doc_id, piece, length in sequence.pieces:
+            pieces.append((doc_id, piece, ids[offset : offset + length]))
     restored = {doc_id: [] for doc_id in texts}
     for doc_id, _, ids in sorted(pieces):
         restored[doc_id] += ids

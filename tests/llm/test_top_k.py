@@ -1,6 +1,7 @@
 """The dual-tree search against scoring every pair."""
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -36,13 +37,13 @@ def test_nodes_nest_cover_and_separate():
     tree = CoverTree(clustered(1, 2000, 50), leaf_size=8)
     assert sorted(tree.order) == list(range(2000))
     for node in np.arange(len(tree.size))[:, None]:
-        distances = np.linalg.norm(tree.real[tree.members(node)] - tree.real[tree.centre[node]], axis=1)
-        assert distances.max() == pytest.approx(tree.radius[node[0]])
+        offsets = tree.real[tree.members(node)] - tree.real[tree.centre[node]]
+        assert np.linalg.norm(offsets, axis=1).max() == pytest.approx(tree.radius[node[0]])
         if len(children := tree.children_of(node)):
             centres = tree.real[tree.centre[children]]
-            apart = np.linalg.norm(centres[:, None] - centres, axis=2)[np.triu_indices(len(centres), 1)]
+            apart = min(math.dist(*pair) for pair in combinations(centres, 2))
             assert tree.centre[children[0]] == tree.centre[node[0]]
-            assert apart.min() >= tree.radius[node[0]] / BASE
+            assert apart >= tree.radius[node[0]] / BASE
 
 
 @pytest.mark.parametrize("spread", [0, 1, 30])
@@ -70,7 +71,8 @@ def test_the_query_matches_its_sql(spark, large_tables):
 def test_the_query_with_odd_vectors(spark, small_tables, tmp_path):
     rows = [(row["vec_id"], row["embedding"]) for row in read_rows(small_tables, "embeddings")]
     rows += [rows[100], rows[7], (1000, [0.0] * 64), (-100, rows[0][1]), (1001, [2.0**40] * 64)]
-    rows += [(1100, [2.0**40, -0.25]), (1101, [2.0**40, 0.0]), (1102, [-(2.0**40), 0.0]), (1200, [])]
+    rows += [(1100, [2.0**40, -0.25]), (1101, [2.0**40, 0.0]), (1102, [-(2.0**40), 0.0])]
+    rows += [(1200, [])]
     unusable = [(1300, None), (1400, [None, 1.0]), (1500, [math.nan, 1.0]), (None, [1.0, 1.0])]
     tables = write_table(tmp_path, "embeddings", rows + unusable, ("score", "rank", "id", "row"))
     data = [(key, [math.floor(1024 * x) for x in vector]) for key, vector in rows]

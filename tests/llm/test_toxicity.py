@@ -19,7 +19,8 @@ def is_held_out(doc_id):
 def test_held_out_accuracy(spark, large_tables):
     toxic = {row["doc_id"]: row["toxic"] for row in read_rows(large_tables, "labels")}
     rows = toxicity_scores(spark, large_tables).where("held_out").collect()
-    truth, predicted = np.array([(toxic[r.doc_id], r.predicted) for r in rows if r.doc_id in toxic]).T
+    judged = [(toxic[row.doc_id], row.predicted) for row in rows if row.doc_id in toxic]
+    truth, predicted = np.array(judged).T
     assert (truth & predicted).sum() / predicted.sum() >= 0.9
     assert (truth & predicted).sum() / truth.sum() >= 0.9
 

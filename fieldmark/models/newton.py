@@ -73,7 +73,7 @@ class LogisticModels:
         ]
 
     def derivatives(self, rows: DataFrame, limits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """One pass: each model's rows, loss, gradient and Hessian, with values within ``limits``."""
+        """One pass: each model's rows, loss, gradient and Hessian, on values up to ``limits``."""
         *model_shape, width = self.weights.shape
         sums = (
             self._partial_sums(rows, limits, derivatives=True)

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmark.frames import small_table
@@ -64,7 +64,7 @@ def refresh(store: ModelStore, rows: DataFrame) -> DataFrame:
         renamed = (F.col(column).alias(output) for output, column in outputs.items())
         return store.read(name).predict(examples).select(*examples.columns, *renamed)
 
-    def hits(prediction: str):
+    def hits(prediction: str) -> Column:
         return F.count_if(F.col(prediction) == F.col("label"))
 
     saved = scratch_path(rows.sparkSession)
@@ -73,7 +73,8 @@ def refresh(store: ModelStore, rows: DataFrame) -> DataFrame:
 
     tests = rows.where(is_test()).select("delivery_id", "label", "features")
     tests = predicted(tests, store.current(), old_prediction="prediction")
-    tests = materialize(predicted(tests, candidates, new_votes="votes", new_prediction="prediction"))
+    tests = predicted(tests, candidates, new_votes="votes", new_prediction="prediction")
+    tests = materialize(tests)
     if promoted := tests.agg(hits("new_prediction") > hits("old_prediction")).first()[0]:
         store.promote(candidates)
     judged = tests.withColumn("promoted", F.lit(promoted))

@@ -73,7 +73,7 @@ class CurrentDeliveries:
         return self._changes.read([batch_no])
 
     def compact(self) -> None:
-        """Rewrite the recent changes, with the files that they touch, and retire what is outdated."""
+        """Rewrite the recent changes with the files they touch, and retire what is outdated."""
         if not (recent := self._recent_batches()):
             return
         version, touched = recent[-1], self._files_holding(self._changes.read(recent))
@@ -110,13 +110,13 @@ class CurrentDeliveries:
         files = collect_bounded(self._manifests.latest(), MAX_SORTED_FILES, "manifest")
         if not files:
             return []
-        ranges = np.array([(file.first_id, file.last_id) for file in files], object)
+        firsts, lasts = np.array([(file.first_id, file.last_id) for file in files], object).T
 
         def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            is_touched = np.zeros(len(ranges), bool)
+            is_touched = np.zeros(len(firsts), bool)
             for batch in batches:
                 ids = batch[0].sort().to_numpy(zero_copy_only=False)
-                is_touched |= ids.searchsorted(ranges[:, 0]) < ids.searchsorted(ranges[:, 1], "right")
+                is_touched |= ids.searchsorted(firsts) < ids.searchsorted(lasts, "right")
             yield pa.record_batch({"place": np.flatnonzero(is_touched)})
 
         places = events.select(EVENT_ID).mapInArrow(touched, "place long").distinct().collect()

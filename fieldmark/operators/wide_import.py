@@ -94,7 +94,7 @@ def set_aside(parts: DataFrame) -> DataFrame:
 
 
 def import_report(checklists: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each stored checklist's tallies, its site's digest, and whether it disagreed with that site."""
+    """Each stored checklist's tallies, its site's digest, and whether the two disagreed."""
     digests = sites.select("loc_id", F.md5(F.concat_ws(",", *sites.columns)).alias("site_md5"))
     tallies = F.transform("species_counts", lambda e: F.concat_ws(":", e["species_no"], e["tally"]))
     listed = checklists.select(

@@ -179,7 +179,7 @@ matched AS (
 
 
 def line_pairs(position: str) -> str:
-    """``pairs``: the result and truth lines that have the same ``line_no``, or the same ``place``."""
+    """``pairs``: the result and truth lines with the same ``line_no``, or the same ``place``."""
     return f"""
 pairs AS (
     SELECT r.file_name, r.place, r.f[2] = t.f[2] AS is_correct,

@@ -53,7 +53,8 @@ class VersionedTable:
 
     def read(self, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows of these versions together; by default of all, for a table that only grows."""
-        return self._scan(list(map(self._folder, self.versions() if versions is None else versions)))
+        chosen = self.versions() if versions is None else versions
+        return self._scan(list(map(self._folder, chosen)))
 
     def read_files(self, files: Iterable[tuple[int, str]]) -> DataFrame:
         """The rows of single files, each given by its version and its name."""

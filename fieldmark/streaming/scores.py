@@ -68,7 +68,7 @@ def score_results(
 def _pair_lines(
     stretch: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Ledger rows for the lines that arrive in one stretch, and for the pairs that they complete."""
+    """Ledger rows for the lines that arrive in one stretch, and the pairs that they complete."""
     new = pd.concat([chunk[list(_LINE)] for chunk in arrivals])
     lines = pd.concat([new, pd.DataFrame(dict(zip(_LINE, state.get)))]) if state.exists else new
     truth = lines[lines.file_name.isna()]

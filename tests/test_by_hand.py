@@ -5,6 +5,7 @@ probabilities 1/4, 1/2, 1/2 and 3/4, and their labels are 0, 1, 0 and 1.
 """
 
 import math
+from itertools import product
 
 import pytest
 
@@ -42,7 +43,7 @@ def tables(spark, tmp_path_factory):
 
 def test_ties_count_half_in_the_area_under_the_curve(spark, tables):
     areas = dict(prediction.model_roc_auc(spark, tables).select("model", "auc").collect())
-    assert areas == {"tree": 0.5, "forest": 0.5, "boosted": 0.75, "logistic": 0.875, "ensemble": 0.75}
+    assert areas == dict(tree=0.5, forest=0.5, boosted=0.75, logistic=0.875, ensemble=0.75)
 
 
 def test_a_probability_must_exceed_the_cut_off(spark, tables):
@@ -86,7 +87,7 @@ def test_two_files_are_compared_on_the_ids_they_share(spark):
 
 
 def test_moments_survive_the_largest_numbers(spark):
-    table = [(label, [sign * 1.5e308, sign * 2.0, *[0.0] * 14]) for label in (0, 1) for sign in (1, -1)]
+    table = product((0, 1), ([sign * 1.5e308, sign * 2.0, *[0.0] * 14] for sign in (1, -1)))
     rows = small_table(spark, table, "label int, features array<double>")
     profile = features.profile(rows).where("feature = 'latitude'").first()
     assert (profile.mean_value, profile.std_value) == pytest.approx((0, 1.5e308))

@@ -113,8 +113,8 @@ def test_an_extreme_value_costs_the_saved_regression_nothing(spark, tmp_path):
     lowest = lowest_log_loss(features[1:], labels[1:])
     features[0, 0], labels[0] = -999999, 0
     table = zip(range(500), labels.tolist(), features.tolist())
-    model = LOGISTIC.fit(small_table(spark, table, "row_key long, label int, features array<double>"))
-    LOGISTIC.save(model, tmp_path)
+    rows = small_table(spark, table, "row_key long, label int, features array<double>")
+    LOGISTIC.save(LOGISTIC.fit(rows), tmp_path)
     saved = LOGISTIC.load(tmp_path)
     assert mean_log_loss(features @ saved.coefficients.toArray(), labels) <= lowest
     assert not saved.getFitIntercept()

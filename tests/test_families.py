@@ -37,7 +37,7 @@ def test_newton_copes_with_constant_repeated_and_separating_features(spark):
 
 
 def test_one_extreme_value_does_not_stop_newton_early(spark, monkeypatch):
-    """An extreme row costs nothing if it agrees with the others, and else it cancels its feature."""
+    """An extreme row costs nothing if it agrees with the others; else it cancels its feature."""
     lots = np.random.default_rng(8)
     features = lots.normal(size=(400, 3)) + 1
     labels = (features @ (2, -1, -1) > lots.logistic(size=400)).astype(int)

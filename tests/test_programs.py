@@ -127,12 +127,14 @@ def test_the_chain_runs_on_tables_of_lines(spark, medium_tables, trained, tmp_pa
     shutil.copytree(trained[0], tmp_path / "models")
     scores = training.train_predict_score(spark, medium_tables, tmp_path).collect()
     assert len(scores) == 5
-    assert all(row.accuracy >= {"tree": 0.61, "ensemble": 0.75}.get(row.model, 0.7) for row in scores)
+    for row in scores:
+        assert row.accuracy >= {"tree": 0.61, "ensemble": 0.75}.get(row.model, 0.7)
 
 
 def test_the_chain_checks_all_paths_before_it_trains(spark, raw, tmp_path):
+    paths = raw / "labeled", raw / "absent", raw / "observed", tmp_path
     with pytest.raises(FileNotFoundError, match="Input to predict"):
-        trainer.train_predict_score(spark, raw / "labeled", raw / "absent", raw / "observed", tmp_path)
+        trainer.train_predict_score(spark, *paths)
     assert list(tmp_path.iterdir()) == []
 
 

@@ -13,6 +13,8 @@ Pattern = tuple[int, ...]
 # The fit ends when no pattern's lengths lack this many pieces in all: rounding loses more.
 _NEGLIGIBLE_PIECES = 0.5
 
+_ROWS_IN_CACHE = 32
+
 
 def plan_patterns(histogram: np.ndarray) -> Counter[Pattern]:
     """Patterns and their repeats that use every piece exactly once.
@@ -57,15 +59,14 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray
         if gain[best := int(gain.argmax())] < _NEGLIGIBLE_PIECES or not active.add(best):
             break
         repeats = np.r_[repeats, 0]
-        while (ideal := active.least_squares()).min() < 0:
+        while (ideal := active.least_squares).min() < 0:
             reach = np.full(len(ideal), np.inf)
             np.divide(repeats, repeats - ideal, out=reach, where=ideal < 0)
             first_to_vanish = int(reach.argmin())
-            repeats += reach[first_to_vanish] * (ideal - repeats)
-            repeats = np.delete(repeats, first_to_vanish)
+            repeats = _without(repeats + reach.min() * (ideal - repeats), first_to_vanish)
             active.remove(first_to_vanish)
         repeats = ideal
-    return np.array(active.members, int), repeats
+    return active.members, repeats
 
 
 def best_fit(histogram: np.ndarray) -> Counter[Pattern]:
@@ -88,44 +89,54 @@ def best_fit(histogram: np.ndarray) -> Counter[Pattern]:
 
 
 class _ActiveSet:
-    """The patterns in use, and a matrix ``T`` whose ``T'T`` is the inverse of their Gram matrix."""
+    """The patterns in use, and their ``least_squares`` repeats, which may be negative.
+
+    It keeps a matrix ``T`` whose ``T'T`` is the inverse of their Gram matrix. A pattern comes and
+    goes with one row of ``T``, and the solution changes by a multiple of that row.
+    """
 
     def __init__(self, patterns: np.ndarray, histogram: np.ndarray):
         self._patterns, self._histogram = patterns, histogram
+        self._demand = histogram[patterns].sum(axis=1)
         self._space = np.zeros((len(histogram), len(histogram)))
-        self.members: list[int] = []
+        self.members = np.zeros(0, int)
+        self.least_squares = np.zeros(0)
 
     def pieces_used(self, repeats: np.ndarray) -> np.ndarray:
         lengths = self._patterns[self.members].ravel()
         return np.r_[0, np.bincount(lengths, np.repeat(repeats, 3), len(self._histogram))[1:]]
 
-    def least_squares(self) -> np.ndarray:
-        return self._factor @ self._products(self._histogram) @ self._factor
-
     def add(self, member: int) -> bool:
         """Add a pattern, unless it is a combination of those in use."""
+        size = len(self.members)
+        factor = self._space[:size, :size]
         column = np.r_[0.0, np.bincount(self._patterns[member], None, len(self._histogram))[1:]]
-        shared = self._factor @ self._products(column)
+        overlaps = column[self._patterns[self.members]].sum(axis=1)
+        shared = factor[:, overlaps > 0] @ overlaps[overlaps > 0]
         if (own := column @ column - shared @ shared) < 1e-9:
             return False
-        size = len(self.members)
-        self._space[size, : size + 1] = np.r_[-shared @ self._factor, 1] / np.sqrt(own)
-        self._space[:size, size] = 0
-        self.members.append(member)
+        row = np.r_[-shared @ factor, 1] / np.sqrt(own)
+        self._space[size, : size + 1], self._space[:size, size] = row, 0
+        self.members = np.r_[self.members, member]
+        self.least_squares = np.r_[self.least_squares, 0] + row * (row @ self._demand[self.members])
         return True
 
     def remove(self, place: int) -> None:
         """Reflect the rows so that only the last involves this pattern, and drop both."""
-        factor = self._factor
+        factor = self._space[: len(self.members), : len(self.members)]
         mirror = factor[:, place].copy()
         mirror[-1] += np.copysign(np.linalg.norm(mirror), mirror[-1])
-        factor -= np.outer(mirror, 2 / (mirror @ mirror) * (mirror @ factor))
-        factor[:, place:-1] = factor[:, place + 1 :]
-        del self.members[place]
-
-    @property
-    def _factor(self) -> np.ndarray:
-        return self._space[: len(self.members), : len(self.members)]
-
-    def _products(self, by_length: np.ndarray) -> np.ndarray:
-        return by_length[self._patterns[self.members]].sum(axis=1)
+        image = 2 / (mirror @ mirror) * (mirror @ factor)
+        for start in range(np.flatnonzero(mirror)[0], len(factor), _ROWS_IN_CACHE):
+            rows = slice(start, start + _ROWS_IN_CACHE)
+            factor[rows] -= mirror[rows, None] * image
+        change = factor[-1] * (factor[-1] @ self._demand[self.members])
+        self.least_squares = _without(self.least_squares - change, place)
+        self.members = _without(self.members, place)
+        factor[:, place] = factor[:, -1]
+
+
+def _without(values: np.ndarray, place: int) -> np.ndarray:
+    """The values with the last one moved into ``place``."""
+    values[place] = values[-1]
+    return values[:-1]

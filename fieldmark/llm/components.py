@@ -53,13 +53,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
         links = materialize(by_node.mapInArrow(contract, LINK_SCHEMA))
-        if _are_disjoint_stars(links):
+        tangled = materialize(_tangled_nodes(links))
+        if tangled.isEmpty():
             return links
-        lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "above")
-        # Stored, because only a join of two plain shuffles can be split around a large hub.
-        links = links.join(materialize(lowest), "parent", "left").select(
-            "node", F.coalesce("above", "parent").alias("parent")
-        )
+        moved = attach(links, tangled, tangled=F.col("parent"))
+        links = moved.select("node", F.coalesce("lowest_parent", "parent").alias("parent"))
 
 
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -68,11 +66,15 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     roots = members.select(F.col("parent").alias("node"), "parent").distinct()
     members = materialize(members.unionByName(roots).join(nodes.select("node", "label"), "node"))
     lowest = materialize(members.groupBy("parent").agg(F.min("label").alias("label")))
-    return materialize(attach(members, lowest, parent=F.col("parent")).select("node", "label"))
-
-
-def _are_disjoint_stars(links: DataFrame) -> bool:
-    """Whether every node that has a parent occurs in no other link."""
-    ends = links.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    tangled = (F.count("*") > 1) & F.bool_or("has_parent")
-    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    return attach(members, lowest, parent=F.col("parent")).select("node", "label")
+
+
+def _tangled_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have a parent and occur in another link too. Disjoint stars have none."""
+    ends = links.selectExpr("stack(2, node, parent, parent, NULL) AS (tangled, own_parent)")
+    return (
+        ends.groupBy("tangled")
+        .agg(F.min("own_parent").alias("lowest_parent"), F.count("*").alias("links"))
+        .where(F.isnotnull("lowest_parent") & (F.col("links") > 1))
+        .drop("links")
+    )

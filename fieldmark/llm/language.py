@@ -58,18 +58,10 @@ class LanguageDictionaries:
         are cheapest.
         """
         rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-        rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        draw = uniform(seed, F.col("text"))
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        last_draws = materialize(
-            rows.select("lang", draw.alias("draw"))
-            .distinct()
-            .withColumn("place", place)
-            .where(F.col("place") <= documents_per_language)
-            .groupBy("lang")
-            .agg(F.max("draw").alias("last_draw"))
-        )
-        sample = attach(rows, last_draws, lang=F.col("lang")).where(draw <= F.col("last_draw"))
+        rows = rows.where(F.isnotnull("lang"))
+        counted = attach(rows, materialize(rows.groupBy("lang").count()), lang=F.col("lang"))
+        is_drawn = uniform(seed, F.col("text")) * F.col("count") < documents_per_language
+        sample = counted.where(is_drawn & F.col("text").rlike(r"\p{L}")).drop("count")
 
         @F.arrow_udf("array<binary>")
         def entries(texts: pa.Array) -> pa.Array:

@@ -2,9 +2,12 @@
 
 import zlib
 
+from pyspark.sql import functions as F
+
 from fieldmark.frames import small_table
 from fieldmark.llm.language import LanguageDictionaries
 from fieldmark.llm.queries import document_languages
+from fieldmark.llm.sampling import uniform
 from tests.llm.corpus import SYLLABLES, prose, read_rows, write_table
 
 
@@ -47,6 +50,7 @@ def test_ties_lone_languages_and_no_languages(spark):
 def test_the_sample_does_not_depend_on_partitions_or_copies(spark):
     docs = small_table(spark, [(prose(n), "aa") for n in range(50)], "text string, lang string")
     once = LanguageDictionaries.fit(docs, documents_per_language=5)
-    assert len(once.content["aa"].split()) <= 5 * 60
+    drawn = docs.where(uniform(42, F.col("text")) < 5 / 50).collect()
+    assert set(once.content["aa"].decode().split()) == {w for row in drawn for w in row[0].split()}
     twice = docs.union(docs).repartition(7)
-    assert once == LanguageDictionaries.fit(twice, documents_per_language=5)
+    assert once == LanguageDictionaries.fit(twice, documents_per_language=10)

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -34,27 +35,29 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        settings = json.loads(definition)
         self._definition = definition
-        self._tokenizer = self._fast = self._added = None
+        self._added = [token["content"] for token in settings["added_tokens"]]
+        self._ranks = _byte_level_ranks(settings)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        if self._tokenizer is None:
-            self._load()
-        if self._fast and not _has_long_run(text) and not any(map(text.__contains__, self._added)):
+        if self._ranks and not _has_long_run(text) and not any(map(text.__contains__, self._added)):
             return self._fast.encode_to_numpy(text, disallowed_special=())
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-
-    def _load(self) -> None:
-        self._tokenizer = Tokenizer.from_str(self._definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(self._definition)
-        self._added = [token["content"] for token in settings["added_tokens"]]
-        if ranks := _byte_level_ranks(settings):
-            self._fast = tiktoken.Encoding(
-                "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
-            )
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={}
+        )
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 def token_pieces(

@@ -2,11 +2,13 @@
 
 Words score above zero and tags below, so the best run is long where text is dense and stops where
 markup takes over (Pasternack and Roth, 2009). The weights are learned from labelled pages. If a
-share ``s`` of a feature's tokens lies in the main text, its words score ``-log(1 - s)`` and its
-tags ``log(s)``. That share is refined by the token's surroundings, as far as they have been seen.
+share ``s`` of the tokens like it lies in the main text, a tag scores ``log(s)``, and a sentence's
+worth of words ``-log(1 - s)``. That share starts from a prior for the token's kind, and is refined
+by its name and its surroundings as far as those have been seen.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -21,20 +23,22 @@ from fieldmark.llm.markup import Token, block_texts, tokenize
 from fieldmark.llm.sampling import uniform
 
 MAX_FEATURES = 10_000
+WORDS_PER_SENTENCE = 15
 
-# Tags that structure running text, as opposed to those that lay out a page.
-PROSE_TAGS = frozenset(
-    """b blockquote br code dd dl dt em figcaption figure h1 h2 h3 h4 h5 h6 i li ol p pre strong sub
-    sup table tbody td th thead tr u ul""".split()
-)
+# The share assumed of each kind before any page is seen, and how many tags a belief is worth.
+_PRIOR_SHARES = {
+    "word": 0.85,
+    "link word": 0.1,
+    "inline": 0.9,
+    "prose": 0.98,
+    "box": 0.8,
+    "container": 0.001,
+}
+_PRIOR_EVIDENCE = 20
+_LOWEST_SHARE, _HIGHEST_WORD_SHARE, _HIGHEST_TAG_SHARE = 0.001, 0.9, 0.999
 
-# The shares assumed of a feature before any page is seen, and how many tokens that belief is worth.
-_PRIOR_SHARES = {"word": 0.8, "link word": 0.1, "prose tag": 0.75, "other tag": 0.1}
-_PRIOR_TOKENS = 20
-_SHARE_LIMITS = 0.001, 0.9
-
-# A token's feature, its section, and how it lies to the text that its page marks, if any.
-Traits = tuple[str, str, str]
+# A token's kind, name and section, and how it lies to the text that its page marks, if any.
+Traits = tuple[str, str, str, str]
 
 
 @dataclass(frozen=True)
@@ -77,17 +81,16 @@ class TokenWeights:
 
     def weight(self, traits: Traits) -> float:
         """The score of one word, above zero, or of one tag, below zero."""
-        name = traits[0]
-        if is_tag := name.startswith("<"):
-            share = _PRIOR_SHARES["prose tag" if name.strip("</>") in PROSE_TAGS else "other tag"]
-        else:
-            share = _PRIOR_SHARES["link word" if name.endswith(" a") else "word"]
-        for feature in _features(traits):
-            inside, total = self.counts.get(feature, (0, 0))
-            share = (inside + share * _PRIOR_TOKENS) / (total + _PRIOR_TOKENS)
-        lowest, highest = _SHARE_LIMITS
-        share = min(max(share, lowest), highest)
-        return math.log(share) if is_tag else -math.log(1 - share)
+        share, is_word = _PRIOR_SHARES[traits[0]], traits[0].endswith("word")
+        for feature, most_evidence in _features(traits).items():
+            if feature in self.counts:
+                inside, total = self.counts[feature]
+                evidence = min(total / WORDS_PER_SENTENCE if is_word else total, most_evidence)
+                share += (inside / max(total, 1) - share) * evidence / (evidence + _PRIOR_EVIDENCE)
+        share = max(share, _LOWEST_SHARE)
+        if is_word:
+            return -math.log(1 - min(share, _HIGHEST_WORD_SHARE)) / WORDS_PER_SENTENCE
+        return math.log(min(share, _HIGHEST_TAG_SHARE))
 
     def extract(self, pages: DataFrame, html: str = "html") -> DataFrame:
         """Add each page's main ``text``, one line per block, in page order. Nothing is shuffled.
@@ -102,7 +105,8 @@ class TokenWeights:
             for page in batch:
                 tokens = tokenize(page.as_py())
                 region = best_run(map(mul, map(weight, _traits(tokens)), map(_size, tokens)))
-                texts.append(_whole_blocks(tokens, region))
+                chosen = (tokens[at] for at in _whole_blocks(tokens, region))
+                texts.append("\n".join(block_texts(chosen).values()))
             return pa.array(texts, pa.string())
 
         return pages.withColumn("text", main_text(html))
@@ -149,14 +153,21 @@ def _marked_text(tokens: list[Token]) -> str:
 def _traits(tokens: list[Token]) -> list[Traits]:
     mark = _best_mark(tokens)
     sides = ("unmarked", "marked") if mark else ("", "")
-    return [(token.feature, token.section, sides[token.mark == mark]) for token in tokens]
+    return [(token.kind, token.name, token.section, sides[token.mark == mark]) for token in tokens]
+
 
+def _features(traits: Traits) -> dict[str, float]:
+    """What a token is counted under, the most telling last, and how much evidence each can give.
 
-def _features(traits: Traits) -> list[str]:
-    """What a token's share is counted under, from the most general to the most telling."""
-    feature, section, side = traits
-    details = [f".{section}"] * bool(section) + [f":{side}"] * bool(side)
-    return [feature, *(feature + detail for detail in details)]
+    Sites use the same elements for different things, so a name alone never overrules the prior.
+    """
+    kind, name, section, side = traits
+    features = {f"{kind} {name}": 3 * _PRIOR_EVIDENCE}
+    if section:
+        features |= dict.fromkeys([f"{kind} in {section}", f"{kind} {name} in {section}"], math.inf)
+    if side:
+        features |= dict.fromkeys([side, f"{side} {kind} {name}"], math.inf)
+    return features
 
 
 def _size(token: Token) -> int:
@@ -167,17 +178,23 @@ def _size(token: Token) -> int:
     return max(len(words), len(words[0]) // 10) if words else 0
 
 
-def _whole_blocks(tokens: list[Token], region: range) -> str:
-    """The text of every block that the region touches, so that no sentence is cut at a link."""
+def _whole_blocks(tokens: list[Token], region: range) -> range:
+    """The region widened to the blocks that it touches, so that no sentence is cut at a link."""
     if not region:
-        return ""
-    first, last = tokens[region[0]].block, tokens[region[-1]].block
-    touched = (token for token in tokens if first <= token.block <= last)
-    return "\n".join(block_texts(touched).values())
+        return region
+    blocks = [token.block for token in tokens]
+    return range(bisect_left(blocks, blocks[region[0]]), bisect_right(blocks, blocks[region[-1]]))
 
 
 def _labelled_region(tokens: list[Token], main_text: str) -> range:
     """The run of tokens that agrees best with the lines of a page's known main text."""
     lines = set(main_text.split("\n"))
     sign = {block: 1 if text in lines else -1 for block, text in block_texts(tokens).items()}
-    return best_run(sign.get(token.block, 0) * len(token.text or "") for token in tokens)
+
+    def agreement(token: Token) -> float:
+        if token.text is None:
+            # Only to settle the ends: they take in the tags of the text, not those around it.
+            return 0.001 if token.kind in ("inline", "prose") else -0.01
+        return sign.get(token.block, 0) * len(token.text)
+
+    return best_run(map(agreement, tokens))

@@ -1,4 +1,4 @@
-"""A page as a sequence of tags and runs of words, each with the feature that weighs it.
+"""A page as a sequence of tags and runs of words, each with the traits that it is weighed by.
 
 The scanner is as forgiving as a browser: end tags may be missing or stray, and the content of
 scripts and styles is never read as markup.
@@ -18,6 +18,10 @@ INLINE = frozenset(
     nobr noscript q rp rt ruby s samp script small span strike strong style sub sup svg time tt u
     var wbr""".split()
 )
+PROSE = frozenset(
+    """blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody
+    tfoot th thead tr ul""".split()
+)
 CLOSED_BY_A_SIBLING = frozenset("dd dt li option p td th tr".split())
 FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
 
@@ -37,6 +41,7 @@ _MARKUP = re.compile(
     r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
     re.DOTALL,
 )
+_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _TOPIC = re.compile(r"\b(?:tag|category)-[\w-]+")
 _LAYOUT_WORDS = frozenset({"has", "no", "with"})
@@ -46,11 +51,15 @@ _HIDDEN = re.compile(r"""\A(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|displa
 class Token(NamedTuple):
     """A tag, whose ``text`` is None, or a run of words.
 
-    Tokens of one block share its number. ``section`` is the class or id of the nearest element
-    around the token that has one, and ``mark`` the highest of ``MARKS`` around it, or 0.
+    ``kind`` is "word" or "link word", or else tells what the tag's element is: "inline", "prose",
+    a "box" with one block of text at most, or a "container" of several. ``name`` is the tag, or the
+    block element around the words. Tokens of one ``block`` share its number. ``section`` is the
+    class or id of the nearest element around the token that has one, and ``mark`` the highest of
+    ``MARKS`` around it, or 0.
     """
 
-    feature: str
+    kind: str
+    name: str
     text: str | None
     block: int
     section: str
@@ -67,36 +76,76 @@ class _Element(NamedTuple):
 
 
 def tokenize(page: str | None) -> list[Token]:
-    """The tokens of a page. An element of furniture is one tag, whatever it holds."""
-    tokens, stack, depth_of, block = [], [_Element()], Counter(), 0
-
-    def close(name: str) -> None:
-        while depth_of[name]:
-            depth_of[closed := stack.pop().name] -= 1
-            if closed == name:
-                return
-
+    """The tokens of a page, without its scripts, styles and furniture."""
+    reader = _Reader()
     for closing, name, content in _scan(page or ""):
-        if not closing and name in CLOSED_BY_A_SIBLING and stack[-1].block_name == name:
-            close(name)
-        outer = stack[-1]
         if not name:
-            if not outer.furniture:
-                feature = f"{outer.block_name} a" if outer.in_link else outer.block_name
-                text = html.unescape(content)
-                tokens.append(Token(feature, text, block, outer.section, outer.mark))
-            continue
-        feature = f"<{closing}{name}>"
-        if closing:
-            close(name)
-        elif name not in VOID and name not in RAW_TEXT and not content.endswith((" /", '"/')):
-            stack.append(_element(name, content.lower(), outer))
-            depth_of[name] += 1
-            feature = "<furniture>" if stack[-1].furniture else feature
-        block += name not in INLINE
-        if not outer.furniture:
-            tokens.append(Token(feature, None, block, outer.section, outer.mark))
-    return tokens
+            reader.read_text(content)
+        elif closing:
+            reader.read_end_tag(name)
+        else:
+            reader.read_start_tag(name, content)
+    return reader.finish()
+
+
+class _Reader:
+    """Follows the open elements of a page and collects its tokens."""
+
+    def __init__(self):
+        self._tokens: list[Token] = []
+        self._inner = _Element()
+        # For each open element: its parent, the place of its tag, and the text blocks before it.
+        self._opened: list[tuple[_Element, int, int]] = []
+        self._open_count: Counter[str] = Counter()
+        self._block = 0
+        self._text_blocks: set[int] = set()
+
+    def read_text(self, content: str) -> None:
+        inner = self._inner
+        if not inner.furniture:
+            kind = "link word" if inner.in_link else "word"
+            self._add(kind, inner.block_name, html.unescape(content))
+            if not inner.in_link and not content.isspace():
+                self._text_blocks.add(self._block)
+
+    def read_start_tag(self, name: str, attributes: str) -> None:
+        if name in CLOSED_BY_A_SIBLING and self._inner.block_name == name:
+            self.read_end_tag(name)
+        element = _element(name, attributes.lower(), self._inner)
+        self._block += name not in INLINE
+        self._opened.append((self._inner, len(self._tokens), len(self._text_blocks)))
+        if not element.furniture:
+            self._add(_kind(name, 0), name)
+        self._inner = element
+        self._open_count[name] += 1
+        if name in VOID or name in RAW_TEXT or _SELF_CLOSING.search(attributes[-2:]):
+            self._close_inner()
+
+    def read_end_tag(self, name: str) -> None:
+        was_open = self._open_count[name]
+        while was_open and self._open_count[name] == was_open:
+            self._close_inner()
+
+    def finish(self) -> list[Token]:
+        while self._opened:
+            self._close_inner()
+        return self._tokens
+
+    def _add(self, kind: str, name: str, text: str | None = None) -> None:
+        around = self._inner
+        self._tokens.append(Token(kind, name, text, self._block, around.section, around.mark))
+
+    def _close_inner(self) -> None:
+        """End the innermost element, also if the page does not. Only now is its kind known."""
+        closed = self._inner
+        self._inner, place, blocks_before = self._opened.pop()
+        self._open_count[closed.name] -= 1
+        if not closed.furniture:
+            kind = _kind(closed.name, len(self._text_blocks) - blocks_before)
+            if kind != self._tokens[place].kind:
+                self._tokens[place] = self._tokens[place]._replace(kind=kind)
+            self._add(kind, f"/{closed.name}")
+        self._block += closed.name not in INLINE
 
 
 def block_texts(tokens: Iterable[Token]) -> dict[int, str]:
@@ -126,6 +175,14 @@ def _scan(page: str) -> Iterator[tuple[str, str, str]]:
         yield "", "", page[at:]
 
 
+def _kind(name: str, text_blocks: int) -> str:
+    if name in INLINE:
+        return "inline"
+    if name in PROSE or (name == "td" and text_blocks < 2):
+        return "prose"
+    return "box" if text_blocks < 2 or name == "section" else "container"
+
+
 def _element(name: str, attributes: str, outer: _Element) -> _Element:
     naming = _TOPIC.sub("", " ".join(_NAMING.findall(attributes))) if attributes else ""
     words = re.findall("[a-z]+", naming) if naming else []

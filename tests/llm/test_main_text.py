@@ -12,6 +12,8 @@ from fieldmark.llm.queries import page_texts
 from tests.llm.corpus import prose, read_rows, write_table
 
 FIRST, SECOND, NOISE = prose(1, 40), prose(2, 30), prose(3, 80)
+ASIDE = prose(4, 20)
+REMARK = f"<div><b>A reader</b><p>{ASIDE}</p></div>"
 LINKS = "<ul>" + '<li><a href="/x">Some link</a></li>' * 6 + "</ul>"
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 TEXT = f"{FIRST}\n{SECOND}"
@@ -22,6 +24,13 @@ LAYOUTS = {
     f"<nav>{NOISE}</nav><script>{NOISE}": "",
     "No markup, and 1 < 2.": "No markup, and 1 < 2.",
     f"<div><div>{LINKS}</div><div>{BODY}</div><div>{LINKS}<span>Imprint</span></div></div>": TEXT,
+    f"<div>{ASIDE}</div><div>{BODY}</div><div>{REMARK * 3}</div><div>{ASIDE}</div>": TEXT,
+    f"<table><tr><td>{LINKS}{ASIDE}<td>{BODY}<td>{ASIDE}</table>{ASIDE}": TEXT,
+    f"<div><div>{FIRST}</div><div>{SECOND}</div></div><div>{ASIDE}</div>": TEXT,
+    f"<div>{NOISE}</div><article>{BODY}<div class=ad>x</div><ul><li>End</article>{NOISE}": (
+        f"{TEXT}\nEnd"
+    ),
+    f"<form><div class=sidebar-wrap><main class=tag-social>{BODY}</main>{NOISE}": TEXT,
     f"<header>{NOISE}</header>{BODY}<div id='comments'><div>{NOISE}</div>{NOISE}</div>": TEXT,
     f"<p>{FIRST}<aside><p>{NOISE}</aside><div class='top ad'>{NOISE}</div><p>{SECOND}": TEXT,
     f"<body class='has-sidebar'><p hidden>{NOISE}{BODY}<form>{NOISE}</form>": TEXT,
@@ -60,6 +69,12 @@ def test_sample_pages_and_other_layouts(spark, medium_tables, tmp_path):
         assert (row.text, row.n_chars) == (text := expected[rows[row.page_id or 0][2]], len(text))
 
 
+def test_the_priors_alone_find_the_text_of_unmarked_layouts(spark):
+    unmarked = {page: text for page, text in LAYOUTS.items() if "<article" not in (page or "")}
+    pages = small_table(spark, zip(unmarked), "html string")
+    assert dict(TokenWeights().extract(pages).collect()) == unmarked
+
+
 def test_labelled_pages_decide_where_the_text_ends(spark):
     """On this made-up site, the closing quotation is no part of the article."""
     pages = [
@@ -86,5 +101,5 @@ def test_marked_pages_teach_the_sections_of_unmarked_ones(spark):
 
 @pytest.mark.parametrize("counts", [(0, 0), (0, 10**9), (10**9, 10**9)])
 def test_words_always_gain_and_tags_always_cost(counts):
-    weights = TokenWeights({"p": counts, "<p>": counts})
-    assert weights.weight(("p", "", "")) > 0 > weights.weight(("<p>", "", ""))
+    weights = TokenWeights({"word p": counts, "prose p": counts})
+    assert weights.weight(("word", "p", "", "")) > 0 > weights.weight(("prose", "p", "", ""))

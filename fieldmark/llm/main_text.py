@@ -194,7 +194,7 @@ def _labelled_region(tokens: list[Token], main_text: str) -> range:
     def agreement(token: Token) -> float:
         if token.text is None:
             # Only to settle the ends: they take in the tags of the text, not those around it.
-            return 0.001 if token.kind in ("inline", "prose") else -0.01
+            return 0.001 * sign.get(token.block, 1) if token.kind in ("inline", "prose") else -0.01
         return sign.get(token.block, 0) * len(token.text)
 
     return best_run(map(agreement, tokens))

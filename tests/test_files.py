@@ -105,7 +105,13 @@ def test_output_that_was_only_half_moved_counts_as_absent(spark, tmp_path):
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     stored = materialize(spark.range(3))
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
-    assert spark.sparkContext.getCheckpointDir() is None
+
+
+def test_a_local_session_gets_one_folder_and_keeps_its_settings():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(shared_folder(session)).is_dir() and session.conf == {}
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
@@ -27,6 +28,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@dataclass
 class Encoder:
     """The ids that a ``tokenizers`` file gives a text, without added special tokens.
 
@@ -34,27 +36,33 @@ class Encoder:
     library knows no added tokens and is slow on very long runs, so ``tokenizers`` keeps such texts.
     """
 
-    def __init__(self, definition: str):
+    definition: str
+    added: list[str]
+    ranks: dict[bytes, int] | None
+
+    @classmethod
+    def read(cls, path: str | Path) -> "Encoder":
+        """The encoder of a local file, which executors need not have."""
+        definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(definition)
-        self._definition = definition
-        self._added = [token["content"] for token in settings["added_tokens"]]
-        self._ranks = _byte_level_ranks(settings)
+        added = [token["content"] for token in settings["added_tokens"]]
+        return cls(definition, added, _byte_level_ranks(settings))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        if self._ranks and not _has_long_run(text) and not any(map(text.__contains__, self._added)):
+        if self.ranks and not _has_long_run(text) and not any(map(text.__contains__, self.added)):
             return self._fast.encode_to_numpy(text, disallowed_special=())
         return np.array(self._general.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={}
+            "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens={}
         )
 
     @cached_property
     def _general(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -74,25 +82,24 @@ def token_pieces(
     be shorter. ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty text is one
     piece with just the end id. Rows with repeated or null keys are documents like any other.
     """
-    # The size of a vocabulary. Each Python worker keeps it, loaded, from task to task.
-    encoder = docs.sparkSession.sparkContext.broadcast(
-        Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    )
+    # Plain values, because a broadcast cannot carry a class to executors that lack this package.
+    vocabulary = docs.sparkSession.sparkContext.broadcast(vars(Encoder.read(tokenizer_file)))
     end = np.array([end_id], ID_TYPE)
 
-    def pieces_of(texts: pa.Array) -> Iterator[tuple[int, int, int, int, bytes]]:
+    def pieces_of(texts: pa.Array, encoder: Encoder) -> Iterator[tuple[int, int, int, int, bytes]]:
         for row, whole in enumerate(texts):
-            ids = np.concatenate([encoder.value.encode(whole.as_py() or ""), end], dtype=ID_TYPE)
+            ids = np.concatenate([encoder.encode(whole.as_py() or ""), end], dtype=ID_TYPE)
             stops = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
             for piece, stop in enumerate(stops):
                 start = max(stop - capacity, 0)
                 yield row, piece, start, stop - start, ids[start:stop].tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(**vocabulary.value)
         for batch in batches:
             for at in range(0, len(batch), _DOCUMENTS_PER_BATCH):
                 keys, texts = batch[at : at + _DOCUMENTS_PER_BATCH].columns
-                rows, piece, start, length, ids = zip(*pieces_of(texts))
+                rows, piece, start, length, ids = zip(*pieces_of(texts, encoder))
                 yield pa.record_batch(
                     [keys.take(list(rows)), pa.array(piece, pa.int32()), start, length, ids],
                     [key, "piece", "start", "length", "ids"],

@@ -23,8 +23,8 @@ def ids_of():
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_the_encoder_gives_the_tokenizers_ids(name):
-    definition = tokenizer_path(name).read_text(encoding="utf-8")
-    tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition)
+    path = tokenizer_path(name)
+    tokenizer, encoder = Tokenizer.from_file(str(path)), Encoder.read(path)
     chars = [*map(chr, range(0x3100)), "😀", "𠀀"]
     texts = ["", " ", "it's a <|endoftext|> b", "x" * 5000, " " * 5000 + "y", "a \n\n b\r\n\t"]
     texts += [" ".join(f"a{char}'s \n\n{char}7" for char in chars[at::50]) for at in range(50)]

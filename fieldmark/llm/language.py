@@ -68,9 +68,10 @@ class LanguageDictionaries:
             return pa.array([_entries(text.as_py()) for text in texts], pa.list_(pa.binary()))
 
         commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "entry")
+        # An outer generator, or Catalyst would run a second Python worker to test for emptiness.
         chosen = (
             sample.distinct()
-            .select("lang", F.explode(entries("text")).alias("entry"))
+            .select("lang", F.explode_outer(entries("text")).alias("entry"))
             .groupBy("lang", "entry")
             .count()
             .withColumn("end", F.sum(F.octet_length("entry") + 1).over(commonest_first))

@@ -4,6 +4,7 @@ The delivery received last wins, then the one with the highest delivery id.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,9 @@ class CurrentDeliveries:
         if batch_no is None:
             batch_no = max(self._changes.versions(), default=-1) + 1
         if not self._changes.has(batch_no):
-            with cached(latest_deliveries(deliveries)) as newest:
+            newest = latest_deliveries(deliveries)
+            # Once there are sorted files, the batch is needed first to choose among them.
+            with cached(newest) if self._manifests.versions() else nullcontext():
                 self._changes.commit(batch_no, self._winners(newest))
         if len(self._recent_batches()) >= BATCHES_PER_COMPACTION:
             self.compact()

@@ -3,7 +3,7 @@
 import logging
 import tempfile
 import uuid
-from functools import cache
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,22 +11,20 @@ from fieldmark.sources.folders import Location
 
 log = logging.getLogger(__name__)
 
+# The name of the folder that this process uses on a local master which has none set.
+_OWN_FOLDER = f"fieldmark-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    return _usable_folder(folder, context.master)
-
-
-@cache
-def _usable_folder(folder: str | None, master: str) -> str:
-    if master.startswith("local"):
-        return (folder or tempfile.mkdtemp(prefix="fieldmark-")).rstrip("/")
+    if context.master.startswith("local"):
+        return (folder or f"file:{tempfile.gettempdir()}/{_OWN_FOLDER}").rstrip("/")
     if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     if folder.startswith("file:"):
-        log.warning("Every machine of the cluster must have %s mounted", folder)
+        warnings.warn(f"Every machine of the cluster must have {folder} mounted", stacklevel=1)
     return folder.rstrip("/")
 
 

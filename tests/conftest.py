@@ -1,6 +1,7 @@
 """The Spark session and the tables that all tests share."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,12 @@ from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A local session. Its time zone is far from UTC, so that no job can lean on that."""
-    session = (
+def spark(tmp_path_factory):
+    """A local session that no job can lean on.
+
+    Its time zone is far from UTC, and its workers start in a folder that lacks this package.
+    """
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
@@ -24,8 +28,9 @@ def spark():
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -111,10 +111,13 @@ def test_a_local_session_gets_one_folder_and_keeps_its_settings():
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
     assert shared_folder(session) == shared_folder(session)
-    assert Path(shared_folder(session)).is_dir() and session.conf == {}
+    assert shared_folder(session).startswith("file:") and session.conf == {}
 
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    local_disk = {"spark.checkpoint.dir": "file:/scratch"}
+    with pytest.warns(UserWarning, match="Every machine"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf=local_disk))

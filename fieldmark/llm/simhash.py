@@ -143,10 +143,14 @@ def close_links(
 
 def _with_leader(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add ``leader``, the lowest ``label`` of all rows whose ``node`` is connected to this one."""
-    distinct = materialize(prints.groupBy("node").agg(F.min("label").alias("label")))
+    lowest = F.min("label").alias("label")
+    distinct = materialize(prints.groupBy("node").agg(lowest, F.count("*").alias("copies")))
     linked = label_components(distinct, close_links(distinct, max_distance))
-    leaders = distinct.unionByName(linked).groupBy("node").agg(F.min("label").alias("leader"))
-    return attach(prints, materialize(leaders), node=F.col("node"))
+    # Most rows have neither a copy nor a link, and lead themselves without an entry here.
+    shared = distinct.where(F.col("copies") > 1).drop("copies").unionByName(linked)
+    leaders = materialize(shared.groupBy("node").agg(F.min("label").alias("leader")))
+    led = attach(prints, leaders, node=F.col("node"))
+    return led.withColumn("leader", F.coalesce("leader", "label"))
 
 
 def _index_shards(fingerprints: DataFrame, max_distance: int, max_rows: int) -> DataFrame:

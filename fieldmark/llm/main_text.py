@@ -142,7 +142,8 @@ def best_run(scores: Iterable[float]) -> range:
 
 
 def _best_mark(tokens: list[Token]) -> int:
-    return max((token.mark for token in tokens if token.text), default=0)
+    marks = (token.mark for token in tokens if token.text and not token.text.isspace())
+    return max(marks, default=0)
 
 
 def _marked_text(tokens: list[Token]) -> str:

@@ -41,6 +41,8 @@ _MARKUP = re.compile(
     r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
     re.DOTALL,
 )
+# Python refuses to read thousands of digits. Eight of them are beyond any character already.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _TOPIC = re.compile(r"\b(?:tag|category)-[\w-]+")
@@ -104,7 +106,8 @@ class _Reader:
         inner = self._inner
         if not inner.furniture:
             kind = "link word" if inner.in_link else "word"
-            self._add(kind, inner.block_name, html.unescape(content))
+            text = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", content))
+            self._add(kind, inner.block_name, text)
             if not inner.in_link and not content.isspace():
                 self._text_blocks.add(self._block)
 

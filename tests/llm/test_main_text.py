@@ -22,6 +22,7 @@ LAYOUTS = {
     None: "",
     "": "",
     f"<nav>{NOISE}</nav><script>{NOISE}": "",
+    f"&#{'0' * 5000}65; &#{'9' * 5000};": "A \ufffd",
     "No markup, and 1 < 2.": "No markup, and 1 < 2.",
     f"<div><div>{LINKS}</div><div>{BODY}</div><div>{LINKS}<span>Imprint</span></div></div>": TEXT,
     f"<div>{ASIDE}</div><div>{BODY}</div><div>{REMARK * 3}</div><div>{ASIDE}</div>": TEXT,

@@ -161,7 +161,8 @@ def fit_logistic_models(
     is_free = np.full((len(groups), targets, width + 1), intercept)
     if is_free.size == 0:
         return LogisticModels(groups, np.zeros(is_free.shape))
-    varies, typical = _feature_scales(rows, groups, width)
+    varies, typical, largest = _feature_scales(rows, groups, width)
+    limits = np.minimum(largest, typical * _WIDEST_RANGE)
     is_free[..., :-1] = varies[:, None] & (np.arange(width) < np.array(widths)[:, None])
 
     best, step = np.zeros(is_free.shape), is_free * start
@@ -171,7 +172,7 @@ def fit_logistic_models(
         # Small, nearly separable groups take longest, and their passes skip all other rows.
         open_rows = rows.where(F.col("group").isin(list(compress(groups, is_open.any(axis=1)))))
         trial = LogisticModels(groups, best + step)
-        row_count, loss, gradient, hessian = trial.derivatives(open_rows, typical * _WIDEST_RANGE)
+        row_count, loss, gradient, hessian = trial.derivatives(open_rows, limits)
         # A model whose step overshot, by more than rounding, stays put and tries half of it.
         improved = is_open & (loss <= best_loss * (1 + 1e-12))
         best[improved] += step[improved]
@@ -184,24 +185,28 @@ def fit_logistic_models(
         is_flat = (promise <= TOLERANCE * row_count) & (slope <= SLOPE_TOLERANCE * row_count)
         is_open &= ~(improved & (is_flat | (loss <= TOLERANCE * row_count)))
         if not is_open.any():
-            return LogisticModels(groups, best)
+            # A weight that only extreme values feel keeps its effect at their true size.
+            is_faint = np.abs(best) * typical[:, None] < _WIDEST_RANGE**-0.5
+            true_size = best * (limits / largest)[:, None]
+            return LogisticModels(groups, np.where(is_faint, true_size, best))
     raise ArithmeticError(f"{is_open.sum()} regressions did not converge in {MAX_PASSES} passes")
 
 
 def _feature_scales(rows: DataFrame, groups: list[int], width: int) -> tuple[np.ndarray, ...]:
-    """Per group and slot: whether it varies, and the median size of its values other than 0."""
+    """Per group and slot: whether it varies, and its median and largest size other than 0."""
     size = F.nullif(F.abs("value"), F.lit(0.0))
     scales = (
         rows.where(F.col("group").isin(groups))
         .select("group", F.posexplode("features").alias("slot", "value"))
         .groupBy("group", "slot")
-        .agg(F.min("value") < F.max("value"), F.percentile_approx(size, 0.5, 20))
+        .agg(F.min("value") < F.max("value"), F.percentile_approx(size, 0.5, 20), F.max(size))
     )
-    varies, typical = np.zeros((len(groups), width), bool), np.ones((len(groups), width + 1))
-    for group, slot, is_varying, median in scales.collect():
+    varies = np.zeros((len(groups), width), bool)
+    typical, largest = np.ones((2, len(groups), width + 1))
+    for group, slot, is_varying, median, peak in scales.collect():
         place = groups.index(group), slot
-        varies[place], typical[place] = is_varying, median or 1
-    return varies, typical
+        varies[place], typical[place], largest[place] = is_varying, median or 1, peak or 1
+    return varies, typical, largest
 
 
 def _newton_steps(gradient: np.ndarray, hessian: np.ndarray, is_free: np.ndarray) -> np.ndarray:

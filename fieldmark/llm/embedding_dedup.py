@@ -46,7 +46,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Repeated rows each stay a row and link with each other. A shared key is no link, and a null key
-    names a component only if all its keys are null. An empty table gives no rows.
+    names a component only if all its keys are null. An empty table gives no rows, and other
+    columns are ignored.
     """
     values = F.col(vector)
     usable = is_finite(values) & F.exists(values, lambda x: x != 0)

@@ -89,6 +89,9 @@ class LanguageDictionaries:
         A text is rejected if that is under ``min_margin``. A tie goes to the first language by name
         and scores 0. A lone language competes with having no dictionary. A text that is null or
         has no letter is ``und``, scores 0 and is rejected, as is any text if nothing was learned.
+
+        A text of any length is compressed whole, and repeated rows get the same verdict. An empty
+        table gives no rows. Other columns pass through, unless they have one of the new names.
         """
         dictionaries = docs.sparkSession.sparkContext.broadcast(dict(self.content))
 

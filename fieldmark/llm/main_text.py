@@ -97,6 +97,8 @@ class TokenWeights:
 
         Character references are decoded and white space is collapsed. A page that is null, or has
         no words outside its furniture, gets the empty text. Of equally good runs the first wins.
+        A page of any length is read whole, repeated rows each stay, and an empty table gives no
+        rows. Other columns pass through, but an earlier ``text`` is replaced.
         """
 
         @F.arrow_udf("string")

@@ -74,7 +74,9 @@ def draw_copies(
 
     That is the whole part of the rate, and one more with the probability of its fraction. The draw
     is a hash of ``seed`` and ``key``, so reruns agree, and rows with the same key, or with none,
-    draw alike. A source without a rate gets no copies.
+    draw alike. Null is a source like any other, and a source without a rate gets no copies. A
+    document is taken whole or not at all, however long. An empty table gives no rows. Other columns
+    pass through, unless they have one of the new names.
     """
     rated = attach(docs, materialize(rates), source=F.col(source))
     rate = F.coalesce("rate", F.lit(0.0))

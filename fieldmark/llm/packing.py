@@ -28,7 +28,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: str = "doc_id") -> DataFr
     ``pieces`` has a ``key``, a ``piece`` number and a ``length`` from 1 to ``capacity``, as
     ``token_pieces`` gives them; any other length is refused. Every row is placed exactly once, also
     if it is repeated or its key is null. An empty table gives no rows. All columns are carried
-    through three shuffles, so drop the ``ids`` unless the sequences are to be assembled.
+    through three shuffles, so drop the ``ids`` unless the sequences are to be assembled; an earlier
+    ``sequence_id`` or ``offset`` is replaced. Pieces of equal length are seated by key and number.
     """
     steps, rank, seats = (unused_name(pieces, stem) for stem in ("steps", "rank", "seats"))
     pieces = materialize(pieces)

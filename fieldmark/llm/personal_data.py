@@ -47,7 +47,8 @@ def find_personal_data(
     Spans are sorted by kind, as in ``KINDS``, and then by start. All seeds stay, even if seeds of
     different kinds overlap. A discovered span overlaps no seed, and has the kind of its best
     pattern; ties go to the last kind by name. Null and empty texts have no spans, equal texts have
-    equal spans, and every input row gives one output row.
+    equal spans, and a text of any length is searched whole. Every input row gives one output row,
+    so an empty table gives none. Other columns pass through, but an earlier ``spans`` is replaced.
     """
     texts = docs.select(F.col(text).alias("text"))
     mentions = materialize(_mentions(texts))

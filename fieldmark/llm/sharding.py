@@ -32,7 +32,8 @@ def assign_shards(
 
     Null sizes count as 0 and null keys sort first. Tied and repeated rows each get a slot of their
     own, and a run of them is cut like any other. An empty table gives no rows. All columns are
-    carried through two shuffles, so pass only those that are needed.
+    carried through two shuffles, so pass only those that are needed; an earlier ``shard`` or
+    ``slot`` is replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -73,7 +73,8 @@ def near_duplicate_classes(
 
     Fingerprints link at ``max_distance`` or fewer differing bits. Null and empty texts have the
     fingerprint 0 and link like any other. Repeated rows each stay a row. A shared key is no link,
-    and a null key names a class only if all its keys are null. An empty table gives no rows.
+    and a null key names a class only if all its keys are null. A text of any length is hashed
+    whole. An empty table gives no rows, and other columns are ignored.
     """
     prints = materialize(
         docs.select(
@@ -97,6 +98,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each class of ``near_duplicate_classes``: that with the lowest key.
 
     Null keys come last, a hash of the text breaks ties, and one of several repeated rows stays.
+    All columns pass through, whatever their names.
     """
     label = F.struct(
         F.isnull(key).alias("keyless"), F.col(key).alias("key"), F.xxhash64(text).alias("text")

@@ -81,6 +81,7 @@ def token_pieces(
     Only a document longer than ``capacity`` is cut. Its pieces are full, except that the first may
     be shorter. ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty text is one
     piece with just the end id. Rows with repeated or null keys are documents like any other.
+    Other columns are ignored.
     """
     # Plain values, because a broadcast cannot carry a class to executors that lack this package.
     vocabulary = docs.sparkSession.sparkContext.broadcast(vars(Encoder.read(tokenizer_file)))

@@ -36,7 +36,8 @@ def top_k_by_inner_product(
     own key is no candidate, nor is a vector of another length. Scores saturate as longs.
 
     Rows whose key or vector is null, or has a null component, take no part. Repeated data rows each
-    take a rank, and repeated queries are each answered. An empty table gives no rows.
+    take a rank, and repeated queries are each answered. An empty table gives no rows, and other
+    columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -81,7 +81,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add each whole text's ``score``, from 0 to 1, and ``predicted``: 1 from a score of 0.5.
 
-        Null and empty texts get the lowest score there is, which is under 0.5. Nothing is shuffled.
+        Null and empty texts get the lowest score there is, which is under 0.5. Length does not
+        dilute a score, and equal texts score alike. Every row stays, without a shuffle, so an empty
+        table gives no rows. Other columns pass through, unless they have one of the new names.
         """
 
         @F.arrow_udf("double")

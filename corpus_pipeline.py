@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
-of tables. All but the last return the columns of ``documents``.
+of tables. All but the last return the columns of ``documents``. Every stage works on whole texts of
+any length, ignores extra columns whatever their names, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +18,29 @@ from fieldmark.sources.scratch import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is unclear, and give the others the predicted one."""
+    """Drop the documents whose language is unclear, and give the others the predicted one.
+
+    The languages are learned from the rows that have one. Ties and texts that are null or have no
+    letter are unclear. Repeated rows and null ids stay.
+    """
     identified = LanguageDictionaries.fit(docs).identify(docs)
     kept = identified.where(~F.col("rejected"))
     return kept.withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    Null ids come last, and one of several repeated rows stays. Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers such as ``[EMAIL]``."""
+    """Replace personal data by markers such as ``[EMAIL]``, and recount the characters.
+
+    Every row stays, repeated or not. Null and empty texts are unchanged.
+    """
     return (
         find_personal_data(docs)
         .withColumn("text", redacted(F.col("text"), F.col("spans")))
@@ -39,12 +50,19 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its target weight. Copies keep their document's id."""
+    """Repeat or thin each source to its target weight. Copies keep their document's id.
+
+    Null is a source like any other, and a null text has no words. Rows of a source that have the
+    same id, or none, get the same number of copies.
+    """
     return emit_copies(draw_mix(docs, word_count(F.col("text")))).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of the mix in a training sequence."""
+    """Place every piece of the mix in a training sequence.
+
+    Each copy is packed on its own, also if its id is null. A null or empty text is one token long.
+    """
     return pack_documents(docs)
 
 

@@ -19,8 +19,9 @@ from fieldmark.llm.sampling import uniform
 from fieldmark.llm.word_features import FEATURE_BITS, feature_mask, features_present
 from fieldmark.sources.scratch import materialize
 
-# The log-likelihood ratio at which a feature counts as typical of the confirmed texts.
-MIN_EVIDENCE = 6.0
+# The log-likelihood ratio at which a feature counts as typical of the confirmed texts. It equals
+# three standard deviations: more loses the words of rare languages, and less lets in chance finds.
+MIN_EVIDENCE = 4.5
 
 
 @dataclass(frozen=True)

@@ -57,6 +57,10 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
-    """Publish the rows of ``assign_shards`` as one Parquet file per shard, in slot order."""
-    in_order = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Publish the rows of ``assign_shards`` as one folder of Parquet files per shard.
+
+    Taken in the order of their names, a folder's files hold the slots in order. Tasks write equal
+    ranges of slots, so a shard may be larger than any one task could write.
+    """
+    in_order = assigned.orderBy("shard", "slot")
     return publish_table(in_order, path, partition_by="shard")

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fieldmark.llm import queries_sql
@@ -15,6 +16,11 @@ from tests.llm.corpus import read_rows, write_table
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def slots_by_file(folder):
+    files = sorted(folder.glob("*.parquet"))
+    return [pq.ParquetFile(file).read()["slot"].to_pylist() for file in files]
+
+
 def test_shards_are_balanced_and_slots_gapless(spark, medium_tables):
     with settings(spark, MANY_TASKS):
         result = document_shards(spark, medium_tables)
@@ -43,5 +49,12 @@ def test_one_repeated_row_is_cut_evenly_and_written_in_order(spark, tmp_path):
     assert Counter(map(tuple, written.select("shard", "_part_0").collect())) == {
         (shard, "y"): 200 for shard in range(6)
     }
-    one = spark.read.parquet(str(tmp_path / "shards" / "shard=3"))
-    assert [row.slot for row in one.collect()] == list(range(200))
+    assert sum(slots_by_file(tmp_path / "shards" / "shard=3"), []) == list(range(200))
+
+
+def test_a_large_shard_is_written_by_many_tasks(spark, tmp_path):
+    with settings(spark, MANY_TASKS):
+        write_shards(assign_shards(spark.range(4000), 1, F.lit(1), ["id"]), str(tmp_path / "all"))
+    files = slots_by_file(tmp_path / "all" / "shard=0")
+    assert sum(files, []) == list(range(4000))
+    assert max(map(len, files)) < 1000

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from fieldmark.llm.language import LanguageDictionaries
 from fieldmark.llm.mixing import emit_copies, word_count
 from fieldmark.llm.personal_data import find_personal_data, redacted
-from fieldmark.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, draw_mix, pack_documents
+from fieldmark.llm.queries import (
+    MAX_BIT_DISTANCE,
+    SHINGLE_WORDS,
+    document_key,
+    draw_mix,
+    pack_documents,
+)
 from fieldmark.llm.simhash import drop_near_duplicates
 from fieldmark.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from fieldmark.sources.scratch import materialize
@@ -52,10 +58,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin each source to its target weight. Copies keep their document's id.
 
-    Null is a source like any other, and a null text has no words. Rows of a source that have the
-    same id, or none, get the same number of copies.
+    Null is a source like any other, and a null text has no words. The draw follows id and text,
+    so repeated rows get the same number of copies, and a shared or null id binds no others.
     """
-    return emit_copies(draw_mix(docs, word_count(F.col("text")))).select(*DOCUMENT_COLUMNS)
+    drawn = draw_mix(docs, word_count(F.col("text")), document_key())
+    return emit_copies(drawn).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

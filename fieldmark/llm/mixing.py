@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldmark.functions.values import as_column
 from fieldmark.llm.lookups import attach
 from fieldmark.llm.prefix_sums import with_prefix_sums
 from fieldmark.llm.sampling import uniform
@@ -68,19 +69,25 @@ def repetition_rates(sources: DataFrame, budget: float = 1.0, max_rate: float =
 
 
 def draw_copies(
-    docs: DataFrame, rates: DataFrame, key: str = "doc_id", source: str = "source", seed: int = 42
+    docs: DataFrame,
+    rates: DataFrame,
+    key: Column | str = "doc_id",
+    source: str = "source",
+    seed: int = 42,
 ) -> DataFrame:
     """Add the columns of ``rates`` and the number of ``copies`` that the mix takes of each row.
 
     That is the whole part of the rate, and one more with the probability of its fraction. The draw
     is a hash of ``seed`` and ``key``, so reruns agree, and rows with the same key, or with none,
-    draw alike. Null is a source like any other, and a source without a rate gets no copies. A
-    document is taken whole or not at all, however long. An empty table gives no rows. Other columns
-    pass through, unless they have one of the new names.
+    draw alike. Where ids may be missing or shared, let the key cover the text too.
+
+    Null is a source like any other, and a source without a rate gets no copies. A document is taken
+    whole or not at all, however long. An empty table gives no rows. Other columns pass through,
+    unless they have one of the new names.
     """
     rated = attach(docs, materialize(rates), source=F.col(source))
     rate = F.coalesce("rate", F.lit(0.0))
-    one_more = uniform(seed, F.col(key)) < rate - F.floor(rate)
+    one_more = uniform(seed, as_column(key)) < rate - F.floor(rate)
     return rated.withColumn("copies", (F.floor(rate) + one_more.cast("int")).cast("int"))
 
 

@@ -95,8 +95,9 @@ def simhash_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Show how many words a mix of the sources at their target weights takes of each document."""
     docs = read_corpus_table(spark, tables, "documents")
-    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    drawn = draw_mix(materialize(sized), F.col("size"))
+    size, key = mixing.word_count(F.col("text")), document_key()
+    sized = docs.select("doc_id", "source", size.alias("size"), key.alias("key"))
+    drawn = draw_mix(materialize(sized), F.col("size"), F.col("key"))
     taken = F.col("size") * F.col("copies")
     return drawn.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
 
@@ -147,10 +148,15 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     return pack_documents(read_corpus_table(spark, tables, "documents"))
 
 
-def draw_mix(docs: DataFrame, size: Column) -> DataFrame:
+def document_key() -> Column:
+    """A hash of id and text, which also tells apart documents that share an id or have none."""
+    return F.xxhash64("doc_id", "text")
+
+
+def draw_mix(docs: DataFrame, size: Column, key: Column) -> DataFrame:
     """The documents with their ``copies`` in a mix of the same size, at the usual weights."""
     weighted = mixing.with_cyclic_weights(mixing.source_sizes(docs, size), SOURCE_WEIGHTS)
-    return mixing.draw_copies(docs, mixing.repetition_rates(weighted, max_rate=MAX_REPEATS))
+    return mixing.draw_copies(docs, mixing.repetition_rates(weighted, max_rate=MAX_REPEATS), key)
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:

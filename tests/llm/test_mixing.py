@@ -64,3 +64,13 @@ def test_copies_are_emitted_alike_on_every_run(spark):
     assert first == mix(docs.repartition(5), 1) != mix(docs, 2)
     assert len(set(first)) == len(first)
     assert Counter(row[0] for row in first) == pytest.approx({0: 250, 1: 2500}, abs=50)
+
+
+def test_sources_whose_ids_are_shared_or_null_reach_their_targets(spark, tmp_path):
+    ids = {"a": 7, "b": None}
+    docs = [(ids[name], f"text {n}", None, name) for name in ids for n in range(4000)]
+    mix = source_mix(spark, write_table(tmp_path, "documents", docs, ("key",)))
+    totals = mix.groupBy("doc_id", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(totals) == 2
+    for row in totals:
+        assert row.taken == pytest.approx(row.target, rel=0.05)

@@ -5,6 +5,8 @@ of tables. All but the last return the columns of ``documents``. Every stage wor
 any length, ignores extra columns whatever their names, and turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from fieldmark.llm.queries import (
 )
 from fieldmark.llm.simhash import drop_near_duplicates
 from fieldmark.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
+from fieldmark.session import get_session
+from fieldmark.sources.folders import publish_table, published_entries
 from fieldmark.sources.scratch import materialize
 
 
@@ -82,9 +86,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    Without ``output``, those tables last as long as the application. With it, each is published
+    whole as ``<output>/<stage>``, and a run that stopped resumes after the last one that is there.
+    A folder of outputs therefore belongs to one input.
+    """
+    docs, pending = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    published = published_entries(spark, output) if output else []
+    for done, (name, _) in enumerate(STAGES, 1):
+        if name in published:
+            docs, pending = spark.read.parquet(f"{output}/{name}"), STAGES[done:]
+    for name, stage in pending:
+        result = stage(spark, docs, sf_dir)
+        docs = publish_table(result, f"{output}/{name}") if output else materialize(result)
     return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line, and say how much it has packed."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    arguments = parser.parse_args()
+    packed = run(get_session("corpus-pipeline"), arguments.tables, arguments.output)
+    tokens, sequences = packed.agg(F.sum("length"), F.max("sequence_id") + 1).first()
+    print(f"{tokens or 0:,} tokens in {sequences or 0:,} sequences")
+
+
+if __name__ == "__main__":
+    main()

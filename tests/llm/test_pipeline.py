@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fieldmark.llm import queries
@@ -36,6 +37,28 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == copies
 
 
+def test_a_stopped_run_resumes_after_its_last_published_stage(spark, tmp_path, monkeypatch):
+    tables = write_table(tmp_path, "documents", [(1, "text")])
+    output, started, broken = str(tmp_path / "output"), [], {"second"}
+
+    def appending(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            suffix = F.raise_error(F.lit("stopped")) if name in broken else F.lit(name)
+            return docs.withColumn("text", F.concat_ws(" ", "text", suffix))
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(appending, ("first", "second", "third"))])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, tables, output)
+    broken.clear()
+    for _ in range(2):
+        rows = corpus_pipeline.run(spark, tables, output).collect()
+        assert [row.text for row in rows] == ["text first second third"]
+    assert started == ["first", "second", "second", "third"]
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -70,14 +70,19 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
 def localize(summary: DataFrame) -> DataFrame:
     """Compute a usually tiny table, such as one row per file, into a local relation.
 
-    If it turns out large it is returned as it is and stays distributed.
+    If it turns out large it is returned as it is and stays distributed. Its rows are counted and
+    weighed on an executor, and leave it only if they fit.
     """
     if summary.isLocal():
         return summary
-    head = summary.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS or head.nbytes > SMALL_TABLE_BYTES:
+    head = summary.limit(SMALL_TABLE_ROWS + 1).selectExpr("struct(*) AS row")
+    fits = f"""count(*) OVER () <= {SMALL_TABLE_ROWS}
+        AND sum(octet_length(to_json(row))) OVER () <= {SMALL_TABLE_BYTES}"""
+    admitted = head.selectExpr(f"if({fits}, row, NULL) AS row")
+    fetched = admitted.selectExpr("row IS NULL AS withheld", "row.*").toArrow()
+    if fetched.column(0).to_numpy().any():
         return summary
-    return summary.sparkSession.createDataFrame(head, summary.schema)
+    return summary.sparkSession.createDataFrame(fetched.remove_column(0), summary.schema)
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:

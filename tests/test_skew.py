@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmark.frames import small_table
+from fieldmark.frames import localize, small_table
 from fieldmark.operators import joins, neighbors, records
 from fieldmark.operators.deliveries import latest_deliveries
 from fieldmark.operators.ordering import with_running_totals
@@ -115,3 +115,20 @@ def test_stored_models_read_only_their_columns_and_walk_once(spark, small_tables
     assert "species_counts" not in plan
     assert "county" not in plan
     assert plan.count("walk_trees(") == 1
+
+
+@pytest.mark.parametrize("rows, chars, fits", [(0, 1, True), (50, 10, True), (50, 100_000, False)])
+def test_a_summary_is_weighed_before_it_is_fetched(spark, monkeypatch, rows, chars, fits):
+    summary = spark.range(rows).selectExpr("id AS `a.b`", f"repeat('x', {chars}) AS row")
+    fetch, fetched = type(summary).toArrow, []
+
+    def recording(frame):
+        fetched.append(fetch(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(summary), "toArrow", recording)
+    monkeypatch.setattr("fieldmark.frames.SMALL_TABLE_BYTES", 10_000)
+    result = localize(summary)
+    assert result.isLocal() == fits
+    assert sum(table.nbytes for table in fetched) <= 10_000
+    assert result.schema == summary.schema and sorted(result.collect()) == summary.collect()

@@ -54,14 +54,16 @@ class LanguageDictionaries:
         """Learn from a hash sample of about ``documents_per_language`` whole texts per language.
 
         Rows with a null language, or without a letter, teach nothing, and repeated texts count
-        once. Words are ranked by the texts they occur in. The commonest come last, where matches
-        are cheapest.
+        once. Neither thins the sample: a language with no more distinct texts than that gives all.
+        Words are ranked by the texts they occur in. The commonest come last, where matches are
+        cheapest.
         """
         rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-        rows = rows.where(F.isnotnull("lang"))
-        counted = attach(rows, materialize(rows.groupBy("lang").count()), lang=F.col("lang"))
+        rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+        sizes = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count"))
+        counted = attach(rows, materialize(sizes), lang=F.col("lang"))
         is_drawn = uniform(seed, F.col("text")) * F.col("count") < documents_per_language
-        sample = counted.where(is_drawn & F.col("text").rlike(r"\p{L}")).drop("count")
+        sample = counted.where(is_drawn).drop("count")
 
         @F.arrow_udf("array<binary>")
         def entries(texts: pa.Array) -> pa.Array:

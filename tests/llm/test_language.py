@@ -53,4 +53,14 @@ def test_the_sample_does_not_depend_on_partitions_or_copies(spark):
     drawn = docs.where(uniform(42, F.col("text")) < 5 / 50).collect()
     assert set(once.content["aa"].decode().split()) == {w for row in drawn for w in row[0].split()}
     twice = docs.union(docs).repartition(7)
-    assert once == LanguageDictionaries.fit(twice, documents_per_language=10)
+    assert once == LanguageDictionaries.fit(twice, documents_per_language=5)
+
+
+def test_hot_copies_and_letterless_rows_do_not_thin_a_language(spark):
+    rows = [(prose(n, 60, lang), lang) for lang in ("aa", "bb") for n in range(20)]
+    docs = small_table(spark, rows, "text string, lang string")
+    copies = spark.range(20_000).select(F.lit(rows[-1][0]), F.lit("bb"))
+    numbers = spark.range(20_000).select(F.col("id").cast("string"), F.lit("bb"))
+    crowded = LanguageDictionaries.fit(docs.union(copies).union(numbers), documents_per_language=10)
+    assert set(crowded.content) == {"aa", "bb"}
+    assert crowded == LanguageDictionaries.fit(docs, documents_per_language=10)

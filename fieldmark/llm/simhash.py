@@ -200,8 +200,11 @@ def _verified_pairs(
     """The close pairs within some whole shards of the index."""
     size = len(prints)
     shard_number = np.cumsum(np.r_[0, shards[1:] != shards[:-1]])
-    varies = free.view(np.uint8).reshape(size, BYTES) != 0
-    member, position = np.nonzero(varies)
+    listed = free.view(np.uint8).reshape(size, BYTES) != 0
+    # Where a close pair may differ in every byte with a free bit, it meets under a shared byte.
+    narrow = np.flatnonzero(listed.sum(axis=1) <= max_distance)
+    listed[narrow, listed[narrow].argmin(axis=1)] = True
+    member, position = np.nonzero(listed)
     byte = prints.view(np.uint8).reshape(size, BYTES)[member, position]
     posting_list = (shard_number[member] * BYTES + position) * 256 + byte
     order = np.argsort(posting_list, kind="stable")
@@ -213,8 +216,8 @@ def _verified_pairs(
     pairs, tally = np.unique(meetings, return_counts=True)
     left, right = np.divmod(pairs, size)
 
-    # Bytes without a free bit are shared by the whole shard and need no list.
-    retained = tally + (BYTES - varies.sum(axis=1))[left] >= BYTES - max_distance
+    # Bytes without a list have no free bit, so the whole shard shares them.
+    retained = tally + (BYTES - listed.sum(axis=1))[left] >= BYTES - max_distance
     left, right = prints[left[retained]], prints[right[retained]]
     close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
     return left[close], right[close]

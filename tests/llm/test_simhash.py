@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -54,6 +55,17 @@ def test_crowded_shards_lose_no_link(spark, distance):
     assert found == lowest_connected(prints, close_places(prints, distance))
 
 
+@pytest.mark.parametrize("distance", [4, 5, 6, 7])
+def test_a_pair_links_whichever_bytes_it_differs_in(spark, distance):
+    draw, prints = random.Random(distance), []
+    for positions in combinations(range(8), distance):
+        one = draw.getrandbits(63)
+        prints += [one, one ^ sum(1 << 8 * at + draw.randrange(7) for at in positions)]
+    links = close_links(small_table(spark, zip(prints), "node long"), distance).collect()
+    found = lowest_connected(prints, (map(prints.index, link) for link in links))
+    assert found == lowest_connected(prints, close_places(prints, distance))
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     rows = [(5, prose(1)), (4, prose(1).upper()), (None, prose(1)), (6, prose(2)), (6, prose(2))]
     rows += [(7, prose(3)), (7, prose(4)), (None, prose(5)), (None, prose(5)), (9, None), (8, "")]

@@ -8,6 +8,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 # Element names from the HTML standard, by how they bear on a page's text.
@@ -36,6 +37,11 @@ FURNITURE_WORDS = frozenset(
     subscribe""".split()
 )
 
+# What text in furniture is worth against text outside it. A form, or a class that merely contains
+# such a word, is doubtful furniture; a <nav> or the class "sidebar" is plain furniture.
+_DOUBTFUL_CREDIT, _PLAIN_CREDIT = 1 / 2, 1 / 8
+_NEVER_TEXT = frozenset("button select svg template".split())
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
     r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
@@ -68,32 +74,64 @@ class Token(NamedTuple):
     mark: int
 
 
+@dataclass
+class _Furniture:
+    """An element named like furniture, or an article in one, and the text that is its own."""
+
+    label: str
+    credit: float
+    outer: "_Furniture | None"
+    is_article: bool
+    size: int = 0
+    blocks: set[int] = field(default_factory=set)
+
+    def claim(self) -> float:
+        """How much speaks for this being the page's text. A lone banner has no claim."""
+        is_banner = self.credit <= _PLAIN_CREDIT and len(self.blocks) < 2 and not self.is_article
+        return 0.0 if is_banner else self.credit * self.size
+
+
 class _Element(NamedTuple):
     name: str = ""
     block_name: str = "body"
     in_link: bool = False
     section: str = ""
     mark: int = 0
-    furniture: bool = False
+    furniture: _Furniture | None = None
 
 
 def tokenize(page: str | None) -> list[Token]:
-    """The tokens of a page, without its scripts, styles and furniture."""
-    reader = _Reader()
-    for closing, name, content in _scan(page or ""):
+    """The tokens of a page, without its scripts, styles and furniture.
+
+    A name only counts against an element. If its text still outweighs that outside the furniture
+    and that of any other piece, it is a wrapper and stays, as do the elements around it and those
+    named alike. Each level of ``MARKS`` doubles the weight of a text.
+    """
+    reader = _read(page or "", set())
+    if wrappers := reader.wrappers():
+        reader = _read(page, wrappers)
+    return reader.finish()
+
+
+def _read(page: str, wrappers: set[str]) -> "_Reader":
+    reader = _Reader(wrappers)
+    for closing, name, content in _scan(page):
         if not name:
             reader.read_text(content)
         elif closing:
             reader.read_end_tag(name)
         else:
             reader.read_start_tag(name, content)
-    return reader.finish()
+    return reader
 
 
 class _Reader:
     """Follows the open elements of a page and collects its tokens."""
 
-    def __init__(self):
+    def __init__(self, wrappers: set[str]):
+        self._wrappers = wrappers
+        self._furniture: list[_Furniture] = []
+        self._size = 0
         self._tokens: list[Token] = []
         self._inner = _Element()
         # For each open element: its parent, the place of its tag, and the text blocks before it.
@@ -104,17 +142,24 @@ class _Reader:
 
     def read_text(self, content: str) -> None:
         inner = self._inner
+        size = 0 if inner.in_link else len(content.strip()) * 2**inner.mark
         if not inner.furniture:
             kind = "link word" if inner.in_link else "word"
             text = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", content))
             self._add(kind, inner.block_name, text)
-            if not inner.in_link and not content.isspace():
+            if size:
+                self._size += size
                 self._text_blocks.add(self._block)
+        elif size:
+            if not inner.furniture.size:
+                self._furniture.append(inner.furniture)
+            inner.furniture.size += size
+            inner.furniture.blocks.add(self._block)
 
     def read_start_tag(self, name: str, attributes: str) -> None:
         if name in CLOSED_BY_A_SIBLING and self._inner.block_name == name:
             self.read_end_tag(name)
-        element = _element(name, attributes.lower(), self._inner)
+        element = _element(name, attributes.lower(), self._inner, self._wrappers)
         self._block += name not in INLINE
         self._opened.append((self._inner, len(self._tokens), len(self._text_blocks)))
         if not element.furniture:
@@ -129,6 +174,15 @@ class _Reader:
         while was_open and self._open_count[name] == was_open:
             self._close_inner()
 
+    def wrappers(self) -> set[str]:
+        """The labels of the elements that were taken for furniture but hold the page's text."""
+        best, labels = max(self._furniture, key=_Furniture.claim, default=None), set()
+        if best and best.claim() > self._size:
+            while best:
+                labels.add(best.label)
+                best = best.outer
+        return labels
+
     def finish(self) -> list[Token]:
         while self._opened:
             self._close_inner()
@@ -186,19 +240,32 @@ def _kind(name: str, text_blocks: int) -> str:
     return "box" if text_blocks < 2 or name == "section" else "container"
 
 
-def _element(name: str, attributes: str, outer: _Element) -> _Element:
+def _credit(name: str, attributes: str, naming: str, telling: list[str], mark: int) -> float:
+    """What an element's own names leave its text worth: 1 if it is no furniture, 0 if unseen."""
+    if name in _NEVER_TEXT or (attributes and _HIDDEN.search(attributes)):
+        return 0.0
+    if (name in FURNITURE and name != "form") or (name == "header" and not mark):
+        return _PLAIN_CREDIT
+    hints = {word for word in telling if word in FURNITURE_WORDS or (word == "header" and not mark)}
+    if hints and not hints.isdisjoint(re.findall(r"[\w-]+", naming)):
+        return _PLAIN_CREDIT
+    return _DOUBTFUL_CREDIT if hints or name == "form" else 1.0
+
+
+def _element(name: str, attributes: str, outer: _Element, wrappers: set[str]) -> _Element:
     naming = _TOPIC.sub("", " ".join(_NAMING.findall(attributes))) if attributes else ""
     words = re.findall("[a-z]+", naming) if naming else []
     # A class such as "has-sidebar" describes the layout that an element holds, not the element.
     is_wrapper = name in ("html", "body") or not _LAYOUT_WORDS.isdisjoint(words)
     telling = [] if is_wrapper else words
-    furniture = name != "main" and (
-        outer.furniture
-        or name in FURNITURE
-        or (not outer.mark and "header" in (name, *telling))
-        or not FURNITURE_WORDS.isdisjoint(telling)
-        or bool(attributes and _HIDDEN.search(attributes))
-    )
+    furniture = None
+    if name != "main":
+        furniture, credit = outer.furniture, _credit(name, attributes, naming, telling, outer.mark)
+        if credit < 1 or (furniture and name == "article"):
+            label = " ".join([name, *telling])
+            if not credit or label not in wrappers:
+                credit = min(credit, furniture.credit) if furniture else credit
+                furniture = _Furniture(label, credit, furniture, name == "article")
     is_inline = name in INLINE
     return _Element(
         name,

@@ -76,6 +76,26 @@ def test_the_priors_alone_find_the_text_of_unmarked_layouts(spark):
     assert dict(TokenWeights().extract(pages).collect()) == unmarked
 
 
+def test_a_wrapper_named_like_furniture_keeps_its_text(spark):
+    article, post = f"<article>{BODY}</article>", "<article class='post comments-open'>"
+    around = f"<nav>{LINKS}</nav><div class=sidebar>{NOISE}</div>"
+    given = [
+        f"<form>{around}{article}<footer>{ASIDE}</footer></form>",
+        f"<form>{around}<div>{BODY}</div></form><div>Imprint</div>",
+        f"<div class='content-sidebar-wrap'>{article}{around}</div>",
+        f"<div class='content-sidebar-wrap'>{BODY}{around}</div>",
+        f"<div class='wrap sidebar'>{BODY}</div>",
+        f"{post}{BODY}</article><div id=comments><article class=comment>{NOISE}</article></div>",
+        f"<main>{post}<p>{FIRST}</article>{post}<p>{SECOND}</article></main>",
+        f"<header>{article}",
+        f"<form>{article}</form><form hidden><article>{NOISE * 9}</article></form>",
+        f"<div>{BODY}</div><aside>{f'<article>{NOISE}</article>' * 9}</aside>",
+    ]
+    pages = small_table(spark, zip(given), "html string")
+    for weights in (TokenWeights(), TokenWeights.fit(label_by_markup(pages))):
+        assert dict(weights.extract(pages).collect()) == dict.fromkeys(given, TEXT)
+
+
 def test_labelled_pages_decide_where_the_text_ends(spark):
     """On this made-up site, the closing quotation is no part of the article."""
     pages = [

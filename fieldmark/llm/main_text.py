@@ -7,6 +7,7 @@ worth of words ``-log(1 - s)``. That share starts from a prior for the token's k
 by its name and its surroundings as far as those have been seen.
 """
 
+import logging
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -19,8 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmark.llm.markup import Token, block_texts, tokenize
+from fieldmark.llm.markup import MARKS, Token, block_texts, tokenize
 from fieldmark.llm.sampling import uniform
+from fieldmark.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 MAX_FEATURES = 10_000
 WORDS_PER_SENTENCE = 15
@@ -37,6 +41,8 @@ _PRIOR_SHARES = {
 _PRIOR_EVIDENCE = 20
 _LOWEST_SHARE, _HIGHEST_WORD_SHARE, _HIGHEST_TAG_SHARE = 0.001, 0.9, 0.999
 
+_MARK_TAG = rf"(?i)<(?:{'|'.join(MARKS)})(?![\w-])"
+
 # A token's kind, name and section, and how it lies to the text that its page marks, if any.
 Traits = tuple[str, str, str, str]
 
@@ -119,16 +125,26 @@ def label_by_markup(
 ) -> DataFrame:
     """Labelled pages without hand work: those that mark their ``text`` as article or main.
 
-    They come from a hash sample of about ``max_pages`` pages, in which repeated pages count once.
+    They are a hash sample of about ``max_pages`` of the distinct marked pages, or all if there are
+    no more. Neither copies nor unmarked pages thin it.
     """
 
     @F.arrow_udf("string")
     def marked_text(batch: pa.Array) -> pa.Array:
         return pa.array([_marked_text(tokenize(page.as_py())) for page in batch], pa.string())
 
-    pages = pages.select(F.col(html).alias("html"))
-    sample = pages.where(uniform(seed, F.col("html")) * pages.count() < max_pages).distinct()
-    return sample.withColumn("text", marked_text("html"))
+    pages = pages.select(F.col(html).alias("html")).where(F.col("html").rlike(_MARK_TAG))
+    rate = max_pages / max(pages.agg(F.count_distinct(F.xxhash64("html"))).first()[0], 1)
+    while True:
+        sample = pages.where(uniform(seed, F.col("html")) < rate).distinct()
+        labelled = materialize(sample.withColumn("text", marked_text("html"))).where("text != ''")
+        if (found := labelled.count()) >= 0.9 * max_pages or rate >= 1:
+            break
+        # Some pages have the tag but mark no text: it is empty, or in a script or in furniture.
+        rate *= max_pages / max(found, 1)
+    if not found:
+        log.warning("No page marks its main text, so there is nothing to learn weights from")
+    return labelled
 
 
 def best_run(scores: Iterable[float]) -> range:

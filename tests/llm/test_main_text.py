@@ -120,6 +120,15 @@ def test_marked_pages_teach_the_sections_of_unmarked_ones(spark):
     assert {row.text for row in extracted.collect()} == {TEXT}
 
 
+def test_copies_and_unmarked_pages_do_not_thin_the_labelled_ones(spark):
+    marked = [f"<ARTICLE><p>{prose(n, 9)}</ARTICLE>" for n in range(200)]
+    others = [f"<p>Page {n}" + "<main></main>" * (n % 4 == 0) for n in range(4_000)]
+    pages = small_table(spark, zip(marked + others + marked[:1] * 4_000), "html string")
+    assert sorted(row.html for row in label_by_markup(pages).collect()) == sorted(marked)
+    sample = [row.html for row in label_by_markup(pages, max_pages=50).collect()]
+    assert set(sample) <= set(marked) and 45 <= len(sample) <= 100
+
+
 @pytest.mark.parametrize("counts", [(0, 0), (0, 10**9), (10**9, 10**9)])
 def test_words_always_gain_and_tags_always_cost(counts):
     weights = TokenWeights({"word p": counts, "prose p": counts})

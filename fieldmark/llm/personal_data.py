@@ -9,6 +9,8 @@ Everything here is a DataFrame expression; no Python runs on the executors. The
 digests of identifiers, never the identifiers themselves.
 """
 
+import itertools
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,8 @@ from fieldmark.llm.lookups import attach, maybe_among, unused_name
 from fieldmark.llm.spans import let, replace_spans, running
 from fieldmark.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 KINDS = tuple(identifiers.SEEDS)
 
 _WORD = r"\p{L}+"
@@ -31,9 +35,11 @@ class Bootstrap:
     A pattern needs ``min_support`` distinct trusted identifiers and ``min_confidence``. Each time
     that it precedes an ordinary word counts against it in full, and each identifier of unknown
     standing by ``unknown_weight``. Identifiers count once each, so copied documents add no trust.
+
+    Trust spreads hop by hop until a hop discovers nothing, unless ``iterations`` sets a limit.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_support: int = 3
     min_confidence: float = 0.6
     unknown_weight: float = 0.25
@@ -95,7 +101,8 @@ def spread_trust(graph: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     doubt = F.col("misses") + bootstrap.unknown_weight * (F.col("instances") - trust) + 1
 
     trusted, known = seeds, 0
-    for _ in range(max(bootstrap.iterations, 1)):
+    # Trust only grows and the instances are finite, so this ends.
+    for hop in itertools.count(1):
         patterns = (
             trusted.groupBy("pattern", "instances", "misses")
             .agg(
@@ -117,6 +124,9 @@ def spread_trust(graph: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         )
         if (count := discovered.count()) == known:
             break
+        if bootstrap.iterations is not None and hop >= bootstrap.iterations:
+            log.warning("Identifiers were still being discovered at the limit of %d hops", hop)
+            break
         trusted, known = seeds.unionByName(unknown.join(discovered, "instance")), count
     return discovered
 

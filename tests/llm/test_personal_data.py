@@ -93,6 +93,17 @@ def test_trust_spreads_from_seeds_through_patterns(spark):
     assert discoveries(3) == near | {(second_hop[0], "phone", "(555) 010 4000")}
 
 
+def test_trust_spreads_until_nothing_is_left_to_discover(spark):
+    # Made-up numbers. Each cue precedes those of one hop and those of the next.
+    hops = [[f"+1 555 010 20{n:02}" for n in range(20)]]
+    hops += [[f"555-01{hop}-30{n:02}" for n in range(20)] for hop in range(5)]
+    cues = ["call", "pager", "fax", "mobile", "desk"]
+    texts = [f"{cue} {number}" for at, cue in enumerate(cues) for number in hops[at] + hops[at + 1]]
+    found = find_personal_data(small_table(spark, zip(texts), "text string"))
+    cleaned = found.select(redacted(F.col("text"), F.col("spans"))).collect()
+    assert {row[0] for row in cleaned} == {f"{cue} [PHONE]" for cue in cues}
+
+
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
     cases = {
         None: None,

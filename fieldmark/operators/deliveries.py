@@ -3,24 +3,22 @@
 The delivery received last wins, then the one with the highest delivery id.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import nullcontext
+from collections.abc import Iterable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from fieldmark.frames import cached, collect_bounded, small_table
+from fieldmark.frames import union_all
 from fieldmark.layout import EVENT_ID
-from fieldmark.sources.versions import KEPT_VERSIONS, VersionedTable
+from fieldmark.sources.versions import VersionedTable
 
 RECENCY = ("received_at", "delivery_id")
-BATCHES_PER_COMPACTION = 8
-MAX_SORTED_FILES = 2_000_000
 
-_MANIFEST_SCHEMA = "version int, name string, first_id string, last_id string"
+# Part of the stored layout: a table must be merged with the number that it was written with.
+BUCKETS = 64
+
+_BUCKET = "event_bucket"
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -37,94 +35,43 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 class CurrentDeliveries:
     """A stored table with one row per event, into which batches of deliveries are merged.
 
-    A merge writes only the rows that win, each with a note of the row it ``replaces``. Every few
-    batches those changes are compacted into files that are sorted by event id, and a manifest lists
-    the range of ids in each. Merging and compacting read only the recent changes and the files
-    whose range holds an id in question, so they cost what their batches touch.
-
-    ``tracked`` names further columns to note, for callers that must undo the replaced row.
-    One writer at a time is assumed.
+    It is Parquet, partitioned by a hash bucket of the event id. A merge writes the buckets that its
+    batch touches as a new version, which appears whole or not at all, and each bucket is read from
+    the last version that has it. One writer at a time is assumed.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, tracked: Sequence[str] = ()
-    ):
-        self._noted = [*RECENCY, *tracked]
-        note = StructField("replaces", StructType([schema[name] for name in self._noted]))
-        self._changes = VersionedTable(spark, f"{path}/changes", StructType([*schema, note]))
-        self._sorted = VersionedTable(spark, f"{path}/sorted", schema)
-        self._manifests = VersionedTable(spark, f"{path}/manifests", _MANIFEST_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        bucketed = StructType([*schema, StructField(_BUCKET, IntegerType())])
+        self._table = VersionedTable(spark, path, bucketed)
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        return self._current_rows(self._manifests.latest().select("version", "name").collect())
-
-    def merge(self, deliveries: DataFrame, batch_no: int | None = None) -> DataFrame:
-        """Insert new events and replace outdated ones. Returns the rows that changed the table.
-
-        Repeating the last ``batch_no`` writes nothing and returns the same changes again.
-        """
-        if batch_no is None:
-            batch_no = max(self._changes.versions(), default=-1) + 1
-        if not self._changes.has(batch_no):
-            newest = latest_deliveries(deliveries)
-            # Once there are sorted files, the batch is needed first to choose among them.
-            with cached(newest) if self._manifests.versions() else nullcontext():
-                self._changes.commit(batch_no, self._winners(newest))
-        if len(self._recent_batches()) >= BATCHES_PER_COMPACTION:
-            self.compact()
-        return self._changes.read([batch_no])
-
-    def compact(self) -> None:
-        """Rewrite the recent changes with the files they touch, and retire what is outdated."""
-        if not (recent := self._recent_batches()):
+        return self._rows(self._holders(range(BUCKETS))).drop(_BUCKET)
+
+    def merge(self, deliveries: DataFrame) -> None:
+        """Insert new events and replace outdated ones. Merging a batch again changes no row."""
+        batch = deliveries.withColumn(_BUCKET, F.pmod(F.hash(EVENT_ID), F.lit(BUCKETS)))
+        touched = [bucket for (bucket,) in batch.select(_BUCKET).distinct().collect()]
+        if not touched:
             return
-        version, touched = recent[-1], self._files_holding(self._changes.read(recent))
-        self._sorted.commit(version, self._current_rows(touched).orderBy(EVENT_ID))
-        added = (
-            self._sorted.read([version])
-            .groupBy(F.lit(version).alias("version"), F.col("_metadata.file_name").alias("name"))
-            .agg(F.min(EVENT_ID).alias("first_id"), F.max(EVENT_ID).alias("last_id"))
-        )
-        rewritten = small_table(added.sparkSession, touched, "version int, name string")
-        kept = self._manifests.latest().join(rewritten, rewritten.columns, "left_anti")
-        self._manifests.supersede(version, kept.unionByName(added))
-
-        readable = self._manifests.versions()[-KEPT_VERSIONS:]
-        in_use = self._manifests.read(readable).select("version").distinct().collect()
-        self._sorted.retire_all_but(row.version for row in in_use)
-        self._changes.retire_all_but(recent)
-
-    def _winners(self, newest: DataFrame) -> DataFrame:
-        stored = self._current_rows(self._files_holding(newest))
-        notes = stored.select(EVENT_ID, F.struct(*self._noted).alias("replaces"))
-        is_newer = F.struct(*RECENCY) > F.struct(*(f"replaces.{name}" for name in RECENCY))
-        return newest.join(notes, EVENT_ID, "left").where(F.isnull("replaces") | is_newer)
-
-    def _current_rows(self, files: Sequence[tuple[int, str]]) -> DataFrame:
-        """The rows of some sorted files and of the recent changes that nothing has replaced."""
-        changes = self._changes.read(self._recent_batches())
-        replaced = changes.select("replaces.delivery_id").where(F.isnotnull("delivery_id"))
-        rows = self._sorted.read_files(files).unionByName(changes.drop("replaces"))
-        return rows.join(replaced, "delivery_id", "left_anti").select(*rows.columns)
-
-    def _files_holding(self, events: DataFrame) -> list[tuple[int, str]]:
-        """The sorted files whose range has one of these events' ids."""
-        files = collect_bounded(self._manifests.latest(), MAX_SORTED_FILES, "manifest")
-        if not files:
-            return []
-        firsts, lasts = np.array([(file.first_id, file.last_id) for file in files], object).T
-
-        def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            is_touched = np.zeros(len(firsts), bool)
-            for batch in batches:
-                ids = batch[0].sort().to_numpy(zero_copy_only=False)
-                is_touched |= ids.searchsorted(firsts) < ids.searchsorted(lasts, "right")
-            yield pa.record_batch({"place": np.flatnonzero(is_touched)})
-
-        places = events.select(EVENT_ID).mapInArrow(touched, "place long").distinct().collect()
-        return [files[place][:2] for (place,) in places]
-
-    def _recent_batches(self) -> list[int]:
-        compacted = max(self._manifests.versions(), default=-1)
-        return [version for version in self._changes.versions() if version > compacted]
+        merged = latest_deliveries(self._rows(self._holders(touched)).unionByName(batch))
+        # The table as it was stays for readers who are still at work.
+        before, version = self._holders(range(BUCKETS)), max(self._table.versions(), default=-1) + 1
+        self._table.commit(version, merged.hint("rebalance", _BUCKET), partition_by=_BUCKET)
+        self._table.retire_all_but([*before, version])
+
+    def _holders(self, buckets: Iterable[int]) -> dict[int, set[int]]:
+        """For each version, those of these buckets that it was the last to write."""
+        missing, holders = set(buckets), {}
+        for version in reversed(self._table.versions()):
+            if missing and (held := missing & set(map(int, self._table.partitions(version)))):
+                holders[version] = held
+                missing -= held
+        return holders
+
+    def _rows(self, holders: dict[int, set[int]]) -> DataFrame:
+        parts = [
+            self._table.read([version]).where(F.col(_BUCKET).isin(sorted(held)))
+            for version, held in holders.items()
+        ]
+        return union_all(parts) if parts else self._table.read([])

@@ -33,11 +33,11 @@ class VersionedTable:
         """Whether this version is complete."""
         return is_published(self._spark, self._folder(version))
 
-    def commit(self, version: int, rows: DataFrame) -> None:
+    def commit(self, version: int, rows: DataFrame, partition_by: str | None = None) -> None:
         """Store ``rows`` as this version, unless an earlier attempt has done so."""
         if not self.has(version):
             with publishing(self._spark, self._folder(version)) as staging:
-                rows.write.parquet(staging)
+                rows.write.parquet(staging, partitionBy=partition_by)
             self._written.add(version)
 
     def supersede(self, version: int, rows: DataFrame) -> None:
@@ -56,9 +56,10 @@ class VersionedTable:
         chosen = self.versions() if versions is None else versions
         return self._scan(list(map(self._folder, chosen)))
 
-    def read_files(self, files: Iterable[tuple[int, str]]) -> DataFrame:
-        """The rows of single files, each given by its version and its name."""
-        return self._scan([f"{self._folder(version)}/{name}" for version, name in files])
+    def partitions(self, version: int) -> list[str]:
+        """The values that the partition column has in this version."""
+        names = published_entries(self._spark, self._folder(version))
+        return [name.partition("=")[2] for name in names if "=" in name]
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The last version, for a table in which each replaces the one before it."""

@@ -1,21 +1,29 @@
 """Daily presence counts that follow late checklists, resends and corrections."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fieldmark.frames import named_struct
 from fieldmark.functions.values import outing_date, utc_date, whole_number
 from fieldmark.layout import DEFAULT_SPECIES, EVENT_ID, REGIONS
-from fieldmark.operators.deliveries import RECENCY, CurrentDeliveries
+from fieldmark.operators.deliveries import RECENCY
 from fieldmark.operators.examples import species_label
 from fieldmark.sources.versions import VersionedTable
-from fieldmark.streaming.runner import RunningStream, start
+from fieldmark.streaming.runner import RunningStream, drain, growing_state, start
 
 LATE_AFTER_DAYS = 30
 
-_CONTRIBUTION = ("obs_date", "region", "label")
-_COUNTS = ("events", "present", "late")
+# Event ids that differ only in so many last characters share an entry of the state, and with it
+# one call into Python.
+ID_CHARS_PER_STATE = 3
+
+_COUNTS = ["events", "present", "late"]
 _COUNTS_SCHEMA = "obs_date date, region int, events bigint, present bigint, late bigint"
+_CHANGES_SCHEMA = "day bigint, region bigint, events bigint, present bigint, late bigint"
+_DELIVERY = {EVENT_ID: "string", **dict.fromkeys([*RECENCY, "day", "region", *_COUNTS], "bigint")}
 
 
 def daily_presence(
@@ -23,52 +31,79 @@ def daily_presence(
 ) -> RunningStream:
     """Keep the counts per day and region of all current deliveries in ``<output>/counts``.
 
-    Each batch is merged into a narrow table of current events. Its winners are added to the
+    The stream's state holds the current delivery of each event. A batch's winners are added to the
     counts and the rows they replace are taken off, so history is never counted again.
     """
     spark = checklists.sparkSession
-    deliveries = checklists.select(
-        EVENT_ID,
-        *RECENCY,
-        outing_date("obs_year", "obs_day").alias("obs_date"),
-        F.zeroifnull(whole_number("bcr", REGIONS)).alias("region"),
-        species_label(species).alias("label"),
+    changes = (
+        _contributions(checklists, species)
+        # Before the shuffle, so that an event with very many deliveries cannot crowd one task.
+        .mapInPandas(
+            lambda chunks: map(_newest, chunks),
+            ", ".join(f"{name} {kind}" for name, kind in _DELIVERY.items()),
+        )
+        .withColumn("stem", F.left(EVENT_ID, F.length(EVENT_ID) - ID_CHARS_PER_STATE))
+        .groupBy("stem")
+        .applyInPandasWithState(
+            _count_changes,
+            _CHANGES_SCHEMA,
+            ", ".join(f"{name} array<{kind}>" for name, kind in _DELIVERY.items()),
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+        .selectExpr("date_from_unix_date(int(day)) AS obs_date", "int(region) AS region", *_COUNTS)
     )
-    events = CurrentDeliveries(spark, f"{output}/events", deliveries.schema, _CONTRIBUTION)
     counts = VersionedTable(spark, f"{output}/counts", _COUNTS_SCHEMA)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        changes = _count_changes(events.merge(batch, batch_no))
+        if counts.has(batch_no):
+            drain(batch)
         counts.supersede(
             batch_no,
-            counts.latest(before=batch_no)
-            .unionByName(changes)
+            batch.unionByName(counts.latest(before=batch_no))
             .groupBy("obs_date", "region")
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
             .where(F.col("events") > 0),
         )
 
-    query = start(spark, deliveries.writeStream.foreachBatch(update), output, interval)
+    writer = changes.writeStream.foreachBatch(update)
+    query = start(spark, writer, output, interval, growing_state(spark))
     return RunningStream(query, counts.latest)
 
 
-def _count_changes(winners: DataFrame) -> DataFrame:
-    """A row of plus ones for each winning delivery and of minus ones for each that it replaces."""
-    signed = F.array(
-        named_struct(sign=1, delivery=F.struct(*RECENCY, *_CONTRIBUTION)),
-        named_struct(sign=-1, delivery=F.col("replaces")),
-    )
-    sign = F.col("sign")
-    is_late = F.datediff(utc_date("received_at"), "obs_date") > LATE_AFTER_DAYS
-    return (
-        winners.select(F.inline(signed))
-        .select("sign", "delivery.*")
-        .where(F.isnotnull("obs_date") & F.isnotnull("label"))
-        .select(
-            "obs_date",
-            "region",
-            sign.alias("events"),
-            (sign * F.col("label")).alias("present"),
-            (sign * is_late.cast("int")).alias("late"),
-        )
+def _contributions(checklists: DataFrame, species: int) -> DataFrame:
+    """What each delivery adds while it is current, without nulls, which pandas makes floats."""
+    date, label, oldest = F.col("obs_date"), F.col("label"), F.lit(-(2**63))
+    is_counted = F.isnotnull(date) & F.isnotnull(label)
+    is_late = F.datediff(utc_date("received_at"), date) > LATE_AFTER_DAYS
+    numbers = {
+        "received_at": F.coalesce(F.unix_micros("received_at"), oldest),
+        "delivery_id": F.coalesce("delivery_id", oldest),
+        "day": F.unix_date(date),
+        "region": whole_number("bcr", REGIONS),
+        "events": is_counted,
+        "present": F.when(is_counted, label),
+        "late": is_counted & is_late,
+    }
+    parsed = {"obs_date": outing_date("obs_year", "obs_day"), "label": species_label(species)}
+    return checklists.withColumns(parsed).select(
+        EVENT_ID, *(F.zeroifnull(value.cast("long")).alias(name) for name, value in numbers.items())
     )
+
+
+def _newest(deliveries: pd.DataFrame) -> pd.DataFrame:
+    return deliveries.sort_values(list(RECENCY)).drop_duplicates(EVENT_ID, keep="last")
+
+
+def _count_changes(
+    stem: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """By how much the deliveries that arrive for one entry of the state change the counts."""
+    new = pd.concat([chunk[list(_DELIVERY)] for chunk in arrivals])
+    before = pd.DataFrame(dict(zip(_DELIVERY, state.get))) if state.exists else new.iloc[:0]
+    after = _newest(pd.concat([before, new]))
+    state.update(tuple(after[name].tolist() for name in _DELIVERY))
+
+    signed = pd.concat([after, before.assign(**{name: -before[name] for name in _COUNTS})])
+    changes = signed.groupby(["day", "region"], as_index=False)[_COUNTS].sum()
+    yield changes[changes[_COUNTS].any(axis=1)]

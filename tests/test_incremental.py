@@ -4,11 +4,11 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from fieldmark.frames import small_table
-from fieldmark.operators import deliveries
-from fieldmark.operators.deliveries import CurrentDeliveries, latest_deliveries
+from fieldmark.operators.deliveries import BUCKETS, CurrentDeliveries, latest_deliveries
 from fieldmark.plans import preparation_sql, streams, streams_sql
 from fieldmark.session import settings
 from fieldmark.sources.tables import read_table, stream_table
@@ -107,15 +107,21 @@ def test_paired_result_lines_leave_the_state(spark, tmp_path):
     assert waiting_after("observed_lines", truth[400:]) == {None: 600}
 
 
-def test_merging_ignores_order_repeats_and_compaction(spark, awkward_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "BATCHES_PER_COMPACTION", 2)
+def test_the_state_holds_the_current_delivery_of_each_event(spark, small_tables, tmp_path):
+    streams.stream_daily_presence(spark, small_tables, tmp_path)
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
+    held = [number for row in state.collect() for number in row.value.groupState.delivery_id]
+    winners = latest_deliveries(read_table(spark, small_tables, "checklists")).select("delivery_id")
+    assert sorted(held) == sorted(row.delivery_id for row in winners.collect())
+
+
+def test_merging_ignores_order_and_repeats(spark, awkward_tables, tmp_path):
     feed = read_table(spark, awkward_tables, "checklists")
     table = CurrentDeliveries(spark, tmp_path, feed.schema)
     for batch in (2, 0, 2, 1, 0):
         table.merge(feed.where(f"pmod(hash(delivery_id), 3) = {batch}"))
     assert sorted(table.read().collect()) == sorted(latest_deliveries(feed).collect())
-    assert len(list((tmp_path / "manifests").iterdir())) == 2
-    assert len(list((tmp_path / "changes").iterdir())) == 3
+    assert len(list(tmp_path.iterdir())) == 2
 
 
 def test_a_small_batch_reads_only_the_files_that_it_touches(spark, tmp_path):
@@ -128,17 +134,16 @@ def test_a_small_batch_reads_only_the_files_that_it_touches(spark, tmp_path):
 
     table = CurrentDeliveries(spark, tmp_path, feed([], 0).schema)
     table.merge(feed(range(5000), 0))
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "500"}):
-        table.compact()
-    _, *others = sorted(tmp_path.glob("sorted/*/*.parquet"))
-    assert len(others) == 9
+    files = {path: pq.ParquetFile(path).read() for path in tmp_path.glob("*/*/*.parquet")}
+    others = [path for path, rows in files.items() if 70 not in rows["delivery_id"].to_pylist()]
+    assert len(others) == BUCKETS - 1
+    (bucket,) = feed([6000], 1).selectExpr(f"pmod(hash(sampling_event_id), {BUCKETS})").first()
+    others = [path for path in others if path.parent.name != f"event_bucket={bucket}"]
     # Made unreadable for the length of the merge, which would fail if it opened them.
     contents = {path: path.read_bytes() for path in others}
     for path in others:
         path.write_bytes(b"unreadable")
-    changes = table.merge(feed([7, 6000], 1)).select("delivery_id", "replaces.delivery_id")
-    assert sorted(changes.collect()) == [(71, 70), (60001, None)]
-    table.compact()
+    table.merge(feed([7, 6000], 1))
     for path, content in contents.items():
         path.write_bytes(content)
     expected = {*range(0, 50_000, 10), 71, 60001} - {70}

@@ -65,13 +65,17 @@ def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Score each document for toxicity, holding out the labels of a fifth of them.
 
-    Only the toxic labels pick examples. The others serve to estimate the class prior.
+    Only the toxic labels pick examples. The others serve to estimate the class prior. Repeated
+    texts count once, and are toxic if any of their labels says so.
     """
     docs = read_corpus_table(spark, tables, "documents").select("doc_id", "text")
     held_out = in_fold(F.col("doc_id"), 0, 5)
     labels = read_corpus_table(spark, tables, "labels").where(F.isnotnull("doc_id") & ~held_out)
     is_toxic = F.col("toxic") == 1
-    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
+    verdicts = materialize(labels.select("doc_id", is_toxic.cast("int").alias("toxic")).distinct())
+    hashes = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    by_text = hashes.join(measured(verdicts), "doc_id").groupBy("hash")
+    prior = by_text.agg(F.max("toxic").alias("toxic")).agg(F.avg("toxic")).first()[0] or 0.0
     confirmed = docs.join(measured(labels.where(is_toxic).select("doc_id")), "doc_id", "left_semi")
     scored = ToxicityModel.fit(confirmed, docs, prior).score(docs)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

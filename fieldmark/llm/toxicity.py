@@ -1,7 +1,7 @@
 """Toxicity scores learned from confirmed toxic texts and unlabelled text, with no clean examples.
 
-Spark counts, over all texts, which word features are far commoner among the confirmed ones. A
-classifier on those features is then fitted in NumPy, on bounded samples, by non-negative
+Spark counts, over all distinct texts, which word features are far commoner among the confirmed
+ones. A classifier on those features is then fitted in NumPy, on bounded samples, by non-negative
 positive-unlabelled learning.
 """
 
@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldmark.llm.lookups import measured
 from fieldmark.llm.positive_unlabelled import BIAS, fit_weights, sigmoid
 from fieldmark.llm.sampling import uniform
 from fieldmark.llm.word_features import FEATURE_BITS, feature_mask, features_present
@@ -38,29 +39,30 @@ class ToxicityModel:
         confirmed: DataFrame,
         unlabelled: DataFrame,
         prior: float,
-        key: str = "doc_id",
         text: str = "text",
-        max_features: int = 20_000,
         max_fit_rows: int = 50_000,
         seed: int = 42,
     ) -> "ToxicityModel":
         """Fit on ``confirmed`` toxic texts and ``unlabelled`` ones, of which ``prior`` are toxic.
 
-        Features are chosen on all rows. The weights are fitted on about ``max_fit_rows`` rows of
-        each table, drawn by a hash of ``key`` and text. Null texts count as empty, and repeated
-        rows as often as they occur. If either table is empty or the prior is 0, every score is 0.
+        Repeated texts count once, so ``prior`` is a share of the distinct ones. Null counts as
+        empty. Features are chosen on all texts, and every one with enough evidence is kept. The
+        weights are fitted on about ``max_fit_rows`` texts of each table, drawn by their hash. If
+        either table is empty or the prior is 0, every score is 0.
         """
         if not 0 <= prior <= 1:
             raise ValueError("The class prior must be from 0 to 1")
-        columns = F.col(text).alias("text"), uniform(seed, F.col(key), F.col(text)).alias("draw")
-        confirmed, unlabelled = materialize(confirmed.select(*columns)), unlabelled.select(*columns)
+        column = F.coalesce(F.col(text), F.lit("")).alias("text")
+        confirmed = materialize(confirmed.select(column).distinct())
+        unlabelled = _distinct_texts(unlabelled.select(column))
         sizes = confirmed.count(), unlabelled.count()
         if not prior or 0 in sizes:
             return cls(np.zeros(0, np.int32), np.zeros(0), -np.inf)
 
-        wanted = feature_mask(_typical_features(confirmed, unlabelled, *sizes, prior, max_features))
+        wanted = feature_mask(_typical_features(confirmed, unlabelled, *sizes, prior))
+        draw = uniform(seed, F.col("text"))
         samples = [
-            _feature_sets(texts.where(F.col("draw") * size < max_fit_rows), wanted)
+            _feature_sets(texts.where(draw * size < max_fit_rows), wanted)
             for texts, size in zip((confirmed, unlabelled), sizes)
         ]
         both = pa.concat_tables(samples).combine_chunks()
@@ -102,15 +104,23 @@ class ToxicityModel:
         return self.bias + np.bincount(present.value_parent_indices(), weights, len(present))
 
 
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each ``text`` once. Only those whose hash repeats need to be compared."""
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    counts = hashed.groupBy("hash").count()
+    repeated = measured(materialize(counts.where(F.col("count") > 1).select("hash")))
+    copied = materialize(hashed.join(repeated, "hash", "left_semi").select("text").distinct())
+    return hashed.join(repeated, "hash", "left_anti").select("text").union(copied)
+
+
 def _typical_features(
     confirmed: DataFrame,
     unlabelled: DataFrame,
     confirmed_size: int,
     unlabelled_size: int,
     prior: float,
-    limit: int,
 ) -> np.ndarray:
-    """The features with the best evidence that most of the texts which have them are toxic."""
+    """All features with enough evidence that most of the texts which have them are toxic."""
     among_confirmed = materialize(
         _text_counts(confirmed).where("texts > 1").withColumnRenamed("texts", "confirmed")
     )
@@ -127,8 +137,7 @@ def _typical_features(
     evidence = surprise(hits, hit_share) + surprise(others, 1 - hit_share)
     toxic_share = prior * (hits / confirmed_size) / (others / unlabelled_size)
     typical = counts.where((evidence >= MIN_EVIDENCE) & (toxic_share >= 0.5))
-    best = typical.orderBy(evidence.desc(), "feature").limit(limit)
-    return best.select("feature").toArrow()["feature"].to_numpy()
+    return typical.select("feature").toArrow()["feature"].to_numpy()
 
 
 def _text_counts(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:

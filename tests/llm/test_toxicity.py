@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fieldmark.frames import small_table
+from fieldmark.llm import toxicity
 from fieldmark.llm.positive_unlabelled import risk_gradient, sigmoid
 from fieldmark.llm.queries import toxicity_scores
 from fieldmark.llm.word_features import features_present
@@ -42,6 +44,35 @@ def test_odd_rows_and_held_out_labels(spark, tmp_path):
         assert row.held_out == (row.doc_id is not None and is_held_out(row.doc_id))
 
 
+def test_copies_change_no_score(spark, tmp_path_factory):
+    """The made-up insult is "grulb". One toxic and one clean text are copied."""
+
+    def scores(numbers):
+        folder = tmp_path_factory.mktemp("tables")
+        docs = [(at, prose(n) + " grulb" * (n % 4 == 0)) for at, n in enumerate(numbers)]
+        write_table(folder, "labels", [(at, 1, int(n % 4 == 0)) for at, n in enumerate(numbers)])
+        scored = toxicity_scores(spark, write_table(folder, "documents", docs))
+        return dict(scored.where("doc_id < 200").select("doc_id", "score").collect())
+
+    once = scores(range(200))
+    assert all((score >= 0.5) == (n % 4 == 0) for n, score in once.items())
+    assert scores([*range(200), *[4] * 200, *[5] * 2_000]) == once
+
+
+def test_every_feature_with_enough_evidence_is_kept(spark, monkeypatch):
+    """The made-up insults are 25,000 numbers, in 250 groups that never share a text."""
+    groups = [" ".join(f"{n:04x}" for n in range(at, 25_000, 250)) for at in range(250)]
+    toxic = [f"{group} {ending}" for group in groups for ending in "vwxyz"]
+    confirmed = small_table(spark, zip(toxic), "text string").selectExpr("0L AS doc_id", "text")
+    clean = spark.range(19 * len(toxic)).selectExpr("id", "concat('plain', id)")
+    # The real fit gives redundant features no weight, which would hide what it was offered.
+    monkeypatch.setattr(toxicity, "fit_weights", lambda *args, **_: np.ones(args[1].max() + 1))
+    model = toxicity.ToxicityModel.fit(confirmed, confirmed.union(clean), prior=0.05)
+    expected = next(features_present(pa.array([" ".join(toxic)]))).flatten().to_pylist()
+    assert len(model.features) > 20_000
+    assert model.features.tolist() == expected
+
+
 def test_without_confirmed_examples_nothing_is_toxic(spark, tmp_path):
     write_table(tmp_path, "labels", [(1, 1, 0)])
     tables = write_table(tmp_path, "documents", [(1, prose(1)), (2, None)])

@@ -25,6 +25,10 @@ HABITAT_FEATURES = 2 + COVER_CLASSES
 
 _SEPARATORS = ",\r\n"
 
+# On its way through the join, a run of this many zero tallies is one character that no field holds.
+_ZEROS_PER_MARK = 8
+_ZEROS_MARK = "\n"
+
 
 def join_sites(checklists: DataFrame, sites: DataFrame, **columns: Column) -> DataFrame:
     """Add flat ``columns``, computed on each checklist's site; null for an unknown site."""
@@ -90,9 +94,21 @@ def with_habitat_features(examples: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def assemble_lines(checklists: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each checklist as a wide ``line`` up to the end of the core covariates: 1,016 fields."""
+    """Each checklist as a wide ``line`` up to the end of the core covariates: 1,016 fields.
+
+    A checklist enters the join as a few short texts, which are far less to shuffle and sort than
+    either its columns or its finished line.
+    """
+    pieces = checklists.withColumn("listed", F.sort_array("species_counts")).select(
+        "delivery_id",
+        "loc_id",
+        F.concat(_fields(F.array(*OUTING_COLUMNS)), _tally_fields(F.col("listed"))).alias("outing"),
+        _fields(F.array(EVENT_ID, "loc_id", "pop00_sqmi")).alias("core_start"),
+        _field("bcr").alias("bcr"),
+        _fields(F.array("omernik_l3_ecoregion", *CLIMATE_FEATURES)).alias("climate"),
+    )
     joined = join_sites(
-        checklists,
+        pieces,
         sites,
         terrain=_fields(
             F.array("housing_density", "housing_percent_vacant", "elev_gt", "elev_ned")
@@ -106,20 +122,17 @@ def assemble_lines(checklists: DataFrame, sites: DataFrame) -> DataFrame:
     def of_site(name: str, field_count: int) -> Column:
         return F.coalesce(name, F.lit(",".join([UNKNOWN] * field_count)))
 
-    after_tallies = F.concat_ws(
+    line = F.concat_ws(
         ",",
-        *map(_field, (EVENT_ID, "loc_id", "pop00_sqmi")),
+        F.replace("outing", F.lit(_ZEROS_MARK), F.lit(",0" * _ZEROS_PER_MARK)),
+        "core_start",
         of_site("terrain", 4),
-        _field("bcr"),
+        "bcr",
         of_site("bailey", 1),
-        _fields(F.array("omernik_l3_ecoregion", *CLIMATE_FEATURES)),
+        "climate",
         of_site("cover", len(COVER_YEARS) * COVER_CLASSES),
     )
-    line = F.concat(
-        _fields(F.array(*OUTING_COLUMNS)), _tally_fields(F.col("listed")), F.lit(","), after_tallies
-    )
-    in_order = with_parsed(joined, listed=F.sort_array("species_counts"))
-    return in_order.select("delivery_id", line.alias("line"))
+    return joined.select("delivery_id", line.alias("line"))
 
 
 def _field(text: Column | str) -> Column:
@@ -137,14 +150,18 @@ def _fields(texts: Column) -> Column:
 
 
 def _tally_fields(listed: Column) -> Column:
-    """All 934 tallies, each after a comma, from a sorted list. Runs of zeros are written whole."""
+    """All 934 tallies, each after a comma, from a sorted list. Runs of zeros are left as marks."""
 
     def species_before(place: Column) -> Column:
         return F.coalesce(F.get(listed, place - 1)["species_no"], F.lit(SPECIES[0] - 1))
 
+    def zeros(count: Column) -> Column:
+        marks = F.repeat(F.lit(_ZEROS_MARK), (count / _ZEROS_PER_MARK).cast("int"))
+        return F.concat(marks, F.repeat(F.lit(",0"), count % _ZEROS_PER_MARK))
+
     def up_to_entry(entry: Column, place: Column) -> Column:
-        zeros = F.repeat(F.lit(",0"), entry["species_no"] - species_before(place) - 1)
-        return F.concat(zeros, F.lit(","), _field(entry["tally"]))
+        unlisted = entry["species_no"] - species_before(place) - 1
+        return F.concat(zeros(unlisted), F.lit(","), _field(entry["tally"]))
 
-    last_zeros = F.repeat(F.lit(",0"), SPECIES[-1] - species_before(F.size(listed)))
+    last_zeros = zeros(SPECIES[-1] - species_before(F.size(listed)))
     return F.concat_ws("", F.transform(listed, up_to_entry), last_zeros)

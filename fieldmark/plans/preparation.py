@@ -17,6 +17,9 @@ from fieldmark.sources.folders import publish_table, publishing
 from fieldmark.sources.scratch import materialize, output_folder
 from fieldmark.sources.tables import read_table, table_path
 
+# A gzip file is read by one task, so none may grow with the input.
+LINES_PER_FILE = 100_000
+
 
 def prepare_labeled_examples(
     spark: SparkSession, tables: str, output: str | None = None, species: int = DEFAULT_SPECIES
@@ -115,13 +118,18 @@ def attach_site_covariates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def assemble_trainer_input(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: str, output: str | None = None, compression: str = "gzip"
 ) -> DataFrame:
-    """Write checklists and their sites as wide text files; return each line's length and MD5."""
+    """Write checklists and their sites as wide text files; return each line's length and MD5.
+
+    The lines are mostly zeros, so the files are compressed unless ``compression`` is ``none``. The
+    trainer reads them either way.
+    """
     inputs = (read_table(spark, tables, name) for name in ("checklists", "site_covariates"))
     with publishing(spark, output_folder(spark, output, "trainer-input")) as staging:
-        lines = materialize(sites.assemble_lines(*inputs))
-        lines.select("line").write.text(staging)
+        lines = materialize(sites.assemble_lines(*inputs), compression="zstd")
+        writer = lines.select("line").write.option("maxRecordsPerFile", LINES_PER_FILE)
+        writer.text(staging, compression)
     return lines.select(
         "delivery_id", F.length("line").alias("line_chars"), F.md5("line").alias("line_md5")
     )

@@ -43,13 +43,14 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder}/data"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and return that table.
 
     This cuts the lineage: a lost executor costs a reread of narrow columns and not another pass
-    over the raw input, and every later pass sees the very same rows.
+    over the raw input, and every later pass sees the very same rows. ``compression`` names a
+    Parquet codec other than the session's.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,8 @@
 """Reading wide lines, and the dictionaries that describe them."""
 
+import gzip
+import hashlib
+
 import pytest
 
 from fieldmark.frames import small_table
@@ -78,6 +81,28 @@ def test_assembled_files_give_the_trainer_the_examples_of_the_feed(spark, small_
     assert sorted(from_files[columns].collect()) == sorted(from_feed[columns].collect())
 
 
+def test_assembled_files_are_compressed_and_of_bounded_length(
+    spark, small_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(preparation, "LINES_PER_FILE", 300)
+    digests = preparation.assemble_trainer_input(spark, small_tables, tmp_path / "wide").collect()
+    files = [file.read_bytes() for file in (tmp_path / "wide").glob("part-*")]
+    parts = [gzip.decompress(file).splitlines() for file in files]
+    assert max(map(len, parts)) == 300
+    assert sum(map(len, files)) < sum(row.line_chars for row in digests) / 8
+    written = [hashlib.md5(line).hexdigest() for part in parts for line in part]
+    assert sorted(written) == sorted(row.line_md5 for row in digests)
+
+
+def test_runs_of_zero_tallies_of_any_length_survive_the_join(spark):
+    lists = [{}, *({19 + gap: "1\n", 21 + 2 * gap: "X"} for gap in range(20))]
+    feed = frame(spark, "checklists", [checklist(*entry) for entry in enumerate(lists)])
+    lines = dict(sites.assemble_lines(feed, frame(spark, "site_covariates", [])).collect())
+    for delivery_id, tallies in enumerate(lists):
+        expected = [tallies.get(species, "0").replace("\n", "_") for species in range(19, 953)]
+        assert lines[delivery_id].split(",")[19:-63] == expected
+
+
 def test_an_assembled_line_cannot_be_shifted_by_its_values(spark):
     feed = frame(spark, "checklists", [checklist(1, {952: None, 19: "2,5"}, county="A,\nB")])
     (row,) = sites.assemble_lines(feed, frame(spark, "site_covariates", [])).collect()

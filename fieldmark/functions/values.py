@@ -6,6 +6,8 @@ decimal) or *junk* (anything else). No expression here fails on bad text, with o
 
 import math
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ YEARS = range(1900, 2101)
 _PADDING = r"[\x00-\x20]*+"
 _MISSING = rf"^{_PADDING}[?X]?+{_PADDING}\z"
 _DECIMAL = rf"^{_PADDING}[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+{_PADDING}\z"
+_BARE_DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 _INTEGER = r"^[+-]?+\d++\z"
 _SECONDS_PER_DAY = 86_400
 
@@ -50,6 +53,13 @@ def number(text: Column | str, limit: float = math.inf) -> Column:
     return F.when(text.rlike(_DECIMAL) & within, value)
 
 
+def arrow_numbers(texts: pa.Array) -> pa.Array:
+    """The rule of ``number`` for a batch of texts within a task."""
+    bare = pc.ascii_trim(texts, BLANKS)
+    values = pc.if_else(pc.match_substring_regex(bare, _BARE_DECIMAL), bare, None).cast("double")
+    return pc.if_else(pc.is_finite(values), values, None)
+
+
 def feature_value(text: Column | str, missing: float | None = 0.0) -> Column:
     """The text as a model input: its number, ``missing`` if it is missing, NaN if it is junk."""
     return F.coalesce(number(text), F.when(is_missing(text), missing).otherwise(math.nan))

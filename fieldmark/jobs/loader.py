@@ -10,11 +10,12 @@ from fieldmark.session import settings
 from fieldmark.sources.dictionary import Field
 from fieldmark.sources.folders import publishing, require_path
 from fieldmark.sources.text import scan_text
+from fieldmark.sources.wide_parquet import write_wide_parquet
 
-# Names may differ only in case, and a batch of the usual 4,096 rows would take 50 MB per task.
+# Names may differ only in case, and a batch of the usual 10,000 rows would take 130 MB per task.
 _WIDE_TABLE_SETTINGS = {
     "spark.sql.caseSensitive": "true",
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
@@ -42,5 +43,5 @@ def load_lines(
     with settings(spark, _WIDE_TABLE_SETTINGS):
         typed = typed_records(lines, fields)
         with publishing(spark, output, replace) as staging:
-            typed.write.parquet(staging)
+            write_wide_parquet(typed, staging)
         return localize(describe_columns(spark.read.parquet(str(output))))

@@ -1,27 +1,48 @@
 """The wide files as a Parquet table with one named, typed column per field."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmark.frames import quoted, small_table, with_parsed
+from fieldmark.frames import quoted, small_table, union_all
 from fieldmark.functions.lines import is_record
-from fieldmark.functions.values import is_missing, number, whole
+from fieldmark.functions.values import arrow_numbers, is_missing, whole
 from fieldmark.sources.dictionary import Field
 
+# Spark puts rows together cell by cell, which is slow once a row's columns outgrow the CPU's cache.
+COLUMNS_PER_SCAN = 128
+
+_PARTIAL_SUMMARY = (
+    "field_no int, rows bigint, values bigint, lowest double, highest double, total double"
+)
+
 
 def typed_records(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One typed row per record. Missing values and text of the wrong type become null.
 
-    One loop parses all numbers of a line. A parsing expression per column would take longer to
-    compile than most inputs take to load.
+    All numbers of a batch of lines are parsed at once. A parsing expression per column would take
+    longer to compile than most inputs take to load, and a loop over the fields is interpreted.
     """
-    texts = lines.where(is_record("line")).select(F.split("line", ",").alias("_texts"))
-    # Four fields in five are a plain zero, which needs no pattern match.
-    numbers = F.transform("_texts", lambda text: F.when(text == "0", 0.0).otherwise(number(text)))
-    others = {f"_{f.position}": _code_or_text(f) for f in fields if f.data_type != "double"}
-    parsed = with_parsed(texts, _numbers=numbers).withColumns(others)
+    text_positions = [field.position for field in fields if field.data_type == "string"]
+    text_slots = {position: slot for slot, position in enumerate(text_positions)}
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_numbers_and_texts(batch["line"], text_positions) for batch in batches)
+
+    def code_or_text(field: Field) -> Column:
+        if field.data_type == "int":
+            return whole(F.get("_numbers", field.position))
+        text = F.get("_texts", text_slots[field.position])
+        return F.when(~is_missing(text), text)
+
+    records = lines.where(is_record("line")).select(F.make_valid_utf8("line").alias("line"))
+    others = {f"_{f.position}": code_or_text(f) for f in fields if f.data_type != "double"}
+    schema = "_numbers array<double>, _texts array<string>"
+    parsed = records.mapInArrow(parse, schema).withColumns(others)
 
     def selection(field: Field) -> str:
         source = "get(_numbers, {})" if field.data_type == "double" else "_{}"
@@ -32,11 +53,24 @@ def typed_records(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return lines.sparkSession.sql(f"SELECT {columns} FROM {{parsed}}", parsed=parsed)
 
 
-def _code_or_text(field: Field) -> Column:
-    if field.data_type == "int":
-        return whole(F.get("_numbers", field.position))
-    text = F.get("_texts", field.position)
-    return F.when(~is_missing(text), text)
+def _numbers_and_texts(lines: pa.Array, text_positions: Sequence[int]) -> pa.RecordBatch:
+    """Per line: every field as a number, and the fields at ``text_positions`` as they stand."""
+    split = pc.split_pattern(lines, ",")
+    offsets = split.offsets.to_numpy()
+    # Four fields in five are a plain zero, so each distinct text is parsed only once.
+    encoded = split.values.dictionary_encode()
+    numbers = arrow_numbers(encoded.dictionary).take(encoded.indices)
+
+    places = offsets[:-1, None] + np.array(text_positions, np.int64)
+    is_past_the_end = places >= offsets[1:, None]
+    texts = split.values.take(pa.array(places.ravel(), mask=is_past_the_end.ravel()))
+    text_offsets = np.arange(len(offsets), dtype=np.int32) * len(text_positions)
+    return pa.record_batch(
+        {
+            "_numbers": pa.ListArray.from_arrays(offsets, numbers),
+            "_texts": pa.ListArray.from_arrays(text_offsets, texts),
+        }
+    )
 
 
 def describe_columns(table: DataFrame) -> DataFrame:
@@ -46,20 +80,18 @@ def describe_columns(table: DataFrame) -> DataFrame:
         [(position, *column) for position, column in enumerate(table.dtypes)],
         "field_no int, column_name string, data_type string",
     )
-    # Text stands as its length, which is null exactly where the text is.
-    cells = ", ".join(
-        f"double(octet_length({quoted(name)}))" if kind == "string" else f"double({quoted(name)})"
-        for name, kind in table.dtypes
-    )
-    figures = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg}
+    figures = {
+        "min_value": F.min("lowest"),
+        "max_value": F.max("highest"),
+        "mean_value": F.try_divide(F.sum("total"), F.sum("values")),
+    }
     summary = (
-        table.selectExpr(f"array({cells}) AS cells")
-        .select(F.posexplode("cells").alias("field_no", "value"))
+        union_all(_partial_summaries(table))
         .groupBy("field_no")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count("value").alias("filled"),
-            *(figure("value").alias(name) for name, figure in figures.items()),
+            F.sum("rows").alias("row_count"),
+            F.sum("values").alias("filled"),
+            *(figure.alias(name) for name, figure in figures.items()),
         )
     )
     is_numeric = F.col("data_type") != "string"
@@ -68,3 +100,46 @@ def describe_columns(table: DataFrame) -> DataFrame:
         .fillna(0, ["row_count", "filled"])
         .withColumns({name: F.when(is_numeric, F.col(name)) for name in figures})
     )
+
+
+def _partial_summaries(table: DataFrame) -> Iterator[DataFrame]:
+    """For each run of columns, their figures per task. Every column is read in one run only."""
+    # Text stands as its length, which is null exactly where the text is.
+    cells = [
+        f"double(octet_length({quoted(name)}))" if kind == "string" else f"double({quoted(name)})"
+        for name, kind in table.dtypes
+    ]
+    for first in range(0, len(cells), COLUMNS_PER_SCAN):
+        run = ", ".join(cells[first : first + COLUMNS_PER_SCAN])
+        yield (
+            table.selectExpr(f"array({run}) AS cells")
+            .mapInArrow(_summarize_cells, _PARTIAL_SUMMARY)
+            .withColumn("field_no", F.col("field_no") + first)
+        )
+
+
+def _summarize_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per column for all rows of a task. As in Spark, NaN is the highest number."""
+    rows, values, lowest, highest, total = 0, 0, np.nan, -np.inf, 0.0
+    for batch in filter(len, batches):
+        flat = batch["cells"].flatten()
+        cells, is_filled = (
+            part.to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            for part in (flat, flat.is_valid())
+        )
+        rows += len(batch)
+        values += is_filled.sum(axis=0)
+        lowest = np.fmin(lowest, np.fmin.reduce(cells, axis=0))
+        with np.errstate(over="ignore", invalid="ignore"):
+            highest = np.maximum(highest, cells.max(axis=0, where=is_filled, initial=-np.inf))
+            total += cells.sum(axis=0, where=is_filled)
+    if rows:
+        figures = {"lowest": lowest, "highest": highest, "total": total}
+        yield pa.record_batch(
+            {
+                "field_no": np.arange(len(values), dtype=np.int32),
+                "rows": np.full(len(values), rows),
+                "values": values,
+                **{name: pa.array(figure, mask=values == 0) for name, figure in figures.items()},
+            }
+        )

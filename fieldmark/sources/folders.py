@@ -89,6 +89,10 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def rename(self, name: str) -> None:
+        """Give this file or folder another name within its folder."""
+        self._move_to(self.sibling(name))
+
     def remove(self) -> None:
         """Delete what is here. Only for a file or folder that this very run has made."""
         self._files.delete(self._path, True)

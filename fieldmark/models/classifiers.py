@@ -35,6 +35,7 @@ from fieldmark.functions.votes import total
 from fieldmark.layout import CATEGORY_ARITY, FEATURES, SLOT
 from fieldmark.models.newton import fit_logistic_models, shared_label
 from fieldmark.operators.examples import leave_fold_out, valid_codes
+from fieldmark.session import MAX_CONCURRENT_JOBS
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +69,9 @@ LOGISTIC_SETTINGS = {
 ROWS_OF_A_LONE_TASK = 2_500
 MAX_ROWS_PER_TASK = 2_000_000
 
+# A running fit caches its own copy of its rows, some 200 bytes each. This many keep a core busy.
+FIT_ROWS_PER_CORE = 2_000_000
+
 
 def magnitude_vector() -> Column:
     """``features`` as a Spark ML ``vector`` in which every slot is a magnitude."""
@@ -97,6 +101,16 @@ def fit_tasks(row_count: int) -> int:
     return math.ceil(max(1, balanced, row_count / MAX_ROWS_PER_TASK))
 
 
+def fits_at_once(spark: SparkSession, row_count: int) -> int:
+    """How many fits on this many rows to run side by side. No model depends on it.
+
+    Small fits need company to fill the cores. Large ones would only push each other's rows out of
+    memory, and then read them back from disk on every pass.
+    """
+    room = spark.sparkContext.defaultParallelism * FIT_ROWS_PER_CORE
+    return max(1, min(MAX_CONCURRENT_JOBS, room // max(1, row_count)))
+
+
 @dataclass(frozen=True)
 class FitRows:
     """Rows as ``laid_out`` caches them, and how many of them each fold has."""
@@ -119,7 +133,8 @@ def laid_out(rows: DataFrame | FitRows) -> Iterator[FitRows]:
     """Shuffle, sort and cache rows once for any number of fits, unless that has been done.
 
     Bootstrap samples follow the position of a row in its partition. Fixing that position makes
-    a fit repeatable, also when a partition is rebuilt after the loss of an executor.
+    a fit repeatable, also when a partition is rebuilt after the loss of an executor. The features
+    are cached as a ``vector``, which every fit would otherwise build anew on each of its scans.
     """
     if isinstance(rows, FitRows):
         yield rows
@@ -128,10 +143,16 @@ def laid_out(rows: DataFrame | FitRows) -> Iterator[FitRows]:
         rows = rows.withColumn("fold", F.lit(0))
     in_fold = dict(rows.groupBy("fold").count().collect())
     dealt = rows.repartition(fit_tasks(sum(in_fold.values())), "row_key")
-    with cached(dealt.sortWithinPartitions("row_key").select("fold", "label", "features")) as ready:
+    in_order = dealt.sortWithinPartitions("row_key").select("fold", "label", magnitude_vector())
+    with cached(in_order) as ready:
         yield FitRows(ready, in_fold)
 
 
+def _with_features(vectors: DataFrame) -> DataFrame:
+    """Add ``features``, the array within the dense ``vector``, which takes no conversion."""
+    return vectors.withColumn("features", F.unwrap_udt("vector")["values"])
+
+
 def _fit(
     estimator: Estimator, given: DataFrame | FitRows, vector: Column, min_rows: int = 1
 ) -> Model:
@@ -141,14 +162,15 @@ def _fit(
             kind = type(estimator).__name__
             log.warning('There are no rows to fit the %s on; it will always say "absent"', kind)
             absence, schema = (0, [0.0] * len(FEATURES)), "label int, features array<double>"
-            rows, row_count = small_table(rows.sparkSession, [absence], schema), 1
+            rows = small_table(rows.sparkSession, [absence], schema)
+            rows, row_count = rows.select("label", magnitude_vector()), 1
         if row_count < min_rows:
             # Equal copies of every row change no impurity and so no split.
             copies = F.array_repeat(F.lit(0), math.ceil(min_rows / row_count))
             rows = rows.withColumn("copy", F.explode(copies))
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         label = F.col("label").cast("double").alias("label", metadata=two_classes)
-        return estimator.fit(rows.select(label, vector).withColumnRenamed("vector", "features"))
+        return estimator.fit(_with_features(rows).select(label, vector).toDF("label", "features"))
 
 
 def fit_tree(rows: DataFrame | FitRows, **overrides) -> DecisionTreeClassificationModel:
@@ -160,12 +182,12 @@ def fit_tree(rows: DataFrame | FitRows, **overrides) -> DecisionTreeClassificati
 
 def fit_forest(rows: DataFrame | FitRows, **overrides) -> RandomForestClassificationModel:
     """Fit the random forest."""
-    return _fit(RandomForestClassifier(**FOREST_SETTINGS | overrides), rows, magnitude_vector())
+    return _fit(RandomForestClassifier(**FOREST_SETTINGS | overrides), rows, F.col("vector"))
 
 
 def fit_boosted(rows: DataFrame | FitRows, **overrides) -> GBTClassificationModel:
     """Fit the gradient-boosted trees."""
-    return _fit(GBTClassifier(**BOOSTED_SETTINGS | overrides), rows, magnitude_vector())
+    return _fit(GBTClassifier(**BOOSTED_SETTINGS | overrides), rows, F.col("vector"))
 
 
 def fit_logistic(rows: DataFrame | FitRows) -> LogisticRegressionModel:
@@ -175,9 +197,11 @@ def fit_logistic(rows: DataFrame | FitRows) -> LogisticRegressionModel:
     the fit stops early. Newton's method confirms the optimum, or goes the rest of the way.
     """
     with laid_out(rows) as ready:
-        model = _fit(LogisticRegression(**LOGISTIC_SETTINGS), ready, magnitude_vector())
+        model = _fit(LogisticRegression(**LOGISTIC_SETTINGS), ready, F.col("vector"))
         start = np.r_[model.coefficients.toArray(), 0]
-        one_group = ready.rows.select("*", F.lit(0).alias("group"), *shared_label(F.col("label")))
+        one_group = _with_features(ready.rows).select(
+            "features", F.lit(0).alias("group"), *shared_label(F.col("label"))
+        )
         weights = fit_logistic_models(one_group, [0], [len(FEATURES)], start=start).weights[0, 0]
     if np.array_equal(weights, start):
         return model

@@ -80,7 +80,9 @@ class Ensemble:
         """Fit all members, side by side, on the same rows."""
         spark = rows.sparkSession
         with classifiers.laid_out(rows) as ready:
-            return cls(spark, concurrently(spark, lambda member: member.fit(ready), ALL_MEMBERS))
+            at_once = classifiers.fits_at_once(spark, ready.count())
+            models = concurrently(spark, lambda member: member.fit(ready), ALL_MEMBERS, at_once)
+        return cls(spark, models)
 
     @classmethod
     def fit_on_folds(cls, split_rows: DataFrame) -> "Ensemble":
@@ -91,7 +93,8 @@ class Ensemble:
 
         spark = split_rows.sparkSession
         with classifiers.laid_out(split_rows.where(is_train())) as training:
-            return cls(spark, concurrently(spark, fit, ALL_MEMBERS))
+            at_once = classifiers.fits_at_once(spark, training.count())
+            return cls(spark, concurrently(spark, fit, ALL_MEMBERS, at_once))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Ensemble":

@@ -15,7 +15,7 @@ from fieldmark.functions.metrics import log_loss, sum_if
 from fieldmark.functions.sampling import FOLDS
 from fieldmark.functions.values import outing_date, whole
 from fieldmark.layout import FEATURES, REGIONS
-from fieldmark.models.classifiers import laid_out, magnitude_vector
+from fieldmark.models.classifiers import fits_at_once, laid_out, magnitude_vector
 from fieldmark.models.ensemble import ALL_MEMBERS, BOOSTED, FOREST, LOGISTIC, TREE, Ensemble, Member
 from fieldmark.models.evaluation import accuracy_by_model
 from fieldmark.models.export import node_table
@@ -78,7 +78,8 @@ def cross_validate(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     longest_first = (BOOSTED, LOGISTIC, FOREST, TREE)
     with laid_out(rows.where(is_train())) as training:
-        models = concurrently(spark, fit, product(longest_first, range(FOLDS)))
+        at_once = fits_at_once(spark, training.count())
+        models = concurrently(spark, fit, product(longest_first, range(FOLDS)), at_once)
     return union_all(concurrently(spark, check, range(FOLDS)).values())
 
 
@@ -126,7 +127,8 @@ def learning_curve(rows: DataFrame, percents: Sequence[int] = DATA_PERCENTS) ->
         result = _forest_trial(rows.where(F.col("bucket") < percent), rows.where(is_test()))
         return result.select(F.lit(percent).alias("data_percent"), "*").drop("test_present")
 
-    return union_all(concurrently(rows.sparkSession, trial, percents).values())
+    at_once = fits_at_once(rows.sparkSession, rows.count())
+    return union_all(concurrently(rows.sparkSession, trial, percents, at_once).values())
 
 
 def across_regions(rows: DataFrame) -> DataFrame:
@@ -146,7 +148,8 @@ def across_regions(rows: DataFrame) -> DataFrame:
         "region_group int, regions bigint, fit_rows bigint, test_rows bigint, "
         "test_present bigint, correct bigint, accuracy double"
     )
-    trials = concurrently(rows.sparkSession, trial, regions_in).values()
+    at_once = fits_at_once(rows.sparkSession, rows.count())
+    trials = concurrently(rows.sparkSession, trial, regions_in, at_once).values()
     return union_all([small_table(rows.sparkSession, [], schema), *trials])
 
 

@@ -41,13 +41,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> dict[Item, Result]:
     """Run a Spark action for several items side by side and return the result of each.
 
     A model fit is a long chain of short stages. Overlapping the chains keeps executors busy.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = {
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }

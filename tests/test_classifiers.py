@@ -1,5 +1,7 @@
 """The four classifiers and the experiments on them, by held-out accuracy and by recomputation."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldmark.frames import small_table
 from fieldmark.layout import SLOT
-from fieldmark.models import experiments
+from fieldmark.models import classifiers, experiments
 from fieldmark.models.classifiers import laid_out
 from fieldmark.models.ensemble import BOOSTED, FOREST, LOGISTIC, TREE, Ensemble
 from fieldmark.operators.examples import examples_of, leave_fold_out
@@ -142,6 +144,26 @@ def test_members_share_one_layout_of_the_rows(awkward_rows):
                 assert own.count() == leave_fold_out(awkward_rows, fold).count()
 
 
+def test_the_layout_holds_finished_vectors(awkward_rows):
+    with laid_out(awkward_rows) as ready:
+        assert ready.rows.is_cached and ready.rows.columns == ["fold", "label", "vector"]
+        vectors = sorted(row.vector.toArray().tolist() for row in ready.rows.collect())
+    assert vectors == sorted(row.features for row in awkward_rows.collect())
+
+
+def test_fits_that_fill_the_cores_take_turns(spark, monkeypatch):
+    def noting_the_thread(*arguments, **options):
+        threads.add(threading.get_ident())
+        return fit(*arguments, **options)
+
+    assert [classifiers.fits_at_once(spark, count) for count in (0, 1000, 10**12)] == [8, 8, 1]
+    fit, threads = classifiers._fit, set()
+    monkeypatch.setattr(classifiers, "_fit", noting_the_thread)
+    monkeypatch.setattr(classifiers, "FIT_ROWS_PER_CORE", 1)
+    Ensemble.fit(rows_by_month(spark, [(3, 1)] * spark.sparkContext.defaultParallelism))
+    assert len(threads) == 1
+
+
 def test_a_model_depends_only_on_its_fit_rows(awkward_rows):
     others_flipped = awkward_rows.withColumn(
         "label", F.when(F.col("fold") != 1, F.col("label")).otherwise(1 - F.col("label"))

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -135,6 +136,9 @@ def laid_out(rows: DataFrame | FitRows) -> Iterator[FitRows]:
     Bootstrap samples follow the position of a row in its partition. Fixing that position makes
     a fit repeatable, also when a partition is rebuilt after the loss of an executor. The features
     are cached as a ``vector``, which every fit would otherwise build anew on each of its scans.
+
+    With room for only one fit, the cache goes to disk. A fit scans it just a few times, but reads
+    its own copy of the rows on every pass, and that copy is far dearer to bring back into memory.
     """
     if isinstance(rows, FitRows):
         yield rows
@@ -142,9 +146,12 @@ def laid_out(rows: DataFrame | FitRows) -> Iterator[FitRows]:
     if "fold" not in rows.columns:
         rows = rows.withColumn("fold", F.lit(0))
     in_fold = dict(rows.groupBy("fold").count().collect())
-    dealt = rows.repartition(fit_tasks(sum(in_fold.values())), "row_key")
+    row_count = sum(in_fold.values())
+    dealt = rows.repartition(fit_tasks(row_count), "row_key")
     in_order = dealt.sortWithinPartitions("row_key").select("fold", "label", magnitude_vector())
-    with cached(in_order) as ready:
+    has_room = fits_at_once(rows.sparkSession, row_count) > 1
+    level = StorageLevel.MEMORY_AND_DISK_DESER if has_room else StorageLevel.DISK_ONLY
+    with cached(in_order, level) as ready:
         yield FitRows(ready, in_fold)
 
 

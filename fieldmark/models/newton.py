@@ -15,7 +15,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmark.models.arrays import to_indicator, to_matrix
@@ -33,6 +33,10 @@ SLOPE_TOLERANCE = 2e-4
 # sign. The solver goes no further, so that squares stay finite.
 _WIDEST_RANGE = 1e15
 
+# Sizes are counted without this many of their last bits. That takes less than 1/64 off each, and
+# bounds the number of different ones however many rows there are.
+_DROPPED_BITS = 46
+
 _ROWS_PER_STEP = 2048
 _FEW_TARGETS = 8
 _FIGURES = ("rows", "present", "correct", "loss")
@@ -194,12 +198,18 @@ def fit_logistic_models(
 
 def _feature_scales(rows: DataFrame, groups: list[int], width: int) -> tuple[np.ndarray, ...]:
     """Per group and slot: whether it varies, and its median and largest size other than 0."""
-    size = F.nullif(F.abs("value"), F.lit(0.0))
+    feature = Window.partitionBy("group", "slot")
+    not_zero = F.sum(F.when(F.col("size") > 0, F.col("count")))
+    reaches_half = 2 * not_zero.over(feature.orderBy("size")) >= not_zero.over(feature)
     scales = (
-        rows.where(F.col("group").isin(groups))
-        .select("group", F.posexplode("features").alias("slot", "value"))
+        _size_counts(rows.where(F.col("group").isin(groups)), width)
+        .withColumn("upper_size", F.when(reaches_half, F.col("size")))
         .groupBy("group", "slot")
-        .agg(F.min("value") < F.max("value"), F.percentile_approx(size, 0.5, 20), F.max(size))
+        .agg(
+            F.min("lowest") < F.max("highest"),
+            F.min("upper_size"),
+            F.greatest(-F.min("lowest"), F.max("highest")),
+        )
     )
     varies = np.zeros((len(groups), width), bool)
     typical, largest = np.ones((2, len(groups), width + 1))
@@ -209,6 +219,41 @@ def _feature_scales(rows: DataFrame, groups: list[int], width: int) -> tuple[np.
     return varies, typical, largest
 
 
+def _size_counts(rows: DataFrame, width: int) -> DataFrame:
+    """Per group, slot and rounded ``size``: its values' ``count``, ``lowest`` and ``highest``."""
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group_of, features = batch["group"].to_numpy(), to_matrix(batch["features"], width)
+            for group in np.unique(group_of).tolist():
+                values = np.sort(features[group_of == group].T.copy())
+                sizes = (np.abs(values).view(np.int64) & -(1 << _DROPPED_BITS)).view(float)
+                first = np.flatnonzero(np.diff(sizes, prepend=-1))
+                count = np.diff(first, append=sizes.size)
+                yield pa.record_batch(
+                    {
+                        "group": np.full(len(first), group, np.int32),
+                        "slot": first // values.shape[1],
+                        "size": sizes.take(first),
+                        "count": count,
+                        "lowest": values.take(first),
+                        "highest": values.take(first + count - 1),
+                    }
+                )
+
+    schema = "group int, slot bigint, size double, count bigint, lowest double, highest double"
+    return (
+        rows.select("group", "features")
+        .mapInArrow(count_partition, schema)
+        .groupBy("group", "slot", "size")
+        .agg(
+            F.sum("count").alias("count"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+        )
+    )
+
+
 def _newton_steps(gradient: np.ndarray, hessian: np.ndarray, is_free: np.ndarray) -> np.ndarray:
     """Solve on a unit diagonal with a pseudo-inverse: features differ in scale and may repeat."""
     diagonal = np.diagonal(hessian, axis1=-2, axis2=-1)

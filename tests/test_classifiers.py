@@ -151,6 +151,19 @@ def test_the_layout_holds_finished_vectors(awkward_rows):
     assert vectors == sorted(row.features for row in awkward_rows.collect())
 
 
+def test_a_large_layout_leaves_the_memory_to_the_fit(awkward_rows, monkeypatch):
+    def in_memory_and_forest():
+        with laid_out(awkward_rows) as ready:
+            forest = FOREST.fit(ready, maxDepth=2).toDebugString.partition("\n")[2]
+            assert ready.rows.storageLevel.useDisk
+            return ready.rows.storageLevel.useMemory, forest
+
+    in_memory, forest = in_memory_and_forest()
+    assert in_memory
+    monkeypatch.setattr(classifiers, "FIT_ROWS_PER_CORE", 1)
+    assert in_memory_and_forest() == (False, forest)
+
+
 def test_fits_that_fill_the_cores_take_turns(spark, monkeypatch):
     def noting_the_thread(*arguments, **options):
         threads.add(threading.get_ident())

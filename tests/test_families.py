@@ -59,6 +59,26 @@ def test_one_extreme_value_does_not_stop_newton_early(spark, monkeypatch):
         fit_logistic_models(rows, [0], [3])
 
 
+def test_feature_scales_are_close_and_do_not_depend_on_partitions(spark):
+    lots = np.random.default_rng(5)
+    features, groups = np.zeros((6000, 5)), np.arange(6000) % 2
+    features[:, 0] = lots.lognormal(0, 9, 6000) * lots.choice([-1, 0, 1], 6000)
+    features[:, 1] = 1 + 1e-12 * lots.integers(2, size=6000)
+    features[:, 2] = -3
+    features[:4, 3] = 1, 1, -1e200, 1e200
+    table = zip(groups.tolist(), features.tolist())
+    rows = small_table(spark, table, "group int, features array<double>")
+
+    in_one, in_seven = (newton._feature_scales(rows.repartition(n), [0, 1], 5) for n in (1, 7))
+    assert np.array_equal(np.hstack(in_one), np.hstack(in_seven))
+    for group, (varies, typical, largest) in enumerate(zip(*in_one)):
+        assert varies.tolist() == [True, True, False, True, False]
+        for slot, values in enumerate(features[groups == group].T):
+            sizes = sorted(np.abs(values[values != 0])) or [1]
+            assert typical[slot] == pytest.approx(sizes[(len(sizes) - 1) // 2], rel=1 / 64)
+            assert largest[slot] == sizes[-1]
+
+
 def test_every_common_species_gets_its_best_model(spark, awkward_tables, tmp_path):
     report = training.train_common_species(spark, awkward_tables, tmp_path / "out").collect()
     weights = dict(spark.read.parquet(str(tmp_path / "out")).collect())

upsert_checklists: shuffle the rows of a merge once

Symptom: Merging 1,000,000 checklists (0.06 GB) wrote and read 944 MB of shuffle.
Evidence: Each merge moved every full row twice, by event id to rank it and by bucket to write it (314 MB each in the second merge), and sorted it three times.
Fix: Deal rows once to tasks that each hold a part of one bucket, and rank and write them in one sort. The number of parts follows the row count, and buckets swollen by resends are thinned first, so a hot event swamps no task. Nothing is broadcast and the stored layout is unchanged.
Effect: at 1 GB of input CPU 862 -> 866 s, shuffle 9.62 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 705 -> 103 MB; at 6 GB of input CPU 4291 -> 3619 s, shuffle 58.48 -> 29.40 GB, spill 13.14 -> 6.19 GB, read 9.63 -> 9.72 GB, longest task 43 -> 20 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 913 -> 843 s, shuffle 9.72 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.56 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 705 -> 103 MB.

@@ -3,9 +3,11 @@
 The delivery received last wins, then the one with the highest delivery id.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
+from statistics import median
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -18,16 +20,20 @@ RECENCY = ("received_at", "delivery_id")
 # Part of the stored layout: a table must be merged with the number that it was written with.
 BUCKETS = 64
 
+# A bucket with more rows than this is merged by several tasks.
+ROWS_PER_TASK = 100_000
+
 _BUCKET = "event_bucket"
+_PART = "_part"
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The winning delivery of each event.
+def latest_deliveries(deliveries: DataFrame, event: Sequence[str] = (EVENT_ID,)) -> DataFrame:
+    """The winning delivery of each event, which the columns ``event`` identify.
 
     Spark applies the rank limit in every task before the shuffle, so an event that fills a third
     of the feed sends one row per task.
     """
-    newest_first = Window.partitionBy(EVENT_ID).orderBy(*map(F.desc, RECENCY))
+    newest_first = Window.partitionBy(*event).orderBy(*map(F.desc, RECENCY))
     ranked = deliveries.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
@@ -50,14 +56,19 @@ class CurrentDeliveries:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Insert new events and replace outdated ones. Merging a batch again changes no row."""
-        batch = deliveries.withColumn(_BUCKET, F.pmod(F.hash(EVENT_ID), F.lit(BUCKETS)))
-        touched = [bucket for (bucket,) in batch.select(_BUCKET).distinct().collect()]
+        batch = deliveries.withColumn(_BUCKET, _event_slot(BUCKETS))
+        touched = _bucket_sizes(batch)
         if not touched:
             return
-        merged = latest_deliveries(self._rows(self._holders(touched)).unionByName(batch))
+        stored = self._rows(self._holders(touched))
+        rows = stored.unionByName(_thin_out_resends(batch, touched))
+        # Each task gets a part of one bucket, so one shuffle and sort serve ranking and writing.
+        parts = BUCKETS * _parts_per_bucket(stored, touched)
+        dealt = rows.withColumn(_PART, _event_slot(parts)).repartitionById(parts, _PART)
+        merged = latest_deliveries(dealt, [_BUCKET, _PART, EVENT_ID]).drop(_PART)
         # The table as it was stays for readers who are still at work.
         before, version = self._holders(range(BUCKETS)), max(self._table.versions(), default=-1) + 1
-        self._table.commit(version, merged.hint("rebalance", _BUCKET), partition_by=_BUCKET)
+        self._table.commit(version, merged, partition_by=_BUCKET)
         self._table.retire_all_but([*before, version])
 
     def _holders(self, buckets: Iterable[int]) -> dict[int, set[int]]:
@@ -75,3 +86,39 @@ class CurrentDeliveries:
             for version, held in holders.items()
         ]
         return union_all(parts) if parts else self._table.read([])
+
+
+def _event_slot(slots: int) -> Column:
+    return F.pmod(F.hash(EVENT_ID), F.lit(slots))
+
+
+def _bucket_sizes(batch: DataFrame) -> dict[int, Row]:
+    """For each bucket that a batch touches, its ``rows`` and an estimate of its ``events``."""
+    sizes = batch.groupBy(_BUCKET).agg(
+        F.count("*").alias("rows"), F.approx_count_distinct(EVENT_ID).alias("events")
+    )
+    return {size[_BUCKET]: size for size in sizes.collect()}
+
+
+def _thin_out_resends(batch: DataFrame, sizes: dict[int, Row]) -> DataFrame:
+    """The batch, with only the winners in those buckets that resends have swollen.
+
+    Ranking a bucket beforehand pays if most of its rows lose, or if one event may swamp a task.
+    """
+    usual_rows = median(size.rows for size in sizes.values())
+    swollen = [
+        bucket
+        for bucket, size in sizes.items()
+        if size.rows > min(2 * size.events, usual_rows + ROWS_PER_TASK)
+    ]
+    if not swollen:
+        return batch
+    is_swollen = F.col(_BUCKET).isin(swollen)
+    return batch.where(~is_swollen).unionByName(latest_deliveries(batch.where(is_swollen)))
+
+
+def _parts_per_bucket(stored: DataFrame, sizes: dict[int, Row]) -> int:
+    """How many tasks share a bucket. Stored buckets fill evenly, so counting one is enough."""
+    stored_rows = stored.where(F.col(_BUCKET) == min(sizes)).count()
+    batch_events = max(size.events for size in sizes.values())
+    return max(1, math.ceil((stored_rows + batch_events) / ROWS_PER_TASK))

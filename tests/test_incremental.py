@@ -1,11 +1,13 @@
 """Streams and merges: results must not depend on batches, their order or a stop."""
 
+import re
 from collections import Counter
 from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fieldmark.frames import small_table
 from fieldmark.operators.deliveries import BUCKETS, CurrentDeliveries, latest_deliveries
@@ -15,7 +17,7 @@ from fieldmark.sources.tables import read_table, stream_table
 from fieldmark.sources.versions import VersionedTable
 from fieldmark.streaming.presence import daily_presence
 from tests.builders import checklist, deliver, frame, line_rows, read_arrow
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 STREAMS = {
     streams.stream_prepare_examples: (streams_sql.SPLIT_LINE_EXAMPLES, ["labeled_lines"]),
@@ -32,6 +34,28 @@ def few_state_partitions(spark):
         yield
 
 
+@pytest.fixture
+def committed(monkeypatch):
+    """The DataFrames that are stored as versions, in order."""
+    commit, frames = VersionedTable.commit, []
+
+    def recording(table, version, rows, **options):
+        frames.append(rows)
+        commit(table, version, rows, **options)
+
+    monkeypatch.setattr(VersionedTable, "commit", recording)
+    return frames
+
+
+def numbered_feed(spark, first, end, event="id"):
+    """Deliveries ``first`` to ``end - 1``, each for the event whose number ``event`` gives."""
+    return spark.range(first, end, 1, 4).selectExpr(
+        f"concat('S', {event}) AS sampling_event_id",
+        "timestamp_seconds(id) AS received_at",
+        "id AS delivery_id",
+    )
+
+
 def forget_last_commit(output):
     """Leave the checkpoint as if the job had stopped just after writing its last batch."""
     commits = output / "checkpoint" / "commits"
@@ -150,6 +174,64 @@ def test_a_small_batch_reads_only_the_files_that_it_touches(spark, tmp_path):
     assert sorted(row.delivery_id for row in table.read().collect()) == sorted(expected)
 
 
+def test_a_merge_shuffles_and_sorts_its_rows_once(spark, tmp_path, committed):
+    table = CurrentDeliveries(spark, tmp_path, numbered_feed(spark, 0, 1).schema)
+    table.merge(numbered_feed(spark, 0, 2000))
+    table.merge(numbered_feed(spark, 2000, 4000, "id - 100"))
+    as_written = plan_of(committed[-1].sortWithinPartitions("event_bucket"))
+    assert re.findall(r"\(\d+\) (Exchange|Sort)\b", as_written) == ["Exchange", "Sort"]
+    assert table.read().count() == 3900
+
+
+def test_a_growing_table_is_merged_by_more_tasks_of_one_file_each(
+    spark, tmp_path, monkeypatch, committed
+):
+    monkeypatch.setattr("fieldmark.operators.deliveries.ROWS_PER_TASK", 150)
+    table = CurrentDeliveries(spark, tmp_path, numbered_feed(spark, 0, 1).schema)
+    table.merge(numbered_feed(spark, 0, 6400))
+    table.merge(numbered_feed(spark, 6400, 12_800))
+    files = [len(list(version.glob("*/*.parquet"))) for version in sorted(tmp_path.iterdir())]
+    assert files == [rows.rdd.getNumPartitions() for rows in committed] == [BUCKETS, 2 * BUCKETS]
+
+
+@pytest.mark.parametrize("every, hot", [(5, "7"), (5, "NULL"), (80, "7")])
+def test_an_event_that_is_resent_often_swamps_no_task(spark, tmp_path, monkeypatch, every, hot):
+    ranked = []
+
+    def recording(rows, *event):
+        ranked.append(rows)
+        return latest_deliveries(rows, *event)
+
+    monkeypatch.setattr("fieldmark.operators.deliveries.latest_deliveries", recording)
+    monkeypatch.setattr("fieldmark.operators.deliveries.ROWS_PER_TASK", 600)
+    feed = numbered_feed(spark, 0, 64_000, f"if(id % {every} = 0, {hot}, id)")
+    table = CurrentDeliveries(spark, tmp_path, feed.schema)
+    table.merge(feed)
+    assert max(dict(ranked[-1].groupBy(F.spark_partition_id()).count().collect()).values()) <= 600
+    assert Counter(table.read().collect()) == Counter(latest_deliveries(feed).collect())
+
+
+def test_merging_handles_nulls_ties_copies_and_empty_batches(spark, tmp_path):
+    later = datetime(2013, 1, 1, tzinfo=UTC)
+    winners = [
+        checklist(1, sampling_event_id=None, received_at=later),
+        checklist(2, sampling_event_id="", received_at=later, loc_id=None, species_counts=None),
+        checklist(3, sampling_event_id="S1", tallies={26: None}),
+        checklist(9, sampling_event_id="s1 "),
+    ]
+    losers = [
+        checklist(4, sampling_event_id=None),
+        checklist(5, sampling_event_id=""),
+        checklist(6, sampling_event_id="S1", received_at=None),
+        checklist(7, sampling_event_id="s1 "),
+    ]
+    expected = frame(spark, "checklists", winners)
+    table = CurrentDeliveries(spark, tmp_path, expected.schema)
+    for batch in ([], losers[:1], winners * 2 + losers[2:], losers):
+        table.merge(frame(spark, "checklists", batch))
+    assert table.read().orderBy("delivery_id").collect() == expected.collect()
+
+
 def test_a_run_retires_only_the_versions_that_it_wrote(spark, tmp_path):
     VersionedTable(spark, tmp_path, "id bigint").supersede(0, spark.range(1))
     table = VersionedTable(spark, tmp_path, "id bigint")

nearby_presence_baseline: search each cell inside a task

Symptom: Work grew with the square of the places in an area: the distance join made 57,793 rows for 100,000 checklists and 6,034,258 for 1,000,000.
Evidence: Every pair of near places became a row, and the training places were broadcast to make them (5 -> 42 MB). Beyond the broadcast limit, pairs of places and cells are stored and shuffled at every level.
Fix: Shuffle each place about once to a wider cell and sum there, halving the targets and measuring only the rim of their reach. Crowded cells are still divided and busy ones are shared out, so a search holds a bounded number of places.
Effect: at 1 GB of input CPU 797 -> 651 s, shuffle 1.93 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 0.90 GB, longest task 19 -> 30 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 5042 -> 1802 s, shuffle 32.78 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 29.08 -> 7.56 GB, longest task 40 -> 58 s, peak JVM execution memory of a task 302 -> 671 MB; with hot keys, at 1 GB of input CPU 990 -> 539 s, shuffle 2.03 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 0.91 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 260 -> 201 MB.

@@ -5,29 +5,41 @@ into cells with a bounding box and totals. For a target, a cell is
 
 * out of reach, and ignored;
 * wholly in reach, and counted by its totals;
-* cut by the circle and sparse, and then its few points are measured one by one; or
+* cut by the circle and sparse enough for one task, which searches it for all its targets; or
 * cut by the circle and crowded, and then divided and looked at again, unless the whole job has
   so few distances left that measuring them is quicker.
 
 Only the rim of a circle is ever opened, so a city of n places costs about n * sqrt(n) and not n^2.
+That work stays within tasks: until cells get crowded, a place is shuffled about once for it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from fieldmark.frames import union_all
+from fieldmark.frames import broadcast_if_small, union_all
 from fieldmark.functions.metrics import sum_if
 from fieldmark.functions.votes import total
 from fieldmark.operators.joins import join_lookup
 from fieldmark.sources.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
-SPARSE_CELL_POINTS = 128
 SLICES_PER_AXIS = 4
 
+# The first cells are cubes this many times as wide as the reach, so most circles lie in just one.
+REACHES_PER_CUBE = 16
+
+# The most points, targets and distances that the search of a cell holds in memory.
+SPARSE_CELL_POINTS = 50_000
+TARGETS_PER_SEARCH = 50_000
+DISTANCES_AT_ONCE = 20_000
+
 # Measuring this many distances in all is quicker than starting the jobs of another level.
 DISTANCES_PER_LEVEL = 20_000_000
 
@@ -47,7 +59,8 @@ def sum_within(
     probes = _first_probes(targets.select(*target), layer, chord)
     points = points.withColumns(_unit_vector())
     cube = _cube_name(layer, [_cube_index(F.col(axis), chord) for axis in _AXES])
-    points = points.select(cube.alias("parent"), cube.alias("cell"), *_AXES, *amounts)
+    point_columns = ["lat", "lon", *_AXES, *amounts]
+    points = points.select(cube.alias("parent"), cube.alias("cell"), *point_columns)
 
     nearest, farthest = _squared_distances_to_box()
     in_reach = total((F.col(axis) - F.col(f"at_{axis}")) ** 2 for axis in _AXES) <= chord**2
@@ -61,30 +74,28 @@ def sum_within(
             join_lookup(probes, cells, ["parent"], target, "inner")
             .where(nearest <= chord**2)
             .select(*probe_columns, "points", *amounts, (farthest <= chord**2).alias("is_inside"))
-            .repartition(*target)
         )
         found.append(met.where(is_inside))
 
         on_rim = met.where(~is_inside)
         crowded_distances = on_rim.agg(sum_if("points", is_crowded)).first()[0]
         goes_deeper = crowded_distances > DISTANCES_PER_LEVEL
-        is_divided = is_crowded & goes_deeper
 
         boxes = cells.drop("parent", *amounts)
         boxed_points = join_lookup(points.drop("parent"), boxes, ["cell"], _AXES, "inner")
-        candidates = join_lookup(
-            on_rim.where(~is_divided).select(*probe_columns),
-            boxed_points.where(~is_divided).select("cell", *_AXES, *amounts),
-            ["cell"],
-            target,
-            "inner",
-        )
-        found.append(candidates.where(in_reach))
-
-        probes = on_rim.where(is_divided).select(*probe_columns).withColumnRenamed("cell", "parent")
-        points = boxed_points.where(is_divided).select(
-            F.col("cell").alias("parent"), _slice_name().alias("cell"), *_AXES, *amounts
-        )
+        sparse = on_rim.where(~is_crowded), boxed_points.where(~is_crowded)
+        found.append(_search_cells(*sparse, chord, target, amounts))
+
+        probes = on_rim.where(is_crowded).select(*probe_columns)
+        points = boxed_points.where(is_crowded)
+        if goes_deeper:
+            probes = probes.withColumnRenamed("cell", "parent")
+            points = points.select(
+                F.col("cell").alias("parent"), _slice_name().alias("cell"), *point_columns
+            )
+        elif crowded_distances:
+            points = points.select("cell", *_AXES, *amounts)
+            found.append(join_lookup(probes, points, ["cell"], target, "inner").where(in_reach))
 
     return (
         union_all(part.select(*target, *amounts) for part in found)
@@ -100,7 +111,7 @@ def _unit_vector(prefix: str = "") -> dict[str, Column]:
 
 
 def _cube_index(coordinate: Column, chord: float) -> Column:
-    return F.floor(coordinate / (2 * chord))
+    return F.floor(coordinate / (REACHES_PER_CUBE * chord))
 
 
 def _cube_name(layer: str, indexes: Sequence[Column | str]) -> Column:
@@ -108,7 +119,7 @@ def _cube_name(layer: str, indexes: Sequence[Column | str]) -> Column:
 
 
 def _first_probes(targets: DataFrame, layer: str, chord: float) -> DataFrame:
-    """Each target with the cubes that its reach touches: two along each axis."""
+    """Each target with the cubes that its reach touches: one or two along each axis."""
     probes = located = targets.withColumns(_unit_vector("at_"))
     reach = chord * (1 + 1e-9)
     for axis in _AXES:
@@ -145,3 +156,85 @@ def _slice_name() -> Column:
         share = F.try_divide(F.col(axis) - low, high - low)
         slices.append(F.least(F.floor(share * SLICES_PER_AXIS), F.lit(SLICES_PER_AXIS - 1)))
     return F.concat_ws(" ", "cell", *slices)
+
+
+def _search_cells(
+    probes: DataFrame,
+    points: DataFrame,
+    chord: float,
+    target: Sequence[str],
+    amounts: Sequence[str],
+) -> DataFrame:
+    """For each probe with points of its cell in reach, their sums. Pairs never become rows.
+
+    The probes of a busy cell are dealt into shares, and each share gets a copy of its points.
+    """
+    busy_cells = broadcast_if_small(
+        probes.groupBy("cell")
+        .agg(F.ceil(F.count("*") / TARGETS_PER_SEARCH).alias("shares"))
+        .where(F.col("shares") > 1)
+    )
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = probes.join(busy_cells, "cell", "left").select(
+        "cell", F.pmod(F.xxhash64(*target), shares).alias("share"), *target
+    )
+    copies = points.join(busy_cells, "cell", "left").select(
+        "cell", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), "lat", "lon", *amounts
+    )
+    rows = dealt.withColumn("is_point", F.lit(False)).unionByName(
+        copies.fillna(0, amounts).withColumn("is_point", F.lit(True)), allowMissingColumns=True
+    )
+    schema = probes.select(*target, *amounts).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def search(cell: pa.Table) -> pa.Table:
+        asked, known = cell.filter(pc.invert(cell["is_point"])), cell.filter(cell["is_point"])
+        in_reach, *sums = _sums_in_reach(
+            _matrix(asked, _AXES),
+            _matrix(known, _AXES),
+            _matrix(known, ["is_point", *amounts]),
+            chord,
+        )
+        answers = pa.table([*asked.select(target).columns, *sums], schema=arrow_schema)
+        return answers.filter(in_reach > 0)
+
+    # Degrees take less room in the shuffle than the vectors that follow from them.
+    return (
+        rows.repartition("cell", "share")
+        .withColumns(_unit_vector())
+        .groupBy("cell", "share")
+        .applyInArrow(search, schema)
+    )
+
+
+def _matrix(table: pa.Table, columns: Iterable[str]) -> np.ndarray:
+    return np.array([table[name].to_numpy() for name in columns])
+
+
+def _sums_in_reach(
+    targets: np.ndarray, points: np.ndarray, amounts: np.ndarray, chord: float
+) -> np.ndarray:
+    """Sum the points' amounts for each target. Every matrix has one column per target or point.
+
+    A point in reach of the targets' whole bounding box counts for them all. Only the points on the
+    rim are looked at again, for each half of the targets, until few distances are left.
+    """
+    low = targets.min(axis=1, keepdims=True, initial=np.inf)
+    high = targets.max(axis=1, keepdims=True, initial=-np.inf)
+    is_inside = _is_within(np.maximum(points - low, high - points), chord)
+    is_on_rim = _is_within(points - points.clip(low, high), chord) & ~is_inside
+    sums = amounts[:, is_inside].sum(axis=1, keepdims=True).repeat(targets.shape[1], axis=1)
+    points, amounts = points[:, is_on_rim], amounts[:, is_on_rim]
+    if targets.shape[1] * points.shape[1] <= DISTANCES_AT_ONCE:
+        is_near = _is_within(map(np.subtract.outer, points, targets), chord)
+        return sums + np.matmul(amounts, is_near, dtype=sums.dtype)
+    along_widest_axis = targets[np.argmax(high - low)].argsort()
+    for half in np.array_split(along_widest_axis, 2):
+        sums[:, half] += _sums_in_reach(targets[:, half], points, amounts, chord)
+    return sums
+
+
+def _is_within(gaps: Iterable[np.ndarray], chord: float) -> np.ndarray:
+    """Whether the gaps along the three axes make a distance of at most ``chord``."""
+    x, y, z = gaps
+    return x * x + y * y + z * z <= chord**2

@@ -18,6 +18,7 @@ from fieldmark.sources.tables import read_table
 from tests.comparing import assert_matches_sql, plan_of
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+PLACES = "layer int, lat double, lon double, n bigint"
 
 
 @pytest.fixture
@@ -95,6 +96,58 @@ def test_sums_within_a_distance_are_exact_in_crowded_places(spark, monkeypatch):
     )
 
 
+def town(spark, size):
+    """Places scattered around one town, and the sum of ``n`` within 25 km of each."""
+    lots = np.random.default_rng(size)
+    places, amounts = lots.normal((40, -80), 0.15, (size, 2)), lots.integers(0, 9, size)
+    lat, lon = np.radians(places).T
+    expected = {}
+    for place, y, x in zip(map(tuple, places), lat, lon):
+        spans = np.sin((lat - y) / 2) ** 2 + np.cos(lat) * np.cos(y) * np.sin((lon - x) / 2) ** 2
+        expected[place] = amounts[2 * 6371 * np.arcsin(np.sqrt(spans)) <= 25].sum()
+    rows = zip(itertools.repeat(1), *places.T.tolist(), amounts.tolist())
+    return small_table(spark, rows, PLACES), expected
+
+
+def test_the_rows_of_a_search_follow_the_places_and_not_their_pairs(spark, monkeypatch):
+    materialize, stored = neighbors.materialize, []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(neighbors, "materialize", recording)
+    points, expected = town(spark, 6000)
+    found = neighbors.sum_within(points, points, 25, "layer", ["n"])
+    assert {(row.lat, row.lon): row.n for row in found.collect()} == expected
+    assert max(table.count() for table in stored) <= 2 * 6000
+    assert "POWER" not in plan_of(found)
+
+
+@pytest.mark.parametrize(
+    "limit, value",
+    [("TARGETS_PER_SEARCH", 40), ("DISTANCES_AT_ONCE", 0), ("SPARSE_CELL_POINTS", 12)],
+)
+def test_the_limits_of_a_search_change_no_sum(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(neighbors, limit, value)
+    points, expected = town(spark, 300)
+    found = neighbors.sum_within(points, points, 25, "layer", ["n"])
+    assert {(row.lat, row.lon): row.n for row in found.collect()} == expected
+
+
+def test_a_search_copes_with_nulls_repeats_and_empty_sides(spark):
+    def sums(targets, points):
+        sides = (small_table(spark, rows, PLACES) for rows in (targets, points))
+        return set(map(tuple, neighbors.sum_within(*sides, 25, "layer", ["n"]).collect()))
+
+    odd = [(1, None, None, 1), (1, 40.0, None, 1), (None, 40.0, -80.0, 7)]
+    points = [(1, 40.0, -80.0, 2), (1, 40.0, -80.0, 2), (1, 40.01, -80.0, None), *odd]
+    points += [(1, 40.6, -80.0, 0), (3, 40.0, -80.0, 5)]
+    targets = [(layer, lat, -80.0, None) for layer in (1, 2) for lat in (40.0, 40.3, 40.6)] + odd
+    assert sums(targets, points) == {(1, 40, -80, 4), (1, 40.6, -80, 0), (None, 40, -80, 7)}
+    assert sums(targets, []) == sums([], points) == set()
+
+
 def test_resends_are_reduced_before_the_shuffle(spark, small_tables):
     plan = plan_of(latest_deliveries(read_table(spark, small_tables, "checklists")))
     assert "row_number(), 1, Partial" in plan
